@@ -31,6 +31,11 @@ def is_cancelled(settings: Settings = DEFAULTS, status: Column | str = "order_st
     return contains_any(status, [settings.cancelled_word])
 
 
+def order_revenue(settings: Settings = DEFAULTS) -> Column:
+    """The amount of a successful order, and null for a cancelled one."""
+    return F.when(~is_cancelled(settings), order_amount())
+
+
 def is_small_order(settings: Settings = DEFAULTS) -> Column:
     """Whether an order's amount is below the class threshold."""
     return order_amount() < settings.class_threshold

@@ -74,6 +74,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).cast(TOTAL)
 
 
+def totals(*names: str) -> list[Column]:
+    """The ``total`` of each of the named amounts, under its own name."""
+    return [total(name).alias(name) for name in names]
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient, null unless the denominator is positive."""
     top, bottom = (F.col(c) if isinstance(c, str) else c for c in (numerator, denominator))

@@ -114,9 +114,14 @@ def target_rules(targets: Targets) -> list[Rule]:
     ]
 
 
+def has_enough_history(settings: Settings = DEFAULTS) -> Column:
+    """Whether a KPI day's ``history_days`` allow alerts. New shops are left in peace."""
+    return F.col("history_days") >= settings.alert_history_days
+
+
 def target_alerts(scored_days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """An account alert per missed target, on scored days with enough ``history_days``."""
-    eligible = scored_days.filter(F.col("history_days") >= settings.alert_history_days)
+    eligible = scored_days.filter(has_enough_history(settings))
     return raise_alerts(eligible, target_rules(settings.targets))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -59,6 +59,26 @@ def calendar_window(key: Sequence[str], first: int, last: int) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(F.unix_date("date")).rangeBetween(first, last)
 
 
+def fill_calendar(
+    days: DataFrame, key: Sequence[str], amount: str, extra: Column | int = 0
+) -> DataFrame:
+    """Each key's ``amount`` on every date from its first until ``extra`` days after its last.
+
+    There must be one row per key and ``date``. Dates without a row get 0.
+    """
+    following = F.lead("date").over(Window.partitionBy(*key).orderBy("date"))
+    spans = days.withColumn("gap", F.coalesce(F.datediff(following, "date") - 1, F.lit(extra)))
+    return spans.withColumn("step", F.expr("explode(sequence(0, gap))")).selectExpr(
+        *key, "date + step AS date", f"if(step = 0, {amount}, 0) AS {amount}"
+    )
+
+
+def stacked(label: str, value: str, values: Mapping[str, Column]) -> Column:
+    """A generator of one row per entry of ``values``. Unlike ``unpivot`` it keeps partitioning."""
+    pairs = (part for name, column in values.items() for part in (F.lit(name), column))
+    return F.stack(F.lit(len(values)), *pairs).alias(label, value)
+
+
 def unbroken_run(key: Sequence[str]) -> Column:
     """A label that a key's rows share while their dates follow each other without a gap.
 

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmill.functions.business import at_level, is_cancelled, is_small_order, order_amount
-from spendmill.functions.numbers import ratio, total
+from spendmill.functions.business import is_cancelled, is_small_order, order_amount
+from spendmill.functions.numbers import ratio, total, totals
+from spendmill.operators.ads import campaign_rows
 from spendmill.operators.groups import latest_per_key
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.tables import MEASURES, SHOP_DAY, TOTAL
@@ -16,17 +17,6 @@ from spendmill.tables import MEASURES, SHOP_DAY, TOTAL
 KPI_COLUMNS = [*SHOP_DAY, "scope", "scope_keys", *MEASURES]
 
 
-def campaign_rows(ads: DataFrame) -> DataFrame:
-    """The ads rows that carry spend and conversations."""
-    return ads.filter(at_level("campaign"))
-
-
-def campaign_days(ads: DataFrame) -> DataFrame:
-    """Spend and conversations per shop, campaign and date, whatever the level's spelling."""
-    sums = [total(name).alias(name) for name in ("spend_bdt", "conversations")]
-    return campaign_rows(ads).groupBy(*SHOP_DAY, "campaign_name").agg(*sums)
-
-
 def daily_order_totals(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Successful orders and their revenue per shop and date, in all and by value class.
 
@@ -54,8 +44,8 @@ def daily_order_totals(orders: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 def daily_ad_totals(ads: DataFrame) -> DataFrame:
     """Spend and conversations per shop and date."""
-    sums = total("spend_bdt").alias("ad_spend_bdt"), total("conversations").alias("conversations")
-    return campaign_rows(ads).groupBy(*SHOP_DAY).agg(*sums)
+    spend = total("spend_bdt").alias("ad_spend_bdt")
+    return campaign_rows(ads).groupBy(*SHOP_DAY).agg(spend, *totals("conversations"))
 
 
 def blend_days(ads: DataFrame, orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

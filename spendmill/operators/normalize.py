@@ -13,7 +13,7 @@ from spendmill.functions.business import at_level, is_cancelled, order_amount, o
 from spendmill.functions.cells import contains_any, first_filled
 from spendmill.functions.dates import parse_report_date
 from spendmill.settings import DEFAULTS, Settings
-from spendmill.tables import MONEY
+from spendmill.tables import ADS_FEED, MONEY, Feed
 
 # The headers under which reports state each value, in order of preference. They match exactly.
 AD_TEXT_HEADERS = {
@@ -55,6 +55,11 @@ def all_headers(synonyms: dict[str, list[str]]) -> list[str]:
     return [header for headers in synonyms.values() for header in headers]
 
 
+def known_headers(feed: Feed) -> list[str]:
+    """The headers that are read from a feed's reports. Columns under any other are ignored."""
+    return all_headers(AD_HEADERS if feed is ADS_FEED else ORDER_HEADERS)
+
+
 def resolve_ad_headers(rows: DataFrame) -> DataFrame:
     """Add one text column per entry of ``AD_HEADERS``: the first filled cell under its headers.
 
@@ -101,8 +106,7 @@ def number_readings(rows: DataFrame, *columns: str) -> DataFrame:
 def parse_ads(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Type all that an ads row states, apart from the money, which needs the shop's rate.
 
-    Conversations are those started, or else the results. They are kept on campaign rows only,
-    because the other levels repeat them.
+    ``reported_conversations`` are those started, zero included, or else the results.
     """
     resolved = tag_prospecting(resolve_ad_headers(rows), settings).withColumns(
         {
@@ -119,7 +123,7 @@ def parse_ads(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             "clicks_all": numbers.to_decimal(F.col("clicks_digits")),
             "ctr_all": numbers.to_double(F.col("ctr_digits")),
             "frequency": numbers.to_double(F.col("frequency_digits")),
-            "conversations": _on_campaign_rows(numbers.to_decimal(conversations)),
+            "reported_conversations": numbers.to_decimal(conversations),
         }
     )
 
@@ -127,9 +131,8 @@ def parse_ads(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def convert_to_bdt(ads: DataFrame, shops: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add spend and unit costs in BDT to the rows of ``parse_ads``, at each shop's ``rate``.
 
-    Spend is the SGD figure if there is one, zero included, and else the BDT figure; like
-    conversations it is kept on campaign rows only. Unit costs are always taken to be in SGD, and
-    a CPM of zero means that there is none.
+    ``reported_spend_bdt`` is the SGD figure if there is one, zero included, and else the BDT
+    figure. Unit costs are always taken to be in SGD, and a CPM of zero means that there is none.
     """
     rate = F.coalesce("fx_sgd_to_bdt", F.lit(settings.default_rate)).cast(MONEY)
     rated = ads.join(shops.select("shop_id", "fx_sgd_to_bdt"), "shop_id", "left").withColumns(
@@ -143,13 +146,23 @@ def convert_to_bdt(ads: DataFrame, shops: DataFrame, settings: Settings = DEFAUL
     cost = numbers.to_double(F.col("cost_digits"))
     return rated.withColumns(
         {
-            "spend_bdt": _on_campaign_rows(spend),
+            "reported_spend_bdt": spend,
             "cpm_bdt": numbers.finite_or_null(cpm * F.col("rate")),
             "cost_per_conversation_bdt": numbers.finite_or_null(cost * F.col("rate")),
         }
     )
 
 
+def keep_on_campaign_rows(ads: DataFrame) -> DataFrame:
+    """Add spend and conversations as reported, but 0 on the levels that merely repeat them."""
+    return ads.withColumns(
+        {
+            name: F.when(at_level("campaign"), F.col(f"reported_{name}")).otherwise(0)
+            for name in ("spend_bdt", "conversations")
+        }
+    )
+
+
 def fill_ad_names(ads: DataFrame) -> DataFrame:
     """Make a missing ad-set name, ad name or level empty, as each is part of the key."""
     return ads.fillna("", ["adset_name", "ad_name", "delivery_level"])
@@ -177,7 +190,3 @@ def classify_orders(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """
     derived = [order_amount().try_cast(MONEY), ~is_cancelled(settings), order_class(settings)]
     return orders.withColumns(dict(zip(DERIVED_ORDER_COLUMNS, derived)))
-
-
-def _on_campaign_rows(value: Column) -> Column:
-    return F.when(at_level("campaign"), value).otherwise(0)

@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.functions.business import at_level
-from spendmill.functions.numbers import is_finite, ratio
-from spendmill.operators.alerts import Rule, raise_alerts
+from spendmill.functions.numbers import ratio
+from spendmill.operators.ads import campaign_days, measured_ad_rows
+from spendmill.operators.alerts import Rule, has_enough_history, raise_alerts
 from spendmill.operators.groups import attach, calendar_window
-from spendmill.operators.kpis import blend_days, campaign_days, with_history_days
+from spendmill.operators.kpis import blend_days, with_history_days
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.tables import AD, CAMPAIGN
 
@@ -65,9 +66,7 @@ def trend_alerts(
         _uneven_delivery(ads, limits),
         _account_trends(blend_days(ads, orders, settings), settings, limits),
     ]
-    eligible = with_history_days(history.select("shop_id", "date")).filter(
-        F.col("history_days") >= settings.alert_history_days
-    )
+    eligible = with_history_days(history).filter(has_enough_history(settings))
     first_days = eligible.groupBy("shop_id").agg(F.min("date").alias("first_day"))
     alerts = attach(reduce(DataFrame.union, raised), first_days, ["shop_id"])
     return alerts.filter("date >= first_day").drop("first_day")
@@ -94,9 +93,8 @@ def _rising_cost(ads: DataFrame, limits: Thresholds) -> DataFrame:
 
 
 def _worn_ads(ads: DataFrame, limits: Thresholds) -> DataFrame:
-    shown = ads.filter(at_level("ad") & is_finite("ctr_all") & is_finite("frequency"))
     daily = (
-        shown.filter("impressions > 0")
+        measured_ad_rows(ads)
         .groupBy(*AD, "date")
         .agg(
             F.expr("sum(double(impressions)) AS impressions"),

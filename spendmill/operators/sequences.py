@@ -1,9 +1,10 @@
 """Neighbours and running totals in ordered groups of any size.
 
 A window sorts each group in one task. That is fine for the days of a shop, but nothing bounds the
-updates of one order or the orders of one conversation. ``in_order`` therefore counts the groups
+updates of one order or the orders of one conversation. ``in_order`` therefore looks for hot groups
 first. Ordinary ones get a plain window. Hot ones are cut into consecutive slices, which are
-worked on separately and then stitched together from one summary row per slice.
+worked on separately and then stitched together from one summary row per slice. Either way every
+row is used and the result is the same.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from spendmill.session import materialize
 
 # The session setting for the number of rows above which a group is cut into slices.
 HOT_GROUP_SETTING = "spark.spendmill.hotGroupRows"
-HOT_GROUP_ROWS = 100_000
+HOT_GROUP_ROWS = 30_000
 ROWS_PER_SLICE = 2_000_000
+# Group sizes need only be known roughly: a group at the limit shows up with this many rows.
+_SIGHTINGS = 100
 
 
 @dataclass(frozen=True)
@@ -103,16 +106,19 @@ def in_order(
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    hot = materialize(rows.groupBy(*key).count().filter(F.col("count") > limit))
+    share = min(1.0, _SIGHTINGS / limit)
+    sizes = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
+    hot = sizes.filter(F.col("count") > limit * share)
 
     def whole_groups(ordinary: DataFrame) -> DataFrame:
         window = Window.partitionBy(*key).orderBy(*order)
         marked = ordinary.withColumn("copy", F.row_number().over(window) > F.rank().over(window))
         return transform(marked.filter("NOT copy").drop("copy"), Line(key, order))
 
-    if hot.isEmpty():
+    hot_rows = (hot.agg(F.sum("count")).first()[0] or 0) / share
+    if not hot_rows:
         return whole_groups(rows)
-    hot_rows = hot.agg(F.sum("count")).first()[0]
+    hot = materialize(hot.select(*key))
     slices = max(spark.sparkContext.defaultParallelism, math.ceil(hot_rows / ROWS_PER_SLICE))
     ranged = attach(rows, hot, key, "left_semi").distinct().repartitionByRange(slices, *key, *order)
     sliced = transform(ranged.withColumn("slice", F.spark_partition_id()), SlicedLine(key, order))

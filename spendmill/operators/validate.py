@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.cells import is_filled, json_object
 from spendmill.functions.dates import utc_date
-from spendmill.operators.normalize import convert_to_bdt, fill_ad_names, parse_ads, parse_orders
+from spendmill.operators.normalize import (
+    convert_to_bdt,
+    fill_ad_names,
+    keep_on_campaign_rows,
+    parse_ads,
+    parse_orders,
+)
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.reports import with_origin
 from spendmill.tables import ADS_FEED, ORIGIN, QUARANTINE, UPLOAD_KEY, Feed
 
 CHECK_COLUMNS = ["feed", *UPLOAD_KEY, "uploaded_at", *ORIGIN, "reasons", "payload"]
+UNREADABLE_FILE = "unreadable_file"
 
 
 class RefusedRowsError(ValueError):
@@ -34,18 +41,24 @@ def check_report_rows(rows: DataFrame, feed: Feed, settings: Settings = DEFAULTS
     if feed is ADS_FEED:
         faults["bad_impressions"] = F.col("impressions") % 1 != 0
     unreadable = F.isnotnull("error")
-    reasons = F.when(unreadable, "unreadable_file").otherwise(list_reasons(faults))
+    reasons = F.when(unreadable, UNREADABLE_FILE).otherwise(list_reasons(faults))
     payload = F.when(unreadable, json_object("error")).otherwise(F.col("payload"))
     return _judged(parsed, feed, reasons, payload)
 
 
+def unreadable_files(rows: DataFrame) -> DataFrame:
+    """The files whose ``error`` is among a reader's rows, each as one refused row."""
+    files = with_origin(rows.filter("error IS NOT NULL"), "file", "file_id")
+    return files.withColumns({"reasons": F.lit(UNREADABLE_FILE), "payload": json_object("error")})
+
+
 def storable_rows(
     rows: DataFrame, feed: Feed, shops: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check a feed's report rows and keep what the facts and the receipts need of them."""
     checked = check_report_rows(rows, feed, settings)
     if feed is ADS_FEED:
-        checked = convert_to_bdt(checked, shops, settings)
+        checked = keep_on_campaign_rows(convert_to_bdt(checked, shops, settings))
     fields = (f"CAST({name} AS {kind}) AS {name}" for name, kind in feed.fields.items())
     return checked.selectExpr(*CHECK_COLUMNS, "date_text", *fields)
 

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from spendmill.operators.receipts import upload_receipts
-from spendmill.operators.validate import require_all_accepted, storable_rows
-from spendmill.plans.steps import Touched, refresh_touched, store_checked, upsert_rows
+from spendmill.operators.validate import require_all_accepted, storable_rows, unreadable_files
+from spendmill.plans.steps import Touched, quarantine, refresh_touched, store_checked, upsert_rows
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
-from spendmill.sources.reports import file_rows
+from spendmill.sources.reports import file_rows, is_workbook
 from spendmill.sources.uploads import read_uploads
 from spendmill.sources.warehouse import Load, Warehouse
+from spendmill.sources.workbooks import sheet_rows
 from spendmill.tables import FEEDS, RECEIPTS, SHOPS, Feed
 
 
@@ -59,8 +60,20 @@ def ingest_feed(
         return store_checked(load, check_files(load, files, [feed], strict, settings))
 
 
+def unpack_workbooks(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The ``sheet_rows`` of the workbooks among ``files``. Unreadable ones go to the quarantine."""
+    rows = materialize(sheet_rows(files.filter(is_workbook())))
+    with warehouse.begin() as load:
+        quarantine(load, [unreadable_files(rows)])
+    return rows.filter("error IS NULL")
+
+
 def check_files(
-    load: Load, files: DataFrame, feeds: Sequence[Feed], strict: bool, settings: Settings
+    load: Load,
+    files: DataFrame,
+    feeds: Sequence[Feed],
+    strict: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> dict[Feed, DataFrame]:
     """Read, normalise and check the files of each feed. Every file is parsed exactly once."""
 

@@ -1,72 +1,115 @@
-"""Merging order updates one upload day at a time, with a ledger of what each load did."""
+"""Merging order updates one upload day at a time, with a ledger of what each load did.
+
+A load's orders and its ledger rows are committed together, so after a crash the job is simply run
+again. What the waiting loads will do is worked out for all of them at once, so that the updates
+and the keys of the stored orders are not scanned again for each.
+"""
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time, timedelta
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmill.functions.dates import date_literal, utc_date
+from spendmill.functions.dates import date_literal, on_days, utc_date
 from spendmill.operators.merge import upsert_facts
 from spendmill.operators.validate import accepted, check_updates
-from spendmill.plans.steps import distinct_dates, quarantine
+from spendmill.plans.steps import quarantine
 from spendmill.session import concurrently, materialize
 from spendmill.sources.warehouse import Load, Warehouse
 from spendmill.tables import ORDER_KEY, ORDER_LOADS, ORDERS, ORDERS_FEED
 
 
+@dataclass(frozen=True)
+class DailyLoad:
+    """One UTC upload day's accepted rows, its ledger rows and the order dates that it rewrites."""
+
+    load_date: date
+    changes: DataFrame
+    ledger: DataFrame
+    order_dates: list[date]
+
+    def write(self, load: Load) -> None:
+        """Write the orders and the ledger rows, which stay unseen until ``load`` is committed."""
+        merged = upsert_facts(load.read(ORDERS, self.order_dates), self.changes, ORDERS_FEED)
+        concurrently(
+            load.spark,
+            lambda: load.replace(ORDERS, merged, self.order_dates),
+            lambda: load.replace(ORDER_LOADS, self.ledger, [self.load_date]),
+        )
+        load.progress.setdefault(ORDER_LOADS.name, []).append(str(self.load_date))
+
+
 def run_loads(warehouse: Warehouse, updates: DataFrame, before: date | None = None) -> list[date]:
     """Run the loads that the ledger lacks, oldest first, and return their dates.
 
-    A load's orders and its ledger rows are committed together, so after a crash the job is simply
-    run again. A recorded day is never loaded again: while updates still arrive, pass today as
-    ``before`` so that only finished days are loaded.
+    A recorded day is never loaded again: while updates still arrive, pass today as ``before`` so
+    that only finished days are loaded.
     """
-    due = [day for day in pending_dates(warehouse, updates) if before is None or day < before]
-    for load_date in due:
+    return commit_loads(warehouse, waiting_loads(warehouse, updates, before))
+
+
+def commit_loads(warehouse: Warehouse, waiting: list[DailyLoad]) -> list[date]:
+    """Write and commit the first ``waiting_loads`` one after the other, and return their dates."""
+    for daily in waiting:
         with warehouse.begin() as load:
-            write_load(load, updates, load_date)
-    return due
-
-
-def pending_dates(warehouse: Warehouse, updates: DataFrame) -> list[date]:
-    """The UTC upload dates that have updates but no recorded load."""
-    recorded = warehouse.begin().progress.get(ORDER_LOADS.name, [])
-    uploaded = distinct_dates(updates.select(utc_date("uploaded_at").alias("date")))
-    return sorted(day for day in uploaded if str(day) not in recorded)
-
-
-def write_load(load: Load, updates: DataFrame, load_date: date) -> None:
-    """Write one day's orders, refused rows and ledger rows, which stay unseen until committed."""
-    start = datetime.combine(load_date, time(), UTC)
-    uploaded = F.col("uploaded_at")
-    of_day = updates.filter((uploaded >= start) & (uploaded < start + timedelta(days=1)))
-    checked = check_updates(of_day, ORDERS_FEED)
-    changes = accepted(checked)
-    stored = load.read(ORDERS).join(changes, ORDER_KEY, "left_semi")
-    restated = materialize(stored.groupBy("shop_id", "order_date").count())
-
-    def write_orders() -> None:
-        both = restated.select("order_date").union(changes.select("order_date"))
-        dates = distinct_dates(both, "order_date")
-        load.replace(ORDERS, upsert_facts(load.read(ORDERS, dates), changes, ORDERS_FEED), dates)
-
-    def write_ledger() -> None:
-        rows = _ledger(checked, restated).withColumn("load_date", date_literal(load_date))
-        load.replace(ORDER_LOADS, rows, [load_date])
-
-    concurrently(load.spark, write_orders, write_ledger, lambda: quarantine(load, [checked]))
-    load.progress.setdefault(ORDER_LOADS.name, []).append(str(load_date))
-
-
-def _ledger(checked: DataFrame, restated: DataFrame) -> DataFrame:
-    """Count a load's rows and orders per shop. Copies of a row count once."""
-    counted = checked.groupBy("shop_id").agg(
-        F.expr("count(DISTINCT row_id) AS rows_read"),
-        F.expr("count(DISTINCT row_id) FILTER (WHERE reasons IS NOT NULL) AS rows_refused"),
-        F.expr("count(DISTINCT order_id) FILTER (WHERE reasons IS NULL) AS orders"),
+            daily.write(load)
+    return [daily.load_date for daily in waiting]
+
+
+def waiting_loads(
+    warehouse: Warehouse, updates: DataFrame, before: date | None = None
+) -> list[DailyLoad]:
+    """The unrecorded loads in the order they must run in. Their refused rows are quarantined."""
+    with warehouse.begin() as load:
+        recorded = map(date.fromisoformat, load.progress.get(ORDER_LOADS.name, []))
+        dated = updates.withColumn("load_date", utc_date("uploaded_at"))
+        waiting = dated.filter(~on_days("load_date", recorded))
+        if before:
+            waiting = waiting.filter(F.col("load_date") < date_literal(before))
+        checked = materialize(check_updates(waiting, ORDERS_FEED), split_by="load_date")
+        moves, _ = concurrently(
+            load.spark,
+            lambda: materialize(_date_moves(load.read(ORDERS), accepted(checked))),
+            lambda: quarantine(load, [checked]),
+        )
+    order_dates = F.expr("array_union(collect_set(old_date), collect_set(new_date))")
+    every_load = moves.unionByName(checked.select("load_date"), allowMissingColumns=True)
+    ledger, rewritten = concurrently(
+        warehouse.spark,
+        lambda: materialize(_ledger(checked, moves)),
+        every_load.groupBy("load_date").agg(order_dates).collect,
+    )
+    return [
+        DailyLoad(day, accepted(checked).filter(on_days("load_date", [day])), ledger, dates)
+        for day, dates in sorted(rewritten)
+    ]
+
+
+def _date_moves(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Count each load's orders by the date it gives them and the one they have before, if any."""
+    latest = changes.groupBy(*ORDER_KEY, "load_date").agg(
+        F.expr("max(row_id) AS row_id"), F.expr("max_by(order_date, row_id) AS new_date")
+    )
+    known = stored.join(latest, ORDER_KEY, "left_semi").selectExpr(
+        *ORDER_KEY, "NULL", "if(source = 'update', source_id, NULL)", "order_date"
+    )
+    loads = Window.partitionBy(*ORDER_KEY).orderBy("load_date")
+    earlier = loads.rowsBetween(Window.unboundedPreceding, -1)
+    old_date = F.max(F.struct("row_id", "new_date")).over(earlier)["new_date"]
+    moves = latest.union(known).withColumn("old_date", old_date).filter("load_date IS NOT NULL")
+    return moves.groupBy(*ORDER_LOADS.key, "old_date", "new_date").count()
+
+
+def _ledger(checked: DataFrame, moves: DataFrame) -> DataFrame:
+    """Count each load's rows and orders per shop. Copies of a row count once."""
+    rows = checked.select(*ORDER_LOADS.key, "row_id", "reasons").distinct()
+    entries = rows.unionByName(moves, allowMissingColumns=True)
+    return entries.groupBy(*ORDER_LOADS.key).agg(
+        F.count("row_id").alias("rows_read"),
+        F.count("reasons").alias("rows_refused"),
+        F.expr("zeroifnull(sum(count) FILTER (WHERE old_date IS NULL)) AS orders_inserted"),
+        F.expr("zeroifnull(sum(count) FILTER (WHERE old_date IS NOT NULL)) AS orders_updated"),
     )
-    updated = restated.groupBy("shop_id").agg(F.sum("count").alias("orders_updated"))
-    ledger = counted.join(updated, "shop_id", "left").fillna(0, ["orders_updated"])
-    return ledger.withColumn("orders_inserted", F.expr("orders - orders_updated"))

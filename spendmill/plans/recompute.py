@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta, tzinfo
 
 from pyspark.sql import DataFrame
@@ -10,27 +11,35 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.dates import date_literal, date_range
 from spendmill.operators.alerts import target_alerts
-from spendmill.operators.kpis import kpi_dates, with_history_days
+from spendmill.operators.kpis import with_history_days
 from spendmill.operators.rules import Thresholds, trend_alerts
 from spendmill.operators.scores import with_score
-from spendmill.plans.steps import recompute_kpis, rescore
+from spendmill.plans.steps import known_days, recompute_kpis, rescore
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.warehouse import Load, Warehouse
 from spendmill.tables import ADS, KPIS, ORDERS, RULE_ALERTS, SCORES, SHOP_DAY, TARGET_ALERTS
 
 
+@dataclass(frozen=True)
+class MorningRun:
+    """The date that a morning job was about, and the ``history_days`` of its shops on that date."""
+
+    run_date: date
+    history: DataFrame
+
+
 def recompute_yesterday(
     warehouse: Warehouse, clock: datetime, zone: tzinfo = UTC, settings: Settings = DEFAULTS
-) -> date:
-    """Recompute, score and judge the day before ``clock`` in ``zone``, and return that run date.
+) -> MorningRun:
+    """Recompute, score and judge the day before ``clock`` in ``zone``.
 
-    Only that day's facts are read. How much history a shop has is taken from the KPI table.
+    Other days are left alone, and running the job again leaves the same KPIs, scores and alerts.
     """
     run_date = clock.astimezone(zone).date() - timedelta(days=1)
     with warehouse.begin() as load:
-        _recompute(load, [run_date], load.read(KPIS), clock, settings)
-    return run_date
+        days = _recompute(load, [run_date], known_days(load), clock, settings)
+    return MorningRun(run_date, days.select(*SHOP_DAY, "history_days"))
 
 
 def backfill(
@@ -47,7 +56,7 @@ def backfill(
 
     Each step computes its dates in one plan and commits them with a record of how far the run has
     come. Started again with the same name and range, after a crash or after ``max_steps``, the
-    run goes on from there. History is counted from the facts, so the KPI table may be empty.
+    run goes on from there.
     """
     run = f"{run_name} {first} {last}"
     start = warehouse.begin()
@@ -57,8 +66,7 @@ def backfill(
     steps = steps[:max_steps]
     if not steps:
         return []
-    known_days = kpi_dates(start.read(ADS), start.read(ORDERS))
-    history = materialize(_before(known_days, steps[-1][0]))
+    history = materialize(_before(known_days(start), steps[-1][0]))
     for dates in steps:
         with warehouse.begin() as load:
             _recompute(load, dates, history, datetime.now(UTC), settings)
@@ -77,7 +85,7 @@ def judge_trends(
     needed = date_range(first - timedelta(days=limits.days_needed - 1), last)
     with warehouse.begin() as load:
         ads, orders = load.read(ADS, needed), load.read(ORDERS, needed)
-        alerts = trend_alerts(ads, orders, load.read(KPIS), settings, limits)
+        alerts = trend_alerts(ads, orders, known_days(load), settings, limits)
         raised = alerts.withColumn("inserted_at", F.current_timestamp())
         load.replace(RULE_ALERTS, raised, date_range(first, last))
 
@@ -110,8 +118,8 @@ def replace_target_alerts(
 
 def _recompute(
     load: Load, dates: list[date], history: DataFrame, now: datetime, settings: Settings
-) -> None:
-    """Replace the KPIs, scores and alerts of consecutive dates."""
+) -> DataFrame:
+    """Replace the KPIs, scores and alerts of consecutive dates, and return the judged days."""
     recompute_kpis(load, dates, now=now, settings=settings)
     days = with_history_days(load.read(KPIS, dates), _before(history, dates[0]))
     concurrently(
@@ -119,6 +127,7 @@ def _recompute(
         lambda: rescore(load, dates, settings),
         lambda: replace_target_alerts(load, days, dates, now, settings),
     )
+    return days
 
 
 def _before(days: DataFrame, day: date) -> DataFrame:

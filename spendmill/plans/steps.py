@@ -9,14 +9,16 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from spendmill.operators.kpis import kpi_days, refresh_kpis
+from spendmill.operators.kpis import kpi_dates, kpi_days, refresh_kpis
 from spendmill.operators.merge import replace_keys, touched_days, upsert_facts
 from spendmill.operators.scores import with_score
 from spendmill.operators.validate import accepted, refused
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.warehouse import Load
-from spendmill.tables import ADS, KPIS, ORDERS, QUARANTINE, SCORES, Feed, Table
+from spendmill.tables import ADS, KPIS, ORDERS, QUARANTINE, SCORES, SHOP_DAY, Feed, Table
+
+_ALL_KPIS_BUILT = "all_kpis_built"
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,15 @@ def recompute_kpis(
     fresh = kpi_days(load.read(ADS, dates), load.read(ORDERS, dates), settings)
     rows = refresh_kpis(load.read(KPIS, dates), fresh, now or datetime.now(UTC), shop_days)
     load.replace(KPIS, rows, dates)
+    if dates is None and shop_days is None:
+        load.progress[_ALL_KPIS_BUILT] = True
+
+
+def known_days(load: Load) -> DataFrame:
+    """Every KPI day: from the small KPI table once that was built whole, else from the facts."""
+    if load.progress.get(_ALL_KPIS_BUILT):
+        return load.read(KPIS).select(*SHOP_DAY)
+    return kpi_dates(load.read(ADS), load.read(ORDERS))
 
 
 def rescore(

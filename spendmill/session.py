@@ -4,24 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from spendmill.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SESSION_CONFIG = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
 
-SESSION_CONFIG = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # The stream monitors remember every row id, which would not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
 def build_session(config: dict[str, str] | None = None) -> SparkSession:
@@ -31,30 +28,33 @@ def build_session(config: dict[str, str] | None = None) -> SparkSession:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder that all executors can reach and that outlives each of them.
+    """Name a new folder that all executors can reach and that outlives each of them."""
+    return f"{_temporary_root.get() or _shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
-    It lies under ``spark.checkpoint.dir``. Only a session on a single machine may leave that
-    setting out, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder shared by the cluster.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendmill-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/spendmill/{label}-{uuid.uuid4().hex}"
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's scratch folders in one made for it, which is removed when the block ends."""
+    with Folder(spark, _shared_root(spark)).temporary_subfolder() as root:
+        token = _temporary_root.set(root)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, split_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back, in ``spark`` if given.
 
     Unlike a cache this survives lost executors and cuts the lineage. It also tells Spark the
-    true size of the rows, so that they are broadcast only when they are small.
+    true size of the rows, so that they are broadcast only when they are small. A filter on the
+    ``split_by`` column reads only its part of them.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -62,5 +62,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run Spark actions that do not depend on each other, so that none waits for idle cores."""
     with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(with_job_properties(action)) for action in actions]
+        running = [pool.submit(copy_context().run, with_job_properties(a)) for a in actions]
         return [action.result() for action in running]
+
+
+def _shared_root(spark: SparkSession) -> str:
+    """Our folder under ``spark.checkpoint.dir``, which only a single machine may leave unset."""
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder shared by the cluster.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendmill-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/spendmill"

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.sources.folders import Folder
+from spendmill.sources.reports import raw_rows
 from spendmill.sources.warehouse import COMMITS, Warehouse
-from spendmill.tables import ADS, ORDERS, Table
+from spendmill.tables import ADS, FEEDS, ORDER_UPDATES, ORDERS, Feed, Table
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -34,6 +37,23 @@ def read_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, data_dir, ADS), read_table(spark, data_dir, ORDERS)
 
 
+def read_orders_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored orders, and the updates that are not merged into them yet."""
+    return read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, ORDER_UPDATES)
+
+
+def read_updates(
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS
+) -> dict[Feed, DataFrame]:
+    """The updates of each feed."""
+    return {feed: read_table(spark, data_dir, feed.updates) for feed in feeds}
+
+
+def read_raw_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's raw archive as report rows."""
+    return raw_rows(read_table(spark, data_dir, feed.raw))
+
+
 def export(report: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write a report to a folder that does not exist yet, and return what was written."""
     options = {"header": "true", "escape": '"', "multiLine": "true"} if file_format == "csv" else {}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,11 @@ class Folder:
         """The folder's full name, which means the same from any working directory."""
         return self._files.makeQualified(self._path).toString()
 
+    def create(self) -> Folder:
+        """Make the folder if it does not exist yet."""
+        self._files.mkdirs(self._path)
+        return self
+
     def names(self) -> list[str]:
         """The visible entries in order; none if the folder does not exist yet."""
         if not self._files.exists(self._path):
@@ -32,6 +39,10 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._entry(name))
 
+    def file_count(self, name: str) -> int:
+        """The number of files under an entry, at any depth."""
+        return self._files.getContentSummary(self._entry(name)).getFileCount()
+
     def read_text(self, name: str) -> str:
         """The text of a small file."""
         stream = self._files.open(self._entry(name))
@@ -55,5 +66,15 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(f"{self.uri}/{new_name}")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder under a new random name, and remove that folder afterwards."""
+        made = self._entry(f"temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
     def _entry(self, name: str):
         return self._new_path(self._path, name)

@@ -4,9 +4,9 @@ All that is known about a file is in its path::
 
     feed=<feed>/mime_type=<type>/<file id>_<upload id>_<shop id>_<upload time>_<name>
 
-The time is in microseconds since 1970; feed, type and name are percent-encoded. So the bytes are
-never joined with anything, and a reader of one feed or format opens no other files. Files named
-differently are ignored, and Spark does not list files of zero length.
+The time is in microseconds since 1970; feed, type and name are percent-encoded, and any folders may
+come before. So the bytes are never joined with anything, and a reader of one feed or format opens
+no other files. Files named differently are ignored, and Spark does not list files of zero length.
 """
 
 from __future__ import annotations
@@ -21,35 +21,31 @@ from pyspark.sql import functions as F
 from spendmill.sources.folders import Folder
 from spendmill.tables import REPORT_FILES
 
-_LISTING_SCHEMA = (
-    "path string, modificationTime timestamp, length bigint, content binary,"
-    " feed string, mime_type string"
-)
-_FILE_NAME = r"/(-?\d+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\z"
-# What Spark's partition discovery reads as null.
-_UNKNOWN = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PATH = r"/feed=([^/]*)/mime_type=([^/]*)/(-?\d+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\z"
 # File systems allow 255 bytes for a name, and the four numbers need up to 84.
 _NAME_BYTES = 160
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of an upload folder, with the columns of ``report_files``."""
-    return _describe(spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(folder))
+    source = spark.read.options(recursiveFileLookup=True)
+    return _describe(source.load(folder, "binaryFile", _LISTING_SCHEMA))
 
 
 def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The files of an upload folder as a stream, each once, as they arrive."""
-    source = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    return _describe(source.option("maxFilesPerTrigger", files_per_batch).load(folder))
+    source = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _describe(source.load(folder, "binaryFile", _LISTING_SCHEMA))
 
 
-def store_uploads(files: DataFrame, folder: str) -> None:
-    """Put rows of ``report_files`` into an upload folder, from the executors.
+def store_uploads(files: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+    """Put rows of ``report_files`` into an upload folder or its ``subfolder``, from the executors.
 
     Each file appears whole, and a repeated task writes the same bytes to the same path. A name
     that is too long for a file system is shortened; names decide nothing.
     """
-    root = Folder(files.sparkSession, folder).uri
+    root = Folder(files.sparkSession, folder).create().uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if root.startswith("file:"):
@@ -65,32 +61,40 @@ def store_uploads(files: DataFrame, folder: str) -> None:
                 storage.move(f"{place}/.{file['name']}", f"{place}/{file['name']}")
         yield from ()
 
-    feed, mime_type = (F.coalesce(_encoded(c), F.lit(_UNKNOWN)) for c in ("feed", "mime_type"))
+    place = F.format_string("feed=%s/mime_type=%s", _encoded("feed"), _encoded("mime_type"))
     name = F.regexp_replace(F.left(_encoded("source_file"), F.lit(_NAME_BYTES)), "%.?$", "")
     numbers = ["file_id", "upload_id", "shop_id", F.unix_micros("uploaded_at")]
     placed = files.select(
-        F.format_string("feed=%s/mime_type=%s", feed, mime_type).alias("place"),
-        F.concat_ws("_", *numbers, F.coalesce(name, F.lit(""))).alias("name"),
+        F.concat_ws("/", F.lit(subfolder), place).alias("place"),
+        F.concat_ws("_", *numbers, name).alias("name"),
         "content",
     )
     placed.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def _encoded(column: str) -> Column:
-    return F.nullif(F.replace(F.url_encode(column), F.lit("+"), F.lit("%20")), F.lit(""))
+    return F.expr(f"replace(url_encode(coalesce({column}, '')), '+', '%20')")
+
+
+def _decoded(text: Column) -> Column:
+    return F.nullif(F.try_url_decode(text), F.lit(""))
 
 
 def _describe(listing: DataFrame) -> DataFrame:
-    file_id, upload_id, shop_id, micros, name = (
-        F.regexp_extract("path", _FILE_NAME, group) for group in range(1, 6)
+    # Filters on the metadata's path drop files while they are listed; those on ``path`` do not.
+    path = F.expr("try_url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    feed, mime_type, file_id, upload_id, shop_id, micros, name = (
+        F.regexp_extract(path, _PATH, group) for group in range(1, 8)
     )
-    described = listing.filter(F.col("path").rlike(_FILE_NAME)).withColumns(
+    described = listing.filter(path.rlike(_PATH)).withColumns(
         {
+            "feed": _decoded(feed),
+            "mime_type": _decoded(mime_type),
             "file_id": file_id,
             "upload_id": upload_id,
             "shop_id": shop_id,
             "uploaded_at": F.timestamp_micros(micros.cast("bigint")),
-            "source_file": F.nullif(F.try_url_decode(name), F.lit("")),
+            "source_file": _decoded(name),
         }
     )
     return REPORT_FILES.conform(described)

@@ -1,4 +1,4 @@
-"""Every table that the library reads or keeps: its columns, its key and the day it is stored by.
+"""The tables that jobs share: their columns, their keys and the day that each is stored by.
 
 All shops share the tables. Names and order ids mean something only within a ``shop_id``. Dates
 are the shops' own report dates and are never shifted; timestamps are instants.
