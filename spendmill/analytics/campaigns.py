@@ -16,7 +16,7 @@ from spendmill.operators.ads import campaign_days, campaign_rows, measured_ad_ro
 from spendmill.operators.components import component_roots
 from spendmill.operators.groups import attach, fill_calendar, top_per_group, with_group_totals
 from spendmill.operators.kpis import daily_order_totals
-from spendmill.operators.normalize import resolve_ad_headers
+from spendmill.operators.normalize import AD_HEADERS, resolve_headers
 from spendmill.session import materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.tables import AD, CAMPAIGN, SHOP_DAY, SHOP_WEEK
@@ -152,8 +152,9 @@ def name_families(rows: DataFrame) -> DataFrame:
     Each name is linked to the least name of an ad and not to all others, which connects the same
     names with no more links than rows.
     """
-    named = resolve_ad_headers(rows).groupBy(*CAMPAIGN, "ids").agg(F.max("id").alias("id"))
-    uses = materialize(named).filter("campaign_name IS NOT NULL")
+    named = resolve_headers(rows, {name: AD_HEADERS[name] for name in ("campaign_name", "ids")})
+    uses = materialize(named.groupBy(*CAMPAIGN, "ids").agg(F.max("id").alias("id")))
+    uses = uses.filter("campaign_name IS NOT NULL")
     links = with_group_totals(
         uses.filter("ids IS NOT NULL"), ["shop_id", "ids"], F.min("campaign_name").alias("other")
     )

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendmill.functions.cells import once
 from spendmill.functions.numbers import ratio, totals
 from spendmill.operators.ads import campaign_rows
 from spendmill.operators.groups import attach, calendar_window, stacked, unbroken_run
@@ -26,14 +27,11 @@ def unusual_days(
     """
     metrics = {name: F.col(name).cast(TOTAL) for name in ("revenue_bdt", "orders", "ad_spend_bdt")}
     before = calendar_window(["shop_id", "metric"], -baseline_days, -1)
-    spreads = F.expr("sort_array(transform(baseline, value -> abs(value - median)))")
     compared = (
         days.select(*SHOP_DAY, stacked("metric", "observed", metrics))
-        .withColumn("baseline", F.sort_array(F.collect_list("observed").over(before)))
+        .withColumn("baseline", F.collect_list("observed").over(before))
         .filter(F.size("baseline") >= min_days)
-        .withColumn("median", _middle("baseline"))
-        .withColumn("spreads", spreads)
-        .withColumn("mad", _middle("spreads"))
+        .select("*", F.inline(F.transform(F.array(_median("baseline")), _with_deviation)))
     )
     distance, mad = F.abs(F.col("observed") - F.col("median")), F.col("mad")
     return compared.filter((distance > mad * deviations) & (mad > 0)).selectExpr(
@@ -99,10 +97,19 @@ def before_and_after(log: DataFrame, ads: DataFrame, days: int = 7) -> DataFrame
     return attach(alerts, daily.select(*campaign_day, *sums), campaign_day).withColumns(costs)
 
 
-def _middle(values: str) -> Column:
-    """The median of a sorted array of decimals."""
-    low, high = (F.expr(f"get({values}, (size({values}) - {back}) DIV 2)") for back in (1, 0))
-    return (low + high) * Decimal("0.5")
+def _median(values: Column | str) -> Column:
+    """The exact median of an array of decimals."""
+
+    def middle(ordered: Column) -> Column:
+        low, high = (F.get(ordered, F.shiftright(F.size(ordered) - back, 1)) for back in (1, 0))
+        return (low + high) * Decimal("0.5")
+
+    return once(F.sort_array(values), middle)
+
+
+def _with_deviation(median: Column) -> Column:
+    distances = F.transform("baseline", lambda value: F.abs(value - median))
+    return F.struct(median.alias("median"), _median(distances).alias("mad"))
 
 
 def _extent() -> list[Column]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -22,10 +22,13 @@ def is_filled(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")) != ""
 
 
-def first_filled(cells: Column, headers: Iterable[str]) -> Column:
-    """The first cell under one of ``headers`` that is neither absent, null nor empty."""
-    empty = F.lit("")
-    return F.coalesce(*(F.nullif(cells[header], empty) for header in headers))
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out only once.
+
+    A column of its own does not ensure that: Spark may copy its expression into a filter, or into
+    the body of a lambda, where it then runs for every element.
+    """
+    return F.transform(F.array(value), use)[0]
 
 
 def contains_any(text: Column | str, words: Iterable[str]) -> Column:
@@ -41,10 +44,11 @@ def parse_json(text: Column | str, data_type: str) -> Column:
     one, so the text is parsed as the first of two array elements. Numbers with a fraction are
     quoted first, because they would otherwise pass through a double and lose their digits.
     """
-    exact = F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')
-    pair = F.concat(F.lit("["), exact, F.lit(",null]"))
+    has_fraction = F.regexp_like(text, F.lit(rf":\s*+{_FRACTION}"))
+    quoted = F.when(has_fraction, F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"'))
+    pair = F.concat(F.lit("["), F.coalesce(quoted, text), F.lit(",null]"))
     parsed = F.from_json(pair, f"array<{data_type}>", _STRICT_JSON)
-    return F.when(F.array_size(parsed) == 2, F.get(parsed, 0))
+    return once(parsed, lambda both: F.when(F.array_size(both) == 2, both[0]))
 
 
 def payload_cells(payload: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendmill.functions import numbers
 from spendmill.functions.business import at_level, is_cancelled, order_amount, order_class
-from spendmill.functions.cells import contains_any, first_filled
+from spendmill.functions.cells import contains_any, once
 from spendmill.functions.dates import parse_report_date
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.tables import ADS_FEED, MONEY, Feed
@@ -60,15 +60,22 @@ def known_headers(feed: Feed) -> list[str]:
     return all_headers(AD_HEADERS if feed is ADS_FEED else ORDER_HEADERS)
 
 
-def resolve_ad_headers(rows: DataFrame) -> DataFrame:
-    """Add one text column per entry of ``AD_HEADERS``: the first filled cell under its headers.
+def resolve_headers(rows: DataFrame, synonyms: dict[str, list[str]]) -> DataFrame:
+    """Add one text column per entry of ``synonyms``: the first filled cell under its headers.
 
-    For SGD spend an empty cell ends the search, so that the BDT column is used instead.
+    For SGD spend an empty cell ends the search, so that the BDT column is used instead. The cells
+    are fetched in one loop: a lookup per header makes generated code too long to be compiled.
     """
-    cells = F.col("cells")
-    texts = {name: first_filled(cells, headers) for name, headers in AD_HEADERS.items()}
-    texts["sgd_text"] = F.coalesce(*(cells[header] for header in AD_HEADERS["sgd_text"]))
-    return rows.withColumns(texts)
+    headers = all_headers(synonyms)
+    found = once(F.col("cells"), lambda cells: F.transform(F.lit(headers), lambda h: cells[h]))
+
+    def first_cell(name: str) -> Column:
+        cell = "found[{}]" if name == "sgd_text" else "nullif(found[{}], '')"
+        choices = (cell.format(headers.index(header)) for header in synonyms[name])
+        return F.expr(f"coalesce({', '.join(choices)})")
+
+    texts = {name: first_cell(name) for name in synonyms}
+    return rows.withColumn("found", found).withColumns(texts).drop("found")
 
 
 def tag_prospecting(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,10 +95,9 @@ def tag_prospecting(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def number_readings(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per filled numeric cell of ads rows: its ``number``, and how well it was read."""
-    pairs = [f"'{header}', cells['{header}']" for header in all_headers(AD_NUMBER_HEADERS)]
-    cells = rows.selectExpr(*columns, f"stack({len(pairs)}, {', '.join(pairs)}) AS (header, cell)")
+    cells = rows.select(*columns, F.explode_outer("cells").alias("header", "cell"))
     read = (
-        cells.filter("cell != ''")
+        cells.filter(F.col("header").isin(all_headers(AD_NUMBER_HEADERS)) & (F.col("cell") != ""))
         .withColumn("digits", numbers.leading_number(F.col("cell")))
         .withColumn("number", numbers.to_double(F.col("digits")))
     )
@@ -108,11 +114,14 @@ def parse_ads(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     ``reported_conversations`` are those started, zero included, or else the results.
     """
-    resolved = tag_prospecting(resolve_ad_headers(rows), settings).withColumns(
-        {
-            name.replace("_text", "_digits"): numbers.leading_number(F.col(name))
-            for name in AD_NUMBER_HEADERS
-        }
+    digits = {
+        name.replace("_text", "_digits"): F.expr(f"digits[{index}]")
+        for index, name in enumerate(AD_NUMBER_HEADERS)
+    }
+    resolved = (
+        resolve_headers(tag_prospecting(rows, settings), AD_HEADERS)
+        .withColumn("digits", F.transform(F.array(*AD_NUMBER_HEADERS), numbers.leading_number))
+        .withColumns(digits)
     )
     started, results = F.col("started_digits"), F.col("results_digits")
     conversations = F.when(numbers.to_double(started).isNotNull(), started).otherwise(results)
@@ -170,17 +179,13 @@ def fill_ad_names(ads: DataFrame) -> DataFrame:
 
 def parse_orders(rows: DataFrame) -> DataFrame:
     """Type the six values of an order row. Amounts that cannot be read are 0."""
-    cells = F.col("cells")
-    resolved = rows.withColumns(
-        {name: first_filled(cells, headers) for name, headers in ORDER_HEADERS.items()}
-    )
     parts = ("paid", "due")
     digits = {f"{p}_digits": numbers.leading_number(F.col(f"{p}_text")) for p in parts}
     amounts = {
         f"{p}_amount_bdt": F.zeroifnull(numbers.to_decimal(F.col(f"{p}_digits"))) for p in parts
     }
     typed = {"order_date": parse_report_date(F.col("date_text")), **amounts}
-    return resolved.withColumns(digits).withColumns(typed)
+    return resolve_headers(rows, ORDER_HEADERS).withColumns(digits).withColumns(typed)
 
 
 def classify_orders(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,6 +11,7 @@ from spendmill.queries.shared_sql import (
     cell,
     monday,
     ratio,
+    raw,
     utc_date,
 )
 
@@ -127,7 +128,7 @@ CAMPAIGN_RENAME_LINEAGE_SQL = f"""
 WITH RECURSIVE uses AS (
     SELECT shop_id, {cell("Campaign name", "Campaign")} AS name, {cell("Ad ID")} AS ad,
         max(id) AS id
-    FROM raw_ads WHERE name IS NOT NULL GROUP BY ALL
+    FROM {raw("raw_ads")} WHERE name IS NOT NULL GROUP BY ALL
 ), reach (shop_id, campaign_name, name) AS (
     SELECT shop_id, name, name FROM uses
     UNION SELECT shop_id, campaign_name, other.name

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from spendmill.queries.shared_sql import cell, digits, report_date
+from spendmill.queries.shared_sql import cell, digits, raw, report_date
 
 _TEXTS = f"""(
 SELECT id, shop_id, upload_id,
@@ -24,7 +24,7 @@ SELECT id, shop_id, upload_id,
     {cell("Messaging conversations started")} AS started_text,
     {cell("Results")} AS results_text,
     {cell("Cost per messaging conversation started")} AS cost_text
-FROM raw_ads)"""
+FROM {raw("raw_ads")})"""
 
 RESOLVE_HEADERS_SQL = f"SELECT * EXCLUDE (shop_id, upload_id) FROM {_TEXTS}"
 
@@ -34,7 +34,7 @@ WITH headers AS (
         'Amount spent (SGD)', 'Amount Spent (SGD)', 'Amount spent (BDT)', 'Impressions',
         'Clicks (all)', 'Link clicks', 'CTR (all)', 'Frequency', 'CPM (cost per 1,000 impressions)',
         'Messaging conversations started', 'Results', 'Cost per messaging conversation started'
-    ]) AS header FROM raw_ads
+    ]) AS header FROM {raw("raw_ads")}
 ), cells AS (
     SELECT id, header, payload ->> header AS cell, {digits("cell")} AS digits FROM headers
 )
@@ -45,13 +45,13 @@ SELECT id, header, digits::DOUBLE AS number,
 FROM cells WHERE cell != ''
 """
 
-TAG_PROSPECTING_SQL = """
+TAG_PROSPECTING_SQL = f"""
 SELECT id, regexp_matches(names, 'prospecting|cold|broad') AS has_cold_word,
     regexp_matches(names, 'remarketing|retarget|retargeting|rmk|rm') AS has_warm_word,
     has_cold_word AND NOT has_warm_word AS is_prospecting
 FROM (
     SELECT id, lower(concat(payload ->> 'Campaign name', ' ', payload ->> 'Ad Set Name')) AS names
-    FROM raw_ads)
+    FROM {raw("raw_ads")})
 """
 
 _ADS = f"""(
@@ -111,7 +111,7 @@ FROM (
     SELECT *, {cell("Creation Date", "Order Date")} AS date_text,
         {cell("Paid Amount", "Paid Amount (BDT)")} AS paid,
         {cell("Due Amount", "Due Amount (BDT)")} AS due
-    FROM raw_orders))"""
+    FROM {raw("raw_orders")}))"""
 
 NORMALIZE_ORDERS_SQL = f"SELECT * EXCLUDE (upload_id, date_text) FROM {PARSED_ORDERS}"
 

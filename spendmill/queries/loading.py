@@ -12,7 +12,7 @@ from spendmill.operators.validate import check_report_rows
 from spendmill.plans import archive, ingest, order_loads, updates
 from spendmill.plans.recompute import scored_kpis
 from spendmill.queries.workspace import new_upload_folder, new_warehouse
-from spendmill.sources.datasets import read_raw_rows, read_table, read_updates
+from spendmill.sources.datasets import read_raw_rows, read_table, read_unparsed, read_updates
 from spendmill.sources.reports import file_rows
 from spendmill.sources.warehouse import Warehouse
 from spendmill.tables import (
@@ -55,7 +55,7 @@ def ingest_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's receipt: rows read and refused, and the run date as its files write it."""
-    files = read_table(spark, data_dir, REPORT_FILES)
+    files = read_unparsed(spark, data_dir, REPORT_FILES)
     checked = {feed: check_report_rows(file_rows(files, feed), feed) for feed in FEEDS}
     return upload_receipts(files, checked).drop("upload_date")
 
@@ -88,7 +88,7 @@ def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each JSON order batch whole or not at all, and return the whole orders table."""
     warehouse = new_warehouse(spark, data_dir, ORDERS)
-    batches = read_table(spark, data_dir, JSON_BATCHES)
+    batches = read_unparsed(spark, data_dir, JSON_BATCHES)
     updates.apply_batches(warehouse, batches, ORDERS_FEED, refresh=False)
     last_batch = "if(source = 'batch', source_id, NULL) AS last_batch_id"
     return warehouse.read(ORDERS).selectExpr("shop_id", *ORDER_FIELDS, last_batch)

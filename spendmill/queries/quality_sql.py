@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from spendmill.operators.normalize import known_headers
 from spendmill.queries.cleaning_sql import PARSED_ORDERS
-from spendmill.queries.shared_sql import BOTH_UPDATES, CAMPAIGN_ROWS
+from spendmill.queries.shared_sql import BOTH_UPDATES, CAMPAIGN_ROWS, raw
 from spendmill.tables import FEEDS
 
 HEADER_DRIFT_SQL = "UNION ALL".join(
@@ -13,7 +13,7 @@ HEADER_DRIFT_SQL = "UNION ALL".join(
         count(nullif((payload::JSON::MAP(VARCHAR, VARCHAR))[header], '')) AS filled_rows,
         count(DISTINCT upload_id) AS uploads, min(uploaded_at) AS first_seen,
         max(uploaded_at) AS last_seen, header IN {known_headers(feed)} AS is_known
-    FROM (SELECT *, unnest(list_distinct(json_keys(payload))) AS header FROM {feed.raw.name})
+    FROM (SELECT *, unnest(list_distinct(json_keys(payload))) AS header FROM {raw(feed.raw.name)})
     GROUP BY ALL
     """
     for feed in FEEDS

@@ -10,7 +10,7 @@ from spendmill.plans.ingest import unpack_workbooks
 from spendmill.plans.updates import unpack_batches
 from spendmill.queries.workspace import new_upload_folder, new_warehouse
 from spendmill.sources.csv_reports import csv_rows
-from spendmill.sources.datasets import read_table
+from spendmill.sources.datasets import read_unparsed
 from spendmill.sources.reports import cells_by_header, file_rows, is_workbook
 from spendmill.sources.uploads import read_uploads
 from spendmill.sources.workbooks import promote_header, sheet_cells, sheet_rows
@@ -39,7 +39,7 @@ def scan_workbook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_header_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells below each workbook's header row, keyed by it, without the title rows above."""
-    workbooks = read_table(spark, data_dir, REPORT_FILES).filter(is_workbook())
+    workbooks = read_unparsed(spark, data_dir, REPORT_FILES).filter(is_workbook())
     rows = promote_header(sheet_rows(workbooks))
     cells = cells_by_header(rows, "file_id", "row_seq", "header_row")
     return cells.select("file_id", "row_seq", "header", "cell", "header_row")
@@ -54,7 +54,7 @@ def scan_mixed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every uploaded row as JSON, and return the archive with a count of each row's cells."""
     warehouse = new_warehouse(spark, data_dir)
-    archive_files(warehouse, read_table(spark, data_dir, REPORT_FILES))
+    archive_files(warehouse, read_unparsed(spark, data_dir, REPORT_FILES))
     archive = warehouse.read(ADS_ARCHIVE).union(warehouse.read(ORDERS_ARCHIVE))
     cells = F.map_values(F.from_json("payload", "map<string,string>"))
     return archive.withColumn("cells", cells).selectExpr(
@@ -76,7 +76,7 @@ def expand_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    batches = read_table(spark, data_dir, JSON_BATCHES)
+    batches = read_unparsed(spark, data_dir, JSON_BATCHES)
     return unpack_batches(new_warehouse(spark, data_dir), batches, feed).selectExpr(
         "batch_id", "row_seq", "shop_id", *feed.fields, "size(failed_columns) > 0 AS cast_failed"
     )

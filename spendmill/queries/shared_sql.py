@@ -34,6 +34,12 @@ def utc_date(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))::DATE"
 
 
+def raw(table: str) -> str:
+    """A raw table in which every payload that is no JSON object has become an empty one."""
+    is_object = "json_type(try_cast(payload AS JSON)) = 'OBJECT'"
+    return f"(SELECT * REPLACE (if({is_object}, payload, '{{}}') AS payload) FROM {table})"
+
+
 def cell(*headers: str) -> str:
     """The first filled cell of a ``payload`` under one of the headers."""
     found = ", ".join(f"""nullif(payload ->> '$."{header}"', '')""" for header in headers)

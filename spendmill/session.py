@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from spendmill.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SESSION_CONFIG = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+SESSION_CONFIG = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression would double the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 

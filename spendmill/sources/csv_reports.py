@@ -2,7 +2,8 @@
 
 Spark's CSV source applies one header to all files by position, renames headers that differ only
 in case and cannot tell an empty cell from a missing one. So files are split with column
-expressions instead: in the JVM, in the task that read them, and without a shuffle.
+expressions instead, in the JVM. Ordinary files stay in the task that read them. The records of a
+large one are dealt out to many tasks, because all that follows costs far more than finding them.
 """
 
 from __future__ import annotations
@@ -10,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmill.functions.cells import once
 from spendmill.tables import FILE_COLUMNS
 
+LARGE_FILE_BYTES = 2 * 1024 * 1024
+RECORDS_PER_PIECE = 2_000
+
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -19,34 +24,46 @@ _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AFTER_COMMA = rf"\G,({_FIELD})"
 
 
-def csv_rows(files: DataFrame) -> DataFrame:
+def csv_rows(files: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """One row per record after each file's header: the file's columns, ``row_seq`` and ``cells``.
 
     ``cells`` maps header to text. Empty lines are skipped, a cell that a short record lacks is
     null, and invalid UTF-8 becomes U+FFFD. Cells beyond the header or under an empty header are
     dropped, and of a repeated header the leftmost counts.
     """
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"^\uFEFF", "")
-    split = files.select(*FILE_COLUMNS, F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
-    headed = split.withColumn("header", _fields(F.get("records", 0))).withColumn(
+    is_large = (F.col("size") if "size" in files.columns else F.length("content")) > large_bytes
+    pieces = _records(files.filter(~is_large)).union(_dealt_out(_records(files.filter(is_large))))
+    headed = pieces.withColumn("header", _fields(F.col("header"))).withColumn(
         "headers", F.array_distinct(F.array_remove("header", ""))
     )
     positioned = headed.withColumn(
         "positions", F.expr("transform(headers, h -> int(array_position(header, h)))")
     )
-    records = positioned.select(
-        *FILE_COLUMNS,
-        "headers",
-        "positions",
-        F.posexplode_outer("records").alias("row_seq", "record"),
-    ).filter("row_seq > 0")
-    # Exploding a single array splits the record once, rather than once for every header.
-    fields = records.withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
-    return fields.selectExpr(
-        *FILE_COLUMNS,
-        "bigint(row_seq) AS row_seq",
-        "map_from_arrays(headers, transform(positions, p -> try_element_at(fields, p))) AS cells",
+    records = positioned.selectExpr(
+        *FILE_COLUMNS, "headers", "positions", "skipped", "posexplode_outer(records) AS (at, record)"
+    ).withColumn("row_seq", F.expr("bigint(skipped + at)"))
+    values = once(
+        _fields(F.col("record")),
+        lambda fields: F.transform("positions", lambda at: F.try_element_at(fields, at)),
     )
+    cells = F.map_from_arrays("headers", values).alias("cells")
+    return records.filter("row_seq > 0").select(*FILE_COLUMNS, "row_seq", cells)
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """Each file as one piece: its ``header`` record, and its ``records`` after ``skipped`` ones."""
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"^\uFEFF", "")
+    split = files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD)))
+    return split.selectExpr(*FILE_COLUMNS, "get(records, 0) AS header", "0 AS skipped", "records")
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Cut whole files' ``_records`` into pieces, spread over all cores."""
+    starts = f"sequence(0, size(records), {RECORDS_PER_PIECE})"
+    piece = f"struct(at AS skipped, slice(records, at + 1, {RECORDS_PER_PIECE}) AS records)"
+    pieces = files.selectExpr(*FILE_COLUMNS, "header", f"inline(transform({starts}, at -> {piece}))")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(cores, "file_id", "skipped")
 
 
 def _fields(record: Column) -> Column:

@@ -51,7 +51,16 @@ def read_updates(
 
 def read_raw_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's raw archive as report rows."""
-    return raw_rows(read_table(spark, data_dir, feed.raw))
+    return raw_rows(read_unparsed(spark, data_dir, feed.raw))
+
+
+def read_unparsed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table of files or JSON text, spread over all cores if its files would leave some idle.
+
+    Such a table compresses so well that a single split of it can be minutes of parsing.
+    """
+    rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() * 2 > cores else rows.repartition(cores, *table.key)
 
 
 def export(report: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:

@@ -28,7 +28,7 @@ _NAME_BYTES = 160
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of an upload folder, with the columns of ``report_files``."""
+    """One row per file of an upload folder, with the columns of ``report_files`` and ``size``."""
     source = spark.read.options(recursiveFileLookup=True)
     return _describe(source.load(folder, "binaryFile", _LISTING_SCHEMA))
 
@@ -88,13 +88,13 @@ def _describe(listing: DataFrame) -> DataFrame:
     )
     described = listing.filter(path.rlike(_PATH)).withColumns(
         {
-            "feed": _decoded(feed),
+            "feed": F.try_url_decode(feed),
             "mime_type": _decoded(mime_type),
-            "file_id": file_id,
-            "upload_id": upload_id,
-            "shop_id": shop_id,
-            "uploaded_at": F.timestamp_micros(micros.cast("bigint")),
+            "file_id": file_id.try_cast("bigint"),
+            "upload_id": upload_id.try_cast("bigint"),
+            "shop_id": shop_id.try_cast("bigint"),
+            "uploaded_at": F.timestamp_micros(micros.try_cast("bigint")),
             "source_file": _decoded(name),
         }
     )
-    return REPORT_FILES.conform(described)
+    return described.selectExpr(*REPORT_FILES.columns, "_metadata.file_size AS size")

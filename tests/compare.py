@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spendmill import tables
@@ -34,9 +35,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of a result, or some of their columns, as sorted tuples with times in UTC."""
-    table = result.select(*columns or ["*"]).toArrow()
+    chosen = result.select(list(columns)) if columns else result
+    table = chosen.toArrow() if isinstance(chosen, DataFrame) else chosen
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
@@ -59,11 +61,11 @@ def assert_same(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> Non
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(result: pa.Table, database: duckdb.DuckDBPyConnection, sql: str) -> None:
     """A result has the columns and the rows that the SQL gives."""
     expected = database.sql(sql)
-    assert sorted(result.columns) == sorted(expected.columns)
-    assert_same(rows_of(result, *expected.columns), expected.fetchall())
+    assert sorted(result.column_names) == sorted(expected.columns)
+    assert_same(rows_of(result, *expected.columns), rows_of(expected.to_arrow_table()))
 
 
 def _same(got: object, wanted: object) -> bool:
