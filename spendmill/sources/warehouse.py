@@ -183,8 +183,9 @@ class Load:
         Rebalancing splits large days over many files and packs small ones together.
         """
         path = f"{self.warehouse.root}/{table.name}/load-{self.version}-{uuid.uuid4().hex}"
-        clustered = table.conform(rows).hint("rebalance", table.day)
-        clustered.sortWithinPartitions(table.day, "shop_id").write.parquet(path)
+        order = [table.day, "shop_id"] if table.day else ["shop_id"]
+        clustered = table.conform(rows).hint("rebalance", order[0])
+        clustered.sortWithinPartitions(*order).write.parquet(path)
         return path
 
 

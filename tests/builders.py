@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ WORKBOOK_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.she
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _SHEETS = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
+_COLUMNS = [first + last for first in ("", "A") for last in ascii_uppercase]
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
@@ -113,14 +115,15 @@ def csv_text(records: Iterable[Sequence], line_end: str = "\n") -> str:
 def sheet_xml(rows: Iterable[Sequence]) -> str:
     """The rows of a sheet, with text as inline strings. None leaves a cell out."""
 
-    def cell(place: str, value) -> str:
+    def cell(row: int, column: int, value) -> str:
+        place = f"{_COLUMNS[column]}{row}"
         if isinstance(value, str):
             return f'<c r="{place}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
         return "" if value is None else f'<c r="{place}"><v>{value}</v></c>'
 
     return "".join(
-        f'<row r="{n}">{"".join(cell(f"{chr(65 + c)}{n}", v) for c, v in enumerate(row))}</row>'
-        for n, row in enumerate(rows, start=1)
+        f'<row r="{row}">{"".join(cell(row, *placed) for placed in enumerate(values))}</row>'
+        for row, values in enumerate(rows, start=1)
     )
 
 
