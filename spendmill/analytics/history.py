@@ -40,25 +40,26 @@ def order_timeline(orders: DataFrame, updates: DataFrame) -> DataFrame:
     return stored.union(usable.selectExpr(*state, "uploaded_at", "true", "row_id"))
 
 
-def order_versions(timeline: DataFrame) -> DataFrame:
+def order_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per version of each order, valid until a report differs from it in any value."""
 
     def number_versions(states: DataFrame, line: Line) -> DataFrame:
         starts = line.mark_changes(states, *ORDER_VALUES).filter("changed")
         return line.following(line.running_total(starts, "version_no", F.lit(1)), "seen_at")
 
-    versions = in_order(timeline, ORDER_KEY, _ARRIVAL, number_versions)
+    versions = in_order(order_timeline(orders, updates), ORDER_KEY, _ARRIVAL, number_versions)
     validity = {"valid_from": F.col("seen_at"), "valid_to": F.col("following.seen_at")}
     return ORDER_HISTORY.conform(versions.withColumns(validity))
 
 
-def status_moves(timeline: DataFrame) -> DataFrame:
+def status_moves(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """How often each shop's orders went from one status to another, and how long that took."""
 
     def pair_spells(states: DataFrame, line: Line) -> DataFrame:
         spells = line.mark_changes(states, "status").filter("changed")
         return line.following(spells, "status", "seen_at").filter("following IS NOT NULL")
 
+    timeline = order_timeline(orders, updates)
     statuses = timeline.select(*ORDER_KEY, *_ARRIVAL, "seen_at", plain_status().alias("status"))
     elapsed = F.unix_micros("following.seen_at") - F.unix_micros("seen_at")
     moves = in_order(statuses, ORDER_KEY, _ARRIVAL, pair_spells).select(
@@ -125,8 +126,11 @@ def spend_revisions(updates: DataFrame) -> DataFrame:
     reports = campaign_rows(usable_updates(updates, ADS_FEED)).select(
         *AD_KEY, "row_id", "spend_bdt", "uploaded_at"
     )
-    marked = in_order(
-        reports, AD_KEY, ["row_id"], lambda rows, line: line.mark_changes(rows, "spend_bdt")
+    lined_up = in_order(
+        reports, AD_KEY, ["row_id"], lambda rows, line: line.previous(rows, "row_id", "spend_bdt")
+    )
+    marked = lined_up.filter("row_id IS DISTINCT FROM previous.row_id").withColumn(
+        "changed", F.expr("previous IS NULL OR spend_bdt IS DISTINCT FROM previous.spend_bdt")
     )
     return marked.groupBy(*AD_KEY).agg(
         F.count("*").alias("reports"),

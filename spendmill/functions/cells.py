@@ -52,8 +52,17 @@ def parse_json(text: Column | str, data_type: str) -> Column:
 
 
 def payload_cells(payload: Column | str) -> Column:
-    """An archived JSON payload as a map from header to cell; null if it is no JSON object."""
-    return parse_json(payload, "map<string,string>")
+    """An archived JSON payload as a map from header to cell; null if it is no JSON object.
+
+    Of a repeated header the first counts, as in a file.
+    """
+
+    def without_repeats(cells: Column) -> Column:
+        headers = F.array_distinct(F.map_keys(cells))
+        firsts = F.map_from_arrays(headers, F.transform(headers, lambda header: cells[header]))
+        return F.when(F.size(headers) < F.size(cells), firsts).otherwise(cells)
+
+    return once(parse_json(payload, "map<string,string>"), without_repeats)
 
 
 def json_object(*fields: Column | str) -> Column:

@@ -6,11 +6,10 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.business import is_cancelled, order_amount
-from spendmill.functions.cells import is_filled
 from spendmill.functions.dates import date_literal
 from spendmill.functions.numbers import clamp
 from spendmill.operators.groups import attach
@@ -24,6 +23,7 @@ BUYER_PRIOR_ORDERS = 3
 # No order is ever called certain.
 LEAST_RISK = 1e-4
 
+_BUYER = ["shop_id", "buyer"]
 _FEATURES = ["log_amount", "no_amount", "has_chat", "shop_effect", "buyer_effect"]
 
 
@@ -33,66 +33,81 @@ def cancellation_scores(
     """The ``risk`` of each order dated from ``first_scored`` on, learned from the earlier ones.
 
     A logistic regression weighs the amount, whether the order came through a chat, and how often
-    the shop's and the buyer's training orders were cancelled.
+    the shop's and the buyer's earlier orders were cancelled. Those orders are counted by buyer,
+    outcome and size first, so the regression itself runs on a small table of weighted cells.
     """
-    has_chat = is_filled("conversation_id")
-    known = orders.select(
-        *ORDER_KEY,
-        (F.col("order_date") < date_literal(first_scored)).alias("trains"),
-        is_cancelled(settings).alias("cancelled"),
-        order_amount().cast("double").alias("amount"),
-        has_chat.alias("has_chat"),
-        # An order without a chat is its own buyer, so those do not pile up on one join key.
-        F.when(has_chat, F.col("conversation_id")).otherwise(F.col("order_id")).alias("buyer"),
-    )
-    shops = materialize(_record(known.filter("trains"), ["shop_id"], "shop"))
-    placed, lost = shops.agg(*(F.zeroifnull(F.sum(c)) for c in ("shop_placed", "shop_lost"))).first()
+    is_earlier = F.col("order_date") < date_literal(first_scored)
+    earlier, later = (_described(orders.filter(c), settings) for c in (is_earlier, ~is_earlier))
+    counts = materialize(earlier.groupBy(*_BUYER, "cancelled", _coarse("log_amount")).count())
+    placed, lost = counts.agg(*(F.zeroifnull(n) for n in _record("all").values())).first()
     usual = (lost + 1) / (placed + 2)
-    featured = _with_features(known, shops, usual)
-    risk = _fitted_risk(featured.filter("trains")) if 0 < lost < placed else F.lit(usual)
+    shops, buyers = (
+        rows.groupBy(*key).agg(*(total.alias(name) for name, total in _record(whose).items()))
+        for rows, key, whose in [(counts, ["shop_id"], "shop"), (counts.dropna(), _BUYER, "buyer")]
+    )
+    shops = materialize(shops)
+    risk = _fitted_risk(counts, shops, usual) if 0 < lost < placed else F.lit(usual)
+
+    # Orders without a chat have no buyer to look up, and would all meet on one join key.
+    looked_up = attach(later.filter("buyer IS NOT NULL"), buyers, _BUYER, "left").unionByName(
+        later.filter("buyer IS NULL"), allowMissingColumns=True
+    )
     bounded = clamp(risk, LEAST_RISK, 1 - LEAST_RISK).alias("risk")
-    return featured.filter("NOT trains").select(*ORDER_KEY, "cancelled", bounded)
+    featured = _with_features(looked_up, shops, usual, own_orders=0)
+    return featured.select(*ORDER_KEY, "cancelled", bounded)
 
 
-def _record(training: DataFrame, key: list[str], whose: str) -> DataFrame:
-    return training.groupBy(*key).agg(
-        F.count("*").alias(f"{whose}_placed"), F.count_if("cancelled").alias(f"{whose}_lost")
+def _described(orders: DataFrame, settings: Settings) -> DataFrame:
+    return orders.select(
+        *ORDER_KEY,
+        F.nullif("conversation_id", F.lit("")).alias("buyer"),
+        is_cancelled(settings).alias("cancelled"),
+        F.ln(F.greatest(order_amount().cast("double"), F.lit(1.0))).alias("log_amount"),
     )
 
 
-def _with_features(known: DataFrame, shops: DataFrame, usual: float) -> DataFrame:
-    buyer = ["shop_id", "has_chat", "buyer"]
-    buyers = _record(known.filter("trains AND has_chat"), buyer, "buyer")
-    shop_rate = _smoothed_rate("shop", F.lit(usual), SHOP_PRIOR_ORDERS)
-    buyer_rate = _smoothed_rate("buyer", shop_rate, BUYER_PRIOR_ORDERS)
-    return attach(known.join(shops, "shop_id", "left"), buyers, buyer, "left").withColumns(
-        {
-            "log_amount": F.ln(F.greatest("amount", F.lit(1.0))),
-            "no_amount": F.col("amount") <= 0,
-            "shop_effect": _log_odds(shop_rate),
-            "buyer_effect": _log_odds(buyer_rate) - _log_odds(shop_rate),
-        }
-    )
+def _coarse(feature: str) -> Column:
+    return F.expr(f"rint(double({feature}) * 10) / 10 AS {feature}")
 
 
-def _smoothed_rate(whose: str, prior: Column, prior_orders: int) -> Column:
-    """The cancelled share of the other training orders: none may learn from its own outcome."""
-    lost = F.expr(f"coalesce({whose}_lost - int(trains AND cancelled), 0)")
-    placed = F.expr(f"coalesce({whose}_placed - int(trains), 0)")
-    return (lost + prior * prior_orders) / (placed + prior_orders)
+def _record(whose: str) -> dict[str, Column]:
+    return {f"{whose}_placed": F.sum("count"), f"{whose}_lost": F.expr("sum(count * int(cancelled))")}
 
 
-def _fitted_risk(training: DataFrame) -> Column:
-    """Fit on counts of orders with nearly equal features, so the orders are read only once."""
-    features = [F.col(name).cast("double") for name in _FEATURES]
-    coarse = (F.round(value, 1).alias(name) for name, value in zip(_FEATURES, features))
-    cells = training.groupBy(F.col("cancelled").cast("double").alias("label"), *coarse).count()
-    examples = materialize(cells).withColumn("features", array_to_vector(F.array(*features)))
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, tol=1e-5)
-    model = regression.fit(examples)
-    margin = sum(float(weight) * value for weight, value in zip(model.coefficients, features))
-    return 1 / (1 + F.exp(-(margin + model.intercept)))
+def _with_features(rows: DataFrame, shops: DataFrame, usual: float, own_orders: int) -> DataFrame:
+    """A training order is one of its own records, and is taken out: it must not know its outcome."""
 
+    def smoothed_rate(whose: str, prior: Column, prior_orders: int) -> Column:
+        lost = F.expr(f"zeroifnull({whose}_lost) - {own_orders} * int(cancelled)")
+        placed = F.zeroifnull(f"{whose}_placed") - own_orders
+        return (lost + prior * prior_orders) / (placed + prior_orders)
 
-def _log_odds(rate: Column) -> Column:
-    return F.ln(rate / (1 - rate))
+    rated = (
+        rows.join(shops, "shop_id", "left")
+        .withColumn("shop_rate", smoothed_rate("shop", F.lit(usual), SHOP_PRIOR_ORDERS))
+        .withColumn("buyer_rate", smoothed_rate("buyer", F.col("shop_rate"), BUYER_PRIOR_ORDERS))
+    )
+    shop_odds, buyer_odds = (F.expr(f"ln({r} / (1 - {r}))") for r in ("shop_rate", "buyer_rate"))
+    return rated.withColumns(
+        {
+            "no_amount": F.col("log_amount") == 0,
+            "has_chat": F.isnotnull("buyer"),
+            "shop_effect": shop_odds,
+            "buyer_effect": buyer_odds - shop_odds,
+        }
+    )
+
+
+def _fitted_risk(counts: DataFrame, shops: DataFrame, usual: float) -> Column:
+    """The model as an expression. A buyer's window holds one count per outcome and size at most."""
+    own = {name: n.over(Window.partitionBy(*_BUYER)) for name, n in _record("buyer").items()}
+    cells = (
+        _with_features(counts.withColumns(own), shops, usual, own_orders=1)
+        .groupBy(F.col("cancelled").cast("double").alias("label"), *map(_coarse, _FEATURES))
+        .agg(F.sum("count").alias("orders"))
+    )
+    examples = materialize(cells).withColumn("features", array_to_vector(F.array(*_FEATURES)))
+    options = {"regParam": 1e-3, "standardization": False, "tol": 1e-5}
+    model = LogisticRegression(weightCol="orders", **options).fit(examples)
+    terms = (F.col(n).cast("double") * float(w) for n, w in zip(_FEATURES, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -20,11 +20,11 @@ from spendmill.models import kernels
 from spendmill.operators.ads import campaign_days
 from spendmill.operators.groups import attach, with_group_totals
 from spendmill.operators.kpis import blend_days
-from spendmill.session import materialize
+from spendmill.session import materialize, spread
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.tables import CAMPAIGN
 
-CELLS_PER_BLOCK = 500_000
+CELLS_PER_BLOCK = 2_000_000
 
 
 def campaign_weights(
@@ -52,7 +52,7 @@ def campaign_weights(
         "shop_id",
         "mean_revenue",
         "size(revenue) AS days",
-        "inline(arrays_zip(campaigns, weights))",
+        "inline_outer(arrays_zip(campaigns, weights))",
     )
     weight = F.col("weights") / unit
     contributions = weighted.select(
@@ -102,7 +102,8 @@ def _spend_blocks(daily: DataFrame, shops: DataFrame, unit: float, cells: int) -
         F.struct("campaign_name", "spend_bdt").alias("campaigns"),
         spend.alias("spend"),
     )
-    packed = placed.groupBy("shop_id", "blocks", "block").agg(
+    grouped = spread(placed, "shop_id", "block").groupBy("shop_id", "blocks", "block")
+    packed = grouped.agg(
         F.sort_array(F.collect_list(F.struct("campaigns", "spend"))).alias("rows")
     )
     unpacked = packed.select("shop_id", "blocks", "rows.campaigns", "rows.spend")
@@ -149,4 +150,4 @@ def _newton_step(blocks: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def _on_arrays(kernel, *columns: str) -> Column:
-    return kernels.per_row(kernel, "array<double>")(*columns)
+    return kernels.per_row(kernel)(*columns)

@@ -20,13 +20,13 @@ _FIT_TOLERANCE = 1e-7
 _STEP_LENGTHS = 0.8 ** np.arange(100)
 
 
-def per_row(function: Callable, return_type: str) -> Callable[..., Column]:
-    """A vectorised UDF that hands ``function`` each row's array columns as numpy arrays."""
+def per_row(function: Callable[..., np.ndarray | None]) -> Callable[..., Column]:
+    """A vectorised UDF that calls ``function`` with each row's arrays, for an array of doubles."""
 
     def run(*columns: pd.Series) -> pd.Series:
         return pd.Series([function(*row) for row in zip(*columns)], dtype=object)
 
-    return F.pandas_udf(run, return_type)
+    return F.pandas_udf(run, "array<double>")
 
 
 def resampled_ratios(
@@ -39,25 +39,25 @@ def resampled_ratios(
     return np.quantile(ratios, ranks, method="inverted_cdf").clip(single.min(), single.max())
 
 
-def absorption_odds(steps: pd.DataFrame) -> pd.DataFrame:
-    """Solve ``odds = gain + share * odds of the successor`` for the statuses of one block.
+def absorption_odds(
+    statuses: np.ndarray, origins: np.ndarray, targets: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """For each status, the sum over its steps of ``share`` times the odds of the ``target``.
 
-    Statuses that lead to no gain get exactly 0, which also takes closed loops out of the system.
+    A step without a target gains its share outright. Statuses that lead to no gain get exactly 0,
+    which also takes closed loops out of the equations.
     """
-    origin, statuses = pd.factorize(steps["status"])
-    target = statuses.get_indexer(steps["successor"])
-    inner = target >= 0
-    shares = np.zeros((len(statuses), len(statuses)))
-    shares[origin[inner], target[inner]] = steps["share"][inner]
-    gains = np.bincount(origin, weights=steps["gain"])
+    origin, target = (pd.Index(statuses).get_indexer(names) for names in (origins, targets))
+    steps = np.zeros((len(statuses), len(statuses) + 1))
+    steps[origin, target] = shares
+    inner, gains = steps[:, :-1], steps[:, -1]
     live = frontier = gains > 0
     while frontier.any():
-        frontier = shares[:, frontier].any(axis=1) & ~live
+        frontier = inner[:, frontier].any(axis=1) & ~live
         live = live | frontier
     odds = np.zeros(len(statuses))
-    odds[live] = np.linalg.solve(np.eye(live.sum()) - shares[np.ix_(live, live)], gains[live])
-    shop_id = steps["shop_id"].iloc[0]
-    return pd.DataFrame({"shop_id": shop_id, "status": statuses, "solved": odds.clip(0, 1)})
+    odds[live] = np.linalg.solve(np.eye(live.sum()) - inner[np.ix_(live, live)], gains[live])
+    return odds.clip(0, 1)
 
 
 def ridge_weights(spend: np.ndarray, revenue: np.ndarray) -> np.ndarray:

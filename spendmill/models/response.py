@@ -12,7 +12,7 @@ from spendmill.models import kernels
 from spendmill.operators.ads import campaign_days
 from spendmill.operators.groups import attach, with_group_totals
 from spendmill.operators.kpis import blend_days
-from spendmill.session import materialize
+from spendmill.session import materialize, spread
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.tables import CAMPAIGN
 
@@ -33,7 +33,7 @@ def return_intervals(
     A task holds only a shop's daily totals. The draws are seeded by the shop, so reruns agree.
     """
     shops = (
-        days.filter("ad_spend_bdt > 0")
+        spread(days.filter("ad_spend_bdt > 0"), "shop_id")
         .selectExpr("*", "double(revenue_bdt) AS revenue", "double(ad_spend_bdt) AS spend")
         .groupBy("shop_id")
         .agg(
@@ -45,7 +45,7 @@ def return_intervals(
     )
     ranks = [(1 - level) / 2, (1 + level) / 2]
     resample = partial(kernels.resampled_ratios, draws=draws, ranks=ranks)
-    ends = kernels.per_row(resample, "array<double>")("shop_id", "series.revenue", "series.spend")
+    ends = kernels.per_row(resample)("shop_id", "series.revenue", "series.spend")
     return shops.withColumn("ends", ends).selectExpr(
         "shop_id", "days", "roas", "ends[0] AS roas_low", "ends[1] AS roas_high"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendmill.functions.business import is_cancelled
 from spendmill.models import kernels
 from spendmill.operators.groups import attach, top_per_group, with_group_totals
-from spendmill.session import materialize
+from spendmill.session import materialize, spread
 from spendmill.settings import DEFAULTS, Settings
 
 # The statuses that end an order's way without cancelling it.
@@ -67,14 +67,17 @@ def _solve_blocks(moves: DataFrame, odds: DataFrame) -> DataFrame:
     steps = (
         moves.join(origins, _STATUS)
         .join(targets, ["shop_id", "to_status"])
-        .groupBy(*_STATUS, "block", F.expr("if(block = to_block, to_status, NULL) AS successor"))
-        .agg(
-            F.expr("sum(moves / moves_out) AS share"),
-            F.expr("sum(if(block = to_block, 0, cancel_odds * moves / moves_out)) AS gain"),
-        )
+        .groupBy(*_STATUS, "block", F.expr("if(block = to_block, to_status, NULL) AS target"))
+        .agg(F.expr("sum(if(block = to_block, 1, cancel_odds) * moves / moves_out) AS share"))
     )
-    solved = steps.groupBy("shop_id", "block").applyInPandas(
-        kernels.absorption_odds, "shop_id bigint, status string, solved double"
+    solve = kernels.per_row(kernels.absorption_odds)
+    solved = (
+        spread(steps, "shop_id", "block")
+        .groupBy("shop_id", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("status", "target", "share"))).alias("steps"))
+        .withColumn("status", F.array_distinct("steps.status"))
+        .withColumn("solved", solve("status", "steps.status", "steps.target", "steps.share"))
+        .select("shop_id", F.inline_outer(F.arrays_zip("status", "solved")))
     )
     return odds.join(solved, _STATUS, "left").selectExpr(
         *_STATUS,

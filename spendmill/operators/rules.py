@@ -95,6 +95,7 @@ def _rising_cost(ads: DataFrame, limits: Thresholds) -> DataFrame:
 def _worn_ads(ads: DataFrame, limits: Thresholds) -> DataFrame:
     daily = (
         measured_ad_rows(ads)
+        .repartition(*AD)
         .groupBy(*AD, "date")
         .agg(
             F.expr("sum(double(impressions)) AS impressions"),

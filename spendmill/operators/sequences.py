@@ -100,26 +100,21 @@ def in_order(
 ) -> DataFrame:
     """Apply ``transform``, which looks along each key's rows with the ``Line`` that it is given.
 
-    Keys must not be null. Rows equal in key and order must be copies, and count once. The
-    transform may add columns and drop rows, but must keep the columns that it was given. Finding
-    the hot groups runs a Spark job.
+    Keys must not be null. Rows equal in key and order must be copies, and the transform must not
+    depend on how many of them it sees. It may add columns and drop rows, but must keep the columns
+    that it was given. Finding the hot groups runs a Spark job.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
     share = min(1.0, _SIGHTINGS / limit)
     sizes = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
     hot = sizes.filter(F.col("count") > limit * share)
-
-    def whole_groups(ordinary: DataFrame) -> DataFrame:
-        window = Window.partitionBy(*key).orderBy(*order)
-        marked = ordinary.withColumn("copy", F.row_number().over(window) > F.rank().over(window))
-        return transform(marked.filter("NOT copy").drop("copy"), Line(key, order))
-
     hot_rows = (hot.agg(F.sum("count")).first()[0] or 0) / share
     if not hot_rows:
-        return whole_groups(rows)
+        return transform(rows, Line(key, order))
     hot = materialize(hot.select(*key))
     slices = max(spark.sparkContext.defaultParallelism, math.ceil(hot_rows / ROWS_PER_SLICE))
     ranged = attach(rows, hot, key, "left_semi").distinct().repartitionByRange(slices, *key, *order)
     sliced = transform(ranged.withColumn("slice", F.spark_partition_id()), SlicedLine(key, order))
-    return whole_groups(attach(rows, hot, key, "left_anti")).unionByName(sliced.drop("slice"))
+    whole = transform(attach(rows, hot, key, "left_anti"), Line(key, order))
+    return whole.unionByName(sliced.drop("slice"))

@@ -22,13 +22,14 @@ from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.reports import archive_rows, file_rows, raw_rows
 from spendmill.sources.warehouse import Warehouse
-from spendmill.tables import ARCHIVED_FILES, FEEDS, FILE_COLUMNS, SHOPS, Feed
+from spendmill.tables import ARCHIVED_FILES, FEEDS, FILE_COLUMNS, SHOPS, STRAY_ARCHIVE, Feed
 
 
 def archive_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Append every row of the files not archived before, good or bad, to its feed's archive.
 
     ``archived_files`` records each file with its row count, and why it was unreadable if it was.
+    Rows of files that name neither feed are kept in ``stray_archive``.
     """
     with warehouse.begin() as load:
         new_files = files.join(load.read(ARCHIVED_FILES), "file_id", "left_anti")
@@ -38,13 +39,13 @@ def archive_files(warehouse: Warehouse, files: DataFrame) -> None:
         records = entries.groupBy(*FILE_COLUMNS, "upload_date").agg(
             F.count("row_seq").alias("row_count"), F.max("error").alias("error")
         )
-
-        def append_rows(feed: Feed) -> None:
-            of_feed = (F.col("feed") == feed.name) & F.isnotnull("row_seq")
-            load.append(feed.archive, entries.filter(of_feed))
-
-        appends = (partial(append_rows, feed) for feed in FEEDS)
-        concurrently(load.spark, *appends, partial(load.append, ARCHIVED_FILES, records))
+        report_rows, feed_name = entries.filter("row_seq IS NOT NULL"), F.col("feed")
+        additions = {
+            ARCHIVED_FILES: records,
+            STRAY_ARCHIVE: report_rows.filter(~feed_name.isin([feed.name for feed in FEEDS])),
+            **{feed.archive: report_rows.filter(feed_name == feed.name) for feed in FEEDS},
+        }
+        concurrently(load.spark, *(partial(load.append, *added) for added in additions.items()))
 
 
 def rebuild(

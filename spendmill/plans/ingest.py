@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 
 from spendmill.operators.receipts import upload_receipts
 from spendmill.operators.validate import require_all_accepted, storable_rows, unreadable_files
-from spendmill.plans.steps import Touched, quarantine, refresh_touched, store_checked, upsert_rows
+from spendmill.plans.steps import (
+    Touched,
+    leave_stale,
+    quarantine,
+    refresh_touched,
+    store_checked,
+    upsert_rows,
+)
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.reports import file_rows, is_workbook
@@ -57,7 +64,9 @@ def ingest_feed(
     """Load one feed's files from an upload folder into its facts, leaving the KPIs for later."""
     files = read_uploads(warehouse.spark, upload_folder)
     with warehouse.begin() as load:
-        return store_checked(load, check_files(load, files, [feed], strict, settings))
+        touched = store_checked(load, check_files(load, files, [feed], strict, settings))
+        leave_stale(load, touched.dates)
+    return touched
 
 
 def unpack_workbooks(warehouse: Warehouse, files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from spendmill.functions.dates import date_literal, on_days, utc_date
 from spendmill.operators.merge import upsert_facts
 from spendmill.operators.validate import accepted, check_updates
-from spendmill.plans.steps import quarantine
+from spendmill.plans import steps
 from spendmill.session import concurrently, materialize
 from spendmill.sources.warehouse import Load, Warehouse
 from spendmill.tables import ORDER_KEY, ORDER_LOADS, ORDERS, ORDERS_FEED
@@ -30,15 +31,18 @@ class DailyLoad:
     changes: DataFrame
     ledger: DataFrame
     order_dates: list[date]
+    key_bytes: int
 
     def write(self, load: Load) -> None:
         """Write the orders and the ledger rows, which stay unseen until ``load`` is committed."""
-        merged = upsert_facts(load.read(ORDERS, self.order_dates), self.changes, ORDERS_FEED)
+        dates, changes = self.order_dates, self.changes
+        merge = partial(upsert_facts, changes=changes, feed=ORDERS_FEED)
         concurrently(
             load.spark,
-            lambda: load.replace(ORDERS, merged, self.order_dates),
+            lambda: steps.rewrite_days(load, ORDERS, dates, changes, merge, self.key_bytes),
             lambda: load.replace(ORDER_LOADS, self.ledger, [self.load_date]),
         )
+        steps.leave_stale(load, dates)
         load.progress.setdefault(ORDER_LOADS.name, []).append(str(self.load_date))
 
 
@@ -70,22 +74,25 @@ def waiting_loads(
         if before:
             waiting = waiting.filter(F.col("load_date") < date_literal(before))
         checked = materialize(check_updates(waiting, ORDERS_FEED), split_by="load_date")
-        moves, _ = concurrently(
+        changes = accepted(checked)
+        moves, sizes, _ = concurrently(
             load.spark,
-            lambda: materialize(_date_moves(load.read(ORDERS), accepted(checked))),
-            lambda: quarantine(load, [checked]),
+            lambda: materialize(_date_moves(load.read(ORDERS), changes)),
+            checked.groupBy("load_date").agg(steps.key_bytes(ORDERS)).collect,
+            lambda: steps.quarantine(load, [checked]),
         )
-    order_dates = F.expr("array_union(collect_set(old_date), collect_set(new_date))")
-    every_load = moves.unionByName(checked.select("load_date"), allowMissingColumns=True)
-    ledger, rewritten = concurrently(
+    both_dates = F.expr("array_union(collect_set(old_date), collect_set(new_date))")
+    ledger, order_dates = concurrently(
         warehouse.spark,
         lambda: materialize(_ledger(checked, moves)),
-        every_load.groupBy("load_date").agg(order_dates).collect,
+        lambda: dict(moves.groupBy("load_date").agg(both_dates).collect()),
     )
-    return [
-        DailyLoad(day, accepted(checked).filter(on_days("load_date", [day])), ledger, dates)
-        for day, dates in sorted(rewritten)
-    ]
+
+    def daily_load(day: date, size: int) -> DailyLoad:
+        of_day = changes.filter(on_days("load_date", [day]))
+        return DailyLoad(day, of_day, ledger, order_dates.get(day, []), size)
+
+    return [daily_load(day, size) for day, size in sorted(sizes)]
 
 
 def _date_moves(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from spendmill.functions.dates import on_days
 from spendmill.operators.kpis import kpi_dates, kpi_days, refresh_kpis
 from spendmill.operators.merge import replace_keys, touched_days, upsert_facts
 from spendmill.operators.scores import with_score
@@ -18,7 +20,13 @@ from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.warehouse import Load
 from spendmill.tables import ADS, KPIS, ORDERS, QUARANTINE, SCORES, SHOP_DAY, Feed, Table
 
-_ALL_KPIS_BUILT = "all_kpis_built"
+# The session setting for the size up to which the keys of a load's changes are broadcast.
+BROADCAST_KEYS_SETTING = "spark.spendmill.broadcastKeyBytes"
+BROADCAST_KEY_BYTES = 32 * 1024 * 1024
+# The progress entry for the dates whose KPIs lag behind the facts. Without it, all of them do.
+STALE_DATES = "stale_kpi_dates"
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -37,17 +45,41 @@ def distinct_dates(rows: DataFrame, column: str = "date") -> set[date]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def rewrite_touched(
-    load: Load, table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> Touched:
+def key_bytes(table: Table) -> Column:
+    """Roughly how much memory the keys of a group of a table's rows take."""
+    texts = [f"octet_length({name})" for name in table.key if table.columns[name] == "string"]
+    return F.expr(f"zeroifnull(sum({' + '.join([*texts, str(16 * len(table.key))])}))")
+
+
+def rewrite_touched(load: Load, table: Table, changes: DataFrame, merge: Merge) -> Touched:
     """Replace the days of a table that ``changes`` touch by ``merge`` of their stored rows."""
     shop_days = touched_days(load.read(table), changes, table.key, table.day)
-    if table.day not in table.key:
+    if table.day in table.key:
+        dates, size = changes.agg(F.collect_set(table.day), key_bytes(table)).first()
+    else:
         # Finding where keys are stored scans the table's key columns, which should happen once.
-        shop_days = materialize(shop_days, load.spark)
-    dates = distinct_dates(shop_days)
-    load.replace(table, merge(load.read(table, dates)), dates)
-    return Touched(shop_days, dates)
+        find_days = partial(materialize, shop_days, load.spark)
+        shop_days, (size,) = concurrently(load.spark, find_days, changes.agg(key_bytes(table)).first)
+        dates = distinct_dates(shop_days)
+    rewrite_days(load, table, dates, changes, merge, size)
+    return Touched(shop_days, set(dates))
+
+
+def rewrite_days(
+    load: Load, table: Table, dates: Collection[date], changes: DataFrame, merge: Merge, size: int
+) -> None:
+    """Replace ``dates`` by ``merge`` of their stored rows, given the ``key_bytes`` of the changes.
+
+    Most rows of a touched day do not change. If the changed keys are small enough to broadcast,
+    those rows are copied without a shuffle. Otherwise all rows of the days go through the merge.
+    """
+    stored = load.read(table, dates)
+    if size > int(load.spark.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEY_BYTES))):
+        load.replace(table, merge(stored), dates)
+        return
+    keys = F.broadcast(changes.select(*table.key))
+    restated, kept = (stored.join(keys, table.key, how) for how in ("left_semi", "left_anti"))
+    load.replace(table, merge(restated), dates, kept)
 
 
 def upsert_rows(load: Load, table: Table, rows: DataFrame) -> Touched:
@@ -89,15 +121,30 @@ def recompute_kpis(
     fresh = kpi_days(load.read(ADS, dates), load.read(ORDERS, dates), settings)
     rows = refresh_kpis(load.read(KPIS, dates), fresh, now or datetime.now(UTC), shop_days)
     load.replace(KPIS, rows, dates)
-    if dates is None and shop_days is None:
-        load.progress[_ALL_KPIS_BUILT] = True
+    stale = set() if dates is None else stale_dates(load)
+    if shop_days is None and stale is not None:
+        load.progress[STALE_DATES] = sorted(map(str, stale.difference(dates or ())))
+
+
+def stale_dates(load: Load) -> set[date] | None:
+    """The dates whose KPIs lag behind the facts; None until the KPI table has been built whole."""
+    recorded = load.progress.get(STALE_DATES)
+    return None if recorded is None else set(map(date.fromisoformat, recorded))
+
+
+def leave_stale(load: Load, dates: Iterable[date]) -> None:
+    """Record that the facts of ``dates`` have changed and their KPIs are left for later."""
+    if (stale := stale_dates(load)) is not None:
+        load.progress[STALE_DATES] = sorted(map(str, stale.union(dates)))
 
 
 def known_days(load: Load) -> DataFrame:
-    """Every KPI day: from the small KPI table once that was built whole, else from the facts."""
-    if load.progress.get(_ALL_KPIS_BUILT):
-        return load.read(KPIS).select(*SHOP_DAY)
-    return kpi_dates(load.read(ADS), load.read(ORDERS))
+    """Every KPI day, from the small KPI table. Only stale dates are looked up in the facts."""
+    stale = stale_dates(load)
+    days = kpi_dates(load.read(ADS, stale), load.read(ORDERS, stale))
+    if stale is None:
+        return days
+    return days.union(load.read(KPIS).filter(~on_days("date", stale)).select(*SHOP_DAY))
 
 
 def rescore(

@@ -17,7 +17,7 @@ from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.json_batches import expand_batches
 from spendmill.sources.reports import with_origin
 from spendmill.sources.warehouse import Load, Warehouse
-from spendmill.tables import ALERTS, Feed
+from spendmill.tables import ALERT_LOG, ALERTS, Feed
 
 
 def merge_updates(
@@ -34,6 +34,8 @@ def merge_updates(
         touched = steps.store_checked(load, checked)
         if refresh:
             steps.refresh_touched(load, touched, now, settings)
+        else:
+            steps.leave_stale(load, touched.dates)
     return touched
 
 
@@ -68,23 +70,32 @@ def apply_batches(
         )
         if refresh:
             steps.refresh_touched(load, touched, settings=settings)
+        else:
+            steps.leave_stale(load, touched.dates)
     return touched
 
 
-def merge_alert_log(warehouse: Warehouse, log: DataFrame) -> None:
+def merge_alert_log(warehouse: Warehouse, log: DataFrame, loads: int = 1) -> None:
     """Fold the log's entries that are newer than any merged before into the alerts table.
 
     ``alert_id`` rises with arrival, so the whole log may be given each time and still every entry
-    is counted once.
+    is counted once. A long backlog can be committed in several ``loads`` of about equal size.
     """
-    with warehouse.begin() as load:
-        merged_through = load.progress.get("alert_log")
-        if merged_through is not None:
-            log = log.filter(F.col("alert_id") > merged_through)
-        newest, dates = log.agg(F.max("alert_id"), F.collect_set("date")).first()
-        if dates:
-            load.replace(ALERTS, current_alerts(log, load.read(ALERTS, dates)), dates)
-            load.progress["alert_log"] = newest
+    alert_id = F.col("alert_id")
+
+    def unmerged(load: Load) -> DataFrame:
+        merged_through = load.progress.get(ALERT_LOG.name)
+        return log if merged_through is None else log.filter(alert_id > merged_through)
+
+    shares = [part / loads for part in range(1, loads + 1)]
+    backlog = unmerged(warehouse.begin())
+    ends, newest = backlog.agg(F.percentile_approx(alert_id, shares), F.max(alert_id)).first()
+    for end in sorted({*ends[:-1], newest}) if ends else []:
+        with warehouse.begin() as load:
+            entries = unmerged(load).filter(alert_id <= end)
+            dates = steps.distinct_dates(entries)
+            load.replace(ALERTS, current_alerts(entries, load.read(ALERTS, dates)), dates)
+            load.progress[ALERT_LOG.name] = min(end, newest)
 
 
 def _quarantine_batches(load: Load, batches: DataFrame, refusals: DataFrame) -> None:

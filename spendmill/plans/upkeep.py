@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from spendmill.plans.steps import recompute_kpis, rescore
+from spendmill.plans.steps import STALE_DATES, recompute_kpis, rescore, stale_dates
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.datasets import is_warehouse, table_path
 from spendmill.sources.warehouse import Warehouse
-from spendmill.tables import Table
+from spendmill.tables import ADS, ORDERS, Table
 
 
 def adopt_tables(warehouse: Warehouse, data_dir: str, tables: Iterable[Table]) -> None:
@@ -22,6 +22,8 @@ def adopt_tables(warehouse: Warehouse, data_dir: str, tables: Iterable[Table]) -
                 load.parts[table.name] = origin.parts.get(table.name, [])
             else:
                 load.adopt(table, table_path(data_dir, table))
+            if table in (ADS, ORDERS):
+                load.progress.pop(STALE_DATES, None)
 
 
 def build_kpis(
@@ -33,6 +35,14 @@ def build_kpis(
         rescore(load, settings=settings)
 
 
+def refresh_stale(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
+    """Compute the KPIs and scores of the dates for which earlier loads have left that undone."""
+    with warehouse.begin() as load:
+        dates = stale_dates(load)
+        recompute_kpis(load, dates, settings=settings)
+        rescore(load, dates, settings)
+
+
 def compact(warehouse: Warehouse, table: Table) -> None:
     """Rewrite a table that many loads have added to into one folder."""
     with warehouse.begin() as load:

@@ -41,9 +41,9 @@ def spec_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the alert log into a table with one alert per shop, day, entity and rule; return it."""
+    """Merge the alert log, in two loads, into one alert per shop, day, entity and rule."""
     warehouse = new_warehouse(spark, data_dir)
-    merge_alert_log(warehouse, read_table(spark, data_dir, ALERT_LOG))
+    merge_alert_log(warehouse, read_table(spark, data_dir, ALERT_LOG), loads=2)
     return warehouse.read(ALERTS).drop("alert_id")
 
 

@@ -14,16 +14,16 @@ from spendmill.tables import ORDER_HISTORY, ORDERS
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every version of every order, with the time for which it was valid."""
-    timeline = history.order_timeline(*read_orders_and_updates(spark, data_dir))
+    versions = history.order_versions(*read_orders_and_updates(spark, data_dir))
     warehouse = new_warehouse(spark, data_dir)
     with warehouse.begin() as load:
-        load.replace(ORDER_HISTORY, history.order_versions(timeline))
+        load.replace(ORDER_HISTORY, versions)
     return warehouse.read(ORDER_HISTORY)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each shop's orders move between two statuses, and how many hours that takes."""
-    return history.status_moves(history.order_timeline(*read_orders_and_updates(spark, data_dir)))
+    return history.status_moves(*read_orders_and_updates(spark, data_dir))
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

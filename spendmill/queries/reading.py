@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,12 @@ from spendmill.tables import (
     ORDERS_ARCHIVE,
     ORDERS_FEED,
     REPORT_FILES,
+    STRAY_ARCHIVE,
     Feed,
 )
 
+_ARCHIVES = [ADS_ARCHIVE, ORDERS_ARCHIVE, STRAY_ARCHIVE]
+
 
 def scan_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the CSV files in an upload folder, keyed by its own file's header."""
@@ -55,7 +60,7 @@ def land_raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every uploaded row as JSON, and return the archive with a count of each row's cells."""
     warehouse = new_warehouse(spark, data_dir)
     archive_files(warehouse, read_unparsed(spark, data_dir, REPORT_FILES))
-    archive = warehouse.read(ADS_ARCHIVE).union(warehouse.read(ORDERS_ARCHIVE))
+    archive = reduce(DataFrame.union, map(warehouse.read, _ARCHIVES))
     cells = F.map_values(F.from_json("payload", "map<string,string>"))
     return archive.withColumn("cells", cells).selectExpr(
         *("file_id", "row_seq", "upload_id", "shop_id", "feed", "source_file", "uploaded_at"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -16,6 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from spendmill.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+STREAM_CONFIG = {
+    # State that never expires would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark would otherwise start a task for each file of a batch, only to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 SESSION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,6 +41,30 @@ def build_session(config: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("spendmill").config(map=options).getOrCreate()
 
 
+@contextmanager
+def default_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has not chosen itself."""
+    missing = {name: value for name, value in config.items() if spark.conf.get(name, None) is None}
+    for name, value in missing.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a wide step should have: as the session says, and at least one per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows that are few but costly to work on, which Spark would pack into few tasks."""
+    return rows.repartition(task_count(rows.sparkSession), *key)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that all executors can reach and that outlives each of them."""
     return f"{_temporary_root.get() or _shared_root(spark)}/{label}-{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.functions.cells import once
+from spendmill.session import spread
 from spendmill.tables import FILE_COLUMNS
 
 LARGE_FILE_BYTES = 2 * 1024 * 1024
@@ -62,8 +63,7 @@ def _dealt_out(files: DataFrame) -> DataFrame:
     starts = f"sequence(0, size(records), {RECORDS_PER_PIECE})"
     piece = f"struct(at AS skipped, slice(records, at + 1, {RECORDS_PER_PIECE}) AS records)"
     pieces = files.selectExpr(*FILE_COLUMNS, "header", f"inline(transform({starts}, at -> {piece}))")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return pieces.repartition(cores, "file_id", "skipped")
+    return spread(pieces, "file_id", "skipped")
 
 
 def _fields(record: Column) -> Column:

@@ -11,6 +11,7 @@ Nothing is overwritten or removed. One job should write to a warehouse at a time
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Collection
@@ -22,10 +23,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.functions.dates import on_days
+from spendmill.session import task_count
 from spendmill.sources.folders import Folder
 from spendmill.tables import Table
 
 COMMITS = "_commits"
+# A load of about this many days keeps all tasks busy, and each file to a few days.
+_TASKS_PER_SHOP_GROUP = 16
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -168,24 +172,38 @@ class Load:
         """Add rows to a table."""
         self.parts[table.name] = [*self.parts.get(table.name, []), Part(self._write(table, rows))]
 
-    def replace(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Make ``rows`` all that the table holds for ``days``, or all that it holds."""
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        days: Collection[date] | None = None,
+        kept: DataFrame | None = None,
+    ) -> None:
+        """Make ``rows`` and ``kept`` all that the table holds for ``days``, or all that it holds.
+
+        ``kept`` is for rows straight from the table's files, which need no shuffle to be clustered.
+        """
         if days is None:
-            self.parts[table.name] = [Part(self._write(table, rows))]
+            self.parts[table.name] = [Part(self._write(table, rows, kept))]
         elif days:
-            new = Part(self._write(table, rows.filter(on_days(table.day, days))), frozenset(days))
+            path = self._write(table, rows.filter(on_days(table.day, days)), kept)
+            new = Part(path, frozenset(days))
             older = (part.without(new.days) for part in self.parts.get(table.name, []))
             self.parts[table.name] = [*(part for part in older if part.serves(None)), new]
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        """Write rows clustered by day and shop, so that scans for some days skip the rest.
+    def _write(self, table: Table, rows: DataFrame, kept: DataFrame | None = None) -> str:
+        """Write rows clustered by day and shop, so that scans skip days and sum shop days early.
 
         Rebalancing splits large days over many files and packs small ones together.
         """
         path = f"{self.warehouse.root}/{table.name}/load-{self.version}-{uuid.uuid4().hex}"
-        order = [table.day, "shop_id"] if table.day else ["shop_id"]
-        clustered = table.conform(rows).hint("rebalance", order[0])
-        clustered.sortWithinPartitions(*order).write.parquet(path)
+        day = [table.day] if table.day else []
+        groups = math.ceil(task_count(self.spark) / _TASKS_PER_SHOP_GROUP)
+        grouped = table.conform(rows).selectExpr("*", f"pmod(hash(shop_id), {groups}) AS shops")
+        clustered = grouped.hint("rebalance", *day, "shops").drop("shops")
+        if kept is not None:
+            clustered = clustered.unionByName(kept)
+        clustered.sortWithinPartitions(*day, "shop_id").write.parquet(path)
         return path
 
 

@@ -1,9 +1,7 @@
 """Counting what the update streams deliver, with every row once however often it comes.
 
-Row ids rise as rows arrive, so they are remembered as bits: Spark's state holds one word for each
-block of 64 ids, in which a copy merely sets its bit again. That is far less state than dropping
-duplicates takes, and it is combined before the shuffle. The tables hold counts per block, which
-the readers add up.
+A copy may come any time later, so Spark's state store keeps every row id, and the running counts
+beside them. Each batch writes only the counts that it changed into the monitor's table.
 """
 
 from __future__ import annotations
@@ -11,35 +9,42 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendmill.functions.dates import utc_date
 from spendmill.operators.validate import check_updates
 from spendmill.plans.steps import upsert_rows
-from spendmill.sources.warehouse import Warehouse
+from spendmill.sources.warehouse import Load, Warehouse
 from spendmill.streaming.runner import start_loads
 from spendmill.tables import UPLOAD_KEY, Feed, Table
 
 # A row is late if it is uploaded more than this many days after the day it reports on.
 USUAL_LAG_DAYS = 1
 
-_HOUR = {"feed": "string", "shop_id": "bigint", "window_start": "timestamp"}
-_BLOCK = {"upload_date": "date", "id_block": "bigint"}
-_HOUR_COUNTS = dict.fromkeys(["row_count", "refused_rows", "late_rows"], "bigint")
-_UPLOAD_COUNTS = dict.fromkeys(["ads_rows", "orders_rows"], "bigint")
-
-FEED_HOURS = Table(
-    "feed_hours",
-    {**_HOUR, **_BLOCK, **_HOUR_COUNTS, "max_lag_days": "int"},
-    [*_HOUR, *_BLOCK],
+FEED_HEALTH = Table(
+    "feed_health",
+    {
+        "feed": "string",
+        "shop_id": "bigint",
+        "window_start": "timestamp",
+        **dict.fromkeys(["row_count", "refused_rows", "late_rows"], "bigint"),
+        "max_lag_days": "int",
+        "upload_date": "date",
+    },
+    ["feed", "shop_id", "window_start", "upload_date"],
     "upload_date",
 )
-UPLOAD_PIECES = Table(
-    "upload_pieces",
-    {**dict.fromkeys(UPLOAD_KEY, "bigint"), **_BLOCK, **_UPLOAD_COUNTS, "first_seen": "timestamp"},
-    [*UPLOAD_KEY, *_BLOCK],
+UPLOAD_PAIRS = Table(
+    "upload_pairs",
+    {
+        **dict.fromkeys([*UPLOAD_KEY, "ads_rows", "orders_rows"], "bigint"),
+        "first_seen": "timestamp",
+        "pairing": "string",
+        "upload_date": "date",
+    },
+    UPLOAD_KEY,
     "upload_date",
 )
 
@@ -47,80 +52,62 @@ UPLOAD_PIECES = Table(
 def monitor_feeds(
     warehouse: Warehouse, updates: Mapping[Feed, DataFrame], interval: str | None = None
 ) -> StreamingQuery:
-    """Count received, refused and late rows by feed, shop and hour, for ``hourly_health``."""
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("uploaded_at") / 3600) * 3600)
-    grouped = _deliveries(updates).withColumn("window_start", hour).groupBy(*FEED_HOURS.key)
-    counts = grouped.agg(
-        _distinct_rows("true").alias("row_count"),
-        _distinct_rows("lag_days IS NULL").alias("refused_rows"),
-        _distinct_rows(f"lag_days > {USUAL_LAG_DAYS}").alias("late_rows"),
+    """Keep ``feed_health``: the received, refused and late rows per feed, shop and UTC hour."""
+    grouped = _deliveries(updates).groupBy("feed", "shop_id", F.window("uploaded_at", "1 hour"))
+    hours = grouped.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("lag_days")).alias("refused_rows"),
+        F.count_if(F.col("lag_days") > USUAL_LAG_DAYS).alias("late_rows"),
         F.max("lag_days").alias("max_lag_days"),
     )
-    return _keep_counts(counts, warehouse, FEED_HOURS, interval)
-
-
-def hourly_health(warehouse: Warehouse) -> DataFrame:
-    """What ``monitor_feeds`` has counted so far, per feed, shop and UTC hour."""
-    sums = (F.sum(name).alias(name) for name in _HOUR_COUNTS)
-    max_lag = F.max("max_lag_days").alias("max_lag_days")
-    return warehouse.read(FEED_HOURS).groupBy(*_HOUR).agg(*sums, max_lag)
+    start = F.col("window.start")
+    dated = hours.withColumns({"window_start": start, "upload_date": utc_date(start)})
+    return _keep_current(FEED_HEALTH, dated, warehouse, interval)
 
 
 def monitor_uploads(
     warehouse: Warehouse, updates: Mapping[Feed, DataFrame], interval: str | None = None
 ) -> StreamingQuery:
-    """Count each upload's rows in both streams, for ``upload_pairing``.
+    """Keep ``upload_pairs``: each upload's rows in both streams, and whether one half is missing.
 
-    Its halves may come any time apart. A join would have to hold back unmatched rows for ever, so
+    The halves may come any time apart. A join would have to hold back unmatched rows for ever, so
     the streams are united and aggregated instead.
     """
-    grouped = _deliveries(updates).groupBy(*UPLOAD_PIECES.key)
-    counts = grouped.agg(
-        _distinct_rows("feed = 'ads'").alias("ads_rows"),
-        _distinct_rows("feed = 'orders'").alias("orders_rows"),
+    grouped = _deliveries(updates).groupBy(*UPLOAD_KEY)
+    uploads = grouped.agg(
+        F.count_if(F.col("feed") == "ads").alias("ads_rows"),
+        F.count_if(F.col("feed") == "orders").alias("orders_rows"),
         F.min("uploaded_at").alias("first_seen"),
     )
-    return _keep_counts(counts, warehouse, UPLOAD_PIECES, interval)
-
-
-def upload_pairing(warehouse: Warehouse) -> DataFrame:
-    """Every upload that ``monitor_uploads`` has seen, and whether both its halves have come."""
-    sums = (F.sum(name).alias(name) for name in _UPLOAD_COUNTS)
-    first_seen = F.min("first_seen").alias("first_seen")
     pairing = (
         F.when(F.col("orders_rows") == 0, "ads_only")
         .when(F.col("ads_rows") == 0, "orders_only")
         .otherwise("complete")
     )
-    uploads = warehouse.read(UPLOAD_PIECES).groupBy(*UPLOAD_KEY).agg(*sums, first_seen)
-    return uploads.withColumn("pairing", pairing)
+    paired = uploads.withColumns({"pairing": pairing, "upload_date": utc_date("first_seen")})
+    return _keep_current(UPLOAD_PAIRS, paired, warehouse, interval)
 
 
 def _deliveries(updates: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The rows of all feeds, with ``lag_days`` null for those that are refused."""
-    uploaded = utc_date("uploaded_at")
+    """The first copy of each row of all feeds, with ``lag_days`` null if it is refused."""
     rows = (
         check_updates(feed_rows, feed).select(
             "feed",
+            "row_id",
             *UPLOAD_KEY,
             "uploaded_at",
-            uploaded.alias("upload_date"),
-            F.expr("shiftright(row_id, 6) AS id_block"),
-            F.expr("shiftleft(1L, int(row_id & 63)) AS id_bit"),
-            F.when(F.isnull("reasons"), F.datediff(uploaded, feed.day)).alias("lag_days"),
+            F.when(F.isnull("reasons"), F.col(feed.day)).alias("date"),
         )
         for feed, feed_rows in updates.items()
     )
-    return reduce(DataFrame.union, rows)
+    distinct = reduce(DataFrame.union, rows).dropDuplicates(["feed", "row_id"])
+    return distinct.withColumn("lag_days", F.datediff(utc_date("uploaded_at"), "date"))
 
 
-def _distinct_rows(condition: str) -> Column:
-    return F.expr(f"bit_count(bit_or(if({condition}, id_bit, 0L)))")
-
-
-def _keep_counts(
-    counts: DataFrame, warehouse: Warehouse, table: Table, interval: str | None
+def _keep_current(
+    table: Table, changed: DataFrame, warehouse: Warehouse, interval: str | None
 ) -> StreamingQuery:
-    return start_loads(
-        counts, warehouse, table.name, lambda load, rows: upsert_rows(load, table, rows), interval
-    )
+    def store(load: Load, rows: DataFrame) -> None:
+        upsert_rows(load, table, rows)
+
+    return start_loads(table.conform(changed), warehouse, table.name, store, interval)

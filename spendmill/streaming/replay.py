@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendmill.session import concurrently, scratch_folder
+from spendmill.session import STREAM_CONFIG, concurrently, default_config, scratch_folder
 from spendmill.sources.folders import Folder
 from spendmill.sources.uploads import store_uploads, stream_uploads
 from spendmill.streaming.runner import stream_updates
@@ -65,7 +65,8 @@ def _deliver(
     for waves in _WAVES_PER_RUN:
         arrived = max(sum(_release(inbox, wave) for wave in waves) for inbox in folders)
         if arrived:
-            start(math.ceil(arrived / len(waves))).awaitTermination()
+            with default_config(spark, STREAM_CONFIG):
+                start(math.ceil(arrived / len(waves))).awaitTermination()
 
 
 def _release(inbox: Folder, wave: str) -> int:

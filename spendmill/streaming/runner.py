@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendmill.session import materialize, temporary_scratch
+from spendmill.session import STREAM_CONFIG, default_config, materialize, temporary_scratch
 from spendmill.sources.warehouse import Load, Warehouse
 from spendmill.tables import Feed
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def stream_updates(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:
     """The Parquet files of a feed's updates that arrive anywhere under ``folder``, each once."""
@@ -50,18 +46,5 @@ def start_loads(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).outputMode("update").trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with default_config(stream.sparkSession, STREAM_CONFIG):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires would outgrow the heap, so use RocksDB unless told otherwise."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)

@@ -196,6 +196,7 @@ ARCHIVED_FILES = Table(
 )
 ADS_ARCHIVE = Table("ads_archive", _ARCHIVE, ["file_id", "row_seq"], "upload_date")
 ORDERS_ARCHIVE = Table("orders_archive", _ARCHIVE, ["file_id", "row_seq"], "upload_date")
+STRAY_ARCHIVE = Table("stray_archive", _ARCHIVE, ["file_id", "row_seq"], "upload_date")
 ORDER_LOADS = Table(
     "order_loads",
     {

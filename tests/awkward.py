@@ -164,7 +164,7 @@ def _batch(dice: Random) -> dict:
 
 
 def _file(dice: Random, file_id: int) -> dict:
-    feed = dice.choice(["ads", "orders"])
+    feed = dice.choice(["ads", "orders"]) + ("?" if file_id == 30 else "")
     header, *records = _report(dice, AD_HEADERS if feed == "ads" else ORDER_HEADERS, file_id % 25)
     records = [dice.choice([r, r, r, r[:3], [], [*r, "x", "y", "z"]]) for r in records]
     rows = [[*header, "", header[0]], *records]

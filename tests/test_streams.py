@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendmill.session import STREAM_CONFIG
 from spendmill.sources.uploads import store_uploads, stream_uploads
 from spendmill.sources.warehouse import Warehouse
 from spendmill.streaming import facts, monitors, watchlists
-from spendmill.streaming.runner import STATE_STORE_SETTING, stream_updates
+from spendmill.streaming.runner import stream_updates
 from spendmill.tables import ADS_FEED, FEEDS, KPIS, ORDERS_FEED, QUARANTINE, REPORT_FILES, SCORES
 from tests.builders import ad, arrow_table, at, day, frame, order, report_file
 from tests.compare import rows_of
@@ -115,16 +116,19 @@ def test_a_copy_counts_once_however_late_it_comes(spark, warehouse, inbox):
     inbox.deliver(monitors.monitor_feeds, orders=[first, much_later])
     refused = order("", 1, row_id=64, uploaded_at=at(4, 5))
     query = inbox.deliver(monitors.monitor_feeds, orders=[first, refused])
-    assert rows_of(monitors.hourly_health(warehouse)) == [
+    assert rows_of(warehouse.read(monitors.FEED_HEALTH).drop("upload_date")) == [
         ("orders", 1, at(4, 5), 2, 1, 1, 3),
         ("orders", 1, at(300, 0), 1, 0, 0, 0),
     ]
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert not any(spark.conf.get(name, None) for name in STREAM_CONFIG)
 
 
 def test_a_late_half_completes_its_upload(warehouse, inbox):
+    def pairs() -> list[tuple]:
+        return rows_of(warehouse.read(monitors.UPLOAD_PAIRS).drop("upload_date"))
+
     inbox.deliver(monitors.monitor_uploads, ads=[ad(1, row_id=1, uploaded_at=at(90))])
-    assert rows_of(monitors.upload_pairing(warehouse)) == [(1, 1, 1, 0, at(90), "ads_only")]
+    assert pairs() == [(1, 1, 1, 0, at(90), "ads_only")]
     inbox.deliver(monitors.monitor_uploads, orders=[order(None, 1, row_id=1, uploaded_at=at(2))])
-    assert rows_of(monitors.upload_pairing(warehouse)) == [(1, 1, 1, 1, at(2), "complete")]
+    assert pairs() == [(1, 1, 1, 1, at(2), "complete")]

@@ -58,6 +58,7 @@ def test_dates_in_three_forms_are_never_shifted(spark):
 
 def test_payloads_keep_their_digits_and_must_be_one_object(spark):
     objects = {'{"a": 12.50, "b": "c: 1.50", "d": null}': {"a": "12.50", "b": "c: 1.50", "d": None}}
+    objects['{"a": "1", "a": "2"}'] = {"a": "1"}
     others = dict.fromkeys(["", "null", '[{"a": "1"}]', '{"a": "1"} x', '{"a": "1"},{}', "{'a': 1}"])
     assert_reads(spark, payload_cells, objects | others)
 
