@@ -16,17 +16,17 @@ from spendmill.operators.ads import campaign_days, campaign_rows, measured_ad_ro
 from spendmill.operators.components import component_roots
 from spendmill.operators.groups import attach, fill_calendar, top_per_group, with_group_totals
 from spendmill.operators.kpis import daily_order_totals
-from spendmill.operators.normalize import AD_HEADERS, resolve_headers
+from spendmill.operators.normalize import resolve_headers
 from spendmill.session import materialize
 from spendmill.settings import DEFAULTS, Settings
-from spendmill.tables import AD, CAMPAIGN, SHOP_DAY, SHOP_WEEK
+from spendmill.tables import AD, ADS_FEED, CAMPAIGN, SHOP_DAY, SHOP_WEEK
 
 # Doubling an amount this often stays far inside the range of a double.
 _DAYS_PER_ERA = 512
 
 
 def weekly_scorecard(ads: DataFrame) -> DataFrame:
-    """Each campaign's weekly spend, unit costs, click-through rate and share of the shop's spend."""
+    """Each campaign's weekly spend, unit costs, click-through rate and share of shop spend."""
     ctr = F.when((F.col("impressions") > 0) & is_finite("ctr_all"), F.col("ctr_all"))
     grouped = campaign_rows(ads).groupBy("shop_id", week_start("date"), "campaign_name")
     weekly = grouped.agg(
@@ -79,7 +79,7 @@ def most_clicked_ads(ads: DataFrame, count: int = 5) -> DataFrame:
 
 
 def early_and_recent(ads: DataFrame, days: int = 3, min_days: int = 7) -> DataFrame:
-    """Click-through rate and frequency on the first and the last ``days`` that each ad was shown."""
+    """Click-through rate and frequency on the first and last ``days`` that each ad was shown."""
     of_ad = Window.partitionBy(*AD)
     numbered = (
         measured_ad_rows(ads)
@@ -136,7 +136,8 @@ def carried_spend(ads: DataFrame, days_after: int = 7) -> DataFrame:
     growth = F.pow(2.0, "day_of_era")
     era = Window.partitionBy(*CAMPAIGN, F.date_sub("date", "day_of_era")).orderBy("date")
     within = daily.withColumn("own", F.sum(F.col("spend_bdt") * growth).over(era) / growth)
-    earlier = Window.partitionBy(*CAMPAIGN).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    dates = Window.partitionBy(*CAMPAIGN).orderBy("date")
+    earlier = dates.rowsBetween(Window.unboundedPreceding, -1)
     closings = F.collect_list(F.when(F.col("day_of_era") == _DAYS_PER_ERA, F.col("own")))
     inherited = F.aggregate(
         "closings", F.lit(0.0), lambda carried, closing: carried / 2.0**_DAYS_PER_ERA + closing
@@ -152,7 +153,7 @@ def name_families(rows: DataFrame) -> DataFrame:
     Each name is linked to the least name of an ad and not to all others, which connects the same
     names with no more links than rows.
     """
-    named = resolve_headers(rows, {name: AD_HEADERS[name] for name in ("campaign_name", "ids")})
+    named = resolve_headers(rows, ADS_FEED)
     uses = materialize(named.groupBy(*CAMPAIGN, "ids").agg(F.max("id").alias("id")))
     uses = uses.filter("campaign_name IS NOT NULL")
     links = with_group_totals(

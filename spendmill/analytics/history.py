@@ -35,9 +35,9 @@ _ARRIVAL = ["is_update", "row_id"]
 def order_timeline(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Every state that an order was reported in, stored or updated, with the time ``seen_at``."""
     state = [*ORDER_KEY, *ORDER_VALUES]
-    stored = orders.selectExpr(*state, "updated_at AS seen_at", "false AS is_update", "0L AS row_id")
-    usable = usable_updates(updates, ORDERS_FEED)
-    return stored.union(usable.selectExpr(*state, "uploaded_at", "true", "row_id"))
+    stored = orders.selectExpr(*state, "updated_at", "false", "0L")
+    later = usable_updates(updates, ORDERS_FEED).selectExpr(*state, "uploaded_at", "true", "row_id")
+    return stored.union(later).toDF(*state, "seen_at", *_ARRIVAL)
 
 
 def order_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:

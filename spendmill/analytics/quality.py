@@ -14,7 +14,7 @@ from spendmill.functions.dates import days_spanned
 from spendmill.functions.numbers import total
 from spendmill.operators.ads import campaign_rows
 from spendmill.operators.groups import stacked, with_group_totals
-from spendmill.operators.normalize import known_headers, parse_orders
+from spendmill.operators.normalize import parse_orders
 from spendmill.sources.reports import cells_by_header
 from spendmill.tables import FEEDS, SHOP_DAY, TOTAL, UPLOAD_KEY, Feed
 
@@ -29,7 +29,7 @@ def header_profile(rows: DataFrame, feed: Feed) -> DataFrame:
         F.min("uploaded_at").alias("first_seen"),
         F.max("uploaded_at").alias("last_seen"),
     )
-    return profile.withColumn("is_known", F.col("header").isin(known_headers(feed)))
+    return profile.withColumn("is_known", F.col("header").isin(feed.headers))
 
 
 def stated_totals(rows: DataFrame) -> DataFrame:

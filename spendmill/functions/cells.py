@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -31,6 +31,18 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def columns_of(header_row: Column | str, headers: Column | Sequence[str]) -> Column:
+    """The index of the leftmost column under each of ``headers``, or -1 where there is none."""
+    if not isinstance(headers, Column):
+        headers = F.lit(list(headers)).cast("array<string>")
+    return F.transform(headers, lambda header: F.array_position(header_row, header).cast("int") - 1)
+
+
+def cells_in(row: Column, columns: Column | str) -> Column:
+    """A row's cells in the columns that ``columns_of`` found; null where the row has none."""
+    return once(row, lambda cells: F.transform(columns, lambda column: F.get(cells, column)))
+
+
 def contains_any(text: Column | str, words: Iterable[str]) -> Column:
     """Whether text holds one of ``words``, in any case; false for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
@@ -54,17 +66,31 @@ def parse_json(text: Column | str, data_type: str) -> Column:
 def payload_cells(payload: Column | str) -> Column:
     """An archived JSON payload as a map from header to cell; null if it is no JSON object.
 
-    Of a repeated header the first counts, as in a file.
+    Of a repeated header the last counts, as is usual in JSON.
     """
 
     def without_repeats(cells: Column) -> Column:
-        headers = F.array_distinct(F.map_keys(cells))
-        firsts = F.map_from_arrays(headers, F.transform(headers, lambda header: cells[header]))
-        return F.when(F.size(headers) < F.size(cells), firsts).otherwise(cells)
+        headers, values = F.reverse(F.map_keys(cells)), F.reverse(F.map_values(cells))
+        distinct = F.array_distinct(headers)
+        lasts = F.transform(distinct, lambda header: values[F.array_position(headers, header) - 1])
+        repeats = F.size(distinct) < F.size(cells)
+        return F.when(repeats, F.map_from_arrays(distinct, lasts)).otherwise(cells)
 
     return once(parse_json(payload, "map<string,string>"), without_repeats)
 
 
+def payload_values(payload: Column | str, headers: Sequence[str]) -> Column:
+    """A payload's cells under ``headers`` as an array, without the cost of a map to search."""
+
+    def texts(names: Iterable[str]) -> str:
+        return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+
+    # Fields are looked up in any case, so those that differ only in case need other names.
+    places = [f"cell_{place}" for place in range(len(headers))]
+    cells = parse_json(payload, texts(headers)).cast(texts(places))
+    return once(cells, lambda parsed: F.array(*(parsed[place] for place in places)))
+
+
 def json_object(*fields: Column | str) -> Column:
     """Named columns as JSON text, nulls included."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})

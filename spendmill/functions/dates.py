@@ -35,10 +35,15 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
-def on_days(column: str, days: Iterable[date]) -> Column:
-    """Whether a date column is one of ``days``, in a form that reaches the Parquet scan."""
+def among_days(column: str, days: Iterable[date]) -> str:
+    """SQL for whether a date column is one of ``days``, in a form that reaches the Parquet scan."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"{column} IN ({listed})" if listed else "false")
+    return f"{column} IN ({listed})" if listed else "false"
+
+
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """The same as a column."""
+    return F.expr(among_days(column, days))
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -14,7 +14,7 @@ NUMBER = rf"{PLAIN_NUMBER}(?:[eE][+-]?\d++)?"
 _LEADING_NUMBER = rf"^[\s\p{{Z}}\uFEFF]*+({NUMBER})"
 
 # Holds any bigint and more decimal places than a spreadsheet keeps.
-WIDE = "decimal(38,19)"
+WIDE = "decimal(37,18)"
 
 
 def leading_number(cell: Column) -> Column:
@@ -41,6 +41,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def is_whole(amount: Column) -> Column:
+    """Whether a decimal has no fraction."""
+    return amount == F.floor(amount)
+
+
 def to_double(digits: Column) -> Column:
     """Number text as a double; null if it is too large for one."""
     return finite_or_null(digits.try_cast("double"))
@@ -61,11 +66,9 @@ def exact_product(amount: Column, rate: Column) -> Column:
     Spark rounds a product of more than 38 digits before it can be cast, and rounding twice can
     move the last place. The whole part and the fraction each multiply within that limit.
     """
-    fraction = amount % 1
-    whole = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
-    product = whole.cast("decimal(19,0)") * rate + F.round(
-        fraction.cast("decimal(19,19)") * rate, 4
-    )
+    whole = amount.try_cast("bigint").cast("decimal(19,0)")
+    fraction = (amount - whole).cast("decimal(18,18)")
+    product = whole * rate + F.round(fraction * rate, 4)
     return F.when(rate == 0, rate).otherwise(product.try_cast(MONEY))
 
 

@@ -71,11 +71,12 @@ def _coarse(feature: str) -> Column:
 
 
 def _record(whose: str) -> dict[str, Column]:
-    return {f"{whose}_placed": F.sum("count"), f"{whose}_lost": F.expr("sum(count * int(cancelled))")}
+    placed, lost = F.sum("count"), F.expr("sum(count * int(cancelled))")
+    return {f"{whose}_placed": placed, f"{whose}_lost": lost}
 
 
 def _with_features(rows: DataFrame, shops: DataFrame, usual: float, own_orders: int) -> DataFrame:
-    """A training order is one of its own records, and is taken out: it must not know its outcome."""
+    """A training order is taken out of its own records, since it must not know its outcome."""
 
     def smoothed_rate(whose: str, prior: Column, prior_orders: int) -> Column:
         lost = F.expr(f"zeroifnull({whose}_lost) - {own_orders} * int(cancelled)")

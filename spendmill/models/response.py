@@ -1,4 +1,4 @@
-"""How revenue answers to spend: how sure the return is, how it bends, and where budget should go."""
+"""How revenue answers to spend: how sure the return is, how it bends and where budget should go."""
 
 from __future__ import annotations
 

@@ -10,72 +10,27 @@ from pyspark.sql import functions as F
 
 from spendmill.functions import numbers
 from spendmill.functions.business import at_level, is_cancelled, order_amount, order_class
-from spendmill.functions.cells import contains_any, once
+from spendmill.functions.cells import contains_any
 from spendmill.functions.dates import parse_report_date
+from spendmill.headers import AD_NUMBER_HEADERS, all_headers
 from spendmill.settings import DEFAULTS, Settings
-from spendmill.tables import ADS_FEED, MONEY, Feed
-
-# The headers under which reports state each value, in order of preference. They match exactly.
-AD_TEXT_HEADERS = {
-    "date_text": ["Reporting ends", "Date"],
-    "campaign_name": ["Campaign name", "Campaign"],
-    "adset_name": ["Ad Set Name", "Ad set name"],
-    "ad_name": ["Ad name"],
-    "delivery_level": ["Delivery level", "Delivery Level"],
-    "account_id": ["Account ID"],
-    "ids": ["Ad ID"],
-    "objective": ["Objective"],
-}
-AD_NUMBER_HEADERS = {
-    "sgd_text": ["Amount spent (SGD)", "Amount Spent (SGD)"],
-    "bdt_text": ["Amount spent (BDT)"],
-    "impressions_text": ["Impressions"],
-    "clicks_text": ["Clicks (all)", "Link clicks"],
-    "ctr_text": ["CTR (all)"],
-    "frequency_text": ["Frequency"],
-    "cpm_text": ["CPM (cost per 1,000 impressions)"],
-    "started_text": ["Messaging conversations started"],
-    "results_text": ["Results"],
-    "cost_text": ["Cost per messaging conversation started"],
-}
-AD_HEADERS = AD_TEXT_HEADERS | AD_NUMBER_HEADERS
-ORDER_HEADERS = {
-    "order_id": ["Invoice Number", "Order ID"],
-    "date_text": ["Creation Date", "Order Date"],
-    "order_status": ["Order Status", "Status"],
-    "paid_text": ["Paid Amount", "Paid Amount (BDT)"],
-    "due_text": ["Due Amount", "Due Amount (BDT)"],
-    "conversation_id": ["Conversation ID"],
-}
-DERIVED_ORDER_COLUMNS = ["order_amount_bdt", "successful_order_flag", "classification"]
-
-
-def all_headers(synonyms: dict[str, list[str]]) -> list[str]:
-    """Every header in a table of synonyms."""
-    return [header for headers in synonyms.values() for header in headers]
-
+from spendmill.tables import ADS_FEED, MONEY, ORDERS_FEED, Feed
 
-def known_headers(feed: Feed) -> list[str]:
-    """The headers that are read from a feed's reports. Columns under any other are ignored."""
-    return all_headers(AD_HEADERS if feed is ADS_FEED else ORDER_HEADERS)
+DERIVED_ORDER_COLUMNS = ["order_amount_bdt", "successful_order_flag", "classification"]
 
 
-def resolve_headers(rows: DataFrame, synonyms: dict[str, list[str]]) -> DataFrame:
-    """Add one text column per entry of ``synonyms``: the first filled cell under its headers.
+def resolve_headers(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add one text column per entry of the feed's synonyms: the first filled cell under them.
 
-    For SGD spend an empty cell ends the search, so that the BDT column is used instead. The cells
-    are fetched in one loop: a lookup per header makes generated code too long to be compiled.
+    For SGD spend an empty cell ends the search, so that the BDT column is used instead.
     """
-    headers = all_headers(synonyms)
-    found = once(F.col("cells"), lambda cells: F.transform(F.lit(headers), lambda h: cells[h]))
 
     def first_cell(name: str) -> Column:
-        cell = "found[{}]" if name == "sgd_text" else "nullif(found[{}], '')"
-        choices = (cell.format(headers.index(header)) for header in synonyms[name])
+        cells = [_cell(feed, header) for header in feed.synonyms[name]]
+        choices = cells if name == "sgd_text" else [f"nullif({cell}, '')" for cell in cells]
         return F.expr(f"coalesce({', '.join(choices)})")
 
-    texts = {name: first_cell(name) for name in synonyms}
-    return rows.withColumn("found", found).withColumns(texts).drop("found")
+    return rows.withColumns({name: first_cell(name) for name in feed.synonyms})
 
 
 def tag_prospecting(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,8 +38,8 @@ def tag_prospecting(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     Only the names under the preferred campaign and ad-set headers are looked at.
     """
-    cells = F.col("cells")
-    names = F.concat_ws(" ", *(cells[AD_HEADERS[c][0]] for c in ("campaign_name", "adset_name")))
+    headers = (ADS_FEED.synonyms[name][0] for name in ("campaign_name", "adset_name"))
+    names = F.concat_ws(" ", *(F.expr(_cell(ADS_FEED, header)) for header in headers))
     words = {
         "has_cold_word": contains_any(names, settings.cold_words),
         "has_warm_word": contains_any(names, settings.warm_words),
@@ -95,9 +50,10 @@ def tag_prospecting(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def number_readings(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per filled numeric cell of ads rows: its ``number``, and how well it was read."""
-    cells = rows.select(*columns, F.explode_outer("cells").alias("header", "cell"))
+    pairs = [f"'{header}', {_cell(ADS_FEED, header)}" for header in all_headers(AD_NUMBER_HEADERS)]
     read = (
-        cells.filter(F.col("header").isin(all_headers(AD_NUMBER_HEADERS)) & (F.col("cell") != ""))
+        rows.selectExpr(*columns, f"stack({len(pairs)}, {', '.join(pairs)}) AS (header, cell)")
+        .filter("cell != ''")
         .withColumn("digits", numbers.leading_number(F.col("cell")))
         .withColumn("number", numbers.to_double(F.col("digits")))
     )
@@ -119,7 +75,7 @@ def parse_ads(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         for index, name in enumerate(AD_NUMBER_HEADERS)
     }
     resolved = (
-        resolve_headers(tag_prospecting(rows, settings), AD_HEADERS)
+        resolve_headers(tag_prospecting(rows, settings), ADS_FEED)
         .withColumn("digits", F.transform(F.array(*AD_NUMBER_HEADERS), numbers.leading_number))
         .withColumns(digits)
     )
@@ -185,7 +141,7 @@ def parse_orders(rows: DataFrame) -> DataFrame:
         f"{p}_amount_bdt": F.zeroifnull(numbers.to_decimal(F.col(f"{p}_digits"))) for p in parts
     }
     typed = {"order_date": parse_report_date(F.col("date_text")), **amounts}
-    return resolve_headers(rows, ORDER_HEADERS).withColumns(digits).withColumns(typed)
+    return resolve_headers(rows, ORDERS_FEED).withColumns(digits).withColumns(typed)
 
 
 def classify_orders(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -195,3 +151,8 @@ def classify_orders(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """
     derived = [order_amount().try_cast(MONEY), ~is_cancelled(settings), order_class(settings)]
     return orders.withColumns(dict(zip(DERIVED_ORDER_COLUMNS, derived)))
+
+
+def _cell(feed: Feed, header: str) -> str:
+    """SQL for a report row's cell under one of its feed's headers."""
+    return f"known[{feed.headers.index(header)}]"

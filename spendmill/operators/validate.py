@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.cells import is_filled, json_object
 from spendmill.functions.dates import utc_date
+from spendmill.functions.numbers import is_whole
 from spendmill.operators.normalize import (
     convert_to_bdt,
     fill_ad_names,
@@ -19,7 +20,7 @@ from spendmill.operators.normalize import (
     parse_orders,
 )
 from spendmill.settings import DEFAULTS, Settings
-from spendmill.sources.reports import with_origin
+from spendmill.sources.reports import payload_of, with_origin
 from spendmill.tables import ADS_FEED, ORIGIN, QUARANTINE, UPLOAD_KEY, Feed
 
 CHECK_COLUMNS = ["feed", *UPLOAD_KEY, "uploaded_at", *ORIGIN, "reasons", "payload"]
@@ -39,10 +40,10 @@ def check_report_rows(rows: DataFrame, feed: Feed, settings: Settings = DEFAULTS
         "bad_date": F.isnotnull("date_text") & F.isnull(feed.day),
     }
     if feed is ADS_FEED:
-        faults["bad_impressions"] = F.col("impressions") % 1 != 0
+        faults["bad_impressions"] = ~is_whole(F.col("impressions"))
     unreadable = F.isnotnull("error")
     reasons = F.when(unreadable, UNREADABLE_FILE).otherwise(list_reasons(faults))
-    payload = F.when(unreadable, json_object("error")).otherwise(F.col("payload"))
+    payload = F.when(unreadable, json_object("error")).otherwise(payload_of(rows))
     return _judged(parsed, feed, reasons, payload)
 
 

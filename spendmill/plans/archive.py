@@ -20,7 +20,7 @@ from spendmill.operators.validate import (
 from spendmill.plans.steps import quarantine, recompute_kpis, rescore
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
-from spendmill.sources.reports import archive_rows, file_rows, raw_rows
+from spendmill.sources.reports import archive_rows, file_rows, payload_of, raw_rows
 from spendmill.sources.warehouse import Warehouse
 from spendmill.tables import ARCHIVED_FILES, FEEDS, FILE_COLUMNS, SHOPS, STRAY_ARCHIVE, Feed
 
@@ -33,7 +33,8 @@ def archive_files(warehouse: Warehouse, files: DataFrame) -> None:
     """
     with warehouse.begin() as load:
         new_files = files.join(load.read(ARCHIVED_FILES), "file_id", "left_anti")
-        rows = file_rows(new_files).select(*FILE_COLUMNS, "row_seq", "payload", "error")
+        rows = file_rows(new_files)
+        rows = rows.select(*FILE_COLUMNS, "row_seq", payload_of(rows), "error")
         entries = rows.unionByName(new_files.select(*FILE_COLUMNS), allowMissingColumns=True)
         entries = materialize(entries.withColumn("upload_date", utc_date("uploaded_at")))
         records = entries.groupBy(*FILE_COLUMNS, "upload_date").agg(
@@ -64,7 +65,7 @@ def rebuild(
         if rows is None:
             if ARCHIVED_FILES.name not in load.parts:
                 raise FileNotFoundError(f"{warehouse.root} has no archive to rebuild from")
-            rows = {feed: archive_rows(load.read(feed.archive)) for feed in FEEDS}
+            rows = {feed: archive_rows(load.read(feed.archive), feed) for feed in FEEDS}
 
         def rebuild_feed(feed: Feed) -> DataFrame:
             checked = materialize(storable_rows(rows[feed], feed, load.read(SHOPS), settings))
@@ -88,7 +89,8 @@ def split_raw_rows(raw: Mapping[Feed, DataFrame], folder: str, strict: bool = Fa
     """
     judged = []
     for feed, rows in raw.items():
-        checked = check_report_rows(raw_rows(rows.withColumn("archived", F.col("payload"))), feed)
+        report_rows = raw_rows(rows, feed).withColumn("archived", F.col("payload"))
+        checked = check_report_rows(report_rows, feed)
         if strict:
             require_all_accepted(checked)
         whole = checked.withColumn("payload", F.col("archived"))

@@ -17,7 +17,7 @@ from spendmill.operators.scores import with_score
 from spendmill.operators.validate import accepted, refused
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
-from spendmill.sources.warehouse import Load
+from spendmill.sources.warehouse import Load, cluster
 from spendmill.tables import ADS, KPIS, ORDERS, QUARANTINE, SCORES, SHOP_DAY, Feed, Table
 
 # The session setting for the size up to which the keys of a load's changes are broadcast.
@@ -59,7 +59,8 @@ def rewrite_touched(load: Load, table: Table, changes: DataFrame, merge: Merge)
     else:
         # Finding where keys are stored scans the table's key columns, which should happen once.
         find_days = partial(materialize, shop_days, load.spark)
-        shop_days, (size,) = concurrently(load.spark, find_days, changes.agg(key_bytes(table)).first)
+        measure_keys = changes.agg(key_bytes(table)).first
+        shop_days, (size,) = concurrently(load.spark, find_days, measure_keys)
         dates = distinct_dates(shop_days)
     rewrite_days(load, table, dates, changes, merge, size)
     return Touched(shop_days, set(dates))
@@ -70,16 +71,18 @@ def rewrite_days(
 ) -> None:
     """Replace ``dates`` by ``merge`` of their stored rows, given the ``key_bytes`` of the changes.
 
-    Most rows of a touched day do not change. If the changed keys are small enough to broadcast,
-    those rows are copied without a shuffle. Otherwise all rows of the days go through the merge.
+    Most rows of a touched day do not change. Where the changed keys are small enough to broadcast
+    and the table is not, those rows are copied without a shuffle. Otherwise all are merged.
     """
     stored = load.read(table, dates)
-    if size > int(load.spark.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEY_BYTES))):
+    limit = int(load.spark.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEY_BYTES)))
+    if size <= limit < load.size(table, dates):
+        keys = F.broadcast(changes.select(*table.key))
+        restated, kept = (stored.join(keys, table.key, how) for how in ("left_semi", "left_anti"))
+        rows = cluster(table, merge(restated)).unionByName(kept)
+        load.replace(table, rows, dates, clustered=True)
+    else:
         load.replace(table, merge(stored), dates)
-        return
-    keys = F.broadcast(changes.select(*table.key))
-    restated, kept = (stored.join(keys, table.key, how) for how in ("left_semi", "left_anti"))
-    load.replace(table, merge(restated), dates, kept)
 
 
 def upsert_rows(load: Load, table: Table, rows: DataFrame) -> Touched:
@@ -151,7 +154,7 @@ def rescore(
     load: Load, dates: Collection[date] | None = None, settings: Settings = DEFAULTS
 ) -> None:
     """Bring the scores of ``dates``, or of all, in line with the KPI table."""
-    load.replace(SCORES, with_score(load.read(KPIS, dates), settings), dates)
+    load.replace(SCORES, with_score(load.read(KPIS, dates), settings), dates, clustered=True)
 
 
 def refresh_touched(

@@ -64,7 +64,7 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A campaign's spend and cost per conversation in the week before and after each alert on it."""
+    """A campaign's spend and cost per conversation in the weeks before and after each alert."""
     log, ads = read_table(spark, data_dir, ALERT_LOG), read_table(spark, data_dir, ADS)
     return monitoring.before_and_after(log, ads)
 

@@ -10,7 +10,7 @@ from spendmill.tables import AD_UPDATES, ADS, ADS_FEED
 
 
 def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's weekly spend, unit costs, click-through rate and share of its shop's spend."""
+    """Each campaign's weekly spend, unit costs, click-through rate and share of shop spend."""
     return campaigns.weekly_scorecard(read_table(spark, data_dir, ADS))
 
 
@@ -45,5 +45,5 @@ def spend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_rename_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every name that a campaign has had, with its present one, so that its history can be joined."""
+    """Every name that a campaign has had, with its present one, to join up its history."""
     return campaigns.name_families(read_raw_rows(spark, data_dir, ADS_FEED))

@@ -19,12 +19,12 @@ def roas_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each shop's revenue grows with spend, and what both ends of the spend band would bring."""
+    """How each shop's revenue grows with spend, and what both ends of the spend band bring."""
     return response.response_curves(blend_days(*read_facts(spark, data_dir)))
 
 
 def campaign_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue that each campaign brings per unit of spend, estimated from daily totals alone."""
+    """The revenue that each campaign brings per unit of spend, estimated from daily totals."""
     return contribution.campaign_weights(*read_facts(spark, data_dir))
 
 

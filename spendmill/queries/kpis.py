@@ -68,7 +68,7 @@ def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_recompute(
     spark: SparkSession, data_dir: str, clock: datetime = datetime(2024, 3, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Run the morning job at ``clock``, and return the day before with its score and alert count."""
+    """Run the morning job at ``clock``; return the day before with its score and alert count."""
     warehouse = new_warehouse(spark, data_dir, ADS, ORDERS)
     run = recompute.recompute_yesterday(warehouse, clock)
     report = recompute.run_report(warehouse, [run.run_date]).join(run.history, SHOP_DAY)

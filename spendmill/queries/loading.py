@@ -37,7 +37,7 @@ from spendmill.tables import (
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the upload job on all report files, and return the KPIs and scores of the touched days."""
+    """Run the upload job on all report files, and return the touched days' KPIs and scores."""
     warehouse = new_warehouse(spark, data_dir, SHOPS, ADS, ORDERS)
     touched = ingest.ingest_uploads(warehouse, new_upload_folder(spark, data_dir))
     return scored_kpis(warehouse, touched.dates).select(*SHOP_DAY, *MEASURES, "points", "color")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from spendmill.operators.normalize import known_headers
 from spendmill.queries.cleaning_sql import PARSED_ORDERS
 from spendmill.queries.shared_sql import BOTH_UPDATES, CAMPAIGN_ROWS, raw
 from spendmill.tables import FEEDS
@@ -12,7 +11,7 @@ HEADER_DRIFT_SQL = "UNION ALL".join(
     SELECT '{feed.name}' AS feed, shop_id, header, count(*) AS row_count,
         count(nullif((payload::JSON::MAP(VARCHAR, VARCHAR))[header], '')) AS filled_rows,
         count(DISTINCT upload_id) AS uploads, min(uploaded_at) AS first_seen,
-        max(uploaded_at) AS last_seen, header IN {known_headers(feed)} AS is_known
+        max(uploaded_at) AS last_seen, header IN {feed.headers} AS is_known
     FROM (SELECT *, unnest(list_distinct(json_keys(payload))) AS header FROM {raw(feed.raw.name)})
     GROUP BY ALL
     """

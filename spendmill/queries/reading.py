@@ -57,7 +57,7 @@ def scan_mixed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every uploaded row as JSON, and return the archive with a count of each row's cells."""
+    """Archive every uploaded row as JSON, and return the archive with each row's cell counts."""
     warehouse = new_warehouse(spark, data_dir)
     archive_files(warehouse, read_unparsed(spark, data_dir, REPORT_FILES))
     archive = reduce(DataFrame.union, map(warehouse.read, _ARCHIVES))

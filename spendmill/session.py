@@ -55,9 +55,10 @@ def default_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[N
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide step should have: as the session says, and at least one per core."""
+    """How many tasks a wide step should have: one per core, or on a cluster more if it says so."""
+    cores = spark.sparkContext.defaultParallelism
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    return cores if _is_one_machine(spark) else max(cores, partitions)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -104,12 +105,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_root(spark: SparkSession) -> str:
     """Our folder under ``spark.checkpoint.dir``, which only a single machine may leave unset."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder shared by the cluster.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spendmill-"))
         shared = context.getCheckpointDir()

@@ -8,10 +8,12 @@ large one are dealt out to many tasks, because all that follows costs far more t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.functions.cells import once
+from spendmill.functions.cells import cells_in, columns_of
 from spendmill.session import spread
 from spendmill.tables import FILE_COLUMNS
 
@@ -25,30 +27,34 @@ _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AFTER_COMMA = rf"\G,({_FIELD})"
 
 
-def csv_rows(files: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One row per record after each file's header: the file's columns, ``row_seq`` and ``cells``.
+def csv_rows(
+    files: DataFrame, wanted: Sequence[str] = (), large_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """One row per record after each file's header, with the file's columns and ``row_seq``.
 
-    ``cells`` maps header to text. Empty lines are skipped, a cell that a short record lacks is
-    null, and invalid UTF-8 becomes U+FFFD. Cells beyond the header or under an empty header are
-    dropped, and of a repeated header the leftmost counts.
+    ``cells`` maps header to text, and ``known`` lists the cells under the ``wanted`` headers. Empty
+    lines are skipped, a cell that a short record lacks is null, and invalid UTF-8 becomes U+FFFD.
+    Cells beyond the header or under an empty header are dropped, and of a repeated header the
+    leftmost counts.
     """
     is_large = (F.col("size") if "size" in files.columns else F.length("content")) > large_bytes
     pieces = _records(files.filter(~is_large)).union(_dealt_out(_records(files.filter(is_large))))
-    headed = pieces.withColumn("header", _fields(F.col("header"))).withColumn(
-        "headers", F.array_distinct(F.array_remove("header", ""))
-    )
-    positioned = headed.withColumn(
-        "positions", F.expr("transform(headers, h -> int(array_position(header, h)))")
+    records = (
+        pieces.withColumn("header", _fields(F.col("header")))
+        .withColumn("headers", F.array_distinct(F.array_remove("header", "")))
+        .withColumn("columns", columns_of("header", F.col("headers")))
+        .withColumn("wanted_columns", columns_of("header", wanted))
+        .selectExpr("*", "posexplode_outer(records) AS (at, record)")
+        .withColumn("row_seq", F.expr("bigint(skipped + at)"))
+        .withColumn("fields", _fields(F.col("record")))
     )
-    records = positioned.selectExpr(
-        *FILE_COLUMNS, "headers", "positions", "skipped", "posexplode_outer(records) AS (at, record)"
-    ).withColumn("row_seq", F.expr("bigint(skipped + at)"))
-    values = once(
-        _fields(F.col("record")),
-        lambda fields: F.transform("positions", lambda at: F.try_element_at(fields, at)),
+    fields = F.col("fields")
+    return records.filter("row_seq > 0").select(
+        *FILE_COLUMNS,
+        "row_seq",
+        F.map_from_arrays("headers", cells_in(fields, "columns")).alias("cells"),
+        cells_in(fields, "wanted_columns").alias("known"),
     )
-    cells = F.map_from_arrays("headers", values).alias("cells")
-    return records.filter("row_seq > 0").select(*FILE_COLUMNS, "row_seq", cells)
 
 
 def _records(files: DataFrame) -> DataFrame:
@@ -62,8 +68,8 @@ def _dealt_out(files: DataFrame) -> DataFrame:
     """Cut whole files' ``_records`` into pieces, spread over all cores."""
     starts = f"sequence(0, size(records), {RECORDS_PER_PIECE})"
     piece = f"struct(at AS skipped, slice(records, at + 1, {RECORDS_PER_PIECE}) AS records)"
-    pieces = files.selectExpr(*FILE_COLUMNS, "header", f"inline(transform({starts}, at -> {piece}))")
-    return spread(pieces, "file_id", "skipped")
+    pieces = f"inline(transform({starts}, at -> {piece}))"
+    return spread(files.selectExpr(*FILE_COLUMNS, "header", pieces), "file_id", "skipped")
 
 
 def _fields(record: Column) -> Column:

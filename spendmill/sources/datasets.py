@@ -51,7 +51,7 @@ def read_updates(
 
 def read_raw_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's raw archive as report rows."""
-    return raw_rows(read_unparsed(spark, data_dir, feed.raw))
+    return raw_rows(read_unparsed(spark, data_dir, feed.raw), feed)
 
 
 def read_unparsed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.cells import parse_json
 from spendmill.functions.dates import parse_report_date
-from spendmill.functions.numbers import NUMBER, PLAIN_NUMBER, WIDE, to_decimal, to_double
+from spendmill.functions.numbers import NUMBER, PLAIN_NUMBER, WIDE, is_whole, to_decimal, to_double
 from spendmill.tables import MONEY, Feed
 
 
@@ -68,7 +68,7 @@ def _digits(json_text: Column) -> Column:
 
 def _whole_number(json_text: Column) -> Column:
     number = to_decimal(_digits(json_text), WIDE)
-    return F.when(number % 1 == 0, number.try_cast("bigint"))
+    return F.when(is_whole(number), number.try_cast("bigint"))
 
 
 _READERS = {

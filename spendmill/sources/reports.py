@@ -1,8 +1,8 @@
 """Report rows: the one shape that files of either format and archived payloads are read into.
 
-A report row has ``cells``, a map from header to text, and ``payload``, the same as JSON. It says
-where it came from in ``source``, ``source_id`` and ``source_row``. Within a source the greater
-pair is the later word on a key.
+A report row has ``cells``, a map from header to text, and ``known``, the cells under its feed's
+headers in their order. Spark works out only the one that is used. A row says where it came from in
+``source``, ``source_id`` and ``source_row``. Within a source the greater pair is the later word.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.functions.cells import payload_cells
+from spendmill.functions.cells import payload_cells, payload_values
 from spendmill.sources.csv_reports import csv_rows
 from spendmill.sources.workbooks import promote_header, sheet_rows
 from spendmill.tables import ORDERS_FEED, Feed
@@ -38,21 +38,27 @@ def file_rows(files: DataFrame, feed: Feed | None = None) -> DataFrame:
     """
     if feed:
         files = files.filter(F.col("feed") == feed.name)
-    rows = csv_rows(files.filter(~is_workbook())).withColumn("error", F.expr("string(NULL)"))
+    wanted = feed.headers if feed else []
+    rows = csv_rows(files.filter(~is_workbook()), wanted).withColumn("error", _no_error())
     if feed is not ORDERS_FEED:
-        sheets = promote_header(sheet_rows(files.filter(is_workbook())))
+        sheets = promote_header(sheet_rows(files.filter(is_workbook())), wanted)
         rows = rows.unionByName(sheets.drop("header_row"))
-    return with_origin(rows, "file", "file_id", "row_seq").withColumn("payload", F.to_json("cells"))
+    return with_origin(rows, "file", "file_id", "row_seq")
 
 
-def archive_rows(archive: DataFrame) -> DataFrame:
+def archive_rows(archive: DataFrame, feed: Feed) -> DataFrame:
     """The report rows of a warehouse's own archive, just as their files gave them."""
-    return with_origin(_from_payloads(archive), "file", "file_id", "row_seq")
+    return with_origin(_from_payloads(archive, feed), "file", "file_id", "row_seq")
 
 
-def raw_rows(raw: DataFrame) -> DataFrame:
+def raw_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The report rows of ``raw_ads`` or ``raw_orders``, archives that are ordered by ``id``."""
-    return with_origin(_from_payloads(raw), "raw", "id")
+    return with_origin(_from_payloads(raw, feed), "raw", "id")
+
+
+def payload_of(rows: DataFrame) -> Column:
+    """Report rows as JSON: as they were archived, or else made from their cells."""
+    return F.col("payload") if "payload" in rows.columns else F.to_json("cells").alias("payload")
 
 
 def cells_by_header(rows: DataFrame, *columns: str) -> DataFrame:
@@ -61,5 +67,10 @@ def cells_by_header(rows: DataFrame, *columns: str) -> DataFrame:
     return cells.filter("header IS NOT NULL")
 
 
-def _from_payloads(archive: DataFrame) -> DataFrame:
-    return archive.withColumns({"cells": payload_cells("payload"), "error": F.expr("string(NULL)")})
+def _from_payloads(archive: DataFrame, feed: Feed) -> DataFrame:
+    cells, known = payload_cells("payload"), payload_values("payload", feed.headers)
+    return archive.withColumns({"cells": cells, "known": known, "error": _no_error()})
+
+
+def _no_error() -> Column:
+    return F.lit(None).cast("string")

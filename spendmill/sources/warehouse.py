@@ -12,17 +12,17 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
-from collections import defaultdict
+import secrets
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import reduce
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmill.functions.dates import on_days
+from spendmill.functions.dates import among_days
 from spendmill.session import task_count
 from spendmill.sources.folders import Folder
 from spendmill.tables import Table
@@ -38,32 +38,48 @@ class ConcurrentLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder with rows of one table: the days it holds, if known, and those since rewritten."""
+    """A folder with rows of one table: the days it holds, if known, and those since rewritten.
+
+    Its rows carry its ``part_id``, so that one scan can read all parts. Adopted data has none.
+    """
 
     path: str
+    part_id: int | None = None
     days: frozenset[date] | None = None
     rewritten: frozenset[date] = frozenset()
 
-    def serves(self, wanted: Collection[date] | None) -> bool:
-        """Whether it may hold current rows of the ``wanted`` days, where None means any day."""
+    def current_days(self, wanted: Collection[date] | None) -> frozenset[date] | None:
+        """Those ``wanted`` days for which it may hold current rows. None means any day."""
         known = [frozenset(days) for days in (self.days, wanted) if days is not None]
-        return not known or bool(frozenset.intersection(*known) - self.rewritten)
+        return frozenset.intersection(*known) - self.rewritten if known else None
+
+    def serves(self, wanted: Collection[date] | None) -> bool:
+        """Whether it has to be read for the ``wanted`` days."""
+        return self.current_days(wanted) != frozenset()
+
+    def condition(self, day: str, wanted: Collection[date] | None) -> str:
+        """SQL for whether a row is one of its current rows of the ``wanted`` days."""
+        days = self.current_days(wanted)
+        not_rewritten = f"NOT {among_days(day, self.rewritten)}"
+        current = not_rewritten if days is None else among_days(day, days)
+        return current if self.part_id is None else f"part_id = {self.part_id} AND {current}"
 
     def without(self, days: frozenset[date]) -> Part:
         """The same folder after ``days`` were rewritten elsewhere."""
-        lost = days if self.days is None else days & self.days
-        return replace(self, rewritten=self.rewritten | lost)
+        if self.days is None:
+            return replace(self, rewritten=self.rewritten | days)
+        return replace(self, days=self.days - days)
 
     def to_json(self) -> dict[str, Any]:
         """The entry for a commit file."""
         days = None if self.days is None else sorted(map(str, self.days))
-        return {"path": self.path, "days": days, "rewritten": sorted(map(str, self.rewritten))}
+        return asdict(self) | {"days": days, "rewritten": sorted(map(str, self.rewritten))}
 
     @classmethod
     def from_json(cls, entry: dict[str, Any]) -> Part:
         """Read an entry of a commit file."""
-        days = None if entry["days"] is None else frozenset(map(date.fromisoformat, entry["days"]))
-        return cls(entry["path"], days, frozenset(map(date.fromisoformat, entry["rewritten"])))
+        lists = {name: value for name, value in entry.items() if isinstance(value, list)}
+        return cls(**entry | {n: frozenset(map(date.fromisoformat, v)) for n, v in lists.items()})
 
 
 class Warehouse:
@@ -147,22 +163,23 @@ class Load:
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """A table, whole or for some days. One that was never written is empty."""
-        paths_by_rewritten = defaultdict(list)
-        for part in self.parts.get(table.name, []):
-            if part.serves(days):
-                paths_by_rewritten[part.rewritten].append(part.path)
-        if not paths_by_rewritten:
+        parts = [part for part in self.parts.get(table.name, []) if part.serves(days)]
+        if not parts:
             nulls = ", ".join(f"CAST(NULL AS {kind}) {n}" for n, kind in table.columns.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        scans = []
-        for rewritten, paths in paths_by_rewritten.items():
-            rows = self.spark.read.schema(table.schema).parquet(*paths)
-            if days is not None:
-                rows = rows.filter(on_days(table.day, set(days) - rewritten))
-            elif rewritten:
-                rows = rows.filter(~on_days(table.day, rewritten))
-            scans.append(rows)
-        return reduce(DataFrame.union, scans)
+
+        def scan(alike: list[Part]) -> DataFrame:
+            reader = self.spark.read.schema(f"{table.schema}, part_id bigint")
+            current = " OR ".join(part.condition(table.day, days) for part in alike)
+            return reader.parquet(*(part.path for part in alike)).filter(current).drop("part_id")
+
+        by_origin = groupby(parts, key=lambda part: part.part_id is None)
+        return reduce(DataFrame.union, (scan(list(alike)) for _, alike in by_origin))
+
+    def size(self, table: Table, days: Collection[date] | None = None) -> int:
+        """The bytes in the folders that reading a table, whole or for some days, looks into."""
+        paths = (part.path for part in self.parts.get(table.name, []) if part.serves(days))
+        return sum(Folder(self.spark, path).size() for path in paths)
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as the table's content. It is neither copied nor changed."""
@@ -170,41 +187,46 @@ class Load:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self.parts[table.name] = [*self.parts.get(table.name, []), Part(self._write(table, rows))]
+        new = self._write(table, cluster(table, rows))
+        self.parts[table.name] = [*self.parts.get(table.name, []), new]
 
     def replace(
         self,
         table: Table,
         rows: DataFrame,
         days: Collection[date] | None = None,
-        kept: DataFrame | None = None,
+        *,
+        clustered: bool = False,
     ) -> None:
-        """Make ``rows`` and ``kept`` all that the table holds for ``days``, or all that it holds.
+        """Make ``rows`` all that the table holds for ``days``, or all that it holds.
 
-        ``kept`` is for rows straight from the table's files, which need no shuffle to be clustered.
+        Rows that are ``clustered`` already, like those straight from a table, are not shuffled.
         """
+        rows = table.conform(rows) if clustered else cluster(table, rows)
         if days is None:
-            self.parts[table.name] = [Part(self._write(table, rows, kept))]
+            self.parts[table.name] = [self._write(table, rows)]
         elif days:
-            path = self._write(table, rows.filter(on_days(table.day, days)), kept)
-            new = Part(path, frozenset(days))
+            written = self._write(table, rows.filter(among_days(table.day, days)))
+            new = replace(written, days=frozenset(days))
             older = (part.without(new.days) for part in self.parts.get(table.name, []))
             self.parts[table.name] = [*(part for part in older if part.serves(None)), new]
 
-    def _write(self, table: Table, rows: DataFrame, kept: DataFrame | None = None) -> str:
-        """Write rows clustered by day and shop, so that scans skip days and sum shop days early.
+    def _write(self, table: Table, rows: DataFrame) -> Part:
+        part_id = secrets.randbits(63)
+        path = f"{self.warehouse.root}/{table.name}/load-{self.version}-{part_id}"
+        in_order = rows.sortWithinPartitions(*filter(None, [table.day, "shop_id"]))
+        in_order.selectExpr("*", f"{part_id}L AS part_id").write.parquet(path)
+        return Part(path, part_id)
 
-        Rebalancing splits large days over many files and packs small ones together.
-        """
-        path = f"{self.warehouse.root}/{table.name}/load-{self.version}-{uuid.uuid4().hex}"
-        day = [table.day] if table.day else []
-        groups = math.ceil(task_count(self.spark) / _TASKS_PER_SHOP_GROUP)
-        grouped = table.conform(rows).selectExpr("*", f"pmod(hash(shop_id), {groups}) AS shops")
-        clustered = grouped.hint("rebalance", *day, "shops").drop("shops")
-        if kept is not None:
-            clustered = clustered.unionByName(kept)
-        clustered.sortWithinPartitions(*day, "shop_id").write.parquet(path)
-        return path
+
+def cluster(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring a table's rows together by day and shop, so that scans skip days and sum shops early.
+
+    Rebalancing splits large days over many files and packs small ones together.
+    """
+    groups = math.ceil(task_count(rows.sparkSession) / _TASKS_PER_SHOP_GROUP)
+    grouped = table.conform(rows).selectExpr("*", f"pmod(hash(shop_id), {groups}) AS shop_group")
+    return grouped.hint("rebalance", *filter(None, [table.day, "shop_group"])).drop("shop_group")
 
 
 def _commit_name(version: int) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendmill.functions.cells import cells_in, columns_of, contains_any
 from spendmill.sources import xlsx
 from spendmill.tables import FILE_COLUMNS
 
@@ -18,13 +19,13 @@ from spendmill.tables import FILE_COLUMNS
 DATA_SHEET = "Raw Data Report"
 HEADER_MARK = "campaign name"
 
-_CELL = pa.struct({"col_no": pa.int32(), "cell": pa.string(), "is_number": pa.bool_()})
 _SHEET_ROW = pa.struct(
     {
         "sheet_name": pa.string(),
         "position": pa.int32(),
         "row_no": pa.int32(),
-        "cells": pa.list_(_CELL),
+        "texts": pa.list_(pa.string()),
+        "is_number": pa.list_(pa.bool_()),
         "error": pa.string(),
     }
 )
@@ -38,7 +39,8 @@ def sheet_rows(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
     """One row per non-empty row of each workbook's data sheet, after the file's own columns.
 
     ``row_no`` is the row's place on the sheet and ``position`` its place among the non-empty
-    rows. A file that is no readable workbook gives a single row that has only an ``error``.
+    rows. ``texts`` and ``is_number`` have an entry per column, null for an empty cell. A file that
+    is no readable workbook gives a single row that has only an ``error``.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,38 +67,36 @@ def sheet_rows(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
 
 def sheet_cells(rows: DataFrame) -> DataFrame:
     """``sheet_rows`` with one row per non-empty cell."""
-    cells = rows.select("file_id", "row_no", "sheet_name", F.inline("cells"))
-    return cells.select("file_id", "row_no", "col_no", "sheet_name", "cell", "is_number")
+    cells = rows.selectExpr("*", "posexplode(texts) AS (index, cell)").filter("cell IS NOT NULL")
+    place = ["row_no", "index + 1 AS col_no", "sheet_name"]
+    return cells.selectExpr("file_id", *place, "cell", "is_number[index] AS is_number")
 
 
-def promote_header(rows: DataFrame) -> DataFrame:
+def promote_header(rows: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
     """Key the ``sheet_rows`` after each header row by it, like the rows of a CSV report.
 
     The header row is the first that mentions ``HEADER_MARK``, or else the first of all. Of a
     repeated header the leftmost counts. Rows with an ``error`` pass through. A window holds one
     sheet, which the file format limits to about a million rows.
     """
-    cells = "transform(cells, c -> struct(c.col_no, c.cell))"
-    marked = rows.withColumns(
-        {
-            "cells": F.expr(f"map_from_entries({cells})"),
-            "unmarked": ~F.exists("cells.cell", lambda cell: F.lower(cell).contains(HEADER_MARK)),
-        }
+    texts = F.col("texts")
+    marked = F.exists(texts, lambda text: contains_any(text, [HEADER_MARK]))
+    headers = F.array_distinct(F.array_compact(texts))
+    as_header = F.struct(
+        (~marked).alias("unmarked"),
+        "position",
+        "row_no",
+        headers.alias("headers"),
+        columns_of(texts, headers).alias("columns"),
+        columns_of(texts, wanted).alias("wanted_columns"),
     )
-    first_marked = F.min_by(F.struct("position", "row_no", "cells"), F.struct("unmarked", "row_no"))
-    later = marked.withColumn("header", first_marked.over(Window.partitionBy("file_id"))).filter(
-        "position > header.position OR error IS NOT NULL"
-    )
-    texts, columns = F.map_values("header.cells"), F.map_keys("header.cells")
-    headers = F.array_distinct(texts)
-    values = F.transform(
-        headers,
-        lambda text: F.col("cells")[F.element_at(columns, F.array_position(texts, text).cast("int"))],
-    )
-    return later.select(
+    candidate = F.when((F.col("position") == 1) | marked, as_header)
+    headed = rows.withColumn("header", F.min(candidate).over(Window.partitionBy("file_id")))
+    return headed.filter("position > header.position OR error IS NOT NULL").select(
         *FILE_COLUMNS,
         F.expr("bigint(position - header.position) AS row_seq"),
-        F.map_from_arrays(headers, values).alias("cells"),
+        F.map_from_arrays("header.headers", cells_in(texts, "header.columns")).alias("cells"),
+        cells_in(texts, "header.wanted_columns").alias("known"),
         F.col("header.row_no").alias("header_row"),
         "error",
     )

@@ -8,7 +8,6 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -29,14 +28,14 @@ MAX_COLUMNS = 16_384
 # Control characters and the underscore that would start such a sequence, as in ``_x000D_``.
 _ESCAPED = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
-Cell = tuple[int, str, bool]
+Row = tuple[int, list[str | None], list[bool | None]]
 
 
-def read_sheet(content: bytes, preferred: str) -> tuple[str, list[tuple[int, list[Cell]]]]:
+def read_sheet(content: bytes, preferred: str) -> tuple[str, list[Row]]:
     """The name and the rows of the ``preferred`` sheet, or else of the first in tab order.
 
-    Rows come in sheet order as ``(row number, cells)`` and cells as ``(column number, text, is a
-    number)``. Empty cells and rows are left out.
+    Rows come in sheet order, each with its number, the text in each column and whether that is a
+    number. Empty cells are None, and empty rows are left out.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = _by_kind(_links(archive, "")).get("officeDocument", "xl/workbook.xml")
@@ -53,15 +52,14 @@ def read_sheet(content: bytes, preferred: str) -> tuple[str, list[tuple[int, lis
         return name, _rows(_elements(archive, links[sheets[name]][1], "row"), shared)
 
 
-def _rows(elements: Iterator[Element], shared: list[str]) -> list[tuple[int, list[Cell]]]:
-    rows: dict[int, dict[int, Cell]] = {}
+def _rows(elements: Iterator[Element], shared: list[str]) -> list[Row]:
+    rows: dict[int, Row] = {}
     row_no = 0
     for row in elements:
         row_no, col_no = int(row.get("r", row_no + 1)), 0
-        namespace = row.tag.removesuffix("row")
+        namespace, texts, is_number = row.tag.removesuffix("row"), {}, {}
         for cell in row.findall(f"{namespace}c"):
-            letters = cell.get("r", "").rstrip("0123456789").upper()
-            col_no = reduce(lambda n, letter: n * 26 + ord(letter) - 64, letters, 0) or col_no + 1
+            col_no = _column_number(cell.get("r", "").rstrip("0123456789")) or col_no + 1
             if not (0 < row_no <= MAX_ROWS and 0 < col_no <= MAX_COLUMNS):
                 raise ValueError("a cell lies outside the sheet")
             kind, text = cell.get("t", "n"), cell.findtext(f"{namespace}v")
@@ -72,15 +70,29 @@ def _rows(elements: Iterator[Element], shared: list[str]) -> list[tuple[int, lis
             elif text and kind == "b":
                 text = "true" if text == "1" else "false"
             if text:
-                rows.setdefault(row_no, {})[col_no] = (col_no, text, kind == "n")
-    return [(number, sorted(rows[number].values())) for number in sorted(rows)]
+                texts[col_no], is_number[col_no] = text, kind == "n"
+        if texts:
+            columns = range(1, max(texts) + 1)
+            rows[row_no] = (row_no, [*map(texts.get, columns)], [*map(is_number.get, columns)])
+    return [rows[number] for number in sorted(rows)]
+
+
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters.upper():
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def _text(item: Element) -> str:
     """A string with its formatted runs joined and its phonetic guides left out."""
-    runs = [item, *(child for child in item if child.tag.endswith("}r"))]
-    text = "".join(node.text or "" for run in runs for node in run if node.tag.endswith("}t"))
-    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text)
+    text = ""
+    for node in item:
+        if node.tag.endswith("}r"):
+            text += node.findtext(f"{node.tag[:-1]}t", "")
+        elif node.tag.endswith("}t"):
+            text += node.text or ""
+    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:

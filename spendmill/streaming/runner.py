@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendmill.session import STREAM_CONFIG, default_config, materialize, temporary_scratch
+from spendmill.session import (
+    STREAM_CONFIG,
+    default_config,
+    materialize,
+    task_count,
+    temporary_scratch,
+)
 from spendmill.sources.warehouse import Load, Warehouse
 from spendmill.tables import Feed
 
@@ -46,5 +52,7 @@ def start_loads(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).outputMode("update").trigger(**trigger)
-    with default_config(stream.sparkSession, STREAM_CONFIG):
+    # The first start fixes the number of state partitions for good.
+    partitions = {"spark.sql.shuffle.partitions": str(task_count(stream.sparkSession))}
+    with default_config(stream.sparkSession, STREAM_CONFIG | partitions):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")

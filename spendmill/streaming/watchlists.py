@@ -123,7 +123,8 @@ def watch_unpaid_orders(
         )
         known = load.read(UNPAID_ORDERS).select(*spells.columns)
         is_over = is_cancelled(settings, "status") | (F.col("status") == "returned")
-        unpaid = replace_keys(known, spells, ORDER_KEY).filter("due_amount_bdt > 0").filter(~is_over)
+        is_due = F.col("due_amount_bdt") > 0
+        unpaid = replace_keys(known, spells, ORDER_KEY).filter(is_due & ~is_over)
         waited = F.lit(clock) - F.unix_micros("status_since")
         marks = {
             "since_date": utc_date("status_since"),

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from spendmill.headers import AD_HEADERS, ORDER_HEADERS, all_headers
+
 MONEY = "decimal(18,4)"
 TOTAL = "decimal(28,4)"
 
@@ -221,6 +223,7 @@ class Feed:
     """
 
     name: str
+    synonyms: dict[str, list[str]]
     identity: str
     fields: dict[str, str]
     values: dict[str, str]
@@ -234,16 +237,32 @@ class Feed:
         """The column with the date that a row reports on."""
         return self.facts.day
 
+    @property
+    def headers(self) -> list[str]:
+        """The headers that are read from reports. Columns under any other are ignored."""
+        return all_headers(self.synonyms)
+
 
-ADS_FEED = Feed("ads", "campaign_name", AD_FIELDS, AD_VALUES, ADS, AD_UPDATES, RAW_ADS, ADS_ARCHIVE)
+ADS_FEED = Feed(
+    name="ads",
+    synonyms=AD_HEADERS,
+    identity="campaign_name",
+    fields=AD_FIELDS,
+    values=AD_VALUES,
+    facts=ADS,
+    updates=AD_UPDATES,
+    raw=RAW_ADS,
+    archive=ADS_ARCHIVE,
+)
 ORDERS_FEED = Feed(
-    "orders",
-    "order_id",
-    ORDER_FIELDS,
-    ORDER_VALUES,
-    ORDERS,
-    ORDER_UPDATES,
-    RAW_ORDERS,
-    ORDERS_ARCHIVE,
+    name="orders",
+    synonyms=ORDER_HEADERS,
+    identity="order_id",
+    fields=ORDER_FIELDS,
+    values=ORDER_VALUES,
+    facts=ORDERS,
+    updates=ORDER_UPDATES,
+    raw=RAW_ORDERS,
+    archive=ORDERS_ARCHIVE,
 )
 FEEDS = (ADS_FEED, ORDERS_FEED)

@@ -10,14 +10,15 @@ import math
 from random import Random
 
 from spendmill import tables
-from spendmill.operators.normalize import AD_HEADERS, ORDER_HEADERS
+from spendmill.headers import AD_HEADERS, ORDER_HEADERS
 from tests.builders import at, csv_text, day, report_file, sheet_xml, workbook
 
 SHOP_IDS = [1, 1, 1, 2, 3, -4]
 # The last two sort differently by code point and by UTF-16 unit.
-CAMPAIGNS = ["Cold lamps", "cold lamps ", "Broad Performance", 'a,"b"\nc', "Ａ", "\U0001f381"]
+CAMPAIGNS = ["Cold lamps", "cold lamps ", "Broad Performance", 'a,"b"\nc', "\uff21", "\U0001f381"]
 LEVELS = ["Campaign", "Campaign", "campaign", "Campaign ", "Ad set", "adset", "Ad", "Ad", "AD", ""]
-STATUSES = ["New", " new ", "Packed", "Delivered", "Returned", "auto-CANCELLED", "Canceled", "", None]
+STATUSES = ["New", " new ", "Packed", "Delivered", "Returned"]
+STATUSES += ["auto-CANCELLED", "Canceled", "", None]
 AMOUNTS = [None, 0, -50, 500, 500, 1500, "1999.9999", 2000, "0.5", 35_000]
 RATES = [None, math.nan, math.inf, -1.0, 0.0, 0.5, 1.25, 1.25, 2.5, 2.5, 4.0, 100.0, 101.0]
 NUMBER_CELLS = [
@@ -35,10 +36,12 @@ def awkward_tables(seed: int) -> dict[tables.Table, list[dict]]:
     dice = Random(seed)
     ads = [_ad(dice, -45, 2) | _audit(dice) for _ in range(3_000)]
     orders = [_order(dice, 400, -45, 2) | _audit(dice) for _ in range(900)]
+    ads.append(_ad(dice, 0, 0) | {"shop_id": 5})
+    orders.append(_order(dice, 1, 0, 0) | {"shop_id": 6})
     return {
         tables.SHOPS: [{"shop_id": 1, "fx_sgd_to_bdt": "91.3333"}, {"shop_id": 2}],
-        tables.ADS: _one_per_key(ads, tables.ADS) + [_ad(dice, 0, 0) | {"shop_id": 5}],
-        tables.ORDERS: _one_per_key(orders, tables.ORDERS) + [_order(dice, 1, 0, 0) | {"shop_id": 6}],
+        tables.ADS: _one_per_key(ads, tables.ADS),
+        tables.ORDERS: _one_per_key(orders, tables.ORDERS),
         tables.AD_UPDATES: _updates(dice, [_ad(dice, 0, 4) for _ in range(900)]),
         tables.ORDER_UPDATES: _updates(dice, [_order(dice, 70, -2, 8) for _ in range(700)]),
         tables.ALERT_LOG: [_alert(dice) | {"alert_id": n} for n in range(1_200)],
@@ -100,7 +103,8 @@ def _updates(dice: Random, rows: list[dict]) -> list[dict]:
     updates = []
     for number, row in enumerate(rows + dice.sample(rows, 150)):
         values = {name: None if dice.random() < 0.04 else value for name, value in row.items()}
-        updates.append(values | _upload(dice) | {"shop_id": row["shop_id"], "row_id": 3 * number - 99})
+        ids = {"shop_id": row["shop_id"], "row_id": 3 * number - 99}
+        updates.append(values | _upload(dice) | ids)
     updates += dice.sample(updates, 80)
     dice.shuffle(updates)
     return updates
@@ -142,7 +146,8 @@ def _report(dice: Random, synonyms: dict[str, list[str]], length: int) -> list[l
 
 
 def _raw(dice: Random, synonyms: dict[str, list[str]]) -> list[dict]:
-    payloads = ["{}", "[]", '[{"Date": "45352"}]', "null", "", '{"Date": "45352"', '{"Date": 45352}']
+    payloads = ["{}", "[]", '[{"Date": "45352"}]', "null", ""]
+    payloads += ['{"Date": "45352"', '{"Date": 45352}']
     for _ in range(400):
         header, record = _report(dice, synonyms, 1)
         cells = {name: None if dice.random() < 0.05 else cell for name, cell in zip(header, record)}
@@ -173,6 +178,6 @@ def _file(dice: Random, file_id: int) -> dict:
         content = workbook({"Sheet": sheet_xml([*title, *rows])})
         content = content[:200] if file_id % 7 == 0 else content
     else:
-        content = dice.choice(["", "﻿"]) + csv_text(rows, dice.choice(["\n", "\r\n"]))
+        content = dice.choice(["", "\ufeff"]) + csv_text(rows, dice.choice(["\n", "\r\n"]))
     name = dice.choice([None, "report.csv", "মার্চ 100% + more/1.xlsx"])
     return report_file(file_id, feed, content, source_file=name, **_upload(dice))

@@ -137,8 +137,9 @@ def workbook(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
         f'<Relationship Id="{part}" Type="{_LINKS}/{kind}" Target="{path}.xml"/>'
         for part, (kind, path) in targets.items()
     )
+    book = f'<workbook {_SHEETS} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
     files = {
-        "workbook.xml": f'<workbook {_SHEETS} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "workbook.xml": book,
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
         "sharedStrings.xml": f"<sst {_SHEETS}>{shared_strings}</sst>",
     }

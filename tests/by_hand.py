@@ -11,7 +11,12 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-from spendmill.queries import cleaning_sql, shared_sql
+from spendmill.queries.cleaning_sql import (
+    NORMALIZE_ADS_SQL,
+    NORMALIZE_ORDERS_SQL,
+    VALIDATE_ROWS_SQL,
+)
+from spendmill.queries.shared_sql import MEASURES, STORED_DAYS
 from spendmill.tables import ADS_FEED, FEEDS
 from tests.builders import arrow_table
 from tests.compare import connect
@@ -32,7 +37,8 @@ def sheet_cells(content: bytes) -> list[tuple[int, int, str, str, bool]]:
         xml = archive.read(f"xl/{part}") if f"xl/{part}" in archive.namelist() else "<none/>"
         return ElementTree.fromstring(xml).findall(f".//{{*}}{tag}")
 
-    targets = {r.get("Id"): r.get("Target") for r in find("_rels/workbook.xml.rels", "Relationship")}
+    links = find("_rels/workbook.xml.rels", "Relationship")
+    targets = {link.get("Id"): link.get("Target") for link in links}
     tab = min(find("workbook.xml", "sheet"), key=lambda s: s.get("name") != "Raw Data Report")
     (link,) = (value for key, value in tab.items() if key.endswith("}id"))
     strings = ["".join(item.itertext()) for item in find("sharedStrings.xml", "si")]
@@ -83,7 +89,7 @@ class Ingest:
         for feed in FEEDS:
             raw = [row | {"id": n} for n, row in enumerate(self.rows) if row["feed"] == feed.name]
             self._replace(feed.raw.name, arrow_table(feed.raw, raw))
-        for refusal in self._select(cleaning_sql.VALIDATE_ROWS_SQL):
+        for refusal in self._select(VALIDATE_ROWS_SQL):
             self.rows[refusal["id"]]["reasons"] = refusal["reasons"]
         self.touched = set()
         for feed in FEEDS:
@@ -94,14 +100,14 @@ class Ingest:
         return self._database.sql(sql).to_arrow_table()
 
     def scored_days(self) -> pa.Table:
-        columns = f"shop_id, date, {shared_sql.MEASURES}, points, color"
-        return self.rows_of(f"SELECT {columns} FROM {shared_sql.STORED_DAYS}")
+        columns = f"shop_id, date, {MEASURES}, points, color"
+        return self.rows_of(f"SELECT {columns} FROM {STORED_DAYS}")
 
     def _upsert(self, feed) -> None:
         def key(row: dict) -> tuple:
             return tuple(row[name] for name in feed.facts.key)
 
-        sql = cleaning_sql.NORMALIZE_ADS_SQL if feed is ADS_FEED else cleaning_sql.NORMALIZE_ORDERS_SQL
+        sql = NORMALIZE_ADS_SQL if feed is ADS_FEED else NORMALIZE_ORDERS_SQL
         facts = {key(row): row for row in self._select(f"FROM {feed.facts.name}")}
         for row in self._select(f"FROM ({sql}) ORDER BY id"):
             source = self.rows[row["id"]]

@@ -47,7 +47,8 @@ def test_alerts_are_unique_and_explain_themselves(results, query, data):
 def trends(database, entity: str, sums: str, rows: str):
     """Each entity day, with its number of days and its sums in the last 3 days and the 7 before."""
     series = defaultdict(dict)
-    sql = f"SELECT [shop_id::VARCHAR, {entity}], date, [1, {sums}]::DOUBLE[] FROM {rows} GROUP BY ALL"
+    columns = f"[shop_id::VARCHAR, {entity}], date, [1, {sums}]::DOUBLE[]"
+    sql = f"SELECT {columns} FROM {rows} GROUP BY ALL"
     for name, today, values in database.sql(sql).fetchall():
         series[tuple(name)][today] = values
     for name, days in series.items():
@@ -60,11 +61,13 @@ def trends(database, entity: str, sums: str, rows: str):
 
 
 def fired_rules(database):
-    campaigns = trends(database, "campaign_name", "sum(spend_bdt), sum(conversations)", CAMPAIGN_ROWS)
+    amounts = "sum(spend_bdt), sum(conversations)"
+    campaigns = trends(database, "campaign_name", amounts, CAMPAIGN_ROWS)
     for key, (_, spend, started), (_, spend_before, started_before) in campaigns:
         cost = spend / max(started, 1)
-        if started_before >= 30 and spend_before > 0 and cost / (spend_before / started_before) >= 1.3:
-            yield *key, "R1", cost
+        if started_before >= 30 and spend_before > 0:
+            if cost / (spend_before / started_before) >= 1.3:
+                yield *key, "R1", cost
 
     masses = "sum(impressions), sum(impressions * ctr_all), sum(impressions * frequency)"
     ads = trends(database, "campaign_name, adset_name, ad_name", masses, MEASURED_ADS)

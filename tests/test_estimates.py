@@ -91,7 +91,8 @@ def test_intervals_do_not_depend_on_partitioning(spark, data_dirs):
 
 def assert_ridge_optimum(fitted: pd.DataFrame, database) -> None:
     """At the minimum the errors sum to 0 and no weight can move in a direction that gains."""
-    days = database.sql(f"FROM {STORED_DAYS} QUALIFY count(*) OVER (PARTITION BY shop_id) >= 14").df()
+    long_enough = "count(*) OVER (PARTITION BY shop_id) >= 14"
+    days = database.sql(f"FROM {STORED_DAYS} QUALIFY {long_enough}").df()
     spend = database.sql(DAILY_SPEND).df()
     assert set(fitted.shop_id) == set(days.shop_id) & set(spend.shop_id)
     for shop, rows in fitted.sort_values("campaign_name").groupby("shop_id"):
@@ -177,12 +178,17 @@ def test_segments_are_tight_and_numbered_by_click_through(results, database, que
 
 @pytest.mark.parametrize(
     ("rates", "segments"),
-    [([0.1] * 9, [0] * 9), ([3, 1, 3], [1, 0, 1]), ([1] * 300 + [2, 50, 9e3], [0] * 300 + [1, 2, 3])],
+    [
+        ([0.1] * 9, [0] * 9),
+        ([3, 1, 3], [1, 0, 1]),
+        ([1] * 300 + [2, 50, 9e3], [0] * 300 + [1, 2, 3]),
+    ],
     ids=["all alike", "two kinds", "three among many alike"],
 )
 def test_segments_of_few_distinct_ads(spark, rates, segments):
     shown = {"delivery_level": "Ad", "frequency": 1.1}
-    rows = [ad(1, name=f"{n:03}", ctr_all=r, impressions=n + 1, **shown) for n, r in enumerate(rates)]
+    numbered = enumerate(rates, start=1)
+    rows = [ad(1, name=f"{n:03}", ctr_all=rate, impressions=n, **shown) for n, rate in numbered]
     found = rows_of(segment_ads(frame(spark, ADS, rows)), "campaign_name", "segment")
     assert [segment for _, segment in found] == segments
 
@@ -206,7 +212,8 @@ def test_every_newer_order_gets_a_risk(results, database, query, data):
 
 @pytest.mark.parametrize(("query", "data"), [("cancellation_risk", "sample")])
 def test_risk_beats_the_usual_rate_and_the_amount_on_unseen_orders(results, database, query, data):
-    orders = database.sql(f"SELECT *, {AMOUNT} AS amount, {CANCELLED} AS lost FROM orders_norm").df()
+    outcomes = f"SELECT *, {AMOUNT} AS amount, {CANCELLED} AS lost FROM orders_norm"
+    orders = database.sql(outcomes).df()
     usual = orders[orders.order_date < "2024-02-01"].lost.mean()
     scored = results(query, data).to_pandas().merge(orders)
     assert log_loss(scored.risk, scored.lost) < log_loss(usual, scored.lost)
@@ -221,7 +228,7 @@ def test_risk_ignores_what_is_learned_after_an_order_is_placed(spark, data_dirs)
         "due_amount_bdt": "paid_amount_bdt",
     }
     changed = orders.withColumns(
-        {name: F.expr(f"if(order_date >= '2024-02-01', {new}, {name})") for name, new in later.items()}
+        {old: F.expr(f"if(order_date >= '2024-02-01', {new}, {old})") for old, new in later.items()}
     )
     risks = (cancellation_scores(rows, date(2024, 2, 1)) for rows in (orders, changed))
     assert_same(*(rows_of(scores.drop("cancelled")) for scores in risks))
@@ -287,7 +294,7 @@ def test_campaign_curves_beat_the_recent_mean_on_unseen_days(spark, data_dirs, d
     curves = campaign_curves(ads.filter("date <= '2024-02-22'"), orders).drop("date").toPandas()
     days = database.sql(DAILY_SPEND).df().query("spend > 0")
     recent = days.query("'2024-02-16' <= date <= '2024-02-22'")
-    means = recent.groupby(["shop_id", "campaign_name"]).started.mean().rename("naive").reset_index()
-    unseen = days.query("date > '2024-02-22'").merge(curves).merge(means)
+    means = recent.groupby(["shop_id", "campaign_name"]).agg(naive=("started", "mean"))
+    unseen = days.query("date > '2024-02-22'").merge(curves).merge(means.reset_index())
     predicted = unseen.efficiency * unseen.spend**unseen.elasticity
     assert (predicted - unseen.started).abs().sum() < (unseen.naive - unseen.started).abs().sum()

@@ -9,10 +9,11 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from spendmill import tables
+from spendmill.operators.validate import RefusedRowsError
 from spendmill.plans import archive, order_loads, recompute, updates
 from spendmill.plans.ingest import ingest_uploads
-from spendmill.plans.upkeep import adopt_tables, build_kpis
-from spendmill.operators.validate import RefusedRowsError
+from spendmill.plans.steps import known_days, stale_dates
+from spendmill.plans.upkeep import adopt_tables, build_kpis, refresh_stale
 from spendmill.queries import alerts_sql, kpis_sql, loading_sql
 from spendmill.sources.datasets import read_table
 from spendmill.sources.uploads import read_uploads, store_uploads
@@ -143,6 +144,16 @@ def test_the_morning_job_replaces_only_yesterday(spark, warehouse, tmp_path):
     assert times == [(day(7), at(0), at(8, 1)), (day(8), at(0), at(0))]
 
 
+def test_days_merged_without_a_refresh_count_as_history_and_are_caught_up(spark, shop):
+    moved = frame(spark, tables.ORDER_UPDATES, [order("moves", 5, 9, row_id=1)])
+    updates.merge_updates(shop, {ORDERS_FEED: moved}, refresh=False)
+    assert stale_dates(shop.begin()) == {day(2), day(5)}
+    assert rows_of(known_days(shop.begin())) == [(1, day(1)), (1, day(5))]
+    refresh_stale(shop)
+    assert stale_dates(shop.begin()) == set()
+    assert rows_of(shop.read(KPIS), "date", "revenue_bdt") == [(day(1), 500), (day(5), 9)]
+
+
 def test_a_backfill_goes_on_after_a_crash_without_redoing_finished_dates(warehouse, data_dirs):
     adopt_tables(warehouse, data_dirs["awkward"], [ADS, ORDERS])
     dates = [day(n) for n in range(-59, 1)]
@@ -151,7 +162,8 @@ def test_a_backfill_goes_on_after_a_crash_without_redoing_finished_dates(warehou
     assert recompute.backfill(warehouse, dates[0], dates[-1]) == dates[18:]
     assert recompute.backfill(warehouse, dates[0], dates[-1]) == []
     expected = connect(data_dirs["awkward"]).sql(kpis_sql.BACKFILL_KPIS_SQL)
-    assert_same(rows_of(recompute.run_report(warehouse, dates), *expected.columns), expected.fetchall())
+    report = recompute.run_report(warehouse, dates)
+    assert_same(rows_of(report, *expected.columns), expected.fetchall())
 
 
 def test_daily_loads_go_on_after_a_crash_as_if_unbroken(spark, warehouse, data_dirs):
@@ -169,7 +181,7 @@ def test_daily_loads_go_on_after_a_crash_as_if_unbroken(spark, warehouse, data_d
     assert rows_of(warehouse.read(ORDERS), *columns) == rows_of(merged, *columns)
 
 
-def test_an_alert_log_merged_in_overlapping_loads_counts_each_entry_once(spark, warehouse, data_dirs):
+def test_overlapping_loads_of_an_alert_log_count_each_entry_once(spark, warehouse, data_dirs):
     log = read_table(spark, data_dirs["awkward"], tables.ALERT_LOG)
     for part in (log.filter("alert_id < 500"), log, log):
         updates.merge_alert_log(warehouse, part)

@@ -24,7 +24,7 @@ def read(spark, *contents) -> list[dict]:
 
 def test_each_csv_file_is_read_by_its_own_header(spark):
     expected = [{"a": "1", "A": "2"}, {" A": "3", "a": "4"}]
-    assert read(spark, "a,A\n1,2", "", "only,header\n", "﻿ A,a\r\n\r\n3,4\r\n") == expected
+    assert read(spark, "a,A\n1,2", "", "only,header\n", "\ufeff A,a\r\n\r\n3,4\r\n") == expected
 
 
 def test_quotes_short_and_long_records_and_repeated_headers(spark):
@@ -40,7 +40,7 @@ def test_quotes_short_and_long_records_and_repeated_headers(spark):
 def test_invalid_bytes_broken_quotes_and_huge_cells_stop_nothing(spark):
     note = 'say "hi",\n' * 100_000
     rows = read(spark, b"a\ncaf\xe9", csv_text([["a"], [note]]), 'a,b\n"open,1\n2,3')
-    assert rows[:2] == [{"a": "caf�"}, {"a": note}]
+    assert rows[:2] == [{"a": "caf\ufffd"}, {"a": note}]
 
 
 def test_a_large_csv_file_is_spread_over_tasks_and_keeps_its_order(spark):
@@ -67,7 +67,8 @@ def test_cells_of_every_kind_keep_their_place_on_the_data_sheet(spark):
 
 
 def test_the_header_is_the_first_marked_row_of_the_first_tab_or_else_its_first_row(spark):
-    titled = [["Title"], [], ["CAMPAIGN NAME", None, "n", "n"], ["x", "lost", 1, 2], [], [None, "y"]]
+    titled = [["Title"], [], ["CAMPAIGN NAME", None, "n", "n"]]
+    titled += [["x", "lost", 1, 2], [], [None, "y"]]
     plain = {"First": sheet_xml([[], ["a"], [1]]), "Second": sheet_xml([["b"], [2]])}
     assert read(spark, workbook({"Sheet": sheet_xml(titled)}), workbook(plain)) == [
         {"CAMPAIGN NAME": "x", "n": "1"},

@@ -14,9 +14,13 @@ from spendmill.operators.components import component_roots
 from spendmill.operators.groups import with_group_totals
 from spendmill.operators.kpis import kpi_days
 from spendmill.operators.sequences import HOT_GROUP_SETTING, in_order
+from spendmill.plans.steps import BROADCAST_KEYS_SETTING, key_bytes
+from spendmill.plans.updates import merge_updates
 from spendmill.plans.upkeep import adopt_tables
 from spendmill.queries.catalog import all_queries, queries_of, sql_of
-from spendmill.tables import ADS, ORDERS
+from spendmill.sources.datasets import read_table
+from spendmill.sources.warehouse import Warehouse
+from spendmill.tables import ADS, ORDER_UPDATES, ORDERS, ORDERS_FEED
 from tests.builders import ad, day, frame
 from tests.compare import assert_matches_sql, connect, rows_of
 
@@ -89,6 +93,20 @@ def test_spark_can_split_the_hot_key_when_group_totals_are_joined_back(spark, pl
     assert "skew=true" in plan_of(joined)
 
 
+def test_copying_unchanged_rows_gives_the_same_table_as_merging_all(spark, data_dirs, tmp_path):
+    updates = read_table(spark, data_dirs["sample"], ORDER_UPDATES).filter("shop_id = 1")
+    (size,) = updates.agg(key_bytes(ORDERS)).first()
+    merged = []
+    for limit in (0, size):
+        warehouse = Warehouse(spark, str(tmp_path / str(limit)))
+        adopt_tables(warehouse, data_dirs["sample"], [ORDERS])
+        assert size < warehouse.begin().size(ORDERS)
+        with configured(spark, {BROADCAST_KEYS_SETTING: str(limit)}):
+            merge_updates(warehouse, {ORDERS_FEED: updates}, refresh=False)
+        merged.append(rows_of(warehouse.read(ORDERS)))
+    assert merged[0] == merged[1]
+
+
 def test_components_join_long_chains_and_stay_within_their_scope(spark):
     names = Random(1).sample(range(1, 300), 299)
     links = [(1, a, b) for a, b in zip(names, names[1:])] + [(2, n, 7) for n in range(5, 50)]
@@ -107,7 +125,9 @@ def test_carried_spend_neither_overflows_nor_forgets_over_many_years(spark):
     assert found == pytest.approx(expected, rel=1e-12, abs=1e-300)
 
 
-@pytest.mark.parametrize("area", ["cleaning", "drilldown", "trends", "campaigns", "orders", "quality"])
+@pytest.mark.parametrize(
+    "area", ["cleaning", "drilldown", "trends", "campaigns", "orders", "quality"]
+)
 def test_analyses_stay_in_the_jvm_and_never_pair_all_rows_or_use_one_task(
     spark, data_dirs, plan_of, area
 ):

@@ -96,7 +96,8 @@ def test_an_overspend_alert_is_raised_updated_and_withdrawn(warehouse, inbox):
 
 def test_orders_get_stuck_as_the_clock_moves_and_a_late_row_can_free_them(warehouse, inbox):
     def report(order_id: str, status: str, number: int) -> dict:
-        return order(order_id, 1, 0, status, due_amount_bdt=5, row_id=number, uploaded_at=at(number))
+        arrival = {"row_id": number, "uploaded_at": at(number)}
+        return order(order_id, 1, 0, status, due_amount_bdt=5, **arrival)
 
     deliveries = [
         ([], []),

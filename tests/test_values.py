@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from spendmill.functions.cells import payload_cells
+from spendmill.functions.cells import payload_cells, payload_values
 from spendmill.functions.dates import parse_report_date
 from spendmill.functions.numbers import leading_number, to_decimal, to_double
 from spendmill.operators import normalize
@@ -17,7 +17,7 @@ from spendmill.operators.kpis import blend_days, kpi_days
 from spendmill.operators.scores import with_score
 from spendmill.settings import Settings
 from spendmill.sources.reports import raw_rows
-from spendmill.tables import ADS, HEADLINE_KPIS, ORDERS, RAW_ADS, SHOPS, TARGET_FLAGS
+from spendmill.tables import ADS, ADS_FEED, HEADLINE_KPIS, ORDERS, RAW_ADS, SHOPS, TARGET_FLAGS
 from tests.builders import ad, day, frame, order
 from tests.compare import rows_of
 
@@ -31,14 +31,15 @@ def normalized(spark, rows: list[dict], *columns: str, rate=None) -> list[tuple]
     payloads = (json.dumps({"Delivery level": "campaign"} | cells) for cells in rows)
     raw = frame(spark, RAW_ADS, [{"id": n, "payload": text} for n, text in enumerate(payloads)])
     shops = frame(spark, SHOPS, [{"fx_sgd_to_bdt": rate}])
-    ads = normalize.convert_to_bdt(normalize.parse_ads(raw_rows(raw)), shops)
+    ads = normalize.convert_to_bdt(normalize.parse_ads(raw_rows(raw, ADS_FEED)), shops)
     return [row[1:] for row in rows_of(normalize.keep_on_campaign_rows(ads), "id", *columns)]
 
 
 def test_numbers_are_read_from_the_start_of_a_cell(spark):
     numbers = {"1,23,456": 123456, "1,5": 15, "12.5%": 12.5, "\t\xa0-3": -3, "1e3": 1000, "1e": 1}
     numbers |= {".5": 0.5, "5.": 5, "1.2.3": 1.2, "0x1A": 0, "2d": 2}
-    unreadable = dict.fromkeys(["SGD 5", "(100)", "", "-", ".", "Infinity", "NaN", "1e999", "১২", None])
+    junk = ["SGD 5", "(100)", "", "-", ".", "Infinity", "NaN", "1e999", "১২", None]
+    unreadable = dict.fromkeys(junk)
     assert_reads(spark, lambda cell: to_double(leading_number(cell)), numbers | unreadable)
 
 
@@ -58,9 +59,12 @@ def test_dates_in_three_forms_are_never_shifted(spark):
 
 def test_payloads_keep_their_digits_and_must_be_one_object(spark):
     objects = {'{"a": 12.50, "b": "c: 1.50", "d": null}': {"a": "12.50", "b": "c: 1.50", "d": None}}
-    objects['{"a": "1", "a": "2"}'] = {"a": "1"}
-    others = dict.fromkeys(["", "null", '[{"a": "1"}]', '{"a": "1"} x', '{"a": "1"},{}', "{'a': 1}"])
-    assert_reads(spark, payload_cells, objects | others)
+    objects['{"a": "1", "A": "3", "a": "2"}'] = {"a": "2", "A": "3"}
+    others = ["", "null", '[{"a": "1"}]', '{"a": "1"} x', '{"a": "1"},{}', "{'a': 1}"]
+    payloads = objects | dict.fromkeys(others)
+    assert_reads(spark, payload_cells, payloads)
+    picked = {text: [(cells or {}).get(name) for name in "aAb"] for text, cells in payloads.items()}
+    assert_reads(spark, lambda payload: payload_values(payload, "aAb"), picked)
 
 
 def test_spend_prefers_sgd_and_is_kept_on_campaign_rows_only(spark):
