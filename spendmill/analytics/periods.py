@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import week_start
@@ -90,6 +92,41 @@ def weekly_ranking(days: DataFrame) -> DataFrame:
     )
 
 
+def weekly_return_changes(days: DataFrame) -> DataFrame:
+    """Split the change in each shop's return on ad spend from one week to the next into causes.
+
+    The return is conversations per spend, times orders per conversation, times order value. Each
+    factor's effect is its logarithmic change times the logarithmic mean of both returns, so the
+    three add up to the change exactly. Only days with both feeds count, and only weeks in which
+    every total is positive.
+    """
+    chain = ["ad_spend_bdt", "conversations", "orders", "revenue_bdt"]
+    causes = ["conversation_cost_effect", "conversion_effect", "order_value_effect"]
+    week_before = Window.partitionBy("shop_id").orderBy("week_start")
+    weekly = (
+        days.filter("has_ads AND has_orders")
+        .groupBy("shop_id", week_start("date"))
+        .agg(*totals(*chain))
+        .filter(F.least(*chain) > 0)
+        .withColumn("before", F.lag(F.struct("week_start", *chain)).over(week_before))
+        .filter("before.week_start = week_start - 7")
+    )
+
+    def both_weeks(top: str, bottom: str) -> tuple[Column, Column]:
+        return ratio(f"before.{top}", f"before.{bottom}"), ratio(top, bottom)
+
+    def log_change(old: Column, new: Column) -> Column:
+        return F.log1p((new - old) / old)
+
+    old, new = both_weeks("revenue_bdt", "ad_spend_bdt")
+    mean = F.coalesce(F.try_divide(new - old, log_change(old, new)), new)
+    effects = (
+        (mean * log_change(*both_weeks(top, bottom))).alias(cause)
+        for cause, (bottom, top) in zip(causes, pairwise(chain))
+    )
+    return weekly.select(*SHOP_WEEK, old.alias("previous_roas"), new.alias("roas"), *effects)
+
+
 def monthly_pacing(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Month-to-date spend on every calendar day, against the target band for as many days."""
     daily = daily_ad_totals(ads).withColumnRenamed("ad_spend_bdt", "spend_bdt")

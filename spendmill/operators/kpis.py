@@ -97,12 +97,12 @@ def kpi_dates(ads: DataFrame, orders: DataFrame) -> DataFrame:
 def with_history_days(days: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Add ``history_days``, the number of the shop's KPI days up to and including this one.
 
-    If ``days`` is only the end of the history, ``earlier`` has one row per KPI day before it.
+    If ``days`` is only the end of the history, ``earlier`` has each shop's ``count`` before it.
     """
     position = F.row_number().over(Window.partitionBy("shop_id").orderBy("date")).cast("bigint")
     if earlier is None:
         return days.withColumn("history_days", position)
-    counted = days.join(earlier.groupBy("shop_id").count(), "shop_id", "left")
+    counted = days.join(earlier, "shop_id", "left")
     return counted.withColumn("history_days", position + F.zeroifnull("count")).drop("count")
 
 

@@ -81,7 +81,7 @@ def parse_ads(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
     started, results = F.col("started_digits"), F.col("results_digits")
     conversations = F.when(numbers.to_double(started).isNotNull(), started).otherwise(results)
-    return fill_ad_names(resolved).withColumns(
+    return fill_key(resolved, ADS_FEED).withColumns(
         {
             "date": parse_report_date(F.col("date_text")),
             "impressions": numbers.to_decimal(F.col("impressions_digits")),
@@ -128,9 +128,10 @@ def keep_on_campaign_rows(ads: DataFrame) -> DataFrame:
     )
 
 
-def fill_ad_names(ads: DataFrame) -> DataFrame:
-    """Make a missing ad-set name, ad name or level empty, as each is part of the key."""
-    return ads.fillna("", ["adset_name", "ad_name", "delivery_level"])
+def fill_key(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Make a missing ad-set name, ad name or level empty. No other part of a key is optional."""
+    optional = set(feed.facts.key) - {"shop_id", feed.identity, feed.day}
+    return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in optional})
 
 
 def parse_orders(rows: DataFrame) -> DataFrame:

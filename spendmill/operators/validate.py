@@ -14,7 +14,7 @@ from spendmill.functions.dates import utc_date
 from spendmill.functions.numbers import is_whole
 from spendmill.operators.normalize import (
     convert_to_bdt,
-    fill_ad_names,
+    fill_key,
     keep_on_campaign_rows,
     parse_ads,
     parse_orders,
@@ -68,13 +68,13 @@ def check_updates(updates: DataFrame, feed: Feed) -> DataFrame:
     """Check rows that arrive already normalised, ordered by ``row_id``."""
     reasons = list_reasons(missing_parts(feed))
     judged = _judged(updates, feed, reasons, json_object(*feed.fields))
-    return with_origin(fill_ad_names(judged) if feed is ADS_FEED else judged, "update", "row_id")
+    return with_origin(fill_key(judged, feed), "update", "row_id")
 
 
 def usable_updates(updates: DataFrame, feed: Feed) -> DataFrame:
     """The updates that ``check_updates`` accepts, by a filter that reaches the scan."""
     usable = updates.filter((F.col(feed.identity) != "") & F.isnotnull(feed.day))
-    return fill_ad_names(usable) if feed is ADS_FEED else usable
+    return fill_key(usable, feed)
 
 
 def refused_batches(elements: DataFrame, feed: Feed) -> DataFrame:

@@ -38,7 +38,8 @@ def recompute_yesterday(
     """
     run_date = clock.astimezone(zone).date() - timedelta(days=1)
     with warehouse.begin() as load:
-        days = _recompute(load, [run_date], known_days(load), clock, settings)
+        earlier = materialize(_days_before(known_days(load), run_date))
+        days = _recompute(load, [run_date], earlier, clock, settings)
     return MorningRun(run_date, days.select(*SHOP_DAY, "history_days"))
 
 
@@ -66,10 +67,10 @@ def backfill(
     steps = steps[:max_steps]
     if not steps:
         return []
-    history = materialize(_before(known_days(start), steps[-1][0]))
+    history = materialize(known_days(start).filter(F.col("date") < date_literal(steps[-1][0])))
     for dates in steps:
         with warehouse.begin() as load:
-            _recompute(load, dates, history, datetime.now(UTC), settings)
+            _recompute(load, dates, _days_before(history, dates[0]), datetime.now(UTC), settings)
             load.progress[run] = str(dates[-1])
     return [day for dates in steps for day in dates]
 
@@ -117,11 +118,11 @@ def replace_target_alerts(
 
 
 def _recompute(
-    load: Load, dates: list[date], history: DataFrame, now: datetime, settings: Settings
+    load: Load, dates: list[date], earlier: DataFrame, now: datetime, settings: Settings
 ) -> DataFrame:
     """Replace the KPIs, scores and alerts of consecutive dates, and return the judged days."""
     recompute_kpis(load, dates, now=now, settings=settings)
-    days = with_history_days(load.read(KPIS, dates), _before(history, dates[0]))
+    days = with_history_days(load.read(KPIS, dates), earlier)
     concurrently(
         load.spark,
         lambda: rescore(load, dates, settings),
@@ -130,5 +131,5 @@ def _recompute(
     return days
 
 
-def _before(days: DataFrame, day: date) -> DataFrame:
-    return days.filter(F.col("date") < date_literal(day))
+def _days_before(history: DataFrame, day: date) -> DataFrame:
+    return history.filter(F.col("date") < date_literal(day)).groupBy("shop_id").count()

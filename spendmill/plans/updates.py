@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendmill.operators.alerts import current_alerts
 from spendmill.operators.groups import attach
+from spendmill.operators.normalize import fill_key
 from spendmill.operators.validate import check_updates, refused_batches
 from spendmill.plans import steps
 from spendmill.session import concurrently, materialize
@@ -60,7 +61,7 @@ def apply_batches(
     elements = materialize(expand_batches(batches, feed))
     refusals = materialize(refused_batches(elements, feed))
     sound = attach(elements, refusals, ["batch_id"], "left_anti")
-    changes = with_origin(sound, "batch", "batch_id", "row_seq")
+    changes = with_origin(fill_key(sound, feed), "batch", "batch_id", "row_seq")
     changes = changes.withColumnRenamed("sent_at", "uploaded_at")
     with warehouse.begin() as load:
         touched, _ = concurrently(

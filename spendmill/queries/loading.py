@@ -22,7 +22,6 @@ from spendmill.tables import (
     JSON_BATCHES,
     KPIS,
     MEASURES,
-    ORDER_FIELDS,
     ORDER_KEY,
     ORDER_LOADS,
     ORDER_UPDATES,
@@ -87,11 +86,12 @@ def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each JSON order batch whole or not at all, and return the whole orders table."""
-    warehouse = new_warehouse(spark, data_dir, ORDERS)
-    batches = read_unparsed(spark, data_dir, JSON_BATCHES)
-    updates.apply_batches(warehouse, batches, ORDERS_FEED, refresh=False)
-    last_batch = "if(source = 'batch', source_id, NULL) AS last_batch_id"
-    return warehouse.read(ORDERS).selectExpr("shop_id", *ORDER_FIELDS, last_batch)
+    return _after_batches(spark, data_dir, ORDERS_FEED)
+
+
+def apply_ad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each JSON ads batch whole or not at all, and return the whole ads table."""
+    return _after_batches(spark, data_dir, ADS_FEED)
 
 
 def resume_order_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +130,14 @@ def _updated(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:
     return warehouse
 
 
+def _after_batches(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    warehouse = new_warehouse(spark, data_dir, feed.facts)
+    batches = read_unparsed(spark, data_dir, JSON_BATCHES)
+    updates.apply_batches(warehouse, batches, feed, refresh=False)
+    last_batch = "if(source = 'batch', source_id, NULL) AS last_batch_id"
+    return warehouse.read(feed.facts).selectExpr("shop_id", *feed.fields, last_batch)
+
+
 def _stored(warehouse: Warehouse, feed: Feed) -> DataFrame:
     facts, columns = warehouse.read(feed.facts), list(feed.fields)
     if feed is ORDERS_FEED:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from spendmill.queries.cleaning_sql import NORMALIZE_ADS_SQL, PARSED_ORDERS, VALIDATE_ROWS_SQL
-from spendmill.queries.reading_sql import EXPAND_JSON_BATCHES_SQL
+from spendmill.queries.reading_sql import EXPAND_AD_BATCHES_SQL, EXPAND_JSON_BATCHES_SQL
 from spendmill.queries.shared_sql import (
     AD_KEY,
     AD_VALUES,
@@ -15,6 +15,7 @@ from spendmill.queries.shared_sql import (
     scored_days,
     utc_date,
 )
+from spendmill.tables import ADS_FEED, ORDERS_FEED, Feed
 
 UPSERT_ADS_SQL = f"SELECT {AD_KEY}, {AD_VALUES}, inserted_at, updated_at FROM {MERGED_ADS}"
 
@@ -27,17 +28,27 @@ AUDIT_TIMESTAMPS_SQL = f"""
 SELECT shop_id, order_id, inserted_at, updated_at, row_id AS last_row_id FROM {MERGED_ORDERS}
 """
 
-APPLY_ORDER_BATCHES_SQL = f"""
-WITH sound AS (
-    FROM ({EXPAND_JSON_BATCHES_SQL})
-    QUALIFY NOT bool_or(cast_failed OR order_date IS NULL OR coalesce(order_id, '') = '')
-        OVER (PARTITION BY batch_id)
-)
-SELECT shop_id, order_id, {ORDER_VALUES}, batch_id AS last_batch_id
-FROM (FROM sound UNION ALL BY NAME FROM orders_norm)
-QUALIFY 1 = row_number()
-    OVER (PARTITION BY shop_id, order_id ORDER BY batch_id DESC NULLS LAST, row_seq DESC)
-"""
+
+def _after_batches(elements: str, feed: Feed) -> str:
+    key = ", ".join(feed.facts.key)
+    texts = [name for name in feed.facts.key if feed.fields.get(name) == "string"]
+    return f"""
+    WITH keyed AS (
+        SELECT * REPLACE ({", ".join(f"coalesce({name}, '') AS {name}" for name in texts)})
+        FROM ({elements})
+    ), sound AS (
+        FROM keyed QUALIFY NOT bool_or(cast_failed OR {feed.day} IS NULL OR {feed.identity} = '')
+            OVER (PARTITION BY batch_id)
+    )
+    SELECT shop_id, {", ".join(feed.fields)}, batch_id AS last_batch_id
+    FROM (FROM sound UNION ALL BY NAME FROM {feed.facts.name})
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY {key} ORDER BY batch_id DESC NULLS LAST, row_seq DESC)
+    """
+
+
+APPLY_ORDER_BATCHES_SQL = _after_batches(EXPAND_JSON_BATCHES_SQL, ORDERS_FEED)
+APPLY_AD_BATCHES_SQL = _after_batches(EXPAND_AD_BATCHES_SQL, ADS_FEED)
 
 RESUME_ORDER_MERGE_SQL = f"""
 WITH updates AS (

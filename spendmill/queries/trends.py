@@ -26,6 +26,11 @@ def shop_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.weekly_ranking(_days(spark, data_dir))
 
 
+def roas_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each shop's weekly return moved: the cost of conversations, conversion or order value."""
+    return periods.weekly_return_changes(_days(spark, data_dir))
+
+
 def spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each shop's spend so far in the month is on pace, and where the month would end."""
     return periods.monthly_pacing(read_table(spark, data_dir, ADS))

@@ -47,6 +47,26 @@ SELECT *, count(*) OVER week AS peers, rank() OVER (week ORDER BY roas DESC) AS
 FROM weeks WHERE ad_spend_bdt > 0 WINDOW week AS (PARTITION BY week_start)
 """
 
+ROAS_BREAKDOWN_SQL = f"""
+WITH weeks AS (
+    SELECT shop_id, {monday("date")} AS week_start, sum(revenue_bdt) / sum(ad_spend_bdt) AS roas,
+        sum(ad_spend_bdt) / sum(conversations) AS cost, sum(orders) / sum(conversations) AS rate,
+        sum(revenue_bdt) / sum(orders) AS aov
+    FROM {STORED_DAYS} WHERE has_ads AND has_orders GROUP BY ALL
+    HAVING least(sum(revenue_bdt), sum(ad_spend_bdt), sum(conversations), sum(orders)) > 0
+), paired AS (
+    SELECT this.*, prior, if(abs(this.roas / prior.roas - 1) < 1e-12, this.roas,
+        (this.roas - prior.roas) / ln(this.roas / prior.roas)) AS mean
+    FROM weeks AS this JOIN weeks AS prior
+        ON this.shop_id = prior.shop_id AND this.week_start = prior.week_start + 7
+)
+SELECT shop_id, week_start, prior.roas AS previous_roas, roas,
+    mean * ln(prior.cost / cost) AS conversation_cost_effect,
+    mean * ln(rate / prior.rate) AS conversion_effect,
+    mean * ln(aov / prior.aov) AS order_value_effect
+FROM paired
+"""
+
 SPEND_PACING_SQL = f"""
 WITH daily AS (SELECT shop_id, date, sum(spend_bdt) AS spent FROM {CAMPAIGN_ROWS} GROUP BY ALL),
 calendar AS (

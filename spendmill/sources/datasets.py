@@ -11,6 +11,15 @@ from spendmill.sources.reports import raw_rows
 from spendmill.sources.warehouse import COMMITS, Warehouse
 from spendmill.tables import ADS, FEEDS, ORDER_UPDATES, ORDERS, Feed, Table
 
+# Names may be padded or hold quotes and line breaks, and must come out as they are.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def table_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps a table: a Parquet file or folder named after it."""
@@ -65,6 +74,6 @@ def read_unparsed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 
 def export(report: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write a report to a folder that does not exist yet, and return what was written."""
-    options = {"header": "true", "escape": '"', "multiLine": "true"} if file_format == "csv" else {}
+    options = _CSV_OPTIONS if file_format == "csv" else {}
     report.write.options(**options).save(folder, file_format)
     return report.sparkSession.read.options(**options).load(folder, file_format, report.schema)

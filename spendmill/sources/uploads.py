@@ -11,6 +11,7 @@ no other files. Files named differently are ignored, and Spark does not list fil
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,9 +57,10 @@ def store_uploads(files: DataFrame, folder: str, subfolder: Column | None = None
             for file in batch.to_pylist():
                 place = f"{base}/{file['place']}"
                 storage.create_dir(place)
-                with storage.open_output_stream(f"{place}/.{file['name']}", None) as draft:
-                    draft.write(file["content"])
-                storage.move(f"{place}/.{file['name']}", f"{place}/{file['name']}")
+                draft = f"{place}/.{uuid.uuid4().hex}"
+                with storage.open_output_stream(draft, compression=None) as stream:
+                    stream.write(file["content"])
+                storage.move(draft, f"{place}/{file['name']}")
         yield from ()
 
     place = F.format_string("feed=%s/mime_type=%s", _encoded("feed"), _encoded("mime_type"))

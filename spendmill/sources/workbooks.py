@@ -51,7 +51,7 @@ def sheet_rows(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
                     name, rows = xlsx.read_sheet(content.as_py(), sheet)
                     found = [(name, at, *row, None) for at, row in enumerate(rows, start=1)]
                 except xlsx.READ_ERRORS as error:
-                    found = [(None, None, None, None, f"{type(error).__name__}: {error}")]
+                    found = [{"error": f"{type(error).__name__}: {error}"}]
                 for start in range(0, len(found), _ROWS_PER_BATCH):
                     piece = pa.array(found[start : start + _ROWS_PER_BATCH], _SHEET_ROW)
                     file = described.take([index] * len(piece))

@@ -97,9 +97,10 @@ def _text(item: Element) -> str:
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
     """Stream the elements of one name from an XML part, emptying each after use."""
+    qualified = "}" + name
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
+            if element.tag.endswith(qualified) or element.tag == name:
                 yield element
                 element.clear()
 

@@ -64,6 +64,8 @@ UNPAID_ORDERS = Table(
     ORDER_KEY,
     "since_date",
 )
+# The progress entry for the latest upload time seen, in microseconds since 1970.
+_CLOCK = "unpaid_orders_clock"
 
 
 def watch_spend(
@@ -114,7 +116,7 @@ def watch_unpaid_orders(
     def judge(load: Load, reports: DataFrame) -> None:
         reported = reports.select(*ORDER_KEY).distinct()
         earlier = attach(load.read(STATUS_REPORTS), reported, ORDER_KEY, "left_semi")
-        latest = F.greatest(F.unix_micros(F.max("uploaded_at")), F.lit(load.progress.get("clock")))
+        latest = F.greatest(F.unix_micros(F.max("uploaded_at")), F.lit(load.progress.get(_CLOCK)))
         spells, (clock,), _ = concurrently(
             load.spark,
             lambda: materialize(final_spells(earlier.unionByName(reports))),
@@ -131,7 +133,7 @@ def watch_unpaid_orders(
             "is_stuck": waited >= patience // timedelta(microseconds=1),
         }
         load.replace(UNPAID_ORDERS, unpaid.withColumns(marks))
-        load.progress["clock"] = clock
+        load.progress[_CLOCK] = clock
 
     derived = {"status": plain_status(), "upload_date": utc_date("uploaded_at")}
     stream = STATUS_REPORTS.conform(usable_updates(updates, ORDERS_FEED).withColumns(derived))
