@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,16 +30,15 @@ class DailyLoad:
     changes: DataFrame
     ledger: DataFrame
     order_dates: list[date]
-    key_bytes: int
 
     def write(self, load: Load) -> None:
         """Write the orders and the ledger rows, which stay unseen until ``load`` is committed."""
-        dates, changes = self.order_dates, self.changes
-        merge = partial(upsert_facts, changes=changes, feed=ORDERS_FEED)
+        dates = self.order_dates
+        merged = upsert_facts(load.read(ORDERS, dates), self.changes, ORDERS_FEED)
         concurrently(
             load.spark,
-            lambda: steps.rewrite_days(load, ORDERS, dates, changes, merge, self.key_bytes),
-            lambda: load.replace(ORDER_LOADS, self.ledger, [self.load_date]),
+            lambda: load.replace(ORDERS, merged, dates),
+            lambda: load.replace(ORDER_LOADS, self.ledger, [self.load_date], clustered=True),
         )
         steps.leave_stale(load, dates)
         load.progress.setdefault(ORDER_LOADS.name, []).append(str(self.load_date))
@@ -75,24 +73,21 @@ def waiting_loads(
             waiting = waiting.filter(F.col("load_date") < date_literal(before))
         checked = materialize(check_updates(waiting, ORDERS_FEED), split_by="load_date")
         changes = accepted(checked)
-        moves, sizes, _ = concurrently(
+        moves, _ = concurrently(
             load.spark,
             lambda: materialize(_date_moves(load.read(ORDERS), changes)),
-            checked.groupBy("load_date").agg(steps.key_bytes(ORDERS)).collect,
             lambda: steps.quarantine(load, [checked]),
         )
     both_dates = F.expr("array_union(collect_set(old_date), collect_set(new_date))")
-    ledger, order_dates = concurrently(
+    ledger, dates_of = concurrently(
         warehouse.spark,
         lambda: materialize(_ledger(checked, moves)),
         lambda: dict(moves.groupBy("load_date").agg(both_dates).collect()),
     )
-
-    def daily_load(day: date, size: int) -> DailyLoad:
-        of_day = changes.filter(on_days("load_date", [day]))
-        return DailyLoad(day, of_day, ledger, order_dates.get(day, []), size)
-
-    return [daily_load(day, size) for day, size in sorted(sizes)]
+    return [
+        DailyLoad(day, changes.filter(on_days("load_date", [day])), ledger, dates_of.get(day, []))
+        for day in sorted(steps.distinct_dates(ledger, "load_date"))
+    ]
 
 
 def _date_moves(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -39,10 +39,6 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._entry(name))
 
-    def size(self) -> int:
-        """The bytes in all files under the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def file_count(self, name: str) -> int:
         """The number of files under an entry, at any depth."""
         return self._files.getContentSummary(self._entry(name)).getFileCount()

@@ -30,6 +30,8 @@ from spendmill.tables import Table
 COMMITS = "_commits"
 # A load of about this many days keeps all tasks busy, and each file to a few days.
 _TASKS_PER_SHOP_GROUP = 16
+# Sorted rows compress so well that a default row group could be neither split up nor skipped.
+_ROWS_PER_GROUP = 150_000
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -176,18 +178,13 @@ class Load:
         by_origin = groupby(parts, key=lambda part: part.part_id is None)
         return reduce(DataFrame.union, (scan(list(alike)) for _, alike in by_origin))
 
-    def size(self, table: Table, days: Collection[date] | None = None) -> int:
-        """The bytes in the folders that reading a table, whole or for some days, looks into."""
-        paths = (part.path for part in self.parts.get(table.name, []) if part.serves(days))
-        return sum(Folder(self.spark, path).size() for path in paths)
-
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as the table's content. It is neither copied nor changed."""
         self.parts[table.name] = [Part(Folder(self.spark, path).uri)]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        new = self._write(table, cluster(table, rows))
+        new = self._write(table, _cluster(table, rows))
         self.parts[table.name] = [*self.parts.get(table.name, []), new]
 
     def replace(
@@ -202,7 +199,7 @@ class Load:
 
         Rows that are ``clustered`` already, like those straight from a table, are not shuffled.
         """
-        rows = table.conform(rows) if clustered else cluster(table, rows)
+        rows = table.conform(rows) if clustered else _cluster(table, rows)
         if days is None:
             self.parts[table.name] = [self._write(table, rows)]
         elif days:
@@ -215,11 +212,12 @@ class Load:
         part_id = secrets.randbits(63)
         path = f"{self.warehouse.root}/{table.name}/load-{self.version}-{part_id}"
         in_order = rows.sortWithinPartitions(*filter(None, [table.day, "shop_id"]))
-        in_order.selectExpr("*", f"{part_id}L AS part_id").write.parquet(path)
+        marked = in_order.selectExpr("*", f"{part_id}L AS part_id")
+        marked.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
         return Part(path, part_id)
 
 
-def cluster(table: Table, rows: DataFrame) -> DataFrame:
+def _cluster(table: Table, rows: DataFrame) -> DataFrame:
     """Bring a table's rows together by day and shop, so that scans skip days and sum shops early.
 
     Rebalancing splits large days over many files and packs small ones together.
