@@ -95,18 +95,20 @@ def first_and_final_revenue(
 ) -> DataFrame:
     """Each day's orders and revenue as the next morning's job saw them, and as they ended up.
 
-    An order's states are first reduced to the latest one per run that could see them, so the window
-    holds at most one row per calendar day however often the order was sent.
+    An order's updates are first reduced to the latest one per run that could see them, so the
+    window holds about a row per calendar day however often the order was sent.
     """
     timeline = order_timeline(orders.withColumn("updated_at", F.col("inserted_at")), updates)
     # A run also sees what arrives at its very instant.
     shift = run_time // timedelta(microseconds=1) + 1
     first_run = utc_date(F.timestamp_micros(F.unix_micros("seen_at") - shift))
     state = F.struct(*_ARRIVAL, "order_date", order_revenue(settings).alias("revenue"))
-    runs = Window.partitionBy(*ORDER_KEY).orderBy("run_date")
+    states = timeline.select(*ORDER_KEY, first_run.alias("run_date"), state.alias("state"))
+    per_run = states.filter("state.is_update").groupBy(*ORDER_KEY, "run_date").agg(F.max("state"))
+    runs = Window.partitionBy(*ORDER_KEY).orderBy("run_date", "state.is_update")
     known = (
-        timeline.groupBy(*ORDER_KEY, first_run.alias("run_date"))
-        .agg(F.max(state).alias("state"))
+        states.filter("NOT state.is_update")
+        .union(per_run)
         .withColumns({"state": F.max("state").over(runs), "until": F.lead("run_date").over(runs)})
     )
     day, is_final = F.col("state.order_date"), F.isnull("until")

@@ -20,7 +20,7 @@ from spendmill.tables import CAMPAIGN
 # logarithm of spend it takes to outweigh that. The upper limit keeps returns diminishing.
 PRIOR_ELASTICITY = 0.6
 PRIOR_VARIATION = 2.0
-ELASTICITY_RANGE = (0.2, 0.75)
+ELASTICITY_RANGE = (0.2, 0.95)
 # A campaign is judged as if it had also started this many conversations at its shop's usual cost.
 PRIOR_CONVERSATIONS = 20
 
@@ -107,24 +107,39 @@ def campaign_curves(
     return judged.drop("started", "effort", "usual")
 
 
-def split_budget(curves: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def split_budget(
+    curves: DataFrame, max_shift: float = 1.5, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Choose each shop's budget within the target band, and spread it over its ``campaign_curves``.
 
-    The spread gives every campaign the same return on its last unit of spend, which starts the
-    most conversations. The budget is the largest that is expected to meet the return target, or
-    the band's lower end if none does.
+    The best spread gives every campaign the same return on its last unit of spend. The curves say
+    little about spends far from those seen, so each recent share moves towards its best one by a
+    factor of at most ``max_shift``, and the shares are then scaled to fill the budget. That budget
+    is the largest that is expected to meet the return target, or else the band's lower end.
     """
     targets = settings.targets
     elasticity, efficiency = F.col("elasticity"), F.col("efficiency")
     bend = 1 / (1 - elasticity)
-    claims = materialize(curves.withColumn("claim", efficiency**bend))
-    claims = with_group_totals(claims, ["shop_id"], F.sum("claim").alias("claims"))
-    worth = F.greatest("conversation_bdt", F.lit(0.0))
-    on_target = F.col("claims") * (worth / float(targets.min_roas)) ** bend
+    claims = with_group_totals(
+        materialize(curves.withColumn("claim", efficiency**bend)),
+        ["shop_id"],
+        F.sum("claim").alias("all_claims"),
+        F.sum("recent_spend_bdt").alias("all_spend"),
+    )
+    recent, best = ratio("recent_spend_bdt", "all_spend"), ratio("claim", "all_claims")
+    weighted = with_group_totals(
+        claims.withColumn("weight", recent * clamp(best / recent, 1 / max_shift, max_shift)),
+        ["shop_id"],
+        F.sum("weight").alias("all_weights"),
+        F.sum(efficiency * F.pow("weight", elasticity)).alias("all_started"),
+    )
+    # The shop's expected revenue is this times its budget to the power of its elasticity.
+    level = F.expr("greatest(conversation_bdt, 0) * all_started / pow(all_weights, elasticity)")
+    on_target = (level / float(targets.min_roas)) ** bend
     budget = clamp(on_target, float(targets.min_spend), float(targets.max_spend))
-    recommended = budget * F.col("claim") / F.col("claims")
+    recommended = budget * ratio("weight", "all_weights")
     conversations = efficiency * recommended**elasticity
-    return claims.select(
+    return weighted.select(
         "shop_id",
         "date",
         "campaign_name",

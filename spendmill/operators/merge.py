@@ -50,7 +50,8 @@ def touched_days(stored: DataFrame, changes: DataFrame, key: Sequence[str], day:
     """
     days = changes.select("shop_id", day)
     if day not in key:
-        days = days.union(stored.join(changes, list(key), "left_semi").select("shop_id", day))
+        restated = stored.join(changes.select(*key).distinct(), list(key), "left_semi")
+        days = days.union(restated.select("shop_id", day))
     return days.toDF("shop_id", "date").distinct()
 
 

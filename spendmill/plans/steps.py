@@ -57,6 +57,15 @@ def upsert_rows(load: Load, table: Table, rows: DataFrame) -> Touched:
     return rewrite_touched(load, table, rows, lambda stored: replace_keys(stored, rows, table.key))
 
 
+def insert_once(load: Load, table: Table, rows: DataFrame) -> Touched:
+    """Add rows that never change, keeping one of each however often it is delivered."""
+
+    def add(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(rows).dropDuplicates(table.key)
+
+    return rewrite_touched(load, table, rows, add)
+
+
 def merge_feed(load: Load, feed: Feed, changes: DataFrame) -> Touched:
     """Upsert accepted rows into the feed's facts."""
     merge = partial(upsert_facts, changes=changes, feed=feed)
@@ -64,9 +73,8 @@ def merge_feed(load: Load, feed: Feed, changes: DataFrame) -> Touched:
 
 
 def quarantine(load: Load, checked: Iterable[DataFrame]) -> None:
-    """Keep the refused among checked rows, each once however often it is delivered."""
-    rows = reduce(DataFrame.union, map(refused, checked)).dropDuplicates(QUARANTINE.key)
-    load.append(QUARANTINE, rows.join(load.read(QUARANTINE), QUARANTINE.key, "left_anti"))
+    """Keep the refused among checked rows, with their reasons and payloads."""
+    insert_once(load, QUARANTINE, reduce(DataFrame.union, map(refused, checked)))
 
 
 def store_checked(load: Load, checked: Mapping[Feed, DataFrame]) -> Touched:

@@ -11,6 +11,7 @@ no other files. Files named differently are ignored, and Spark does not list fil
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 
@@ -24,8 +25,9 @@ from spendmill.tables import REPORT_FILES
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PATH = r"/feed=([^/]*)/mime_type=([^/]*)/(-?\d+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\z"
-# File systems allow 255 bytes for a name, and the four numbers need up to 84.
-_NAME_BYTES = 160
+# File systems allow 255 bytes for a name. A longer one goes on below, after a plus sign.
+_LONG_NAME = r"[^/]{200}(?=[^/])"
+_GOES_ON = "/+"
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +45,7 @@ def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int) -> Da
 def store_uploads(files: DataFrame, folder: str, subfolder: Column | None = None) -> None:
     """Put rows of ``report_files`` into an upload folder or its ``subfolder``, from the executors.
 
-    Each file appears whole, and a repeated task writes the same bytes to the same path. A name
-    that is too long for a file system is shortened; names decide nothing.
+    Each file appears whole, and a repeated task writes the same bytes to the same path.
     """
     root = Folder(files.sparkSession, folder).create().uri
 
@@ -55,27 +56,27 @@ def store_uploads(files: DataFrame, folder: str, subfolder: Column | None = None
             storage, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         for batch in batches:
             for file in batch.to_pylist():
-                place = f"{base}/{file['place']}"
+                path = f"{base}/{file['path']}"
+                place = posixpath.dirname(path)
                 storage.create_dir(place)
                 draft = f"{place}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(draft, compression=None) as stream:
                     stream.write(file["content"])
-                storage.move(draft, f"{place}/{file['name']}")
+                storage.move(draft, path)
         yield from ()
 
     place = F.format_string("feed=%s/mime_type=%s", _encoded("feed"), _encoded("mime_type"))
-    name = F.regexp_replace(F.left(_encoded("source_file"), F.lit(_NAME_BYTES)), "%.?$", "")
     numbers = ["file_id", "upload_id", "shop_id", F.unix_micros("uploaded_at")]
-    placed = files.select(
-        F.concat_ws("/", F.lit(subfolder), place).alias("place"),
-        F.concat_ws("_", *numbers, name).alias("name"),
-        "content",
-    )
-    placed.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    name = F.concat_ws("_", *numbers, _encoded("source_file"))
+    whole = F.concat_ws("/", F.lit(subfolder), place, name)
+    path = F.regexp_replace(whole, _LONG_NAME, f"$0{_GOES_ON}").alias("path")
+    written = files.select(path, "content").mapInArrow(write, "path string")
+    written.write.format("noop").mode("append").save()
 
 
 def _encoded(column: str) -> Column:
-    return F.expr(f"replace(url_encode(coalesce({column}, '')), '+', '%20')")
+    """Underscores are encoded too, since Spark skips some names that hold them."""
+    return F.expr(f"replace(replace(url_encode(coalesce({column}, '')), '+', '%20'), '_', '%5F')")
 
 
 def _decoded(text: Column) -> Column:
@@ -84,7 +85,8 @@ def _decoded(text: Column) -> Column:
 
 def _describe(listing: DataFrame) -> DataFrame:
     # Filters on the metadata's path drop files while they are listed; those on ``path`` do not.
-    path = F.expr("try_url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    uri = f"replace(_metadata.file_path, '{_GOES_ON}')"
+    path = F.expr(f"try_url_decode(replace({uri}, '+', '%2B'))")
     feed, mime_type, file_id, upload_id, shop_id, micros, name = (
         F.regexp_extract(path, _PATH, group) for group in range(1, 8)
     )

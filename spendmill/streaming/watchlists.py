@@ -16,7 +16,7 @@ from spendmill.operators.ads import campaign_rows
 from spendmill.operators.groups import attach, latest_per_key
 from spendmill.operators.merge import replace_keys
 from spendmill.operators.validate import usable_updates
-from spendmill.plans.steps import rewrite_touched
+from spendmill.plans.steps import insert_once, rewrite_touched
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.warehouse import Load, Warehouse
@@ -121,7 +121,7 @@ def watch_unpaid_orders(
             load.spark,
             lambda: materialize(final_spells(earlier.unionByName(reports))),
             reports.agg(latest).first,
-            lambda: load.append(STATUS_REPORTS, reports),
+            lambda: insert_once(load, STATUS_REPORTS, reports),
         )
         known = load.read(UNPAID_ORDERS).select(*spells.columns)
         is_over = is_cancelled(settings, "status") | (F.col("status") == "returned")

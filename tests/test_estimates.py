@@ -263,12 +263,22 @@ def test_forecast_continues_a_weekly_pattern_and_never_looks_ahead(spark):
 
 @on_both
 @pytest.mark.parametrize("query", ["budget_recommendations"])
-def test_budgets_lie_in_the_band_and_no_other_split_brings_more(results, query, data):
+def test_budgets_lie_in_the_band_and_beat_the_recent_split_without_a_leap(results, query, data):
     plans = results(query, data).to_pandas()
     assert plans.shop_id.nunique() >= 4
     for _, plan in plans.groupby("shop_id"):
-        budget, spend = plan.shop_budget_bdt.iloc[0], plan.recommended_bdt.to_numpy()
+        budget, spend = plan.shop_budget_bdt.iloc[0], plan.recommended_bdt
         assert 9_500 <= budget <= 12_500 and spend.sum() == pytest.approx(budget)
+        unchanged = budget * plan.recent_spend_bdt / plan.recent_spend_bdt.sum()
+        assert (spend / unchanged).between(1 / 1.5**2, 1.5**2).all()
+        brought = (unchanged / spend) ** plan.elasticity @ plan.expected_conversations
+        assert brought <= plan.expected_conversations.sum() * (1 + 1e-9)
+
+
+def test_without_a_limit_on_shifts_no_other_split_brings_more(spark, data_dirs):
+    curves = campaign_curves(*read_facts(spark, data_dirs["awkward"]))
+    for _, plan in split_budget(curves, max_shift=np.inf).toPandas().groupby("shop_id"):
+        budget, spend = plan.shop_budget_bdt.iloc[0], plan.recommended_bdt.to_numpy()
         others = spend * np.random.default_rng(0).lognormal(0, 0.2, (500, len(spend)))
         others *= budget / others.sum(axis=1, keepdims=True)
         brought = (others / spend) ** plan.elasticity.iloc[0] @ plan.expected_conversations
@@ -281,8 +291,8 @@ def test_budget_follows_a_known_response(spark):
     ads += [ad(n, s, round(1.0 * s**0.6, 4), "Strong") for n, s in spends.items()]
     ads += [ad(-20, 500, 400, "Stopped")]
     orders = [order(str(n), n, paid=10**5) for n in spends]
-    plan = split_budget(campaign_curves(frame(spark, ADS, ads), frame(spark, ORDERS, orders)))
-    strong, weak = plan.orderBy("campaign_name").collect()
+    curves = campaign_curves(frame(spark, ADS, ads), frame(spark, ORDERS, orders))
+    strong, weak = split_budget(curves, max_shift=np.inf).orderBy("campaign_name").collect()
     assert (strong.date, strong.shop_budget_bdt) == (day(1), 12_500)
     assert strong.elasticity == pytest.approx(0.6, abs=1e-4)
     assert strong.recommended_bdt / weak.recommended_bdt == pytest.approx(2**2.5, rel=0.15)

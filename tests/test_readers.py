@@ -94,7 +94,7 @@ def uploads(spark, tmp_path):
     rows = [
         report_file(1, "ads", b"\x00\xff", mime_type=None, source_file="../a b+c%2F:*.csv.gz"),
         report_file(-2, "orders", "a\n1", mime_type="text/csv; charset=x", source_file="মার্চ"),
-        report_file(3, "orders", "a\n2"),
+        report_file(3, "orders", "a\n2", mime_type="é" * 99, source_file="é" * 99 + "._COPYING_"),
     ]
     files, folder = frame(spark, REPORT_FILES, rows), tmp_path / "up loads+1"
     store_uploads(files, str(folder))
