@@ -1,14 +1,15 @@
 """Merging order updates one upload day at a time, with a ledger of what each load did.
 
 A load's orders and its ledger rows are committed together, so after a crash the job is simply run
-again. What the waiting loads will do is worked out for all of them at once, so that the updates
-and the keys of the stored orders are not scanned again for each.
+again. A day's updates reach weeks back, but restate few of those weeks' orders. So the orders that
+any waiting load restates are first moved to files of their own, and each load rewrites only those.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,31 +17,31 @@ from pyspark.sql import functions as F
 from spendmill.functions.dates import date_literal, on_days, utc_date
 from spendmill.operators.merge import upsert_facts
 from spendmill.operators.validate import accepted, check_updates
-from spendmill.plans import steps
+from spendmill.plans.steps import distinct_dates, leave_stale, quarantine
 from spendmill.session import concurrently, materialize
-from spendmill.sources.warehouse import Load, Warehouse
+from spendmill.sources.warehouse import ConcurrentLoadError, Load, Warehouse
 from spendmill.tables import ORDER_KEY, ORDER_LOADS, ORDERS, ORDERS_FEED
 
 
 @dataclass(frozen=True)
 class DailyLoad:
-    """One UTC upload day's accepted rows, its ledger rows and the order dates that it rewrites."""
+    """One UTC upload day's accepted rows and ledger rows, and the commit it is planned to be."""
 
     load_date: date
     changes: DataFrame
     ledger: DataFrame
-    order_dates: list[date]
+    version: int
 
     def write(self, load: Load) -> None:
         """Write the orders and the ledger rows, which stay unseen until ``load`` is committed."""
-        dates = self.order_dates
-        merged = upsert_facts(load.read(ORDERS, dates), self.changes, ORDERS_FEED)
+        if load.version != self.version:
+            raise ConcurrentLoadError(f"{load.warehouse.root} changed after the loads were planned")
+        merge = partial(upsert_facts, changes=self.changes, feed=ORDERS_FEED)
         concurrently(
             load.spark,
-            lambda: load.replace(ORDERS, merged, dates),
+            lambda: load.amend(ORDERS, merge),
             lambda: load.replace(ORDER_LOADS, self.ledger, [self.load_date], clustered=True),
         )
-        steps.leave_stale(load, dates)
         load.progress.setdefault(ORDER_LOADS.name, []).append(str(self.load_date))
 
 
@@ -48,7 +49,7 @@ def run_loads(warehouse: Warehouse, updates: DataFrame, before: date | None = No
     """Run the loads that the ledger lacks, oldest first, and return their dates.
 
     A recorded day is never loaded again: while updates still arrive, pass today as ``before`` so
-    that only finished days are loaded.
+    that only finished days are loaded. KPIs are left for later.
     """
     return commit_loads(warehouse, waiting_loads(warehouse, updates, before))
 
@@ -64,7 +65,7 @@ def commit_loads(warehouse: Warehouse, waiting: list[DailyLoad]) -> list[date]:
 def waiting_loads(
     warehouse: Warehouse, updates: DataFrame, before: date | None = None
 ) -> list[DailyLoad]:
-    """The unrecorded loads in the order they must run in. Their refused rows are quarantined."""
+    """Prepare the unrecorded loads, in the order to run them in, and quarantine their bad rows."""
     with warehouse.begin() as load:
         recorded = map(date.fromisoformat, load.progress.get(ORDER_LOADS.name, []))
         dated = updates.withColumn("load_date", utc_date("uploaded_at"))
@@ -73,45 +74,45 @@ def waiting_loads(
             waiting = waiting.filter(F.col("load_date") < date_literal(before))
         checked = materialize(check_updates(waiting, ORDERS_FEED), split_by="load_date")
         changes = accepted(checked)
-        moves, _ = concurrently(
+        keys = changes.select(*ORDER_KEY).distinct()
+        restated = materialize(load.read(ORDERS).join(keys, ORDER_KEY, "left_semi"))
+        ledger, *_ = concurrently(
             load.spark,
-            lambda: materialize(_date_moves(load.read(ORDERS), changes)),
-            lambda: steps.quarantine(load, [checked]),
+            lambda: materialize(_ledger(checked, restated)),
+            lambda: _set_apart(load, restated, changes),
+            lambda: quarantine(load, [checked]),
         )
-    both_dates = F.expr("array_union(collect_set(old_date), collect_set(new_date))")
-    ledger, dates_of = concurrently(
-        warehouse.spark,
-        lambda: materialize(_ledger(checked, moves)),
-        lambda: dict(moves.groupBy("load_date").agg(both_dates).collect()),
-    )
     return [
-        DailyLoad(day, changes.filter(on_days("load_date", [day])), ledger, dates_of.get(day, []))
-        for day in sorted(steps.distinct_dates(ledger, "load_date"))
+        DailyLoad(day, changes.filter(on_days("load_date", [day])), ledger, version)
+        for version, day in enumerate(sorted(distinct_dates(ledger, "load_date")), load.version + 1)
     ]
 
 
-def _date_moves(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Count each load's orders by the date it gives them and the one they have before, if any."""
-    latest = changes.groupBy(*ORDER_KEY, "load_date").agg(
-        F.expr("max(row_id) AS row_id"), F.expr("max_by(order_date, row_id) AS new_date")
-    )
-    known = stored.join(latest, ORDER_KEY, "left_semi").selectExpr(
-        *ORDER_KEY, "NULL", "if(source = 'update', source_id, NULL)", "order_date"
-    )
-    loads = Window.partitionBy(*ORDER_KEY).orderBy("load_date")
-    earlier = loads.rowsBetween(Window.unboundedPreceding, -1)
-    old_date = F.max(F.struct("row_id", "new_date")).over(earlier)["new_date"]
-    moves = latest.union(known).withColumn("old_date", old_date).filter("load_date IS NOT NULL")
-    return moves.groupBy(*ORDER_LOADS.key, "old_date", "new_date").count()
+def _set_apart(load: Load, restated: DataFrame, changes: DataFrame) -> None:
+    """Move stored orders to the end of their table, where they can be amended. No row changes."""
+    old_dates, new_dates = (distinct_dates(rows, "order_date") for rows in (restated, changes))
+    others = load.read(ORDERS, old_dates).join(restated, ORDER_KEY, "left_anti")
+    load.replace(ORDERS, others, old_dates)
+    load.append(ORDERS, restated, old_dates | new_dates)
+    leave_stale(load, old_dates | new_dates)
 
 
-def _ledger(checked: DataFrame, moves: DataFrame) -> DataFrame:
+def _ledger(checked: DataFrame, restated: DataFrame) -> DataFrame:
     """Count each load's rows and orders per shop. Copies of a row count once."""
     rows = checked.select(*ORDER_LOADS.key, "row_id", "reasons").distinct()
-    entries = rows.unionByName(moves, allowMissingColumns=True)
+    stored_first = Window.partitionBy(*ORDER_KEY).orderBy(F.asc_nulls_first("load_date"))
+    orders = (
+        accepted(checked)
+        .select(*ORDER_KEY, "load_date")
+        .distinct()
+        .unionByName(restated.select(*ORDER_KEY), allowMissingColumns=True)
+        .withColumn("is_new", F.row_number().over(stored_first) == 1)
+        .filter("load_date IS NOT NULL")
+    )
+    entries = rows.unionByName(orders, allowMissingColumns=True)
     return entries.groupBy(*ORDER_LOADS.key).agg(
         F.count("row_id").alias("rows_read"),
         F.count("reasons").alias("rows_refused"),
-        F.expr("zeroifnull(sum(count) FILTER (WHERE old_date IS NULL)) AS orders_inserted"),
-        F.expr("zeroifnull(sum(count) FILTER (WHERE old_date IS NOT NULL)) AS orders_updated"),
+        F.count_if("is_new").alias("orders_inserted"),
+        F.count_if(~F.col("is_new")).alias("orders_updated"),
     )

@@ -30,6 +30,8 @@ SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression would double the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles more classes than the default cache holds, so the next would reuse none.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)

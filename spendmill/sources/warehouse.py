@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import math
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import reduce
@@ -169,24 +169,25 @@ class Load:
         if not parts:
             nulls = ", ".join(f"CAST(NULL AS {kind}) {n}" for n, kind in table.columns.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-
-        def scan(alike: list[Part]) -> DataFrame:
-            reader = self.spark.read.schema(f"{table.schema}, part_id bigint")
-            current = " OR ".join(part.condition(table.day, days) for part in alike)
-            return reader.parquet(*(part.path for part in alike)).filter(current).drop("part_id")
-
         by_origin = groupby(parts, key=lambda part: part.part_id is None)
-        return reduce(DataFrame.union, (scan(list(alike)) for _, alike in by_origin))
+        scans = (self._scan(table, list(alike), days) for _, alike in by_origin)
+        return reduce(DataFrame.union, scans)
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as the table's content. It is neither copied nor changed."""
         self.parts[table.name] = [Part(Folder(self.spark, path).uri)]
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        new = self._write(table, _cluster(table, rows))
+    def append(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Add rows to a table. ``days``, if given, are all they can have, also when amended."""
+        new = self._write(table, _cluster(table, rows), days)
         self.parts[table.name] = [*self.parts.get(table.name, []), new]
 
+    def amend(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change`` of the rows that were appended last in their place."""
+        *older, last = self.parts[table.name]
+        rows = _cluster(table, change(self._scan(table, [last], None)))
+        self.parts[table.name] = [*older, self._write(table, rows, last.days)]
+
     def replace(
         self,
         table: Table,
@@ -201,20 +202,24 @@ class Load:
         """
         rows = table.conform(rows) if clustered else _cluster(table, rows)
         if days is None:
-            self.parts[table.name] = [self._write(table, rows)]
+            self.parts[table.name] = [self._write(table, rows, None)]
         elif days:
-            written = self._write(table, rows.filter(among_days(table.day, days)))
-            new = replace(written, days=frozenset(days))
+            new = self._write(table, rows.filter(among_days(table.day, days)), days)
             older = (part.without(new.days) for part in self.parts.get(table.name, []))
             self.parts[table.name] = [*(part for part in older if part.serves(None)), new]
 
-    def _write(self, table: Table, rows: DataFrame) -> Part:
+    def _scan(self, table: Table, parts: list[Part], days: Collection[date] | None) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.schema}, part_id bigint")
+        current = " OR ".join(part.condition(table.day, days) for part in parts)
+        return reader.parquet(*(part.path for part in parts)).filter(current).drop("part_id")
+
+    def _write(self, table: Table, rows: DataFrame, days: Collection[date] | None) -> Part:
         part_id = secrets.randbits(63)
         path = f"{self.warehouse.root}/{table.name}/load-{self.version}-{part_id}"
         in_order = rows.sortWithinPartitions(*filter(None, [table.day, "shop_id"]))
         marked = in_order.selectExpr("*", f"{part_id}L AS part_id")
         marked.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
-        return Part(path, part_id)
+        return Part(path, part_id, None if days is None else frozenset(days))
 
 
 def _cluster(table: Table, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from spendmill.plans.upkeep import adopt_tables, build_kpis, refresh_stale
 from spendmill.queries import alerts_sql, kpis_sql, loading_sql
 from spendmill.sources.datasets import read_table
 from spendmill.sources.uploads import read_uploads, store_uploads
-from spendmill.sources.warehouse import Warehouse
+from spendmill.sources.warehouse import ConcurrentLoadError, Warehouse
 from spendmill.tables import ADS, KPIS, ORDERS, ORDERS_FEED, QUARANTINE, SCORES, SHOPS
 from tests.builders import ad, at, day, frame, order, report_file, sheet_xml, workbook, write_tables
 from tests.compare import assert_matches_sql, assert_same, connect, rows_of
@@ -181,6 +181,18 @@ def test_daily_loads_go_on_after_a_crash_as_if_unbroken(spark, warehouse, data_d
     assert rows_of(warehouse.read(ORDERS), *columns) == rows_of(merged, *columns)
 
 
+def test_a_load_that_is_written_but_not_recorded_is_never_seen(spark, shop):
+    before = rows_of(shop.read(ORDERS))
+    rows = frame(spark, tables.ORDER_UPDATES, [order("moves", 5, 9, row_id=1)])
+    (daily,) = order_loads.waiting_loads(shop, rows)
+    daily.write(shop.begin())
+    assert rows_of(shop.read(ORDERS)) == before and shop.read(tables.ORDER_LOADS).isEmpty()
+    assert order_loads.run_loads(shop, rows) == [day(10)]
+    assert rows_of(shop.read(ORDERS), "order_date") == [(day(1),), (day(5),)]
+    with pytest.raises(ConcurrentLoadError):
+        daily.write(shop.begin())
+
+
 def test_overlapping_loads_of_an_alert_log_count_each_entry_once(spark, warehouse, data_dirs):
     log = read_table(spark, data_dirs["awkward"], tables.ALERT_LOG)
     for part in (log.filter("alert_id < 500"), log, log):
