@@ -101,9 +101,10 @@ def materialize(
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run Spark actions that do not depend on each other, so that none waits for idle cores."""
-    with_job_properties = inheritable_thread_target(spark)
+    # Each call takes a copy of the job properties, which threads must not share.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(copy_context().run, with_job_properties(a)) for a in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 
 

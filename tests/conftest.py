@@ -19,8 +19,9 @@ def spark():
     """A session far from UTC, because no result may depend on the time zone."""
     session = build_session(
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[8]",
+            "spark.driver.memory": "6g",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
@@ -46,12 +47,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def results(request, spark, data_dirs):
-    """Query results, with those that the module's chosen tests name already under way."""
-    cases = (item for item in request.session.items if item.module is request.module)
-    parameters = [item.callspec.params for item in cases if hasattr(item, "callspec")]
-    running = Results(spark, data_dirs)
+    """Query results. Those that the chosen tests name are worked out while other tests run."""
+    chosen = request.session.items
+    parameters = [test.callspec.params for test in chosen if hasattr(test, "callspec")]
+    running = Results(spark.newSession(), data_dirs)
     running.start((p["query"], p["data"]) for p in parameters if {"query", "data"} <= set(p))
     yield running
     running.close()

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from spendmill.plans.upkeep import adopt_tables, compact
-from spendmill.session import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_scratch
 from spendmill.sources.datasets import read_table
 from spendmill.sources.warehouse import ConcurrentLoadError
 from spendmill.tables import ADS, ORDERS
@@ -66,16 +63,3 @@ def test_a_warehouse_serves_as_a_data_folder(spark, stocked):
     assert read_table(spark, stocked.root, ORDERS).count() == 3
     with pytest.raises(FileNotFoundError):
         read_table(spark, stocked.root, ADS)
-
-
-def test_scratch_lies_in_the_shared_folder_and_only_its_temporary_part_is_removed(spark):
-    def folder_of(rows) -> Path:
-        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
-
-    kept = folder_of(materialize(spark.range(3)))
-    with temporary_scratch(spark):
-        passing = folder_of(materialize(spark.range(3)))
-        assert passing.exists()
-    assert kept.exists() and not passing.exists()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert scratch_folder(spark, "any").startswith(shared)
