@@ -91,11 +91,11 @@ def _spend_blocks(daily: DataFrame, shops: DataFrame, unit: float, cells: int) -
         F.expr("map_from_entries(collect_list(struct(date, double(spend_bdt)))) AS by_date"),
         *totals("spend_bdt"),
     )
-    counted = with_group_totals(campaigns, ["shop_id"], F.count("*").alias("campaign_count"))
+    sizes = shops.select("shop_id", "dates").join(campaigns.groupBy("shop_id").count(), "shop_id")
     mean = F.col("spend_bdt").cast("double") / F.size("dates")
     spend = F.transform("dates", lambda day: (F.zeroifnull(F.col("by_date")[day]) - mean) / unit)
-    blocks = F.ceil(F.col("campaign_count") * F.size("dates") / cells)
-    placed = attach(counted, shops.select("shop_id", "dates"), ["shop_id"]).select(
+    blocks = F.ceil(F.col("count") * F.size("dates") / cells)
+    placed = attach(campaigns, sizes, ["shop_id"]).select(
         "shop_id",
         blocks.alias("blocks"),
         F.pmod(F.xxhash64("campaign_name"), blocks).alias("block"),

@@ -127,8 +127,9 @@ def split_budget(
         F.sum("recent_spend_bdt").alias("all_spend"),
     )
     recent, best = ratio("recent_spend_bdt", "all_spend"), ratio("claim", "all_claims")
+    weight = recent * clamp(best / recent, 1 / max_shift, max_shift)
     weighted = with_group_totals(
-        claims.withColumn("weight", recent * clamp(best / recent, 1 / max_shift, max_shift)),
+        materialize(claims.withColumn("weight", weight)),
         ["shop_id"],
         F.sum("weight").alias("all_weights"),
         F.sum(efficiency * F.pow("weight", elasticity)).alias("all_started"),

@@ -28,6 +28,7 @@ def attach(
 
     Adaptive execution splits a hot key of a join only if both sides come straight from a shuffle,
     which an aggregate on the join key does not. Null-safe equality gives it a shuffle of its own.
+    For the same reason, two such joins on one key should not follow each other directly.
     """
     renamed = per_key.withColumnsRenamed({name: f"_{name}" for name in key})
     same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in key))

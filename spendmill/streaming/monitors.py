@@ -6,9 +6,10 @@ beside them. Each batch writes only the counts that it changed into the monitor'
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -100,10 +101,24 @@ def _deliveries(updates: Mapping[Feed, DataFrame]) -> DataFrame:
         )
         for feed, feed_rows in updates.items()
     )
-    distinct = reduce(DataFrame.union, rows).dropDuplicates(["feed", "row_id"])
+    distinct = _thin_copies(reduce(DataFrame.union, rows)).dropDuplicates(["feed", "row_id"])
     return distinct.withColumn("lag_days", F.datediff(utc_date("uploaded_at"), "date"))
 
 
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each task's batches.
+
+    On a stream, Spark shuffles before it drops any, so a row resent endlessly would swamp one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def _keep_current(
     table: Table, changed: DataFrame, warehouse: Warehouse, interval: str | None
 ) -> StreamingQuery:
