@@ -78,6 +78,7 @@ def weekly_ranking(days: DataFrame) -> DataFrame:
     ties = weekly.groupBy("week_start", "roas").count()
     counted = in_order(ties, ["week_start"], ["roas"], count_up)
     ladder = with_group_totals(counted, ["week_start"], F.sum("count").alias("peers"))
+    # One level of return covers the half-way point, or two if it falls right between them.
     in_the_middle = ladder.filter("peers BETWEEN 2 * (at_or_below - count) AND 2 * at_or_below")
     medians = in_the_middle.groupBy("week_start").agg(F.avg("roas").alias("median_roas"))
     ranked = attach(attach(weekly, ladder, ["week_start", "roas"]), medians, ["week_start"])

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendmill.functions.business import is_cancelled, order_amount
@@ -37,15 +37,13 @@ def cancellation_scores(
     outcome and size first, so the regression itself runs on a small table of weighted cells.
     """
     is_earlier = F.col("order_date") < date_literal(first_scored)
-    earlier, later = (_described(orders.filter(c), settings) for c in (is_earlier, ~is_earlier))
+    earlier = _described(orders.filter(is_earlier), settings)
+    later = _described(orders.filter(~is_earlier), settings)
     counts = materialize(earlier.groupBy(*_BUYER, "cancelled", _coarse("log_amount")).count())
-    placed, lost = counts.agg(*(F.zeroifnull(n) for n in _record("all").values())).first()
+    shops = materialize(counts.groupBy("shop_id").agg(*_record("shop")))
+    buyers = counts.filter("buyer IS NOT NULL").groupBy(*_BUYER).agg(*_record("buyer"))
+    placed, lost = counts.agg(*_record("all")).fillna(0).first()
     usual = (lost + 1) / (placed + 2)
-    shops, buyers = (
-        rows.groupBy(*key).agg(*(total.alias(name) for name, total in _record(whose).items()))
-        for rows, key, whose in [(counts, ["shop_id"], "shop"), (counts.dropna(), _BUYER, "buyer")]
-    )
-    shops = materialize(shops)
     risk = _fitted_risk(counts, shops, usual) if 0 < lost < placed else F.lit(usual)
 
     # Orders without a chat have no buyer to look up, and would all meet on one join key.
@@ -70,9 +68,12 @@ def _coarse(feature: str) -> Column:
     return F.expr(f"rint(double({feature}) * 10) / 10 AS {feature}")
 
 
-def _record(whose: str) -> dict[str, Column]:
-    placed, lost = F.sum("count"), F.expr("sum(count * int(cancelled))")
-    return {f"{whose}_placed": placed, f"{whose}_lost": lost}
+def _record(whose: str, window: WindowSpec | None = None) -> list[Column]:
+    """How many of the counted orders in a group or window were placed, and how many lost."""
+    placed, lost = F.sum("count"), F.sum(F.col("count") * F.col("cancelled").cast("int"))
+    if window is not None:
+        placed, lost = placed.over(window), lost.over(window)
+    return [placed.alias(f"{whose}_placed"), lost.alias(f"{whose}_lost")]
 
 
 def _with_features(rows: DataFrame, shops: DataFrame, usual: float, own_orders: int) -> DataFrame:
@@ -101,9 +102,9 @@ def _with_features(rows: DataFrame, shops: DataFrame, usual: float, own_orders:
 
 def _fitted_risk(counts: DataFrame, shops: DataFrame, usual: float) -> Column:
     """The model as an expression. A buyer's window holds one count per outcome and size at most."""
-    own = {name: n.over(Window.partitionBy(*_BUYER)) for name, n in _record("buyer").items()}
+    with_buyers = counts.select("*", *_record("buyer", Window.partitionBy(*_BUYER)))
     cells = (
-        _with_features(counts.withColumns(own), shops, usual, own_orders=1)
+        _with_features(with_buyers, shops, usual, own_orders=1)
         .groupBy(F.col("cancelled").cast("double").alias("label"), *map(_coarse, _FEATURES))
         .agg(F.sum("count").alias("orders"))
     )

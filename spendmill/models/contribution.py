@@ -11,6 +11,7 @@ For a larger one each step sums small summaries of its blocks, and gives the sam
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +126,10 @@ def _fit_across_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def _newton_step(blocks: DataFrame, shops: DataFrame) -> DataFrame:
+    """One pass over the blocks finds each shop's direction, and a second how far to go."""
+
     def with_sum(state: DataFrame, summary: Column) -> DataFrame:
+        """Add ``summed``: the element-wise sum of an array over each shop's blocks."""
         summaries = blocks.select("shop_id", "spend").join(state, "shop_id")
         sums = (
             summaries.select("shop_id", summary.alias("summary"))
@@ -149,5 +153,5 @@ def _newton_step(blocks: DataFrame, shops: DataFrame) -> DataFrame:
     return tried.withColumn("residual", residual).drop("summed").unionByName(done).drop("move")
 
 
-def _on_arrays(kernel, *columns: str) -> Column:
+def _on_arrays(kernel: Callable, *columns: str) -> Column:
     return kernels.per_row(kernel)(*columns)

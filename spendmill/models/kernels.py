@@ -61,7 +61,11 @@ def absorption_odds(
 
 
 def ridge_weights(spend: np.ndarray, revenue: np.ndarray) -> np.ndarray:
-    """The weights of at least 0 that minimise ``|revenue - weights @ spend|^2 + |weights|^2``."""
+    """The weights of at least 0 that minimise ``|revenue - weights @ spend|^2 + |weights|^2``.
+
+    Each step solves a plain ridge fit for the campaigns with a positive score, and moves towards
+    it. The fit is done when it gives a positive score to exactly those campaigns.
+    """
     spend = np.stack(spend)
     residual, scores = revenue, spend @ revenue
     for _ in range(MAX_NEWTON_STEPS):

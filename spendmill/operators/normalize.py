@@ -74,6 +74,7 @@ def parse_ads(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         name.replace("_text", "_digits"): F.expr(f"digits[{index}]")
         for index, name in enumerate(AD_NUMBER_HEADERS)
     }
+    # One loop reads all numbers: ten copies of that code would be too long for the JVM to compile.
     resolved = (
         resolve_headers(tag_prospecting(rows, settings), ADS_FEED)
         .withColumn("digits", F.transform(F.array(*AD_NUMBER_HEADERS), numbers.leading_number))

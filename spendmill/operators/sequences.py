@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendmill.operators.groups import attach
-from spendmill.session import materialize
+from spendmill.session import materialize, task_count
 
 # The session setting for the number of rows above which a group is cut into slices.
 HOT_GROUP_SETTING = "spark.spendmill.hotGroupRows"
@@ -104,17 +104,22 @@ def in_order(
     depend on how many of them it sees. It may add columns and drop rows, but must keep the columns
     that it was given. Finding the hot groups runs a Spark job.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    share = min(1.0, _SIGHTINGS / limit)
-    sizes = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
-    hot = sizes.filter(F.col("count") > limit * share)
-    hot_rows = (hot.agg(F.sum("count")).first()[0] or 0) / share
+    hot = _hot_groups(rows, key)
+    (hot_rows,) = hot.agg(F.sum("size")).first()
     if not hot_rows:
         return transform(rows, Line(key, order))
+    # Both parts must agree on which groups are hot, also when a task is run again.
     hot = materialize(hot.select(*key))
-    slices = max(spark.sparkContext.defaultParallelism, math.ceil(hot_rows / ROWS_PER_SLICE))
+    slices = max(task_count(rows.sparkSession), math.ceil(hot_rows / ROWS_PER_SLICE))
     ranged = attach(rows, hot, key, "left_semi").distinct().repartitionByRange(slices, *key, *order)
     sliced = transform(ranged.withColumn("slice", F.spark_partition_id()), SlicedLine(key, order))
     whole = transform(attach(rows, hot, key, "left_anti"), Line(key, order))
     return whole.unionByName(sliced.drop("slice"))
+
+
+def _hot_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of very large groups. Their ``size`` is estimated, which only steers the work."""
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+    share = min(1.0, _SIGHTINGS / limit)
+    sightings = rows.select(*key).sample(share, seed=0).groupBy(*key)
+    return sightings.agg((F.count("*") / share).alias("size")).filter(F.col("size") > limit)

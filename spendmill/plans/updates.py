@@ -91,12 +91,14 @@ def merge_alert_log(warehouse: Warehouse, log: DataFrame, loads: int = 1) -> Non
     shares = [part / loads for part in range(1, loads + 1)]
     backlog = unmerged(warehouse.begin())
     ends, newest = backlog.agg(F.percentile_approx(alert_id, shares), F.max(alert_id)).first()
-    for end in sorted({*ends[:-1], newest}) if ends else []:
+    if newest is None:
+        return
+    for end in [*(end for end in ends[:-1] if end < newest), newest]:
         with warehouse.begin() as load:
             entries = unmerged(load).filter(alert_id <= end)
             dates = steps.distinct_dates(entries)
             load.replace(ALERTS, current_alerts(entries, load.read(ALERTS, dates)), dates)
-            load.progress[ALERT_LOG.name] = min(end, newest)
+            load.progress[ALERT_LOG.name] = max(end, load.progress.get(ALERT_LOG.name, end))
 
 
 def _quarantine_batches(load: Load, batches: DataFrame, refusals: DataFrame) -> None:

@@ -26,7 +26,12 @@ def blend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's daily order totals beside its ad totals, also where only one feed has the day."""
     return blend_days(*read_facts(spark, data_dir)).select(
         *SHOP_DAY,
-        *("has_orders", "has_ads", "revenue_bdt", "orders", "cancelled_orders", "ad_spend_bdt"),
+        "has_orders",
+        "has_ads",
+        "revenue_bdt",
+        "orders",
+        "cancelled_orders",
+        "ad_spend_bdt",
         F.nullifzero("conversations").alias("conversations"),
     )
 

@@ -63,7 +63,13 @@ def land_raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = reduce(DataFrame.union, map(warehouse.read, _ARCHIVES))
     cells = F.map_values(F.from_json("payload", "map<string,string>"))
     return archive.withColumn("cells", cells).selectExpr(
-        *("file_id", "row_seq", "upload_id", "shop_id", "feed", "source_file", "uploaded_at"),
+        "file_id",
+        "row_seq",
+        "upload_id",
+        "shop_id",
+        "feed",
+        "source_file",
+        "uploaded_at",
         "payload",
         "size(cells) AS header_count",
         "size(filter(cells, cell -> cell != '')) AS filled_cells",

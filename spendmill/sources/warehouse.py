@@ -80,8 +80,9 @@ class Part:
     @classmethod
     def from_json(cls, entry: dict[str, Any]) -> Part:
         """Read an entry of a commit file."""
-        lists = {name: value for name, value in entry.items() if isinstance(value, list)}
-        return cls(**entry | {n: frozenset(map(date.fromisoformat, v)) for n, v in lists.items()})
+        days = None if entry["days"] is None else frozenset(map(date.fromisoformat, entry["days"]))
+        rewritten = frozenset(map(date.fromisoformat, entry["rewritten"]))
+        return cls(entry["path"], entry["part_id"], days, rewritten)
 
 
 class Warehouse:
