@@ -88,17 +88,16 @@ def merge_alert_log(warehouse: Warehouse, log: DataFrame, loads: int = 1) -> Non
         merged_through = load.progress.get(ALERT_LOG.name)
         return log if merged_through is None else log.filter(alert_id > merged_through)
 
-    shares = [part / loads for part in range(1, loads + 1)]
+    shares = [part / loads for part in range(1, loads)]
     backlog = unmerged(warehouse.begin())
-    ends, newest = backlog.agg(F.percentile_approx(alert_id, shares), F.max(alert_id)).first()
-    if newest is None:
-        return
-    for end in [*(end for end in ends[:-1] if end < newest), newest]:
+    ends = shares and backlog.agg(F.percentile_approx(alert_id, shares)).first()[0]
+    for is_due in [*(alert_id <= end for end in ends or []), F.lit(True)]:
         with warehouse.begin() as load:
-            entries = unmerged(load).filter(alert_id <= end)
-            dates = steps.distinct_dates(entries)
-            load.replace(ALERTS, current_alerts(entries, load.read(ALERTS, dates)), dates)
-            load.progress[ALERT_LOG.name] = max(end, load.progress.get(ALERT_LOG.name, end))
+            entries = unmerged(load).filter(is_due)
+            newest, dates = entries.agg(F.max(alert_id), F.collect_set("date")).first()
+            if dates:
+                load.replace(ALERTS, current_alerts(entries, load.read(ALERTS, dates)), dates)
+                load.progress[ALERT_LOG.name] = newest
 
 
 def _quarantine_batches(load: Load, batches: DataFrame, refusals: DataFrame) -> None:
