@@ -43,7 +43,7 @@ _QUOTATION = re.compile(
 
 
 class Term(NamedTuple):
-    """A lower-case word. Its ``weight`` is multiplied by ``trust`` for each of up to ``edits``."""
+    """A lower-case word. Misspelled by up to ``edits``, it has ``trust`` times its ``weight``."""
 
     word: str
     weight: float = 1.0
@@ -108,7 +108,7 @@ class Lexicon:
         addressed = _window_sums(addressing, at, context.cue_words) > 0
 
         words, weights, _, trust = zip(*(self.terms[term] for term in terms[at]))
-        abuse = np.array(weights) * np.array(trust) ** edits[at]
+        abuse = np.array(weights) * np.where(edits[at] > 0, trust, 1.0)
         abuse[quoted] *= context.quoted
         abuse[reported] *= context.reported
         abuse[addressed & ~quoted & ~reported] *= context.addressed
