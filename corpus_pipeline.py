@@ -21,7 +21,7 @@ from spendmill.session import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that a model of the folder's labels finds toxic. A null text is an empty one."""
+    """Drop the rows that a model of the folder's labels finds toxic. A null text counts as empty."""
     return drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
