@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF32_BE
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmill.functions.cells import once
 from spendmill.llm.assignments import literals_by_target
 from spendmill.llm.batches import map_texts
 from spendmill.llm.rows import restored, set_aside
@@ -114,15 +116,21 @@ def redact_secrets(documents: DataFrame, threshold: float = 0.5, marker: str = M
 
     All rows, all other columns, and texts without a secret, null ones too, stay as they are.
     """
+    found = find_secrets(set_aside(documents, "text"), threshold)
+    # With starts and ends each in order, text is outside all spans from an end to the next start.
+    firsts = F.array_prepend(F.sort_array("secrets.end"), F.lit(0).cast("long"))
+    lasts = F.array_append("secrets.start", F.length("text").cast("long"))
 
-    def replace(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
-        replaced = [text and _redact(text, *spans, marker) for text, *spans in rows]
-        return pa.array(replaced, texts.type)
+    def outside_spans(wide: Column) -> Column:
+        """UTF-32 can be cut without reading from the start. Each piece needs a byte-order mark."""
 
-    found = find_secrets(set_aside(documents, "text"), threshold)
-    affected = F.when(F.size("secrets") > 0, F.col("text"))
-    redacted = F.arrow_udf(replace, "string")(affected, "secrets.start", "secrets.end")
+        def piece(first: Column, last: Column) -> Column:
+            marked = F.concat(F.lit(BOM_UTF32_BE), wide.substr(4 * first + 1, 4 * (last - first)))
+            return F.when(first <= last, F.decode(marked, "UTF-32"))
+
+        return F.array_join(F.zip_with(firsts, lasts, piece), marker)
+
+    redacted = F.when(F.size("secrets") > 0, once(F.encode("text", "UTF-32"), outside_spans))
     return restored(found.withColumn("text", F.coalesce(redacted, "text")), "text")
 
 
@@ -164,12 +172,3 @@ def _lex_one(text: str) -> tuple[list, list]:
         if len(match[1]) >= least
     ]
     return matches, list(literals_by_target(text, name_sensitivity))
-
-
-def _redact(text: str, starts: list[int], ends: list[int], marker: str) -> str:
-    kept, done = [], 0
-    for start, end in zip(starts, ends):
-        if start >= done:
-            kept += [text[done:start], marker]
-        done = max(done, end)
-    return "".join([*kept, text[done:]])

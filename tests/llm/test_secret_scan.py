@@ -83,6 +83,7 @@ def test_redaction_merges_overlaps_leaves_nothing_and_keeps_odd_rows(spark):
         None: None,
         "": "",
         "nothing: here": "nothing: here",
+        f"\ufeff{HEX}\ufeff": "\ufeff[REDACTED]\ufeff",
         f'é😀 token = "x{HEX}!" and {HEX}': 'é😀 token = "[REDACTED]" and [REDACTED]',
         f"{long} secret=abcdef": f"{long} secret=[REDACTED]",
     }
