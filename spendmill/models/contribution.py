@@ -1,11 +1,12 @@
 """What each campaign's spend brings in, by non-negative ridge regression on a shop's daily totals.
 
-A shop may have any number of campaigns, but the calendar bounds its days. So the unknown that is
-solved for is the residual per day, from which each weight follows alone: it is the campaign's
-spend times the residual, if that is positive. Newton's method finds it in a handful of steps.
+Campaigns are packed into blocks of bounded size, and a shop with one block is fitted inside a task.
 
-Campaigns are packed into blocks of bounded size. A shop with one block is fitted inside a task.
-For a larger one each step sums small summaries of its blocks, and gives the same weights.
+A shop may have any number of campaigns, but the calendar bounds its days. So for a larger one the
+unknown is the residual per day, from which each weight follows alone: it is the campaign's *score*,
+its spend times the residual, if that is positive. Newton's method with an exact line search finds
+it from small summaries of the blocks. Both ways end at the same minimum, and neither has a limit
+on its steps.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from spendmill.tables import CAMPAIGN
 
 CELLS_PER_BLOCK = 2_000_000
 
+# A step that would pass more changes of sign stops there, and the next goes on.
+_KINKS_PER_STEP = 1_000_000
+_ARRAYS = "array<array<double>>"
+
 
 def campaign_weights(
     ads: DataFrame,
@@ -47,8 +52,8 @@ def campaign_weights(
     fit = _on_arrays(kernels.ridge_weights, "spend", "revenue")
     fitted = blocks.filter("blocks = 1").withColumn("weights", fit)
     large = blocks.filter("blocks > 1")
-    if not large.isEmpty():
-        fitted = fitted.unionByName(_fit_across_blocks(large), allowMissingColumns=True)
+    for finished in [] if large.isEmpty() else _fit_across_blocks(large):
+        fitted = fitted.unionByName(finished, allowMissingColumns=True)
     weighted = fitted.selectExpr(
         "shop_id",
         "mean_revenue",
@@ -111,46 +116,52 @@ def _spend_blocks(daily: DataFrame, shops: DataFrame, unit: float, cells: int) -
     return attach(unpacked, shops.drop("dates"), ["shop_id"])
 
 
-def _fit_across_blocks(blocks: DataFrame) -> DataFrame:
-    """Add ``weights`` to the blocks of large shops, with one Spark job per Newton step."""
-    shops = blocks.groupBy("shop_id").agg(F.first("revenue").alias("revenue"))
-    shops = shops.selectExpr("shop_id", "revenue", "revenue AS residual", "false AS done")
-    for _ in range(kernels.MAX_NEWTON_STEPS):
-        stepped = _newton_step(blocks, shops.filter("NOT done"))
-        shops = materialize(shops.filter("done").unionByName(stepped))
-        if shops.filter("NOT done").isEmpty():
-            solved = blocks.join(shops.select("shop_id", "residual"), "shop_id")
-            weights = _on_arrays(kernels.block_weights, "spend", "residual")
-            return solved.withColumn("weights", weights)
-    raise ArithmeticError("The campaign weights did not converge; check for absurd spend figures.")
-
-
-def _newton_step(blocks: DataFrame, shops: DataFrame) -> DataFrame:
-    """One pass over the blocks finds each shop's direction, and a second how far to go."""
-
-    def with_sum(state: DataFrame, summary: Column) -> DataFrame:
-        """Add ``summed``: the element-wise sum of an array over each shop's blocks."""
-        summaries = blocks.select("shop_id", "spend").join(state, "shop_id")
-        sums = (
-            summaries.select("shop_id", summary.alias("summary"))
-            .select("shop_id", F.posexplode_outer("summary"))
-            .groupBy("shop_id", "pos")
-            .agg(F.sum("col").alias("value"))
-            .groupBy("shop_id")
-            .agg(F.expr("sort_array(collect_list(struct(pos, value))).value AS summed"))
-        )
-        return state.join(sums, "shop_id")
-
-    curved = with_sum(shops, _on_arrays(kernels.block_curvature, "spend", "residual"))
-    move = _on_arrays(kernels.newton_move, "revenue", "residual", "summed")
-    aimed = materialize(curved.withColumn("move", move).drop("summed"))
-    tried = with_sum(
-        aimed.filter("move IS NOT NULL"),
-        _on_arrays(kernels.block_penalties, "spend", "residual", "move"),
+def _fit_across_blocks(blocks: DataFrame) -> list[DataFrame]:
+    """The blocks of large shops with their ``weights``, in parts as the shops are finished."""
+    shops = blocks.groupBy("shop_id").agg(F.first("revenue").alias("residual"))
+    finished = []
+    while unfinished := shops.count():
+        aimed = materialize(_aim(attach(blocks, shops, ["shop_id"])))
+        shops = materialize(_next_residuals(aimed)).filter("residual IS NOT NULL")
+        if shops.count() < unfinished:
+            weights = F.expr("zip_with(scores, aimed, (s, a) -> if(s > 0, greatest(a, 0D), 0D))")
+            done = aimed.join(shops, "shop_id", "left_anti")
+            finished.append(done.withColumn("weights", weights))
+    return finished
+
+
+def _aim(blocks: DataFrame) -> DataFrame:
+    """Fit the campaigns with positive ``scores`` freely; add the scores that are ``aimed`` at."""
+    factor = _on_arrays(kernels.block_factor, "spend", "residual")
+    by_shop = blocks.withColumn("factor", factor).groupBy("shop_id", "revenue", "residual")
+    parts = by_shop.agg(F.expr("sort_array(collect_list(struct(block, factor))) AS parts"))
+    solve = kernels.per_row(kernels.newton_target, _ARRAYS)
+    targets = parts.withColumn("fit", solve("revenue", "residual", "parts.factor")).selectExpr(
+        "shop_id",
+        "fit[0] AS target",
+        "fit[1][0] AS curvature",
+        "inline_outer(arrays_zip(parts.block, slice(fit, 3, size(parts)))) AS (block, loads)",
+    )
+    both = kernels.per_row(kernels.block_scores, _ARRAYS)("spend", "residual", "target", "loads")
+    scored = blocks.join(targets, ["shop_id", "block"]).withColumn("both", both)
+    return scored.selectExpr("* EXCEPT (spend, both)", "both[0] AS scores", "both[1] AS aimed")
+
+
+def _next_residuals(aimed: DataFrame) -> DataFrame:
+    """Each shop's best ``residual`` on the way to its target. Without a kink, it is finished."""
+    scores = aimed.selectExpr("shop_id", "inline(arrays_zip(scores, aimed))")
+    kinks = scores.filter("(scores > 0) != (aimed > 0)").selectExpr(
+        "shop_id",
+        "scores / (scores - aimed) AS kink",
+        "(aimed - scores) * abs(aimed - scores) AS bend",
     )
-    residual = _on_arrays(kernels.take_step, "revenue", "residual", "move", "summed")
-    done = aimed.filter("move IS NULL").withColumn("done", F.lit(True))
-    return tried.withColumn("residual", residual).drop("summed").unionByName(done).drop("move")
+    nearest = top_per_group(kinks, ["shop_id"], ["kink"], _KINKS_PER_STEP).groupBy("shop_id")
+    found = "sort_array(collect_list(struct(kink, bend)))"
+    to_the_end = f"array_append({found}, struct(1D AS kink, 0D AS bend))"
+    ways = nearest.agg(F.expr(f"if(count(*) < {_KINKS_PER_STEP}, {to_the_end}, {found}) AS way"))
+    shops = aimed.select("shop_id", "residual", "target", "curvature").distinct()
+    step = kernels.per_row(kernels.newton_step)(*shops.columns[1:], "way.kink", "way.bend")
+    return shops.join(ways, "shop_id").select("shop_id", step.alias("residual"))
 
 
 def _on_arrays(kernel: Callable, *columns: str) -> Column:

@@ -14,19 +14,17 @@ from pyspark.sql import functions as F
 # This code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_NEWTON_STEPS = 200
 # How far above its minimum a fit's objective may be, as a share of that objective.
-_FIT_TOLERANCE = 1e-7
-_STEP_LENGTHS = 0.8 ** np.arange(100)
+_FIT_TOLERANCE = 1e-12
 
 
-def per_row(function: Callable[..., np.ndarray | None]) -> Callable[..., Column]:
-    """A vectorised UDF that calls ``function`` with each row's arrays, for an array of doubles."""
+def per_row(function: Callable, result: str = "array<double>") -> Callable[..., Column]:
+    """A vectorised UDF that calls ``function`` with each row's arrays, for an array or None."""
 
     def run(*columns: pd.Series) -> pd.Series:
         return pd.Series([function(*row) for row in zip(*columns)], dtype=object)
 
-    return F.pandas_udf(run, "array<double>")
+    return F.pandas_udf(run, result)
 
 
 def resampled_ratios(
@@ -40,90 +38,125 @@ def resampled_ratios(
 
 
 def absorption_odds(
-    statuses: np.ndarray, origins: np.ndarray, targets: np.ndarray, shares: np.ndarray
+    statuses: np.ndarray,
+    origins: np.ndarray,
+    targets: np.ndarray,
+    shares: np.ndarray,
+    gains: np.ndarray,
 ) -> np.ndarray:
-    """For each status, the sum over its steps of ``share`` times the odds of the ``target``.
+    """The chance that a walk from each status ends in a gain, by eliminating the last status first.
 
-    A step without a target gains its share outright. Statuses that lead to no gain get exactly 0,
-    which also takes closed loops out of the equations.
+    Closed loops, like all statuses that lead to no gain, get exactly 0.
     """
     origin, target = (pd.Index(statuses).get_indexer(names) for names in (origins, targets))
-    steps = np.zeros((len(statuses), len(statuses) + 1))
-    steps[origin, target] = shares
-    inner, gains = steps[:, :-1], steps[:, -1]
-    live = frontier = gains > 0
-    while frontier.any():
-        frontier = inner[:, frontier].any(axis=1) & ~live
-        live = live | frontier
+    # The columns are the gain, the end of the walk, and the statuses.
+    steps = np.zeros((len(statuses), len(statuses) + 2))
+    steps[origin, target + 2] = shares
+    steps[:, 0] = np.bincount(origin, gains)
+    for last in reversed(range(len(statuses))):
+        onward = steps[last, : last + 2]
+        onward[1] += not onward[1:].any()
+        onward /= onward[1:].sum()
+        leading_here = np.flatnonzero(steps[:last, last + 2])
+        steps[leading_here, : last + 2] += np.outer(steps[leading_here, last + 2], onward)
     odds = np.zeros(len(statuses))
-    odds[live] = np.linalg.solve(np.eye(live.sum()) - inner[np.ix_(live, live)], gains[live])
-    return odds.clip(0, 1)
+    for status, row in enumerate(steps):
+        odds[status] = row[0] + row[2 : status + 2] @ odds[:status]
+    return odds
 
 
 def ridge_weights(spend: np.ndarray, revenue: np.ndarray) -> np.ndarray:
     """The weights of at least 0 that minimise ``|revenue - weights @ spend|^2 + |weights|^2``.
 
-    Each step solves a plain ridge fit for the campaigns with a positive score, and moves towards
-    it. The fit is done when it gives a positive score to exactly those campaigns.
+    An active-set method. Each step ends on the plain ridge fit of some campaigns with a lower
+    objective than before, so no set comes twice. The duality gap says when the fit is done.
     """
     spend = np.stack(spend)
-    residual, scores = revenue, spend @ revenue
-    for _ in range(MAX_NEWTON_STEPS):
-        weighted = scores > 0
-        campaigns, scales, days = np.linalg.svd(spend[weighted], full_matrices=False)
-        loads = days @ revenue * scales / (scales**2 + 1)
-        move = revenue - (loads * scales) @ days - residual
-        aimed = spend @ (residual + move)
-        aimed[weighted] = campaigns @ loads
-        if np.array_equal(aimed > 0, weighted):
-            return aimed.clip(min=0)
-        step = _best_length(revenue, residual, move, _penalties(scores, aimed - scores))
-        residual, scores = residual + step * move, (1 - step) * scores + step * aimed
-    return scores.clip(min=0)
-
-
-def block_weights(spend: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """The weights that a shop's ``residual`` implies for one block of its campaigns."""
-    return (np.stack(spend) @ residual).clip(min=0)
-
-
-def block_curvature(spend: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """The day-by-day products of a block's campaigns that have a weight, flattened."""
-    weighted = np.stack(spend)[block_weights(spend, residual) > 0]
-    return (weighted.T @ weighted).ravel()
-
-
-def block_penalties(spend: np.ndarray, residual: np.ndarray, move: np.ndarray) -> np.ndarray:
-    """A block's summed squared weights after each length of step."""
+    fit = np.zeros(len(spend)), revenue
+    while True:
+        weights, residual = fit
+        wanted = np.where(weights > 0, 0, (spend @ residual).clip(min=0))
+        if wanted @ wanted <= _FIT_TOLERANCE * _objective(*fit):
+            return weights
+        # Letting all wanted campaigns in is much faster, but only letting one in is sure to gain.
+        trial = _plain_fit(spend, revenue, (weights > 0) | (wanted > 0))
+        while (trial[0] < 0).any():
+            trial = _plain_fit(spend, revenue, trial[0] > 0)
+        if _objective(*trial) >= _objective(*fit):
+            best = (wanted**2 / (1 + (spend**2).sum(axis=1))).argmax()
+            trial = _fit_with_one_more(spend, revenue, weights, best)
+        if _objective(*trial) >= _objective(*fit):
+            return weights
+        fit = trial
+
+
+def block_factor(spend: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    """At most a row per day that fit just like a block's campaigns with a weight, flattened."""
     spend = np.stack(spend)
-    return _penalties(spend @ residual, spend @ move)
+    return np.linalg.qr(spend[spend @ residual > 0]).R.ravel()
 
 
-def newton_move(revenue: np.ndarray, residual: np.ndarray, curved: np.ndarray) -> np.ndarray | None:
-    """The Newton step from ``residual``; None once the duality gap shows that the fit is done."""
-    products = curved.reshape(len(revenue), -1)
-    fitted = products @ residual
-    slope = residual + fitted - revenue
-    objective = np.sum((revenue - fitted) ** 2) + residual @ fitted
-    if slope @ slope <= _FIT_TOLERANCE * (objective + 1):
-        return None
-    scales, axes = np.linalg.eigh(products)
-    return -axes @ (axes.T @ slope / (1 + scales.clip(min=0)))
+def newton_target(revenue: np.ndarray, residual: np.ndarray, factors: np.ndarray) -> list:
+    """Fit all blocks' factors: the residual, the curvature on the way there, each block's loads."""
+    rows = np.concatenate(factors).reshape(-1, len(revenue))
+    loads, target = _plain_fit(rows, revenue, np.ones(len(rows), bool))
+    move = target - residual
+    ends = np.cumsum([len(factor) // len(revenue) for factor in factors])
+    return [target, np.array([_objective(rows @ move, move)]), *np.split(loads, ends[:-1])]
 
 
-def take_step(
-    revenue: np.ndarray, residual: np.ndarray, move: np.ndarray, penalties: np.ndarray
-) -> np.ndarray:
-    """The residual after the length of step that lowers the dual objective most."""
-    return residual + _best_length(revenue, residual, move, penalties) * move
-
+def block_scores(
+    spend: np.ndarray, residual: np.ndarray, target: np.ndarray, loads: np.ndarray
+) -> list[np.ndarray]:
+    """A block's scores now and at the target. The loads give them more exactly where they can."""
+    spend = np.stack(spend)
+    scores, aimed = spend @ residual, spend @ target
+    aimed[scores > 0] = np.linalg.qr(spend[scores > 0]).Q @ loads
+    return [scores, aimed]
 
-def _penalties(scores: np.ndarray, change: np.ndarray) -> np.ndarray:
-    return np.array([np.sum(np.maximum(scores + step * change, 0) ** 2) for step in _STEP_LENGTHS])
 
+def newton_step(
+    residual: np.ndarray, target: np.ndarray, curvature: float, kinks: np.ndarray, bends: np.ndarray
+) -> np.ndarray | None:
+    """The best residual on the way to the target; None if it is as good as the present one.
 
-def _best_length(
-    revenue: np.ndarray, residual: np.ndarray, move: np.ndarray, penalties: np.ndarray
-) -> float:
-    misfits = np.sum((residual + np.outer(_STEP_LENGTHS, move) - revenue) ** 2, axis=1)
-    return _STEP_LENGTHS[np.argmin(misfits + penalties)]
+    The dual objective is quadratic between the ``kinks``, where a score changes its sign and the
+    curvature changes by a bend. The search goes no further than the last kink that it is given.
+    """
+    move, lengths = target - residual, np.append(0, kinks)
+    curvatures = np.maximum(np.cumsum(np.append(curvature, bends[:-1])), move @ move)
+    slopes = np.append(0, np.cumsum(curvatures * np.diff(lengths))) - curvature
+    stepped = residual + np.interp(0, slopes, lengths) * move
+    is_there = curvature <= _FIT_TOLERANCE**2 * (target @ target)
+    return None if is_there or np.array_equal(stepped, residual) else stepped
+
+
+def _objective(weights: np.ndarray, residual: np.ndarray) -> float:
+    return weights @ weights + residual @ residual
+
+
+def _plain_fit(spend: np.ndarray, revenue: np.ndarray, free: np.ndarray) -> tuple:
+    """The weights and the residual of a ridge fit in which the ``free`` weights have any sign."""
+    campaigns, scales, days = np.linalg.svd(spend[free], full_matrices=False)
+    shrunk = days @ revenue / (scales**2 + 1)
+    weights = np.zeros(len(spend))
+    weights[free] = campaigns @ (shrunk * scales)
+    # Huge spends would magnify what rounding leaves of one projection, so there are two.
+    unexplained = revenue - days @ revenue @ days
+    unexplained -= days @ unexplained @ days
+    return weights, unexplained + shrunk @ days
+
+
+def _fit_with_one_more(
+    spend: np.ndarray, revenue: np.ndarray, weights: np.ndarray, campaign: int
+) -> tuple:
+    """A step of Lawson and Hanson's method: go towards the plain fit, dropping what reaches 0."""
+    free = weights > 0
+    free[campaign] = True
+    while True:
+        aimed, residual = _plain_fit(spend, revenue, free)
+        if not len(falling := np.flatnonzero(aimed < 0)):
+            return aimed, residual
+        lengths = weights[falling] / (weights[falling] - aimed[falling])
+        weights = (weights + lengths.min() * (aimed - weights)).clip(min=0)
+        free[falling[lengths.argmin()]] = False

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmill.functions.dates import date_literal
 from spendmill.functions.numbers import clamp, ratio
 from spendmill.models import kernels
 from spendmill.operators.ads import campaign_days
@@ -70,35 +72,48 @@ def response_curves(days: DataFrame, min_days: int = 7, settings: Settings = DEF
 
 
 def campaign_curves(
-    ads: DataFrame, orders: DataFrame, recent_days: int = 7, settings: Settings = DEFAULTS
+    ads: DataFrame,
+    orders: DataFrame,
+    as_of: date,
+    recent_days: int = 7,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Fit ``conversations = efficiency * spend ** elasticity`` for the campaigns still running.
 
-    Those are the ones with spend in their shop's last ``recent_days`` of spend; ``date`` is the day
-    after. Elasticity is the shop's, learned from how each campaign's own days differ. Efficiency
-    comes from the recent days. ``conversation_bdt`` is the shop's revenue per conversation.
+    Those are the ones with spend in their shop's last ``recent_days`` of spend up to ``as_of``.
+    Later facts are not used, ``date`` is the day after, and ``days_since_spend`` says how stale
+    the shop's figures are. Elasticity is the shop's, learned from how each campaign's own days
+    differ. Efficiency comes from the recent days. ``conversation_bdt`` is the shop's revenue per
+    conversation.
     """
+    ads = ads.filter(F.col("date") <= date_literal(as_of))
+    orders = orders.filter(F.col("order_date") <= date_literal(as_of))
     days = blend_days(ads, orders, settings).filter("ad_spend_bdt > 0")
     worth = ratio(F.sum("revenue_bdt"), F.expr("sum(conversations) FILTER (WHERE has_orders)"))
     shops = days.groupBy("shop_id").agg(
-        F.date_add(F.max("date"), 1).alias("tomorrow"), worth.alias("conversation_bdt")
+        F.max("date").alias("last_spend"), worth.alias("conversation_bdt")
     )
     spending = campaign_days(ads).filter("spend_bdt > 0")
     daily = attach(spending, shops, ["shop_id"]).selectExpr(
         *CAMPAIGN,
-        "tomorrow AS date",
+        f"DATE '{as_of}' + 1 AS plan_date",
+        f"datediff(DATE '{as_of}', last_spend) AS days_since_spend",
         "conversation_bdt",
-        f"datediff(tomorrow, date) <= {recent_days} AS is_recent",
+        f"datediff(last_spend, date) < {recent_days} AS is_recent",
         "double(spend_bdt) AS spend",
         "double(greatest(conversations, 0)) AS started",
     )
     daily = materialize(daily)
-    recent = attach(daily.filter("is_recent"), _elasticities(daily), ["shop_id"])
-    campaigns = recent.groupBy(*CAMPAIGN, "date", "conversation_bdt", "elasticity").agg(
-        F.avg("spend").alias("recent_spend_bdt"),
-        F.sum("started").alias("started"),
-        F.sum(F.pow("spend", "elasticity")).alias("effort"),
+    of_shop = [F.col("plan_date").alias("date"), "days_since_spend", "conversation_bdt"]
+    known = attach(daily, _elasticities(daily), ["shop_id"])
+    summed = known.groupBy(*CAMPAIGN, *of_shop, "elasticity").agg(
+        F.expr("avg(spend) FILTER (WHERE is_recent) AS recent_spend_bdt"),
+        F.expr("sum(started) FILTER (WHERE is_recent) AS started"),
+        F.expr("sum(pow(spend, elasticity)) FILTER (WHERE is_recent) AS effort"),
+        F.min("spend").alias("least_spend"),
+        F.max("spend").alias("most_spend"),
     )
+    campaigns = summed.filter("effort IS NOT NULL")
     usual = F.expr("greatest(sum(started), 1) / sum(effort) AS usual")
     efficiency = (F.col("started") + PRIOR_CONVERSATIONS) / (
         F.col("effort") + PRIOR_CONVERSATIONS / F.col("usual")
@@ -116,6 +131,7 @@ def split_budget(
     little about spends far from those seen, so each recent share moves towards its best one by a
     factor of at most ``max_shift``, and the shares are then scaled to fill the budget. That budget
     is the largest that is expected to meet the return target, or else the band's lower end.
+    Expected figures are marked ``is_extrapolated`` for a spend outside those the campaign has had.
     """
     targets = settings.targets
     elasticity, efficiency = F.col("elasticity"), F.col("efficiency")
@@ -150,6 +166,8 @@ def split_budget(
         "elasticity",
         conversations.alias("expected_conversations"),
         (conversations * F.col("conversation_bdt")).alias("expected_revenue_bdt"),
+        (~recommended.between(F.col("least_spend"), F.col("most_spend"))).alias("is_extrapolated"),
+        "days_since_spend",
     )
 
 

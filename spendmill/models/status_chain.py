@@ -1,9 +1,13 @@
 """The chance that an order in a status ends up cancelled, as an absorbing Markov chain per shop.
 
-Statuses are free text, so a shop may have any number of them. They are cut into blocks, with the
-busiest together in the first. A pass solves each block exactly, given the present odds of the
-others. That settles a shop with one block at once. For larger ones the odds rise from 0 with each
-pass until they stand still.
+The chain is solved exactly by eliminating statuses: whatever led to one is led on to where it
+leads. Statuses are free text, so a shop may have any number of them. Spark eliminates many that are
+no neighbours at once, the least connected first, until a task can finish the rest. That removes
+about a third of a chain, and nearly all rare statuses, in each pass. Only sums and products of
+positive numbers occur (Grassmann, Taksar and Heyman, 1985), so nearly closed loops lose no digits.
+
+A *step* leads from an open ``status`` to an open ``target``, or to null for the end of the walk.
+It has a ``share`` of the status's moves, of which ``gain`` ends in a cancellation.
 """
 
 from __future__ import annotations
@@ -15,75 +19,114 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.business import is_cancelled
 from spendmill.models import kernels
-from spendmill.operators.groups import attach, top_per_group, with_group_totals
+from spendmill.operators.groups import attach, with_group_totals
 from spendmill.session import materialize, spread
 from spendmill.settings import DEFAULTS, Settings
 
 # The statuses that end an order's way without cancelling it.
 FINAL_STATUSES = ["delivered", "returned"]
-STATUSES_PER_BLOCK = 1_000
-TOLERANCE = 1e-13
+STATUSES_PER_TASK = 1_000
 
 _STATUS = ["shop_id", "status"]
+_TARGET = ["shop_id", "target"]
 
 
 def cancel_odds(
-    moves: DataFrame, block_size: int = STATUSES_PER_BLOCK, settings: Settings = DEFAULTS
+    moves: DataFrame, task_size: int = STATUSES_PER_TASK, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """``cancel_odds`` for each status on either side of a shop's counted ``moves``."""
     moves = materialize(moves.selectExpr("shop_id", "from_status AS status", "to_status", "moves"))
-    odds = materialize(_starting_odds(moves, block_size, settings))
-    settled = []
-    while True:
-        odds = materialize(_solve_blocks(moves, odds))
-        restless = odds.filter(F.col("change") > TOLERANCE).select("shop_id")
-        if restless.isEmpty():
-            every_shop = reduce(DataFrame.unionByName, settled, odds)
-            return every_shop.select(*_STATUS, "moves_out", "cancel_odds")
-        settled.append(attach(odds, restless.distinct(), ["shop_id"], "left_anti"))
-        odds = attach(odds, restless.distinct(), ["shop_id"], "left_semi")
-
-
-def _starting_odds(moves: DataFrame, block_size: int, settings: Settings) -> DataFrame:
-    """1 for cancelled statuses and else 0. Those whose odds are thereby known have no ``block``."""
     ends = moves.selectExpr("shop_id", "stack(2, status, moves, to_status, 0L) AS (status, moves)")
-    statuses = ends.groupBy(*_STATUS).agg(F.sum("moves").alias("moves_out"))
-    busiest = top_per_group(statuses, ["shop_id"], [F.desc("moves_out"), "status"], block_size)
-    blocks = F.ceil(F.count("moves_out") / block_size).alias("blocks")
-    ranked = with_group_totals(statuses, ["shop_id"], blocks).join(
-        busiest.drop("moves_out"), _STATUS, "left"
-    )
     cancelled = is_cancelled(settings, "status")
     is_open = ~cancelled & ~F.col("status").isin(FINAL_STATUSES) & (F.col("moves_out") > 0)
-    block = F.expr("if(position IS NULL, 1 + pmod(xxhash64(status), blocks), 0)")
-    starts = {"block": F.when(is_open, block), "cancel_odds": cancelled.cast("double")}
-    return ranked.withColumns(starts).drop("position")
-
-
-def _solve_blocks(moves: DataFrame, odds: DataFrame) -> DataFrame:
-    """One pass. All moves that leave a block are summed up per status before it is solved."""
-    origins = odds.filter("block IS NOT NULL").select(*_STATUS, "block", "moves_out")
-    targets = odds.selectExpr("shop_id", "status AS to_status", "block AS to_block", "cancel_odds")
-    steps = (
-        moves.join(origins, _STATUS)
-        .join(targets, ["shop_id", "to_status"])
-        .groupBy(*_STATUS, "block", F.expr("if(block = to_block, to_status, NULL) AS target"))
-        .agg(F.expr("sum(if(block = to_block, 1, cancel_odds) * moves / moves_out) AS share"))
+    counted = ends.groupBy(*_STATUS).agg(F.sum("moves").alias("moves_out"))
+    statuses = materialize(counted.withColumns({"is_open": is_open, "cancelled": cancelled}))
+
+    steps, small, eliminated = materialize(_first_steps(moves, statuses)), [], []
+    while not (large := _large_shops(steps, task_size)).isEmpty():
+        small.append(attach(steps, large, ["shop_id"], "left_anti"))
+        gone, steps = _eliminate(attach(steps, large, ["shop_id"], "left_semi"), len(eliminated))
+        eliminated.append(gone)
+    odds = _solve_in_tasks(reduce(DataFrame.unionByName, small, steps))
+    for gone in reversed(eliminated):
+        odds = materialize(odds)
+        odds = odds.unionByName(_from_targets(gone, odds))
+    return statuses.join(odds, _STATUS, "left").selectExpr(
+        *_STATUS, "moves_out", "least(coalesce(odds, double(cancelled)), 1D) AS cancel_odds"
     )
-    solve = kernels.per_row(kernels.absorption_odds)
-    solved = (
-        spread(steps, "shop_id", "block")
-        .groupBy("shop_id", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("status", "target", "share"))).alias("steps"))
-        .withColumn("status", F.array_distinct("steps.status"))
-        .withColumn("solved", solve("status", "steps.status", "steps.target", "steps.share"))
-        .select("shop_id", F.inline_outer(F.arrays_zip("status", "solved")))
+
+
+def _first_steps(moves: DataFrame, statuses: DataFrame) -> DataFrame:
+    from_open = moves.join(statuses.filter("is_open"), _STATUS, "left_semi")
+    targets = statuses.withColumnRenamed("status", "to_status")
+    steps = from_open.join(targets, ["shop_id", "to_status"]).selectExpr(
+        *_STATUS,
+        "if(is_open, to_status, NULL) AS target",
+        "double(moves) AS share",
+        "if(cancelled, double(moves), 0D) AS gain",
+    )
+    return _merged(steps)
+
+
+def _merged(steps: DataFrame) -> DataFrame:
+    """One step per status and target. Staying put decides nothing, so it gets no share."""
+    onward = steps.withColumns(
+        {
+            "target": F.nullif("target", "status"),
+            "share": F.expr("if(target = status, 0D, share)"),
+        }
     )
-    return odds.join(solved, _STATUS, "left").selectExpr(
+    sums = (F.sum(name).alias(name) for name in ("share", "gain"))
+    return onward.groupBy(*_STATUS, "target").agg(*sums)
+
+
+def _large_shops(steps: DataFrame, task_size: int) -> DataFrame:
+    sizes = steps.select(*_STATUS).distinct().groupBy("shop_id").count()
+    return sizes.filter(F.col("count") > task_size).select("shop_id")
+
+
+def _eliminate(steps: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The steps of the statuses that rank below all their neighbours, and those that are left."""
+    links = steps.selectExpr("shop_id", "stack(2, status, target, target, status) (status, target)")
+    rank = F.struct(F.floor(F.log2(F.count("*") + 1)), F.xxhash64("status", F.lit(seed)), "status")
+    ranks = links.filter("status IS NOT NULL").groupBy(*_STATUS).agg(rank.alias("rank"))
+    beside = attach(links, ranks.toDF(*_TARGET, "rival"), _TARGET)
+    rivals = beside.groupBy(*_STATUS).agg(F.min("rival").alias("rival"))
+    chosen = ranks.join(rivals, _STATUS, "left").filter("rival IS NULL OR rank < rival")
+
+    leaving = attach(steps, chosen.select(*_STATUS), _STATUS, "left_semi")
+    # A status with no way out is a closed loop, which ends the walk without a gain.
+    gone = with_group_totals(leaving, _STATUS, F.sum("share").alias("whole")).selectExpr(
         *_STATUS,
-        "moves_out",
-        "blocks",
-        "block",
-        "if(blocks > 1, solved - cancel_odds, 0) AS change",
-        "coalesce(solved, cancel_odds) AS cancel_odds",
+        "if(whole > 0, target, NULL) AS target",
+        "if(whole > 0, share / whole, 1D) AS share",
+        "if(whole > 0, gain / whole, 0D) AS gain",
+    )
+    gone = materialize(gone)
+    onward = gone.selectExpr("shop_id", "status AS target", "struct(target, share, gain) AS next")
+    bridged = steps.join(gone, _STATUS, "left_anti").join(onward, _TARGET, "left")
+    left = bridged.selectExpr(
+        *_STATUS,
+        "if(next IS NULL, target, next.target) AS target",
+        "share * coalesce(next.share, 1D) AS share",
+        "coalesce(share * next.gain, gain) AS gain",
+    )
+    return gone, materialize(_merged(left))
+
+
+def _solve_in_tasks(steps: DataFrame) -> DataFrame:
+    fields = ["status", "target", "share", "gain"]
+    solve = kernels.per_row(kernels.absorption_odds)
+    return (
+        spread(steps, "shop_id")
+        .groupBy("shop_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("steps"))
+        .withColumn("status", F.array_distinct("steps.status"))
+        .withColumn("odds", solve("status", *(f"steps.{name}" for name in fields)))
+        .select("shop_id", F.inline_outer(F.arrays_zip("status", "odds")))
     )
+
+
+def _from_targets(gone: DataFrame, odds: DataFrame) -> DataFrame:
+    known = gone.join(odds.withColumnRenamed("status", "target"), _TARGET, "left")
+    return known.groupBy(*_STATUS).agg(F.expr("sum(coalesce(share * odds, gain)) AS odds"))

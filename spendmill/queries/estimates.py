@@ -28,9 +28,11 @@ def campaign_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return contribution.campaign_weights(*read_facts(spark, data_dir))
 
 
-def budget_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's budget for its next day, spread over its running campaigns to bring the most."""
-    return response.split_budget(response.campaign_curves(*read_facts(spark, data_dir)))
+def budget_recommendations(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 2, 29)
+) -> DataFrame:
+    """Each shop's budget for the day after ``as_of``, spread over its campaigns to bring most."""
+    return response.split_budget(response.campaign_curves(*read_facts(spark, data_dir), as_of))
 
 
 def revenue_forecast(

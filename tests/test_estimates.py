@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from spendmill.models import status_chain
 from spendmill.models.cancellations import cancellation_scores
 from spendmill.models.contribution import campaign_weights
 from spendmill.models.forecast import forecast_week
+from spendmill.models.kernels import ridge_weights
 from spendmill.models.response import campaign_curves, return_intervals, split_budget
 from spendmill.models.segments import segment_ads
 from spendmill.models.status_chain import cancel_odds
@@ -25,6 +28,7 @@ from tests.compare import assert_matches_sql, assert_same, connect, rows_of
 
 on_both = pytest.mark.parametrize("data", ["awkward", "sample"])
 
+MOVES = "shop_id bigint, from_status string, to_status string, moves bigint"
 DAILY_SPEND = f"""
 SELECT shop_id, date, campaign_name, sum(spend_bdt) AS spend, sum(conversations) AS started
 FROM {CAMPAIGN_ROWS} GROUP BY ALL
@@ -118,6 +122,56 @@ def test_a_shop_too_large_for_one_block_gets_the_optimum_too(spark, data_dirs, d
     assert_ridge_optimum(fitted.toArrow().to_pandas(), database)
 
 
+def heavy_tailed_shop(seed: int, campaigns: int, days: int) -> tuple[np.ndarray, np.ndarray]:
+    dice = np.random.default_rng(seed)
+    spend = dice.lognormal(11.5, 2.5, (campaigns, days)) * (dice.random((campaigns, days)) < 0.7)
+    return spend.round(), dice.lognormal(11, 1.5, days).round()
+
+
+def ridge_objective(spend: np.ndarray, revenue: np.ndarray, weights: np.ndarray) -> float:
+    return len(revenue) * np.var(revenue - weights @ spend) + 1e6 * weights @ weights
+
+
+def least_ridge_objective(spend: np.ndarray, revenue: np.ndarray) -> float:
+    """By textbook non-negative least squares, with the penalty written as further rows."""
+    matrix = np.vstack([spend.T - spend.mean(axis=1), 1000 * np.eye(len(spend))])
+    scales = np.linalg.norm(matrix, axis=0)
+    matrix, wanted = matrix / scales, np.append(revenue - revenue.mean(), np.zeros(len(spend)))
+    point, free = np.zeros(len(spend)), np.zeros(len(spend), bool)
+    while (slopes := np.where(free, 0, (wanted - matrix @ point) @ matrix)).max() > 1e-7:
+        free[slopes.argmax()] = True
+        while True:
+            aim = np.zeros(len(spend))
+            aim[free] = np.linalg.lstsq(matrix[:, free], wanted)[0]
+            if (aim >= 0).all():
+                break
+            length, blocked = min((point[n] / (point[n] - aim[n]), n) for n in np.where(aim < 0)[0])
+            point, free[blocked] = point + length * (aim - point), False
+        point = aim
+    return ridge_objective(spend, revenue, point / scales)
+
+
+@pytest.mark.parametrize(("campaigns", "days"), [(30, 14), (60, 14), (70, 30), (159, 77)])
+def test_a_task_fits_heavy_tailed_shops_with_more_campaigns_than_days(campaigns, days):
+    for seed in range(8):
+        spend, revenue = heavy_tailed_shop(seed, campaigns, days)
+        centred = (spend - spend.mean(axis=1, keepdims=True)) / 1000
+        weights = ridge_weights(centred, revenue - revenue.mean()) / 1000
+        least = least_ridge_objective(spend, revenue)
+        assert weights.min() >= 0
+        assert ridge_objective(spend, revenue, weights) == pytest.approx(least, rel=1e-6)
+
+
+def test_blocks_fit_a_heavy_tailed_shop_just_as_well(spark):
+    spend, revenue = heavy_tailed_shop(1, 30, 14)
+    ads = [ad(int(n), spend[c, n], name=f"{c:02}") for c, n in np.ndindex(spend.shape)]
+    orders = [order(str(n), n, paid) for n, paid in enumerate(revenue)]
+    facts = frame(spark, ADS, ads), frame(spark, ORDERS, orders)
+    fitted = rows_of(campaign_weights(*facts, cells_per_block=100), "campaign_name", "weight")
+    found = ridge_objective(spend, revenue, np.array([weight for _, weight in fitted]))
+    assert found == pytest.approx(least_ridge_objective(spend, revenue), rel=1e-6)
+
+
 def walked_odds(moves: list[tuple]) -> list[tuple]:
     """The odds after 2 ** 40 moves, by squaring each shop's matrix of one move."""
     odds = []
@@ -143,8 +197,8 @@ def test_cancel_odds_equal_those_of_a_very_long_walk(results, database, query, d
     assert_same(rows_of(results(query, data)), walked_odds(moves))
 
 
-@pytest.mark.parametrize("block_size", [4, 1000])
-def test_cancel_odds_with_long_loops_dead_ends_and_rare_statuses(spark, block_size):
+@pytest.mark.parametrize("task_size", [1, 1000])
+def test_cancel_odds_with_long_loops_dead_ends_and_rare_statuses(spark, task_size):
     moves = [
         *[(1, "new", "packed", 10**6), (1, "packed", "new", 10**6), (1, "new", "cancelled", 1)],
         *[(1, "packed", "delivered", 2), (1, "delivered", "cancelled", 9), (1, "new", "a", 1)],
@@ -153,12 +207,25 @@ def test_cancel_odds_with_long_loops_dead_ends_and_rare_statuses(spark, block_si
         *((2, "new", f"note {n}", 1) for n in range(12)),
         *((2, f"note {n}", ["new", "cancelled", "lost"][n % 3], 1) for n in range(12)),
     ]
-    schema = "shop_id bigint, from_status string, to_status string, moves bigint"
-    odds = rows_of(cancel_odds(spark.createDataFrame(moves, schema), block_size))
+    odds = rows_of(cancel_odds(spark.createDataFrame(moves, MOVES), task_size))
     assert_same(odds, walked_odds(moves))
     assert {row[3] for row in odds if row[1] in ("a", "b", "delivered", "lost")} == {0}
 
 
+def test_a_long_chain_and_a_nearly_closed_loop_are_solved_in_few_passes(spark, monkeypatch):
+    places = ["delivered", *map(str, range(1, 5000)), "cancelled"]
+    moves = [(1, places[n], places[n + step], 1) for n in range(1, 5000) for step in (-1, 1)]
+    moves += [(2, str(n), str((n + 1) % 1500), 10**15) for n in range(1500)]
+    moves += [(2, "7", "cancelled", 1), (2, "900", "returned", 3)]
+    counted = Mock(wraps=status_chain._eliminate)
+    monkeypatch.setattr(status_chain, "_eliminate", counted)
+    odds = cancel_odds(spark.createDataFrame(moves, MOVES)).filter("moves_out > 0")
+    expected = [(1, str(n), n / 5000) for n in range(1, 5000)]
+    expected += [(2, str(n), 0.25) for n in range(1500)]
+    assert_same(rows_of(odds.drop("moves_out")), expected)
+    assert counted.call_count <= 6
+
+
 @on_both
 @pytest.mark.parametrize("query", ["ad_segments"])
 def test_segments_are_tight_and_numbered_by_click_through(results, database, query, data):
@@ -265,7 +332,7 @@ def test_forecast_continues_a_weekly_pattern_and_never_looks_ahead(spark):
 @pytest.mark.parametrize("query", ["budget_recommendations"])
 def test_budgets_lie_in_the_band_and_beat_the_recent_split_without_a_leap(results, query, data):
     plans = results(query, data).to_pandas()
-    assert plans.shop_id.nunique() >= 4
+    assert plans.shop_id.nunique() >= 4 and set(plans.date) == {day(1)}
     for _, plan in plans.groupby("shop_id"):
         budget, spend = plan.shop_budget_bdt.iloc[0], plan.recommended_bdt
         assert 9_500 <= budget <= 12_500 and spend.sum() == pytest.approx(budget)
@@ -276,7 +343,7 @@ def test_budgets_lie_in_the_band_and_beat_the_recent_split_without_a_leap(result
 
 
 def test_without_a_limit_on_shifts_no_other_split_brings_more(spark, data_dirs):
-    curves = campaign_curves(*read_facts(spark, data_dirs["awkward"]))
+    curves = campaign_curves(*read_facts(spark, data_dirs["awkward"]), day(0))
     for _, plan in split_budget(curves, max_shift=np.inf).toPandas().groupby("shop_id"):
         budget, spend = plan.shop_budget_bdt.iloc[0], plan.recommended_bdt.to_numpy()
         others = spend * np.random.default_rng(0).lognormal(0, 0.2, (500, len(spend)))
@@ -289,11 +356,12 @@ def test_budget_follows_a_known_response(spark):
     spends = {n: 400 + 300 * (n % 5) for n in range(-29, 1)}
     ads = [ad(n, s, round(0.5 * s**0.6, 4), "Weak") for n, s in spends.items()]
     ads += [ad(n, s, round(1.0 * s**0.6, 4), "Strong") for n, s in spends.items()]
-    ads += [ad(-20, 500, 400, "Stopped")]
+    ads += [ad(-20, 500, 400, "Stopped"), ad(31, 500, 400, "Not yet known")]
     orders = [order(str(n), n, paid=10**5) for n in spends]
-    curves = campaign_curves(frame(spark, ADS, ads), frame(spark, ORDERS, orders))
+    curves = campaign_curves(frame(spark, ADS, ads), frame(spark, ORDERS, orders), day(30))
     strong, weak = split_budget(curves, max_shift=np.inf).orderBy("campaign_name").collect()
-    assert (strong.date, strong.shop_budget_bdt) == (day(1), 12_500)
+    assert (strong.date, strong.shop_budget_bdt) == (day(31), 12_500)
+    assert (strong.days_since_spend, strong.is_extrapolated) == (30, True)
     assert strong.elasticity == pytest.approx(0.6, abs=1e-4)
     assert strong.recommended_bdt / weak.recommended_bdt == pytest.approx(2**2.5, rel=0.15)
 
@@ -301,7 +369,7 @@ def test_budget_follows_a_known_response(spark):
 @pytest.mark.parametrize("data", ["sample"])
 def test_campaign_curves_beat_the_recent_mean_on_unseen_days(spark, data_dirs, database, data):
     ads, orders = read_facts(spark, data_dirs[data])
-    curves = campaign_curves(ads.filter("date <= '2024-02-22'"), orders).drop("date").toPandas()
+    curves = campaign_curves(ads, orders, date(2024, 2, 22)).drop("date").toPandas()
     days = database.sql(DAILY_SPEND).df().query("spend > 0")
     recent = days.query("'2024-02-16' <= date <= '2024-02-22'")
     means = recent.groupby(["shop_id", "campaign_name"]).agg(naive=("started", "mean"))
