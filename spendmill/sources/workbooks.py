@@ -6,12 +6,14 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendmill.functions.cells import cells_in, columns_of, contains_any
+from spendmill.operators.groups import attach
+from spendmill.session import materialize
 from spendmill.sources import xlsx
 from spendmill.tables import FILE_COLUMNS
 
@@ -24,12 +26,13 @@ _SHEET_ROW = pa.struct(
         "sheet_name": pa.string(),
         "position": pa.int32(),
         "row_no": pa.int32(),
+        "columns": pa.list_(pa.int32()),
         "texts": pa.list_(pa.string()),
         "is_number": pa.list_(pa.bool_()),
         "error": pa.string(),
     }
 )
-_ROWS_PER_BATCH = 10_000
+_BATCH_SIZE = 4 << 20
 
 # The unpacking code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -39,25 +42,32 @@ def sheet_rows(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
     """One row per non-empty row of each workbook's data sheet, after the file's own columns.
 
     ``row_no`` is the row's place on the sheet and ``position`` its place among the non-empty
-    rows. ``texts`` and ``is_number`` have an entry per column, null for an empty cell. A file that
-    is no readable workbook gives a single row that has only an ``error``.
+    rows. ``columns``, ``texts`` and ``is_number`` have an entry per filled cell. A file that is no
+    readable workbook gives a single row that has only an ``error``.
     """
 
+    def pieces(content: bytes) -> Iterator[list]:
+        try:
+            name, rows = xlsx.read_sheet(content, sheet)
+        except xlsx.READ_ERRORS as error:
+            yield [{"error": f"{type(error).__name__}: {error}"}]
+            return
+        piece, size = [], 0
+        for position, row in rows:
+            piece.append((name, position, *row, None))
+            if (size := size + row.size) >= _BATCH_SIZE:
+                yield piece
+                piece, size = [], 0
+        yield piece
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             described = batch.drop_columns("content")
             for index, content in enumerate(batch["content"]):
-                try:
-                    name, rows = xlsx.read_sheet(content.as_py(), sheet)
-                    found = [(name, at, *row, None) for at, row in enumerate(rows, start=1)]
-                except xlsx.READ_ERRORS as error:
-                    found = [{"error": f"{type(error).__name__}: {error}"}]
-                for start in range(0, len(found), _ROWS_PER_BATCH):
-                    piece = pa.array(found[start : start + _ROWS_PER_BATCH], _SHEET_ROW)
-                    file = described.take([index] * len(piece))
-                    yield pa.record_batch(
-                        file.columns + piece.flatten(), file.schema.names + _SHEET_ROW.names
-                    )
+                for piece in filter(None, pieces(content.as_py())):
+                    file, rows = described.take([index] * len(piece)), pa.array(piece, _SHEET_ROW)
+                    names = file.schema.names + _SHEET_ROW.names
+                    yield pa.record_batch(file.columns + rows.flatten(), names)
 
     schema = StructType(
         [*(files.schema[name] for name in FILE_COLUMNS), *from_arrow_schema(pa.schema(_SHEET_ROW))]
@@ -67,36 +77,46 @@ def sheet_rows(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
 
 def sheet_cells(rows: DataFrame) -> DataFrame:
     """``sheet_rows`` with one row per non-empty cell."""
-    cells = rows.selectExpr("*", "posexplode(texts) AS (index, cell)").filter("cell IS NOT NULL")
-    place = ["row_no", "index + 1 AS col_no", "sheet_name"]
-    return cells.selectExpr("file_id", *place, "cell", "is_number[index] AS is_number")
+    cell = "inline(arrays_zip(columns, texts, is_number)) AS (col_no, cell, is_number)"
+    cells = rows.selectExpr("file_id", "row_no", "sheet_name", cell)
+    return cells.select("file_id", "row_no", "col_no", "sheet_name", "cell", "is_number")
 
 
 def promote_header(rows: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
     """Key the ``sheet_rows`` after each header row by it, like the rows of a CSV report.
 
     The header row is the first that mentions ``HEADER_MARK``, or else the first of all. Of a
-    repeated header the leftmost counts. Rows with an ``error`` pass through. A window holds one
-    sheet, which the file format limits to about a million rows.
+    repeated header the leftmost counts. Rows with an ``error`` pass through. The rows are stored
+    first, so that workbooks are unpacked once and no sheet has to come together in a task.
     """
-    texts = F.col("texts")
-    marked = F.exists(texts, lambda text: contains_any(text, [HEADER_MARK]))
-    headers = F.array_distinct(F.array_compact(texts))
-    as_header = F.struct(
-        (~marked).alias("unmarked"),
-        "position",
-        "row_no",
+    rows = materialize(rows)
+    marked = F.exists("texts", lambda text: contains_any(text, [HEADER_MARK]))
+    candidates = rows.filter((F.col("position") == 1) | marked).groupBy("file_id")
+    ranked = F.struct((~marked).alias("unmarked"), "position", "row_no", "columns", "texts")
+    headers = F.array_distinct("first.texts")
+
+    def columns_under(names: Column | Sequence[str]) -> Column:
+        return cells_in(F.col("first.columns"), columns_of("first.texts", names))
+
+    def cells_at(numbers: str) -> Column:
+        # Where a row has no gap before a column, the cell is found without a search.
+        index = "if(get(columns, n - 1) = n, n, int(array_position(columns, n))) - 1"
+        return F.expr(f"transform({numbers}, n -> get(texts, {index}))")
+
+    found = candidates.agg(F.min(ranked).alias("first")).select(
+        "file_id",
+        F.col("first.position").alias("header_position"),
+        F.col("first.row_no").alias("header_row"),
         headers.alias("headers"),
-        columns_of(texts, headers).alias("columns"),
-        columns_of(texts, wanted).alias("wanted_columns"),
+        columns_under(headers).alias("header_columns"),
+        columns_under(wanted).alias("wanted_columns"),
     )
-    candidate = F.when((F.col("position") == 1) | marked, as_header)
-    headed = rows.withColumn("header", F.min(candidate).over(Window.partitionBy("file_id")))
-    return headed.filter("position > header.position OR error IS NOT NULL").select(
+    headed = attach(rows, found, ["file_id"], "left")
+    return headed.filter("position > header_position OR error IS NOT NULL").select(
         *FILE_COLUMNS,
-        F.expr("bigint(position - header.position) AS row_seq"),
-        F.map_from_arrays("header.headers", cells_in(texts, "header.columns")).alias("cells"),
-        cells_in(texts, "header.wanted_columns").alias("known"),
-        F.col("header.row_no").alias("header_row"),
+        F.expr("bigint(position - header_position) AS row_seq"),
+        F.map_from_arrays("headers", cells_at("header_columns")).alias("cells"),
+        cells_at("wanted_columns").alias("known"),
+        "header_row",
         "error",
     )

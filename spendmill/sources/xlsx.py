@@ -7,7 +7,9 @@ import posixpath
 import re
 import zipfile
 import zlib
+from bisect import bisect
 from collections.abc import Iterator
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -28,36 +30,64 @@ MAX_COLUMNS = 16_384
 # Control characters and the underscore that would start such a sequence, as in ``_x000D_``.
 _ESCAPED = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
-Row = tuple[int, list[str | None], list[bool | None]]
+# Rows are kept from the first reading while they are within this size.
+_KEPT_SIZE = 16 << 20
+_CELL_SIZE = 100
 
 
-def read_sheet(content: bytes, preferred: str) -> tuple[str, list[Row]]:
+class Row(NamedTuple):
+    """A row's filled cells from left to right: column number, text, and whether it is a number."""
+
+    row_no: int
+    columns: tuple[int, ...]
+    texts: tuple[str, ...]
+    is_number: tuple[bool, ...]
+
+    @property
+    def size(self) -> int:
+        """Roughly the bytes that it takes in memory."""
+        return sum(map(len, self.texts)) + _CELL_SIZE * len(self.texts)
+
+
+def read_sheet(content: bytes, preferred: str) -> tuple[str, Iterator[tuple[int, Row]]]:
     """The name and the rows of the ``preferred`` sheet, or else of the first in tab order.
 
-    Rows come in sheet order, each with its number, the text in each column and whether that is a
-    number. Empty cells are None, and empty rows are left out.
+    Each row that has a cell comes with its position among those in sheet order, and of a repeated
+    row number the last counts. The whole sheet is read before this returns, so damage anywhere
+    raises here. A large sheet is then read again instead of being held.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book = _by_kind(_links(archive, "")).get("officeDocument", "xl/workbook.xml")
-        links = _links(archive, book)
-        sheets = {
-            sheet.get("name"): link
-            for sheet in _elements(archive, book, "sheet")
-            for attribute, link in sheet.items()
-            if attribute.endswith("}id")
-        }
-        name = preferred if preferred in sheets else list(sheets)[0]
-        strings = _by_kind(links).get("sharedStrings")
-        shared = [_text(item) for item in _elements(archive, strings, "si")] if strings else []
-        return name, _rows(_elements(archive, links[sheets[name]][1], "row"), shared)
-
-
-def _rows(elements: Iterator[Element], shared: list[str]) -> list[Row]:
-    rows: dict[int, Row] = {}
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    book = _by_kind(_links(archive, "")).get("officeDocument", "xl/workbook.xml")
+    links = _links(archive, book)
+    sheets = {
+        sheet.get("name"): link
+        for sheet in _elements(archive, book, "sheet")
+        for attribute, link in sheet.items()
+        if attribute.endswith("}id")
+    }
+    name = preferred if preferred in sheets else list(sheets)[0]
+    strings = _by_kind(links).get("sharedStrings")
+    shared = [_text(item) for item in _elements(archive, strings, "si")] if strings else []
+
+    def rows() -> Iterator[Row]:
+        return _rows(_elements(archive, links[sheets[name]][1], "row"), shared)
+
+    last_index, kept, size = {}, [], 0
+    for index, row in enumerate(rows()):
+        last_index[row.row_no] = index
+        if (size := size + row.size) <= _KEPT_SIZE:
+            kept.append(row)
+    numbers = sorted(last_index)
+    again = enumerate(kept if size <= _KEPT_SIZE else rows())
+    counting = (row for index, row in again if last_index[row.row_no] == index)
+    return name, ((bisect(numbers, row.row_no), row) for row in counting)
+
+
+def _rows(elements: Iterator[Element], shared: list[str]) -> Iterator[Row]:
     row_no = 0
     for row in elements:
         row_no, col_no = int(row.get("r", row_no + 1)), 0
-        namespace, texts, is_number = row.tag.removesuffix("row"), {}, {}
+        namespace, cells = row.tag.removesuffix("row"), {}
         for cell in row.findall(f"{namespace}c"):
             col_no = _column_number(cell.get("r", "").rstrip("0123456789")) or col_no + 1
             if not (0 < row_no <= MAX_ROWS and 0 < col_no <= MAX_COLUMNS):
@@ -70,11 +100,9 @@ def _rows(elements: Iterator[Element], shared: list[str]) -> list[Row]:
             elif text and kind == "b":
                 text = "true" if text == "1" else "false"
             if text:
-                texts[col_no], is_number[col_no] = text, kind == "n"
-        if texts:
-            columns = range(1, max(texts) + 1)
-            rows[row_no] = (row_no, [*map(texts.get, columns)], [*map(is_number.get, columns)])
-    return [rows[number] for number in sorted(rows)]
+                cells[col_no] = (col_no, text, kind == "n")
+        if cells:
+            yield Row(row_no, *zip(*sorted(cells.values())))
 
 
 def _column_number(letters: str) -> int:
