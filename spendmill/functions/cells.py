@@ -53,14 +53,18 @@ def parse_json(text: Column | str, data_type: str) -> Column:
     """JSON text as ``data_type``; null unless the whole text is one such value.
 
     ``from_json`` alone overlooks whatever follows the value and takes an object for an array of
-    one, so the text is parsed as the first of two array elements. Numbers with a fraction are
-    quoted first, because they would otherwise pass through a double and lose their digits.
+    one, so the text is parsed as the first element of an array, before some nulls. A text that
+    closes this array itself cuts them off, and they are more than it has commas to make up for.
+    Numbers with a fraction are quoted first, because they would otherwise pass through a double
+    and lose their digits.
     """
     has_fraction = F.regexp_like(text, F.lit(rf":\s*+{_FRACTION}"))
     quoted = F.when(has_fraction, F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"'))
-    pair = F.concat(F.lit("["), F.coalesce(quoted, text), F.lit(",null]"))
-    parsed = F.from_json(pair, f"array<{data_type}>", _STRICT_JSON)
-    return once(parsed, lambda both: F.when(F.array_size(both) == 2, both[0]))
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    nulls = F.when(F.contains(text, F.lit("]")), commas + 1).otherwise(1)
+    padded = F.concat(F.lit("["), F.nvl(quoted, text), F.repeat(F.lit(",null"), nulls), F.lit("]"))
+    parsed = F.from_json(padded, f"array<{data_type}>", _STRICT_JSON)
+    return once(parsed, lambda values: F.when(F.array_size(values) == nulls + 1, values[0]))
 
 
 def payload_cells(payload: Column | str) -> Column:

@@ -18,14 +18,14 @@ def expand_batches(batches: DataFrame, feed: Feed) -> DataFrame:
     null, and the column is named in ``failed_columns``. A body that is no well-formed array of
     objects gives a single row that is marked ``unreadable``.
     """
-    # A variant keeps apart what text would blur: 1e3 from "1e3", and true from "true".
-    element = ", ".join(
-        f"{name}: {'string' if kind in ('string', 'date') else 'variant'}"
-        for name, kind in feed.fields.items()
-    )
+    # Values are read as text, which would blur 1e3 with "1e3" and true with "true". So a string
+    # in the place of a number or a flag keeps its opening quote.
+    strict = "|".join(name for name, kind in feed.fields.items() if kind not in ("string", "date"))
+    body = F.regexp_replace("body", rf'[{{,]\s*+"(?:{strict})"\s*+:\s*+"', r'$0\\"')
+    element = ", ".join(f"{name}: string" for name in feed.fields)
     batch = ["batch_id", "shop_id", "sent_at"]
     parsed = batches.filter(F.col("feed") == feed.name).select(
-        *batch, parse_json("body", f"array<struct<{element}>>").alias("elements")
+        *batch, parse_json(body, f"array<struct<{element}>>").alias("elements")
     )
     judged = parsed.withColumn(
         "unreadable", F.expr("coalesce(exists(elements, e -> e IS NULL), true)")
@@ -37,7 +37,7 @@ def expand_batches(batches: DataFrame, feed: Feed) -> DataFrame:
         *batch,
         "unreadable",
         "bigint(index + 1) AS row_seq",
-        *(f"{_text(name, kind)} AS {name}_text" for name, kind in feed.fields.items()),
+        *(f"element.{name} AS {name}_text" for name in feed.fields),
     )
     typed = texts.withColumns(
         {name: _READERS[kind](F.col(f"{name}_text")) for name, kind in feed.fields.items()}
@@ -54,15 +54,9 @@ def expand_batches(batches: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _text(name: str, kind: str) -> str:
-    """A field as text: itself for text and dates, and otherwise its JSON with any quotes."""
-    field = f"element.{name}"
-    return field if kind in ("string", "date") else f"nullif(to_json({field}), 'null')"
-
-
 def _digits(json_text: Column) -> Column:
     """The digits of a JSON number, or of a string that holds only a plain decimal number."""
-    is_number = json_text.rlike(rf'^(?:{NUMBER}|"{PLAIN_NUMBER}")\z')
+    is_number = json_text.rlike(rf'^(?:{NUMBER}|"{PLAIN_NUMBER})\z')
     return F.when(is_number, F.btrim(json_text, F.lit('"')))
 
 
