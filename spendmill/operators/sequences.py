@@ -52,6 +52,10 @@ class Line:
         changed = ~F.struct(*columns).eqNullSafe(F.col("previous"))
         return self.previous(rows, *columns).withColumn("changed", changed).drop("previous")
 
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """Keep one of the rows that have the same place in their group."""
+        return self.mark_changes(rows, *self.order).filter("changed").drop("changed")
+
     @property
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy(*self.order)
@@ -100,20 +104,20 @@ def in_order(
 ) -> DataFrame:
     """Apply ``transform``, which looks along each key's rows with the ``Line`` that it is given.
 
-    Keys must not be null. Rows equal in key and order must be copies, and the transform must not
-    depend on how many of them it sees. It may add columns and drop rows, but must keep the columns
-    that it was given. Finding the hot groups runs a Spark job.
+    Keys must not be null. Rows equal in key and order must be copies, of which the transform sees
+    one. It may add columns and drop rows, but must keep the columns that it was given. Finding the
+    hot groups runs a Spark job.
     """
-    hot = _hot_groups(rows, key)
+    line, hot = Line(key, order), _hot_groups(rows, key)
     (hot_rows,) = hot.agg(F.sum("size")).first()
     if not hot_rows:
-        return transform(rows, Line(key, order))
+        return transform(line.without_copies(rows), line)
     # Both parts must agree on which groups are hot, also when a task is run again.
     hot = materialize(hot.select(*key))
     slices = max(task_count(rows.sparkSession), math.ceil(hot_rows / ROWS_PER_SLICE))
     ranged = attach(rows, hot, key, "left_semi").distinct().repartitionByRange(slices, *key, *order)
     sliced = transform(ranged.withColumn("slice", F.spark_partition_id()), SlicedLine(key, order))
-    whole = transform(attach(rows, hot, key, "left_anti"), Line(key, order))
+    whole = transform(line.without_copies(attach(rows, hot, key, "left_anti")), line)
     return whole.unionByName(sliced.drop("slice"))
 
 

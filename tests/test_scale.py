@@ -73,6 +73,8 @@ def test_one_huge_group_is_worked_on_in_many_tasks(spark):
     places = [None, *range(40_000), None]
     assert [v for v, _ in hot] == [[n, n + 1, places[n], places[n + 2]] for n in range(40_000)]
     assert len({task for _, task in hot}) > 1 and len(found) == 50_000
+    calm = in_order(rows.filter("place < 2"), ["key"], ["place"], look_around)
+    assert rows_of(calm, "place", "position") == [(0, 1), (1, 2)]
 
 
 def test_spark_can_split_the_hot_key_when_group_totals_are_joined_back(spark, plan_of):
