@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,7 @@ SESSION_CONFIG = {
 }
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+_roots: dict[tuple[str, str], str] = {}
 
 
 def build_session(config: dict[str, str] | None = None) -> SparkSession:
@@ -113,12 +115,15 @@ def _is_one_machine(spark: SparkSession) -> bool:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """Our folder under ``spark.checkpoint.dir``, which only a single machine may leave unset."""
+    """This application's folder under ``spark.checkpoint.dir``. It is removed at the end.
+
+    Only a single machine may leave the setting unset.
+    """
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not _is_one_machine(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder shared by the cluster.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendmill-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/spendmill"
+    if not shared and not _is_one_machine(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder shared by the cluster.")
+    place = (context.applicationId, shared or Path(tempfile.gettempdir()).as_uri())
+    if place not in _roots:
+        _roots.setdefault(place, Folder(spark, place[1]).subfolder_until_exit("spendmill"))
+    return _roots[place]

@@ -16,7 +16,8 @@ class Folder:
         self._jvm = spark._jvm
         self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._config = spark._jsc.hadoopConfiguration()
+        self._files = self._path.getFileSystem(self._config)
 
     @property
     def uri(self) -> str:
@@ -61,6 +62,12 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def copy_in(self, path: str, name: str) -> None:
+        """Copy one file from any file system into the folder, under a name that is still free."""
+        source, copy = self._new_path(path), self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        origin = source.getFileSystem(self._config)
+        copy(origin, source, self._files, self._entry(name), False, False, self._config)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""
         if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
@@ -76,5 +83,12 @@ class Folder:
         finally:
             self._files.delete(made, True)
 
+    def subfolder_until_exit(self, label: str) -> str:
+        """Make a folder under a new random name, which is removed when the application ends."""
+        made = self._entry(f"{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return made.toString()
+
     def _entry(self, name: str):
         return self._new_path(self._path, name)

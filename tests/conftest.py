@@ -32,14 +32,22 @@ def spark():
     session.stop()
 
 
+class DataDirs(dict):
+    """Only tests that use the sample tables need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        if name != "sample" or "TEST_DATA_DIR" not in os.environ:
+            raise LookupError(f"No {name} tables. Is TEST_DATA_DIR the folder that holds sf0.01?")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: the sample tables, small awkward ones and empty ones."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+def data_dirs(tmp_path_factory) -> DataDirs:
+    """Data folders by name: the ``sample`` tables, small ``awkward`` ones and ``empty`` ones."""
+    return DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7)),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture

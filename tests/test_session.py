@@ -18,17 +18,21 @@ from spendmill.session import (
 )
 
 
-def test_scratch_lies_in_the_shared_folder_and_only_its_temporary_part_is_removed(spark):
+def test_scratch_lies_in_the_shared_folder_and_only_its_temporary_part_is_removed(spark, tmp_path):
     def folder_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file:")).parent
 
+    callers_folder = spark.sparkContext.getCheckpointDir()
     kept = folder_of(materialize(spark.range(3)))
     with temporary_scratch(spark):
         passing = folder_of(materialize(spark.range(3)))
         assert passing.exists()
     assert kept.exists() and not passing.exists()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert scratch_folder(spark, "any").startswith(shared)
+    assert spark.sparkContext.getCheckpointDir() == callers_folder
+    configured = spark.newSession()
+    configured.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configured.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    assert scratch_folder(configured, "any").startswith(str(tmp_path))
 
 
 def test_sessions_of_the_tests_stay_away_from_utc(spark):
