@@ -75,18 +75,6 @@ def status_moves(orders: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def final_spells(reports: DataFrame) -> DataFrame:
-    """Each order's last ``status`` and due amount by ``row_id``, and when that status began."""
-    marked = in_order(
-        reports, ORDER_KEY, ["row_id"], lambda rows, line: line.mark_changes(rows, "status")
-    )
-    return marked.groupBy(*ORDER_KEY).agg(
-        F.max_by("status", "row_id").alias("status"),
-        _last_change().alias("status_since"),
-        F.max_by("due_amount_bdt", "row_id").alias("due_amount_bdt"),
-    )
-
-
 def first_and_final_revenue(
     orders: DataFrame,
     updates: DataFrame,
@@ -128,11 +116,8 @@ def spend_revisions(updates: DataFrame) -> DataFrame:
     reports = campaign_rows(usable_updates(updates, ADS_FEED)).select(
         *AD_KEY, "row_id", "spend_bdt", "uploaded_at"
     )
-    lined_up = in_order(
-        reports, AD_KEY, ["row_id"], lambda rows, line: line.previous(rows, "row_id", "spend_bdt")
-    )
-    marked = lined_up.filter("row_id IS DISTINCT FROM previous.row_id").withColumn(
-        "changed", F.expr("previous IS NULL OR spend_bdt IS DISTINCT FROM previous.spend_bdt")
+    marked = in_order(
+        reports, AD_KEY, ["row_id"], lambda rows, line: line.mark_changes(rows, "spend_bdt")
     )
     return marked.groupBy(*AD_KEY).agg(
         F.count("*").alias("reports"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 SERIAL_EPOCH = date(1899, 12, 30)
 SECONDS_PER_DAY = 86_400
 
+_RANGES_PER_FILTER = 8
+
 
 def parse_report_date(text: Column) -> Column:
     """Read ``2024-03-01`` (any time after it is ignored), ``3/1/2024`` or the serial ``45352``.
@@ -35,10 +38,32 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
+def day_runs(days: Iterable[date]) -> list[list[date]]:
+    """Dates in order, split wherever one is missing."""
+    numbered = enumerate(sorted(set(days)))
+    runs = groupby(numbered, key=lambda entry: entry[1].toordinal() - entry[0])
+    return [[day for _, day in run] for _, run in runs]
+
+
+def days_as_text(days: Iterable[date]) -> list[str]:
+    """Dates in ISO form, with each run of them as one ``first/last``."""
+    return [f"{run[0]}/{run[-1]}" if len(run) > 1 else str(run[0]) for run in day_runs(days)]
+
+
+def days_from_text(runs: Iterable[str]) -> frozenset[date]:
+    """The dates of ``days_as_text``."""
+    ends = ([date.fromisoformat(end) for end in run.split("/")] for run in runs)
+    return frozenset(day for both in ends for day in date_range(both[0], both[-1]))
+
+
 def among_days(column: str, days: Iterable[date]) -> str:
     """SQL for whether a date column is one of ``days``, in a form that reaches the Parquet scan."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-    return f"{column} IN ({listed})" if listed else "false"
+    runs = sorted(day_runs(days), key=len, reverse=True)
+    spans = [run for run in runs[:_RANGES_PER_FILTER] if len(run) > 2]
+    tests = [f"{column} >= DATE '{run[0]}' AND {column} <= DATE '{run[-1]}'" for run in spans]
+    if listed := ", ".join(f"DATE '{day}'" for run in runs[len(spans) :] for day in run):
+        tests.append(f"{column} IN ({listed})")
+    return f"({' OR '.join(tests)})" if tests else "false"
 
 
 def on_days(column: str, days: Iterable[date]) -> Column:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.functions.cells import json_object
-from spendmill.operators.groups import latest_per_key, top_per_group
+from spendmill.operators.groups import attach, latest_per_key, top_per_group
 from spendmill.settings import DEFAULTS, Settings, Targets
 from spendmill.tables import ALERT_KEY, ALERT_VALUES, SHOP_DAY
 
@@ -128,20 +129,36 @@ def target_alerts(scored_days: DataFrame, settings: Settings = DEFAULTS) -> Data
 def current_alerts(log: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Fold a log of raised alerts into one row per alert, on top of ``stored`` ones if given.
 
-    The greatest ``alert_id`` has the last word. A null ``entity_id``, which stands for the
-    account, is a key like any other.
+    The greatest ``alert_id`` has the last word, unless the alert ``is_raised`` by our own rules. A
+    null ``entity_id``, which stands for the account, is a key like any other.
     """
-    raised = log.fillna("normal", ["confidence"]).withColumn("times_raised", F.expr("1L"))
+    filled = log.fillna("normal", ["confidence"])
+    entries = filled.selectExpr("*", "1L AS times_raised", "false AS is_raised")
     if stored is not None:
-        raised = raised.unionByName(stored)
-    return latest_per_key(
-        raised,
+        entries = entries.unionByName(stored)
+    folded = latest_per_key(
+        entries.withColumn("rank", F.struct("is_raised", "alert_id")),
         ALERT_KEY,
-        "alert_id",
-        ALERT_VALUES,
+        "rank",
+        [*ALERT_VALUES, "is_raised"],
+        F.max("alert_id").alias("alert_id"),
         F.min("inserted_at").alias("inserted_at"),
         F.sum("times_raised").alias("times_raised"),
     )
+    return folded.drop("rank")
+
+
+def raised_over(stored: DataFrame, raised: DataFrame, now: datetime) -> DataFrame:
+    """Raised alerts as rows of the alerts table, keeping when and how often they were logged."""
+    history = stored.select(*ALERT_KEY, "inserted_at", "times_raised", "alert_id")
+    known = attach(raised.select(*ALERT_KEY, *ALERT_VALUES), history, ALERT_KEY, "left")
+    marks = {"inserted_at": F.coalesce("inserted_at", F.lit(now)), "is_raised": F.lit(True)}
+    return known.withColumns(marks).fillna(0, ["times_raised"])
+
+
+def alert_origin() -> Column:
+    """Whether a stored alert was ``logged`` elsewhere, ``raised`` here, or ``both``."""
+    return F.expr("if(is_raised, if(alert_id IS NULL, 'raised', 'both'), 'logged') AS origin")
 
 
 def newest_alerts(alerts: DataFrame, count: int = ALERTS_PER_PAGE) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,21 +109,10 @@ def newest_day(days: DataFrame, columns: list[str]) -> DataFrame:
     return latest_per_key(days, ["shop_id"], "date", columns)
 
 
-def refresh_kpis(
-    stored: DataFrame, fresh: DataFrame, now: datetime, touched: DataFrame | None = None
-) -> DataFrame:
-    """Replace the ``touched`` shop days of stored KPI rows, or all of them, by fresh ones.
-
-    A refreshed day keeps its ``inserted_at``, and one without a fresh row is removed.
-    """
-    if touched is not None:
-        fresh = fresh.join(touched, SHOP_DAY, "left_semi")
-    known = fresh.join(stored.select(*SHOP_DAY, "inserted_at"), SHOP_DAY, "left")
-    refreshed = known.select(
-        *KPI_COLUMNS,
-        F.coalesce("inserted_at", F.lit(now)).alias("inserted_at"),
-        F.lit(now).alias("updated_at"),
-    )
-    if touched is None:
-        return refreshed
-    return refreshed.unionByName(stored.join(touched, SHOP_DAY, "left_anti"))
+def newest_facts(ads: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ads and orders of each shop's last KPI day, which is found without reading amounts."""
+    days = campaign_rows(ads).select(*SHOP_DAY).union(orders.select("shop_id", "order_date"))
+    last = days.groupBy("shop_id").agg(F.max("date").alias("date"))
+    order_day = ["shop_id", "order_date"]
+    last_orders = orders.join(last.toDF(*order_day), order_day, "left_semi")
+    return ads.join(last, SHOP_DAY, "left_semi"), last_orders

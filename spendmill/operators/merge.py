@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmill.operators.groups import attach
-from spendmill.tables import ORIGIN, Feed
+from spendmill.tables import ORIGIN, SHOP_DAY, Feed
 
 
 def upsert_facts(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
@@ -16,46 +15,55 @@ def upsert_facts(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame
 
     A key's latest row replaces all its values, nulls included, and sets ``updated_at`` even if
     nothing changed. ``inserted_at`` is set once, by the key's first row. A stored row remembers
-    its origin and does not give way to an older row of the same source, so neither the order of
-    loads nor a repeated one matters. Ids of different sources cannot be compared; between those
-    the later load wins.
+    its origin and does not give way to an older row, so neither the order of loads nor a repeated
+    one matters. Within a source the ids say what is older, and between sources the upload times.
+    A row of unknown origin, like an adopted one, always gives way.
     """
-    key, replaced = feed.facts.key, [*feed.values, "updated_at", *ORIGIN]
-    place = F.struct("source_id", "source_row")
-    latest = (
-        changes.withColumn("updated_at", F.col("uploaded_at"))
-        .groupBy(*key)
-        .agg(
-            F.max_by(F.struct(*replaced), place).alias("new"),
-            F.min_by("uploaded_at", place).alias("first_upload"),
-        )
-    )
-    keeps_stored = F.expr(
-        "new IS NULL OR source = new.source"
-        " AND (source_id, source_row) > (new.source_id, new.source_row)"
-    )
-    merged = stored.join(latest, key, "full").withColumn("keeps_stored", keeps_stored)
-    return merged.selectExpr(
-        *key,
-        *(f"if(keeps_stored, {name}, new.{name}) AS {name}" for name in replaced),
-        "coalesce(inserted_at, first_upload) AS inserted_at",
-    )
+    return _winners(stored.join(_latest(changes, feed), feed.facts.key, "full"), feed)
 
 
-def touched_days(stored: DataFrame, changes: DataFrame, key: Sequence[str], day: str) -> DataFrame:
-    """The distinct ``shop_id`` and ``date`` whose figures the changes may alter.
+def upsert_in_steps(stored: DataFrame, changes: DataFrame, feed: Feed, step: str) -> DataFrame:
+    """The rows that ``upsert_facts`` writes if it is run once for each ``step``, in their order.
 
-    These are the days that the changes name and, where the day is no part of the key, the days
-    that the changed keys are stored under now: an order that moves leaves its old day.
+    A window holds one row for each step that changes a key.
     """
-    days = changes.select("shop_id", day)
-    if day not in key:
-        restated = stored.join(changes.select(*key).distinct(), list(key), "left_semi")
-        days = days.union(restated.select("shop_id", day))
-    return days.toDF("shop_id", "date").distinct()
+    so_far = Window.partitionBy(*feed.facts.key).orderBy(step)
+    running = _latest(changes, feed, step).withColumns(
+        {
+            "new": F.max_by("new", F.struct("new.source_id", "new.source_row")).over(so_far),
+            "first_upload": F.first("first_upload").over(so_far),
+        }
+    )
+    return _winners(running.join(stored, feed.facts.key, "left"), feed, step)
+
+
+def with_write_times(days: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
+    """Mark shop days as updated ``now``, and as inserted then too unless they are ``stored``."""
+    known = days.drop("inserted_at").join(stored.select(*SHOP_DAY, "inserted_at"), SHOP_DAY, "left")
+    times = {"inserted_at": F.coalesce("inserted_at", F.lit(now)), "updated_at": F.lit(now)}
+    return known.withColumns(times)
 
 
-def replace_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``rows``, and the stored rows of all other keys."""
-    others = attach(stored, rows.select(*key), key, "left_anti")
-    return others.unionByName(rows.select(*stored.columns))
+def _replaced(feed: Feed) -> list[str]:
+    return [*feed.values, "updated_at", *ORIGIN]
+
+
+def _latest(changes: DataFrame, feed: Feed, *steps: str) -> DataFrame:
+    place = F.struct("source_id", "source_row")
+    timed = changes.withColumn("updated_at", F.col("uploaded_at"))
+    return timed.groupBy(*feed.facts.key, *steps).agg(
+        F.max_by(F.struct(*_replaced(feed)), place).alias("new"),
+        F.min_by("uploaded_at", place).alias("first_upload"),
+    )
+
+
+def _winners(paired: DataFrame, feed: Feed, *steps: str) -> DataFrame:
+    keeps_stored = F.expr("""new IS NULL OR source IS NOT NULL AND if(source = new.source,
+        (source_id, source_row) > (new.source_id, new.source_row),
+        (updated_at, source) > (new.updated_at, new.source))""")
+    return paired.withColumn("keeps_stored", keeps_stored).selectExpr(
+        *feed.facts.key,
+        *steps,
+        *(f"if(keeps_stored, {name}, new.{name}) AS {name}" for name in _replaced(feed)),
+        "coalesce(inserted_at, first_upload) AS inserted_at",
+    )

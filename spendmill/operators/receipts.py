@@ -10,39 +10,47 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.business import at_level
 from spendmill.functions.dates import utc_date
-from spendmill.tables import ADS_FEED, UPLOAD_KEY, Feed
+from spendmill.tables import ADS_FEED, FILE_COLUMNS, ROW_COUNTS, UPLOAD_KEY, Feed
 
 
-def upload_receipts(files: DataFrame, checked: Mapping[Feed, DataFrame]) -> DataFrame:
-    """One row per upload of ``files``, with counts of its checked report rows.
-
-    ``run_date`` is the day that the upload says it is about: the date cell, as written, of its
-    first orders row, or else of its first ads row. No ``campaign_rows`` means no spend.
-    """
-    rows = [
-        feed_rows.select(
-            *UPLOAD_KEY,
-            "uploaded_at",
+def file_receipts(files: DataFrame, checked: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Each of ``files``, even an empty one, with counts of its rows and their first date."""
+    rows = (
+        feed_rows.filter("source_row > 0").select(
+            F.col("source_id").alias("file_id"),
+            "source_row",
             "feed",
             "date_text",
-            F.struct("source_id", "source_row").alias("place"),
-            F.isnotnull("reasons").alias("is_refused"),
+            "reasons",
             (at_level("campaign") if feed is ADS_FEED else F.lit(False)).alias("is_campaign"),
-        ).filter("place.source_row > 0")
+        )
         for feed, feed_rows in checked.items()
-    ]
-    with_empty_uploads = reduce(DataFrame.union, rows).unionByName(
-        files.select(*UPLOAD_KEY, "uploaded_at"), allowMissingColumns=True
     )
+    by_file = reduce(DataFrame.union, rows).groupBy("file_id")
+    counts = by_file.agg(
+        F.expr("count_if(feed = 'ads') AS ads_rows"),
+        F.expr("count_if(feed = 'orders') AS orders_rows"),
+        F.expr("count_if(is_campaign) AS campaign_rows"),
+        F.expr("count(reasons) AS refused_rows"),
+        F.expr("min_by(date_text, source_row) AS first_date"),
+    )
+    counted = files.select(*FILE_COLUMNS).distinct().join(counts, "file_id", "left")
+    return counted.fillna(0, ROW_COUNTS).withColumn("upload_date", utc_date("uploaded_at"))
+
+
+def upload_receipts(receipts: DataFrame) -> DataFrame:
+    """One row per upload of ``file_receipts``, whenever its files were loaded.
+
+    ``run_date`` is the day that the upload says it is about: the date cell, as written, of its
+    first orders row, or else of its first ads row. No ``campaign_rows`` means no spend.
+    """
     first_dates = (
-        F.min_by("date_text", F.when(F.col("feed") == name, F.col("place")))
-        for name in ("orders", "ads")
+        F.expr(f"min_by(first_date, if({rows} > 0, file_id, NULL))")
+        for rows in ("orders_rows", "ads_rows")
     )
-    return with_empty_uploads.groupBy(*UPLOAD_KEY).agg(
-        F.count_if(F.col("feed") == "ads").alias("ads_rows"),
-        F.count_if(F.col("feed") == "orders").alias("orders_rows"),
-        F.count_if("is_campaign").alias("campaign_rows"),
-        F.count_if("is_refused").alias("refused_rows"),
+    uploads = receipts.filter("upload_id IS NOT NULL").groupBy(*UPLOAD_KEY)
+    return uploads.agg(
+        *(F.sum(name).alias(name) for name in ROW_COUNTS),
         F.coalesce(*first_dates).alias("run_date"),
-        utc_date(F.min("uploaded_at")).alias("upload_date"),
+        F.min("upload_date").alias("upload_date"),
     )

@@ -33,6 +33,21 @@ def with_score(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return days.withColumns(flags).withColumn("points", points).withColumn("color", color)
 
 
+def figure_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The scored KPI days that were ``removed``, ``restored`` or ``changed`` in a main figure."""
+    figures = {"revenue": "revenue_bdt", "orders": "orders", "spend": "ad_spend_bdt"}
+    figures |= {"points": "points"}
+    sides = {"before": before, "after": after}
+    old, new = (d.select(*SHOP_DAY, F.struct(*figures.values()).alias(s)) for s, d in sides.items())
+    differing = old.join(new, SHOP_DAY, "full").filter("before IS DISTINCT FROM after")
+    return differing.selectExpr(
+        *SHOP_DAY,
+        "CASE WHEN after IS NULL THEN 'removed' WHEN before IS NULL THEN 'restored' ELSE 'changed'"
+        " END AS action",
+        *(f"{side}.{field} AS {name}_{side}" for name, field in figures.items() for side in sides),
+    )
+
+
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days whose score was inserted, deleted or had a flag changed between two score tables."""
     score = F.struct("points", *TARGET_FLAGS)

@@ -21,10 +21,11 @@ from spendmill.operators.normalize import (
 )
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.reports import payload_of, with_origin
-from spendmill.tables import ADS_FEED, ORIGIN, QUARANTINE, UPLOAD_KEY, Feed
+from spendmill.tables import ADS_FEED, FEEDS, ORIGIN, QUARANTINE, UPLOAD_KEY, Feed
 
 CHECK_COLUMNS = ["feed", *UPLOAD_KEY, "uploaded_at", *ORIGIN, "reasons", "payload"]
 UNREADABLE_FILE = "unreadable_file"
+UNRECOGNISED_FILE = "unrecognised_file"
 
 
 class RefusedRowsError(ValueError):
@@ -53,6 +54,14 @@ def unreadable_files(rows: DataFrame) -> DataFrame:
     return files.withColumns({"reasons": F.lit(UNREADABLE_FILE), "payload": json_object("error")})
 
 
+def unrecognised_files(files: DataFrame) -> DataFrame:
+    """The files that belong to neither feed, misnamed ones too, each as one refused row."""
+    of_a_feed = F.coalesce("feed", F.lit("")).isin([feed.name for feed in FEEDS])
+    strays = with_origin(files.filter(~of_a_feed), "file", "file_id")
+    verdict = {"reasons": F.lit(UNRECOGNISED_FILE), "payload": json_object("source_file")}
+    return strays.withColumns(verdict)
+
+
 def storable_rows(
     rows: DataFrame, feed: Feed, shops: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -75,7 +75,7 @@ def rebuild(
 
         def rebuild_kpis() -> None:
             recompute_kpis(load, now=now, settings=settings)
-            rescore(load, settings=settings)
+            rescore(load, now=now, settings=settings)
 
         checked = concurrently(load.spark, *(partial(rebuild_feed, feed) for feed in rows))
         concurrently(load.spark, rebuild_kpis, partial(quarantine, load, checked))

@@ -1,30 +1,43 @@
-"""The upload job: from report files to facts, KPIs and scores."""
+"""The upload job: from report files to facts, KPIs, scores and receipts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendmill.operators.receipts import upload_receipts
-from spendmill.operators.validate import require_all_accepted, storable_rows, unreadable_files
-from spendmill.plans.steps import (
-    Touched,
-    leave_stale,
-    quarantine,
-    refresh_touched,
-    store_checked,
-    upsert_rows,
+from spendmill.operators.receipts import file_receipts, upload_receipts
+from spendmill.operators.validate import (
+    require_all_accepted,
+    storable_rows,
+    unreadable_files,
+    unrecognised_files,
 )
+from spendmill.plans import steps
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.reports import file_rows, is_workbook
-from spendmill.sources.uploads import read_uploads
+from spendmill.sources.uploads import read_plain_files, read_uploads
 from spendmill.sources.warehouse import Load, Warehouse
 from spendmill.sources.workbooks import sheet_rows
-from spendmill.tables import FEEDS, RECEIPTS, SHOPS, Feed
+from spendmill.tables import FEEDS, INGESTED_FILES, SHOPS, Feed
+
+
+@dataclass(frozen=True)
+class Ingested:
+    """What a load of files touched, and a row of counts for each file that was new to it."""
+
+    touched: steps.Touched
+    files: DataFrame
+
+    @property
+    def receipts(self) -> DataFrame:
+        """The same counts per upload."""
+        return upload_receipts(self.files)
 
 
 def ingest_uploads(
@@ -34,63 +47,115 @@ def ingest_uploads(
     now: datetime | None = None,
     strict: bool = False,
     settings: Settings = DEFAULTS,
-) -> Touched:
-    """Load both feeds from an upload folder, then recompute and score every day they touch.
+) -> Ingested:
+    """Load an upload folder's new files, then recompute and score every day they touch.
 
-    Bad rows and unreadable files go to the quarantine, or with ``strict`` fail the job before any
-    table is written. Each upload gets a receipt. Facts, KPIs and scores change in one commit, and
-    running the job again changes no figure. Alerts are left to the morning job.
+    Bad rows and unreadable or misnamed files go to the quarantine, or with ``strict`` fail the job
+    before any table is written. Each file is read once, so running the job again changes nothing,
+    whatever was merged in between. Facts, KPIs and scores change in one commit. Alerts are left to
+    the morning job.
     """
     files = read_uploads(warehouse.spark, upload_folder)
     with warehouse.begin() as load:
-        checked = check_files(load, files, FEEDS, strict, settings)
-        touched, _ = concurrently(
-            load.spark,
-            lambda: store_checked(load, checked),
-            lambda: upsert_rows(load, RECEIPTS, materialize(upload_receipts(files, checked))),
-        )
-        refresh_touched(load, touched, now, settings)
-    return touched
+        return load_files(load, files, now=now, strict=strict, settings=settings)
 
 
-def ingest_feed(
+def upload_files(
     warehouse: Warehouse,
-    upload_folder: str,
-    feed: Feed,
+    shop_id: int,
+    paths: Mapping[Feed, str],
     *,
+    now: datetime | None = None,
     strict: bool = False,
     settings: Settings = DEFAULTS,
-) -> Touched:
-    """Load one feed's files from an upload folder into its facts, leaving the KPIs for later."""
-    files = read_uploads(warehouse.spark, upload_folder)
+) -> Ingested:
+    """The same for one shop's ads report and orders export, whatever their names."""
+    now = now or datetime.now(UTC)
+    files = read_plain_files(warehouse.spark, shop_id, paths, now)
     with warehouse.begin() as load:
-        touched = store_checked(load, check_files(load, files, [feed], strict, settings))
-        leave_stale(load, touched.dates)
-    return touched
+        # Their ids cannot be compared with those of an upload folder, so they are another source.
+        return load_files(load, files, source="upload", now=now, strict=strict, settings=settings)
 
 
-def unpack_workbooks(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The ``sheet_rows`` of the workbooks among ``files``. Unreadable ones go to the quarantine."""
-    rows = materialize(sheet_rows(files.filter(is_workbook())))
+def ingest_feed(
+    warehouse: Warehouse,
+    upload_folder: str,
+    feed: Feed,
+    *,
+    strict: bool = False,
+    settings: Settings = DEFAULTS,
+) -> Ingested:
+    """Load one feed's new files from an upload folder into its facts, leaving KPIs for later."""
+    files = read_uploads(warehouse.spark, upload_folder).filter(F.col("feed") == feed.name)
     with warehouse.begin() as load:
-        quarantine(load, [unreadable_files(rows)])
-    return rows.filter("error IS NULL")
+        return load_files(load, files, [feed], refresh=False, strict=strict, settings=settings)
 
 
-def check_files(
+def load_files(
     load: Load,
     files: DataFrame,
-    feeds: Sequence[Feed],
+    feeds: Sequence[Feed] = FEEDS,
+    *,
+    source: str = "file",
+    refresh: bool = True,
+    now: datetime | None = None,
     strict: bool = False,
     settings: Settings = DEFAULTS,
-) -> dict[Feed, DataFrame]:
-    """Read, normalise and check the files of each feed. Every file is parsed exactly once."""
+) -> Ingested:
+    """Read, check, merge and record those of ``files`` that the warehouse has not seen."""
+    files = _new_files(load, files)
+    strays = unrecognised_files(files)
 
     def check(feed: Feed) -> DataFrame:
         rows = storable_rows(file_rows(files, feed), feed, load.read(SHOPS), settings)
-        checked = materialize(rows, load.spark)
-        if strict:
-            require_all_accepted(checked)
-        return checked
+        return materialize(rows.withColumn("source", F.lit(source)), load.spark)
+
+    checked = dict(zip(feeds, concurrently(load.spark, *(partial(check, f) for f in feeds))))
+    if strict:
+        for rows in (*checked.values(), strays):
+            require_all_accepted(rows)
+
+    def store() -> steps.Touched:
+        touched = steps.store_checked(load, checked, strays)
+        if refresh:
+            steps.refresh_touched(load, touched, now, settings)
+        else:
+            steps.leave_stale(load, touched.dates)
+        return touched
+
+    def record() -> DataFrame:
+        receipts = materialize(file_receipts(files, checked), load.spark)
+        steps.upsert_rows(load, INGESTED_FILES, receipts)
+        return receipts
+
+    return Ingested(*concurrently(load.spark, store, record))
+
+
+def stored_receipts(warehouse: Warehouse) -> DataFrame:
+    """The receipt of every upload so far."""
+    return upload_receipts(warehouse.read(INGESTED_FILES))
+
+
+def unpack_workbooks(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The ``sheet_rows`` of the workbooks among ``files``. Unreadable ones go to the quarantine."""
+    rows = materialize(sheet_rows(files.filter(is_workbook())))
+    with warehouse.begin() as load:
+        steps.quarantine(load, [unreadable_files(rows)])
+    return rows.filter("error IS NULL")
+
 
-    return dict(zip(feeds, concurrently(load.spark, *(partial(check, feed) for feed in feeds))))
+def _new_files(load: Load, files: DataFrame) -> DataFrame:
+    """Ids rise with arrival, so a filter that opens no file usually does without the join."""
+    if INGESTED_FILES.name not in load.parts:
+        return files
+    seen = load.read(INGESTED_FILES).selectExpr("file_id", "true AS seen")
+    listed = files.select("file_id", "feed").join(seen, "file_id", "left")
+    first_new, last_seen, new_strays = listed.selectExpr(
+        "min(file_id) FILTER (WHERE feed IS NOT NULL AND seen IS NULL)",
+        "max(file_id) FILTER (WHERE feed IS NOT NULL AND seen)",
+        "count_if(feed IS NULL AND seen IS NULL)",
+    ).first()
+    is_later = F.isnotnull("feed") & (F.col("file_id") >= first_new)
+    if not new_strays and (first_new is None or last_seen is None or last_seen < first_new):
+        return files.filter(is_later)
+    return files.filter(is_later | F.isnull("feed")).join(seen, "file_id", "left_anti")

@@ -1,57 +1,64 @@
 """Merging order updates one upload day at a time, with a ledger of what each load did.
 
-A load's orders and its ledger rows are committed together, so after a crash the job is simply run
-again. A day's updates reach weeks back, but restate few of those weeks' orders. So the orders that
-any waiting load restates are first moved to files of their own, and each load rewrites only those.
+A load's orders and its ledger entries are committed together, so after a crash the job is simply
+run again. The ledger names every loaded row, so one that is delivered late reopens its upload day
+and is merged exactly once. All waiting loads are worked out in one pass, and each then writes only
+the orders that it changes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import date_literal, on_days, utc_date
-from spendmill.operators.merge import upsert_facts
+from spendmill.operators.merge import upsert_in_steps
 from spendmill.operators.validate import accepted, check_updates
-from spendmill.plans.steps import distinct_dates, leave_stale, quarantine
+from spendmill.plans.steps import leave_stale, not_retracted, quarantine
 from spendmill.session import concurrently, materialize
 from spendmill.sources.warehouse import ConcurrentLoadError, Load, Warehouse
-from spendmill.tables import ORDER_KEY, ORDER_LOADS, ORDERS, ORDERS_FEED
+from spendmill.tables import ORDER_KEY, ORDER_LEDGER, ORDERS, ORDERS_FEED
 
 
 @dataclass(frozen=True)
 class DailyLoad:
-    """One UTC upload day's accepted rows and ledger rows, and the commit it is planned to be."""
+    """What one UTC upload day writes, the order dates that this touches, and its planned commit.
+
+    Each of ``orders`` has the ``left_date`` that it was stored under before, if any.
+    """
 
     load_date: date
-    changes: DataFrame
-    ledger: DataFrame
+    orders: DataFrame
+    entries: DataFrame
+    dates: list[date]
     version: int
 
     def write(self, load: Load) -> None:
-        """Write the orders and the ledger rows, which stay unseen until ``load`` is committed."""
+        """Write the orders and ledger entries, which stay unseen until ``load`` is committed."""
         if load.version != self.version:
             raise ConcurrentLoadError(f"{load.warehouse.root} changed after the loads were planned")
-        merge = partial(upsert_facts, changes=self.changes, feed=ORDERS_FEED)
+        moved = self.orders.filter("left_date != order_date")
+        left = moved.selectExpr(*ORDER_KEY, "left_date AS order_date")
         concurrently(
             load.spark,
-            lambda: load.amend(ORDERS, merge),
-            lambda: load.replace(ORDER_LOADS, self.ledger, [self.load_date], clustered=True),
+            lambda: load.patch(ORDERS, self.orders, self.dates, removed=left),
+            lambda: load.patch(ORDER_LEDGER, self.entries, [self.load_date]),
         )
-        load.progress.setdefault(ORDER_LOADS.name, []).append(str(self.load_date))
+        leave_stale(load, self.dates)
 
 
-def run_loads(warehouse: Warehouse, updates: DataFrame, before: date | None = None) -> list[date]:
-    """Run the loads that the ledger lacks, oldest first, and return their dates.
+def run_loads(
+    warehouse: Warehouse, updates: DataFrame, before: date | None = None, since: date | None = None
+) -> list[date]:
+    """Load the rows that the ledger lacks, oldest upload day first, and return those days.
 
-    A recorded day is never loaded again: while updates still arrive, pass today as ``before`` so
-    that only finished days are loaded. KPIs are left for later.
+    Only upload days from ``since`` and ``before`` a date are looked at, if given; others are left
+    for a later run. KPIs are left for later too.
     """
-    return commit_loads(warehouse, waiting_loads(warehouse, updates, before))
+    return commit_loads(warehouse, waiting_loads(warehouse, updates, before, since))
 
 
 def commit_loads(warehouse: Warehouse, waiting: list[DailyLoad]) -> list[date]:
@@ -63,56 +70,68 @@ def commit_loads(warehouse: Warehouse, waiting: list[DailyLoad]) -> list[date]:
 
 
 def waiting_loads(
-    warehouse: Warehouse, updates: DataFrame, before: date | None = None
+    warehouse: Warehouse, updates: DataFrame, before: date | None = None, since: date | None = None
 ) -> list[DailyLoad]:
     """Prepare the unrecorded loads, in the order to run them in, and quarantine their bad rows."""
     with warehouse.begin() as load:
-        recorded = map(date.fromisoformat, load.progress.get(ORDER_LOADS.name, []))
-        dated = updates.withColumn("load_date", utc_date("uploaded_at"))
-        waiting = dated.filter(~on_days("load_date", recorded))
+        recorded = load.read(ORDER_LEDGER)
+        if since:
+            updates = updates.filter(F.col("uploaded_at") >= _midnight(since))
+            recorded = recorded.filter(F.col("load_date") >= date_literal(since))
         if before:
-            waiting = waiting.filter(F.col("load_date") < date_literal(before))
-        checked = materialize(check_updates(waiting, ORDERS_FEED), split_by="load_date")
-        changes = accepted(checked)
-        keys = changes.select(*ORDER_KEY).distinct()
-        restated = materialize(load.read(ORDERS).join(keys, ORDER_KEY, "left_semi"))
-        ledger, *_ = concurrently(
+            updates = updates.filter(F.col("uploaded_at") < _midnight(before))
+        waiting = not_retracted(load, updates).join(recorded, "row_id", "left_anti")
+        dated = waiting.withColumn("load_date", utc_date("uploaded_at"))
+        checked = materialize(check_updates(dated, ORDERS_FEED))
+        keys = accepted(checked).select(*ORDER_KEY).distinct()
+        stored = materialize(load.read(ORDERS).join(keys, ORDER_KEY, "left_semi"))
+        orders, entries, _ = concurrently(
             load.spark,
-            lambda: materialize(_ledger(checked, restated)),
-            lambda: _set_apart(load, restated, changes),
+            lambda: materialize(_orders(accepted(checked), stored), split_by="load_date"),
+            lambda: materialize(_entries(checked, stored), split_by="load_date"),
             lambda: quarantine(load, [checked]),
         )
-    return [
-        DailyLoad(day, changes.filter(on_days("load_date", [day])), ledger, version)
-        for version, day in enumerate(sorted(distinct_dates(ledger, "load_date")), load.version + 1)
-    ]
-
-
-def _set_apart(load: Load, restated: DataFrame, changes: DataFrame) -> None:
-    """Move stored orders to the end of their table, where they can be amended. No row changes."""
-    old_dates, new_dates = (distinct_dates(rows, "order_date") for rows in (restated, changes))
-    others = load.read(ORDERS, old_dates).join(restated, ORDER_KEY, "left_anti")
-    load.replace(ORDERS, others, old_dates)
-    load.append(ORDERS, restated, old_dates | new_dates)
-    leave_stale(load, old_dates | new_dates)
-
-
-def _ledger(checked: DataFrame, restated: DataFrame) -> DataFrame:
-    """Count each load's rows and orders per shop. Copies of a row count once."""
-    rows = checked.select(*ORDER_LOADS.key, "row_id", "reasons").distinct()
-    stored_first = Window.partitionBy(*ORDER_KEY).orderBy(F.asc_nulls_first("load_date"))
-    orders = (
-        accepted(checked)
-        .select(*ORDER_KEY, "load_date")
-        .distinct()
-        .unionByName(restated.select(*ORDER_KEY), allowMissingColumns=True)
-        .withColumn("is_new", F.row_number().over(stored_first) == 1)
-        .filter("load_date IS NOT NULL")
-    )
-    entries = rows.unionByName(orders, allowMissingColumns=True)
-    return entries.groupBy(*ORDER_LOADS.key).agg(
-        F.count("row_id").alias("rows_read"),
-        F.count("reasons").alias("rows_refused"),
+    touched = orders.selectExpr("load_date", "explode(array(order_date, left_date)) AS date")
+    days = touched.union(entries.selectExpr("load_date", "NULL")).groupBy("load_date")
+    planned = sorted(days.agg(F.collect_set("date")).collect())
+    loads = []
+    for version, (day, dates) in enumerate(planned, load.version + 1):
+        today = on_days("load_date", [day])
+        loads.append(DailyLoad(day, orders.filter(today), entries.filter(today), dates, version))
+    return loads
+
+
+def load_summary(warehouse: Warehouse) -> DataFrame:
+    """Count the ledger's rows and orders per shop and load, as if all had come on time."""
+    by_order = warehouse.read(ORDER_LEDGER).groupBy(*ORDER_KEY, "load_date")
+    loads = by_order.agg(F.count("*").alias("rows"), F.min("was_stored").alias("was_stored"))
+    order = Window.partitionBy(*ORDER_KEY)
+    is_new = ~F.min("was_stored").over(order) & (F.min("load_date").over(order) == loads.load_date)
+    judged = loads.withColumn("is_new", F.when(F.isnotnull("order_id"), is_new))
+    return judged.groupBy("shop_id", "load_date").agg(
+        F.sum("rows").alias("rows_read"),
+        F.expr("sum(if(order_id IS NULL, rows, 0)) AS rows_refused"),
         F.count_if("is_new").alias("orders_inserted"),
         F.count_if(~F.col("is_new")).alias("orders_updated"),
     )
+
+
+def _midnight(day: date) -> Column:
+    return F.lit(datetime.combine(day, time(), UTC))
+
+
+def _orders(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each order as each load that changes it leaves it."""
+    states = upsert_in_steps(stored, changes, ORDERS_FEED, "load_date")
+    first_dates = stored.selectExpr(*ORDER_KEY, "order_date AS left_date")
+    previous = F.lag("order_date").over(Window.partitionBy(*ORDER_KEY).orderBy("load_date"))
+    dated = states.join(first_dates, ORDER_KEY, "left")
+    return dated.withColumn("left_date", F.coalesce(previous, "left_date"))
+
+
+def _entries(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """A ledger entry for each row. Copies of a row have one."""
+    order_id = "if(reasons IS NULL, order_id, NULL) AS order_id"
+    rows = checked.selectExpr("shop_id", "load_date", "row_id", order_id).distinct()
+    known = rows.join(stored.selectExpr(*ORDER_KEY, "true AS was_stored"), ORDER_KEY, "left")
+    return known.fillna({"was_stored": False})

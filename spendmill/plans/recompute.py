@@ -10,15 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import date_literal, date_range
-from spendmill.operators.alerts import target_alerts
-from spendmill.operators.kpis import with_history_days
+from spendmill.operators.alerts import alert_origin, newest_alerts, raised_over, target_alerts
+from spendmill.operators.kpis import newest_day, with_history_days
 from spendmill.operators.rules import Thresholds, trend_alerts
 from spendmill.operators.scores import with_score
 from spendmill.plans.steps import known_days, recompute_kpis, rescore
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.warehouse import Load, Warehouse
-from spendmill.tables import ADS, KPIS, ORDERS, RULE_ALERTS, SCORES, SHOP_DAY, TARGET_ALERTS
+from spendmill.tables import (
+    ADS,
+    ALERTS,
+    HEADLINE_KPIS,
+    KPIS,
+    ORDERS,
+    RULE_ALERTS,
+    SCORES,
+    SHOP_DAY,
+    TARGET_ALERTS,
+)
 
 
 @dataclass(frozen=True)
@@ -91,10 +101,43 @@ def judge_trends(
         load.replace(RULE_ALERTS, raised, date_range(first, last))
 
 
+def publish_alerts(warehouse: Warehouse, dates: Collection[date], now: datetime) -> None:
+    """Carry the target and rule alerts of ``dates`` into the table that the alert page reads.
+
+    They replace the wording of stored alerts with their keys. Nothing is deleted, so the page
+    keeps an alert that a later run would no longer raise.
+    """
+    with warehouse.begin() as load:
+        raised = load.read(TARGET_ALERTS, dates).union(load.read(RULE_ALERTS, dates))
+        load.patch(ALERTS, raised_over(load.read(ALERTS, dates), raised, now), dates)
+
+
+def run_morning(
+    warehouse: Warehouse, clock: datetime, zone: tzinfo = UTC, settings: Settings = DEFAULTS
+) -> date:
+    """Recompute yesterday, judge it by targets and trends, publish the alerts; return its date."""
+    day = recompute_yesterday(warehouse, clock, zone, settings).run_date
+    judge_trends(warehouse, day, day, settings)
+    publish_alerts(warehouse, [day], clock)
+    return day
+
+
 def scored_kpis(warehouse: Warehouse, dates: Collection[date] | None = None) -> DataFrame:
     """The stored KPI rows of ``dates``, or of all, with their stored scores."""
     tables = warehouse.begin()
-    return tables.read(KPIS, dates).join(tables.read(SCORES, dates), SHOP_DAY, "left")
+    scores = tables.read(SCORES, dates).withColumnRenamed("inserted_at", "score_inserted_at")
+    return tables.read(KPIS, dates).join(scores, SHOP_DAY, "left")
+
+
+def dashboard(warehouse: Warehouse) -> DataFrame:
+    """Each shop's newest stored KPI row with its stored score. No fact is read."""
+    columns = [*HEADLINE_KPIS, "points", "color", "score_inserted_at"]
+    return newest_day(scored_kpis(warehouse), columns)
+
+
+def alert_page(warehouse: Warehouse) -> DataFrame:
+    """Each shop's newest stored alerts, logged or raised, with their ``origin``."""
+    return newest_alerts(warehouse.read(ALERTS)).select("*", alert_origin())
 
 
 def run_report(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
@@ -125,7 +168,7 @@ def _recompute(
     days = with_history_days(load.read(KPIS, dates), earlier)
     concurrently(
         load.spark,
-        lambda: rescore(load, dates, settings),
+        lambda: rescore(load, dates, now=now, settings=settings),
         lambda: replace_target_alerts(load, days, dates, now, settings),
     )
     return days

@@ -1,4 +1,4 @@
-"""Steps that many jobs take within a load. Each rewrites only the days that it touches."""
+"""Steps that many jobs take within a load. Each writes only the rows that it changes."""
 
 from __future__ import annotations
 
@@ -8,112 +8,153 @@ from datetime import UTC, date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendmill.functions.dates import on_days
-from spendmill.operators.kpis import kpi_dates, kpi_days, refresh_kpis
-from spendmill.operators.merge import replace_keys, touched_days, upsert_facts
+from spendmill.functions.dates import days_as_text, days_from_text, on_days
+from spendmill.operators.groups import attach
+from spendmill.operators.kpis import kpi_dates, kpi_days
+from spendmill.operators.merge import upsert_facts, with_write_times
 from spendmill.operators.scores import with_score
 from spendmill.operators.validate import accepted, refused
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.warehouse import Load
-from spendmill.tables import ADS, KPIS, ORDERS, QUARANTINE, SCORES, SHOP_DAY, Feed, Table
+from spendmill.tables import (
+    ADS,
+    KPIS,
+    ORDERS,
+    QUARANTINE,
+    RETRACTED_UPLOADS,
+    SCORES,
+    SHOP_DAY,
+    UPLOAD_KEY,
+    Feed,
+    Table,
+)
 
 # The progress entry for the dates whose KPIs lag behind the facts. Without it, all of them do.
 STALE_DATES = "stale_kpi_dates"
+# Shops are named to a scan as at most so many ranges of ids, which is exact for a few shops.
+_SHOP_RANGES = 32
 
 
 @dataclass(frozen=True)
 class Touched:
-    """What a change reached: rows of ``shop_id`` and ``date``, and the dates among them."""
+    """What a change reached: rows of ``shop_id`` and ``date``, and bounds on them for scans.
+
+    ``shops`` is SQL that holds for all these shops, and perhaps for others.
+    """
 
     shop_days: DataFrame
     dates: set[date]
+    shops: str
 
     def __or__(self, other: Touched) -> Touched:
-        return Touched(self.shop_days.union(other.shop_days), self.dates | other.dates)
+        shop_days, shops = self.shop_days.union(other.shop_days), f"{self.shops} OR {other.shops}"
+        return Touched(shop_days, self.dates | other.dates, shops)
+
+    def around(self, load: Load, table: Table) -> DataFrame:
+        """A table's rows within the bounds, which takes no join."""
+        return load.read(table, self.dates).filter(self.shops)
+
+    def rows(self, load: Load, table: Table) -> DataFrame:
+        """A table's rows on just the touched shop days."""
+        key = ["shop_id", table.day]
+        return self.around(load, table).join(self.shop_days.toDF(*key).distinct(), key, "left_semi")
+
+
+def touched_by(rows: DataFrame, day: str) -> Touched:
+    """The shops and days that rows name. However many there are, the calendar bounds the result."""
+    shop_days = rows.select("shop_id", F.col(day).alias("date"))
+    groups = shop_days.groupBy(F.pmod(F.hash("shop_id"), F.lit(_SHOP_RANGES)))
+    bounds = groups.agg(F.min("shop_id"), F.max("shop_id"), F.collect_set("date")).collect()
+    ranges: list[list[int]] = []
+    for least, greatest in sorted(row[1:3] for row in bounds if row[1] is not None):
+        if ranges and least <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], greatest)
+        else:
+            ranges.append([least, greatest])
+    shops = " OR ".join(f"shop_id >= {low} AND shop_id <= {high}" for low, high in ranges)
+    return Touched(shop_days, {day for row in bounds for day in row[3]}, shops or "false")
 
 
-def distinct_dates(rows: DataFrame, column: str = "date") -> set[date]:
-    """The dates in a column. However many rows there are, the calendar keeps this small."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+def upsert_rows(load: Load, table: Table, rows: DataFrame) -> Touched:
+    """Store whole rows, one per key, in place of those with the same key and day."""
+    touched = touched_by(rows, table.day)
+    load.patch(table, rows, touched.dates)
+    return touched
 
 
-def rewrite_touched(
+def merge_keys(
     load: Load, table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
 ) -> Touched:
-    """Replace the days of a table that ``changes`` touch by ``merge`` of their stored rows."""
-    shop_days = touched_days(load.read(table), changes, table.key, table.day)
-    if table.day not in table.key:
-        # Finding where keys are stored scans the table's key columns, which should happen once.
-        shop_days = materialize(shop_days, load.spark)
-    dates = distinct_dates(shop_days)
-    load.replace(table, merge(load.read(table, dates)), dates)
-    return Touched(shop_days, dates)
-
-
-def upsert_rows(load: Load, table: Table, rows: DataFrame) -> Touched:
-    """Store whole rows, one per key, in place of those with the same key."""
-    return rewrite_touched(load, table, rows, lambda stored: replace_keys(stored, rows, table.key))
+    """Store, for the keys of ``changes``, what ``merge`` makes of the rows stored under them.
 
-
-def insert_once(load: Load, table: Table, rows: DataFrame) -> Touched:
-    """Add rows that never change, keeping one of each however often it is delivered."""
-
-    def add(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(rows).dropDuplicates(table.key)
-
-    return rewrite_touched(load, table, rows, add)
+    Where the day is no part of the key, a row that moves also touches the day that it leaves.
+    """
+    touched, keys = touched_by(changes, table.day), changes.select(*table.key)
+    if table.day in table.key:
+        stored = attach(touched.around(load, table), keys.distinct(), table.key, "left_semi")
+        load.patch(table, merge(stored), touched.dates)
+        return touched
+    of_shops = load.read(table).filter(touched.shops)
+    stored = materialize(attach(of_shops, keys.distinct(), table.key, "left_semi"), load.spark)
+    touched |= touched_by(stored, table.day)
+    load.patch(table, merge(stored), touched.dates, removed=stored)
+    return touched
 
 
 def merge_feed(load: Load, feed: Feed, changes: DataFrame) -> Touched:
     """Upsert accepted rows into the feed's facts."""
-    merge = partial(upsert_facts, changes=changes, feed=feed)
-    return rewrite_touched(load, feed.facts, changes, merge)
+    return merge_keys(load, feed.facts, changes, partial(upsert_facts, changes=changes, feed=feed))
+
+
+def not_retracted(load: Load, updates: DataFrame) -> DataFrame:
+    """The updates that belong to no withdrawn upload."""
+    return updates.join(load.read(RETRACTED_UPLOADS), UPLOAD_KEY, "left_anti")
 
 
 def quarantine(load: Load, checked: Iterable[DataFrame]) -> None:
-    """Keep the refused among checked rows, with their reasons and payloads."""
-    insert_once(load, QUARANTINE, reduce(DataFrame.union, map(refused, checked)))
+    """Keep the refused among checked rows, once each, with their reasons and payloads."""
+    rows = reduce(DataFrame.union, map(refused, checked))
+    upsert_rows(load, QUARANTINE, rows.dropDuplicates([*QUARANTINE.key, "shop_id", QUARANTINE.day]))
 
 
-def store_checked(load: Load, checked: Mapping[Feed, DataFrame]) -> Touched:
-    """Merge the accepted rows of each feed and quarantine the others."""
+def store_checked(load: Load, checked: Mapping[Feed, DataFrame], *others: DataFrame) -> Touched:
+    """Merge the accepted rows of each feed. Quarantine the rest, and ``others`` with reasons."""
     merges = [partial(merge_feed, load, feed, accepted(rows)) for feed, rows in checked.items()]
-    *touched, _ = concurrently(load.spark, *merges, partial(quarantine, load, checked.values()))
+    set_aside = partial(quarantine, load, [*checked.values(), *others])
+    *touched, _ = concurrently(load.spark, *merges, set_aside)
     return reduce(Touched.__or__, touched)
 
 
 def recompute_kpis(
     load: Load,
     dates: Collection[date] | None = None,
-    shop_days: DataFrame | None = None,
     *,
     now: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> None:
-    """Bring the KPIs of ``dates``, or of all, in line with the facts; only ``shop_days`` if given.
+    """Bring all shops' KPIs of ``dates``, or of all dates, in line with the facts.
 
     A day that has no facts any more loses its row.
     """
     fresh = kpi_days(load.read(ADS, dates), load.read(ORDERS, dates), settings)
-    rows = refresh_kpis(load.read(KPIS, dates), fresh, now or datetime.now(UTC), shop_days)
-    load.replace(KPIS, rows, dates)
-    stale = set() if dates is None else stale_dates(load)
-    if shop_days is None and stale is not None:
-        load.progress[STALE_DATES] = sorted(map(str, stale.difference(dates or ())))
+    load.replace(KPIS, with_write_times(fresh, load.read(KPIS, dates), _clock(now)), dates)
+    if (stale := set() if dates is None else stale_dates(load)) is not None:
+        load.progress[STALE_DATES] = days_as_text(stale.difference(dates or ()))
 
 
 def stale_dates(load: Load) -> set[date] | None:
     """The dates whose KPIs lag behind the facts; None until the KPI table has been built whole."""
     recorded = load.progress.get(STALE_DATES)
-    return None if recorded is None else set(map(date.fromisoformat, recorded))
+    return None if recorded is None else set(days_from_text(recorded))
 
 
 def leave_stale(load: Load, dates: Iterable[date]) -> None:
     """Record that the facts of ``dates`` have changed and their KPIs are left for later."""
     if (stale := stale_dates(load)) is not None:
-        load.progress[STALE_DATES] = sorted(map(str, stale.union(dates)))
+        load.progress[STALE_DATES] = days_as_text(stale.union(dates))
 
 
 def known_days(load: Load) -> DataFrame:
@@ -126,15 +167,34 @@ def known_days(load: Load) -> DataFrame:
 
 
 def rescore(
-    load: Load, dates: Collection[date] | None = None, settings: Settings = DEFAULTS
+    load: Load,
+    dates: Collection[date] | None = None,
+    *,
+    now: datetime | None = None,
+    settings: Settings = DEFAULTS,
 ) -> None:
     """Bring the scores of ``dates``, or of all, in line with the KPI table."""
-    load.replace(SCORES, with_score(load.read(KPIS, dates), settings), dates, clustered=True)
+    fresh = with_score(load.read(KPIS, dates), settings)
+    load.replace(SCORES, with_write_times(fresh, load.read(SCORES, dates), _clock(now)), dates)
 
 
 def refresh_touched(
     load: Load, touched: Touched, now: datetime | None = None, settings: Settings = DEFAULTS
 ) -> None:
-    """Recompute and score every touched day, so that none goes stale."""
-    recompute_kpis(load, touched.dates, touched.shop_days, now=now, settings=settings)
-    rescore(load, touched.dates, settings)
+    """Recompute and score the touched shop days from their facts alone; remove emptied ones."""
+    if not touched.dates:
+        return
+    shop_days = materialize(touched.shop_days.distinct(), load.spark)
+    touched, now = Touched(shop_days, touched.dates, touched.shops), _clock(now)
+    days = kpi_days(touched.rows(load, ADS), touched.rows(load, ORDERS), settings)
+    fresh = materialize(with_score(days, settings))
+
+    def store(table: Table) -> None:
+        rows = with_write_times(fresh, touched.around(load, table), now)
+        load.patch(table, rows, touched.dates, removed=shop_days)
+
+    concurrently(load.spark, partial(store, KPIS), partial(store, SCORES))
+
+
+def _clock(now: datetime | None) -> datetime:
+    return now or datetime.now(UTC)

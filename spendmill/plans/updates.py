@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.operators.alerts import current_alerts
 from spendmill.operators.groups import attach
+from spendmill.operators.merge import upsert_facts
 from spendmill.operators.normalize import fill_key
-from spendmill.operators.validate import check_updates, refused_batches
+from spendmill.operators.validate import accepted, check_updates, refused_batches
 from spendmill.plans import steps
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.json_batches import expand_batches
 from spendmill.sources.reports import with_origin
 from spendmill.sources.warehouse import Load, Warehouse
-from spendmill.tables import ALERT_LOG, ALERTS, Feed
+from spendmill.tables import ALERTS, MERGED_ALERT_IDS, RETRACTED_UPLOADS, UPLOAD_KEY, Feed
 
 
 def merge_updates(
@@ -30,9 +32,8 @@ def merge_updates(
     settings: Settings = DEFAULTS,
 ) -> steps.Touched:
     """Merge updates into the facts and, with ``refresh``, recompute and score the touched days."""
-    checked = {feed: check_updates(rows, feed) for feed, rows in updates.items()}
     with warehouse.begin() as load:
-        touched = steps.store_checked(load, checked)
+        touched = store_updates(load, updates)
         if refresh:
             steps.refresh_touched(load, touched, now, settings)
         else:
@@ -40,6 +41,12 @@ def merge_updates(
     return touched
 
 
+def store_updates(load: Load, updates: Mapping[Feed, DataFrame]) -> steps.Touched:
+    """Check and merge each feed's updates, but for those of withdrawn uploads."""
+    checked = {f: check_updates(steps.not_retracted(load, rows), f) for f, rows in updates.items()}
+    return steps.store_checked(load, checked)
+
+
 def unpack_batches(warehouse: Warehouse, batches: DataFrame, feed: Feed) -> DataFrame:
     """The typed rows of a feed's JSON batches. Unreadable bodies go to the quarantine."""
     elements = materialize(expand_batches(batches, feed))
@@ -77,27 +84,59 @@ def apply_batches(
 
 
 def merge_alert_log(warehouse: Warehouse, log: DataFrame, loads: int = 1) -> None:
-    """Fold the log's entries that are newer than any merged before into the alerts table.
+    """Fold the log's entries that were not merged before into the alerts table.
 
-    ``alert_id`` rises with arrival, so the whole log may be given each time and still every entry
-    is counted once. A long backlog can be committed in several ``loads`` of about equal size.
+    The ids of merged entries are kept, so any parts of the log may be given in any order, also
+    again, and every entry counts once. A long backlog can be committed in several ``loads``.
     """
-    alert_id = F.col("alert_id")
+    for part in range(loads):
+        with warehouse.begin() as load:
+            given = log.filter(F.pmod(F.hash("alert_id"), F.lit(loads)) == part)
+            merged = steps.touched_by(given, "date").around(load, MERGED_ALERT_IDS)
+            entries = given.join(merged, "alert_id", "left_anti")
+            concurrently(
+                load.spark,
+                partial(steps.merge_keys, load, ALERTS, entries, partial(current_alerts, entries)),
+                partial(steps.upsert_rows, load, MERGED_ALERT_IDS, entries),
+            )
 
-    def unmerged(load: Load) -> DataFrame:
-        merged_through = load.progress.get(ALERT_LOG.name)
-        return log if merged_through is None else log.filter(alert_id > merged_through)
 
-    shares = [part / loads for part in range(1, loads)]
-    backlog = unmerged(warehouse.begin())
-    ends = shares and backlog.agg(F.percentile_approx(alert_id, shares)).first()[0]
-    for is_due in [*(alert_id <= end for end in ends or []), F.lit(True)]:
-        with warehouse.begin() as load:
-            entries = unmerged(load).filter(is_due)
-            newest, dates = entries.agg(F.max(alert_id), F.collect_set("date")).first()
-            if dates:
-                load.replace(ALERTS, current_alerts(entries, load.read(ALERTS, dates)), dates)
-                load.progress[ALERT_LOG.name] = newest
+def retract_uploads(
+    warehouse: Warehouse,
+    uploads: DataFrame,
+    originals: Mapping[Feed, DataFrame],
+    updates: Mapping[Feed, DataFrame],
+    *,
+    now: datetime | None = None,
+    settings: Settings = DEFAULTS,
+) -> steps.Touched:
+    """Undo the updates of ``uploads``, given by shop and upload id, and repair KPIs and scores.
+
+    ``updates`` are all that were merged, and ``originals`` the facts from before them. A key takes
+    its latest remaining update, else its original row, or else disappears; one that a file or batch
+    has written since is left alone. Withdrawn uploads are remembered, so they stay withdrawn when
+    others follow or when their rows are delivered again.
+    """
+    uploads = uploads.select(*UPLOAD_KEY).distinct()
+    with warehouse.begin() as load:
+        load.replace(RETRACTED_UPLOADS, load.read(RETRACTED_UPLOADS).union(uploads).distinct())
+
+        def restore(feed: Feed) -> steps.Touched:
+            key, changes = feed.facts.key, accepted(check_updates(updates[feed], feed))
+            named = changes.join(uploads, UPLOAD_KEY, "left_semi").select(*key).distinct()
+            updated = load.read(feed.facts).filter("source = 'update'")
+            wrong = materialize(updated.join(named, key, "left_semi"))
+            remaining = steps.not_retracted(load, changes).join(wrong, key, "left_semi")
+            original = originals[feed].join(wrong, key, "left_semi")
+            right = materialize(upsert_facts(original, remaining, feed))
+            touched = steps.touched_by(wrong.unionByName(right), feed.day)
+            load.patch(feed.facts, right, touched.dates, removed=wrong)
+            return touched
+
+        restored = concurrently(load.spark, *(partial(restore, feed) for feed in updates))
+        touched = reduce(steps.Touched.__or__, restored)
+        steps.refresh_touched(load, touched, now, settings)
+    return touched
 
 
 def _quarantine_batches(load: Load, batches: DataFrame, refusals: DataFrame) -> None:

@@ -32,7 +32,7 @@ def build_kpis(
     """Compute the KPIs and scores of every day, as at the start or after a change of settings."""
     with warehouse.begin() as load:
         recompute_kpis(load, now=now, settings=settings)
-        rescore(load, settings=settings)
+        rescore(load, now=now, settings=settings)
 
 
 def refresh_stale(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
@@ -40,7 +40,7 @@ def refresh_stale(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
     with warehouse.begin() as load:
         dates = stale_dates(load)
         recompute_kpis(load, dates, settings=settings)
-        rescore(load, dates, settings)
+        rescore(load, dates, settings=settings)
 
 
 def compact(warehouse: Warehouse, table: Table) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.analytics import monitoring
@@ -9,12 +11,13 @@ from spendmill.operators.alerts import current_alerts, has_enough_history, newes
 from spendmill.operators.display import alert_cards
 from spendmill.operators.kpis import kpi_dates, kpi_days, with_history_days
 from spendmill.operators.rules import trend_alerts
-from spendmill.plans.recompute import replace_target_alerts
+from spendmill.plans.recompute import alert_page, replace_target_alerts, run_morning
 from spendmill.plans.updates import merge_alert_log
 from spendmill.queries.workspace import new_warehouse
 from spendmill.session import scratch_folder
-from spendmill.sources.datasets import export, read_facts, read_table
-from spendmill.tables import ADS, ALERT_KEY, ALERT_LOG, ALERTS, SHOP_DAY, TARGET_ALERTS
+from spendmill.sources.datasets import export, is_warehouse, read_facts, read_table
+from spendmill.sources.warehouse import Warehouse
+from spendmill.tables import ADS, ALERT_KEY, ALERT_LOG, ALERTS, ORDERS, SHOP_DAY, TARGET_ALERTS
 
 _MESSAGE = ["severity", "finding", "evidence", "recommendation"]
 _RAISED = [*SHOP_DAY, "rule_id", "entity_level", "entity_id", "observed", "confidence", *_MESSAGE]
@@ -44,7 +47,18 @@ def upsert_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the alert log, in two loads, into one alert per shop, day, entity and rule."""
     warehouse = new_warehouse(spark, data_dir)
     merge_alert_log(warehouse, read_table(spark, data_dir, ALERT_LOG), loads=2)
-    return warehouse.read(ALERTS).drop("alert_id")
+    return warehouse.read(ALERTS).drop("alert_id", "is_raised")
+
+
+def publish_alerts(
+    spark: SparkSession, data_dir: str, clock: datetime = datetime(2024, 3, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Raise a morning's alerts into the table of logged ones, and return each shop's alert page."""
+    warehouse = new_warehouse(spark, data_dir, ADS, ORDERS)
+    merge_alert_log(warehouse, read_table(spark, data_dir, ALERT_LOG))
+    run_morning(warehouse, clock)
+    described = [*ALERT_KEY[1:], "origin", "inserted_at", *_MESSAGE]
+    return alert_page(warehouse).select("shop_id", "position", *described)
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +84,9 @@ def alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored alerts of a warehouse, or else those of the folder's log."""
+    if is_warehouse(spark, data_dir):
+        tables = Warehouse(spark, data_dir).begin()
+        if ALERTS.name in tables.parts or ALERT_LOG.name not in tables.parts:
+            return tables.read(ALERTS)
     return current_alerts(read_table(spark, data_dir, ALERT_LOG))

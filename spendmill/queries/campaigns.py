@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmill.analytics import campaigns, history
+from spendmill.analytics import campaigns, creatives, history
 from spendmill.sources.datasets import read_facts, read_raw_rows, read_table
-from spendmill.tables import AD_UPDATES, ADS, ADS_FEED
+from spendmill.tables import AD_UPDATES, ADS, ADS_FEED, SHOPS
 
 
 def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,12 @@ def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.early_and_recent(read_table(spark, data_dir, ADS))
 
 
+def creative_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ads start conversations more cheaply, or dearly, than their ad set beyond chance."""
+    rows, shops = read_raw_rows(spark, data_dir, ADS_FEED), read_table(spark, data_dir, SHOPS)
+    return creatives.against_ad_set(creatives.ad_days(rows, shops))
+
+
 def allocate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue and orders, shared among campaigns by the conversations they started."""
     return campaigns.revenue_shares(*read_facts(spark, data_dir))

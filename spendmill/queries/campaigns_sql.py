@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from spendmill.queries.cleaning_sql import PARSED_ADS, VALIDATE_ROWS_SQL
 from spendmill.queries.shared_sql import (
     AD_KEY,
     CAMPAIGN_ROWS,
@@ -138,3 +139,27 @@ SELECT shop_id, campaign_name, min(name) AS family_name, count(DISTINCT name) AS
     arg_max(name, id) AS current_name
 FROM reach JOIN uses USING (shop_id, name) GROUP BY ALL
 """
+
+CREATIVE_TESTS_SQL = f"""
+WITH latest AS (
+    SELECT shop_id, campaign_name, adset_name, ad_name, date, reported_spend_bdt AS spend,
+        greatest(coalesce(reported_conversations, 0), 0) AS started
+    FROM {PARSED_ADS}
+    WHERE lower(delivery_level) = 'ad'
+        AND id NOT IN (SELECT id FROM ({VALIDATE_ROWS_SQL}) WHERE feed = 'ads')
+    QUALIFY id = max(id) OVER (PARTITION BY shop_id, campaign_name, adset_name, ad_name, date)
+), shared AS (
+    SELECT *, sum(started) OVER rivals AS n, spend / sum(spend) OVER rivals AS p,
+        (sum(spend) OVER rivals - spend) / sum(spend) OVER rivals AS q
+    FROM latest WHERE spend > 0
+    WINDOW rivals AS (PARTITION BY shop_id, campaign_name, adset_name, date)
+)
+SELECT shop_id, campaign_name, adset_name, ad_name, count(*) AS days, sum(spend) AS spend_bdt,
+    sum(started) AS conversations, {ratio("sum(spend)", "sum(started)")} AS cost_per_conversation,
+    sum(n * p) AS expected_conversations, sqrt(sum(n * p * q)) AS std_error,
+    CASE WHEN std_error = 0 THEN 'untested'
+        WHEN conversations > expected_conversations + 1.96 * std_error THEN 'cheaper'
+        WHEN conversations < expected_conversations - 1.96 * std_error THEN 'dearer'
+        ELSE 'unclear' END AS verdict
+FROM shared GROUP BY shop_id, campaign_name, adset_name, ad_name
+"""

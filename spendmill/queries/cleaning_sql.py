@@ -54,7 +54,7 @@ FROM (
     FROM {raw("raw_ads")})
 """
 
-_ADS = f"""(
+PARSED_ADS = f"""(
 WITH named AS (
     SELECT texts.* REPLACE (
             coalesce(adset_name, '') AS adset_name, coalesce(ad_name, '') AS ad_name,
@@ -77,26 +77,28 @@ SELECT *, {report_date("date_text")} AS date,
     {digits("cost_text")}::DOUBLE * rate AS cost_per_conversation_bdt
 FROM named)"""
 
-CONVERT_SPEND_SQL = f"SELECT id, shop_id, sgd_text, bdt_text, rate, reported_spend_bdt FROM {_ADS}"
+CONVERT_SPEND_SQL = f"""
+SELECT id, shop_id, sgd_text, bdt_text, rate, reported_spend_bdt FROM {PARSED_ADS}
+"""
 
 CONVERT_UNIT_COSTS_SQL = f"""
-SELECT id, shop_id, cpm_text, cost_text, rate, cpm_bdt, cost_per_conversation_bdt FROM {_ADS}
+SELECT id, shop_id, cpm_text, cost_text, rate, cpm_bdt, cost_per_conversation_bdt FROM {PARSED_ADS}
 """
 
 RESOLVE_CONVERSATIONS_SQL = f"""
-SELECT id, started_text, results_text, reported_conversations FROM {_ADS}
+SELECT id, started_text, results_text, reported_conversations FROM {PARSED_ADS}
 """
 
 GATE_CAMPAIGN_METRICS_SQL = f"""
 SELECT id, delivery_level, reported_spend_bdt, reported_conversations, spend_bdt, conversations
-FROM {_ADS}
+FROM {PARSED_ADS}
 """
 
 NORMALIZE_ADS_SQL = f"""
 SELECT id, shop_id, date, account_id, campaign_name, adset_name, ad_name, ids, objective,
     is_prospecting, delivery_level, spend_bdt, impressions, clicks_all, ctr_all, cpm_bdt, frequency,
     conversations, cost_per_conversation_bdt
-FROM {_ADS}
+FROM {PARSED_ADS}
 """
 
 PARSED_ORDERS = f"""(
@@ -123,7 +125,7 @@ SELECT feed, id, shop_id, upload_id, concat_ws(',',
 FROM (
     SELECT 'ads' AS feed, id, shop_id, upload_id, campaign_name AS name, date_text, date,
         impressions
-    FROM {_ADS}
+    FROM {PARSED_ADS}
     UNION ALL SELECT 'orders', id, shop_id, upload_id, order_id, date_text, order_date, NULL
     FROM {PARSED_ORDERS})
 WHERE reasons != ''

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.dates import date_range
 from spendmill.operators.display import kpi_tiles
-from spendmill.operators.kpis import KPI_COLUMNS, blend_days, kpi_days, newest_day
+from spendmill.operators.kpis import KPI_COLUMNS, blend_days, kpi_days, newest_facts
 from spendmill.operators.scores import score_changes, with_score
 from spendmill.plans import recompute, steps
 from spendmill.plans.updates import merge_updates
 from spendmill.plans.upkeep import build_kpis
 from spendmill.queries.workspace import new_warehouse
 from spendmill.session import scratch_folder
-from spendmill.sources.datasets import export, read_facts, read_updates
+from spendmill.sources.datasets import export, is_warehouse, read_facts, read_updates
+from spendmill.sources.warehouse import Warehouse
 from spendmill.tables import ADS, HEADLINE_KPIS, KPIS, MEASURES, ORDERS, SCORES, SHOP_DAY
 
 _DASHBOARD_NAMES = {"points": "north_star_points", "color": "north_star_color"}
@@ -54,14 +55,19 @@ def north_star_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis_with_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures and score for every KPI day."""
-    days = with_score(kpi_days(*read_facts(spark, data_dir))).withColumnsRenamed(_DASHBOARD_NAMES)
-    return days.select(*SHOP_DAY, *HEADLINE_KPIS, *_DASHBOARD_NAMES.values())
+    return _as_dashboard(with_score(kpi_days(*read_facts(spark, data_dir))))
 
 
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's figures and score for each shop's newest KPI day."""
-    days = kpis_with_score(spark, data_dir)
-    return newest_day(days, [*HEADLINE_KPIS, *_DASHBOARD_NAMES.values()])
+    """The dashboard's figures and score for each shop's newest KPI day.
+
+    A warehouse whose KPIs are up to date answers from them, without reading a fact.
+    """
+    if is_warehouse(spark, data_dir):
+        warehouse = Warehouse(spark, data_dir)
+        if steps.stale_dates(warehouse.begin()) == set():
+            return _as_dashboard(recompute.dashboard(warehouse))
+    return _as_dashboard(with_score(kpi_days(*newest_facts(*read_facts(spark, data_dir)))))
 
 
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +120,8 @@ def upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.read(SCORES)
     merge_updates(warehouse, read_updates(spark, data_dir))
     return score_changes(before, warehouse.read(SCORES))
+
+
+def _as_dashboard(scored: DataFrame) -> DataFrame:
+    days = scored.withColumnsRenamed(_DASHBOARD_NAMES)
+    return days.select(*SHOP_DAY, *HEADLINE_KPIS, *_DASHBOARD_NAMES.values())

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmill.functions.dates import parse_report_date
+from spendmill.functions.dates import on_days, parse_report_date, utc_date
 from spendmill.operators.normalize import DERIVED_ORDER_COLUMNS, classify_orders
-from spendmill.operators.receipts import upload_receipts
+from spendmill.operators.receipts import file_receipts, upload_receipts
+from spendmill.operators.scores import figure_changes
 from spendmill.operators.validate import check_report_rows
 from spendmill.plans import archive, ingest, order_loads, updates
 from spendmill.plans.recompute import scored_kpis
+from spendmill.plans.routine import run_day
+from spendmill.plans.upkeep import build_kpis
 from spendmill.queries.workspace import new_upload_folder, new_warehouse
 from spendmill.sources.datasets import read_raw_rows, read_table, read_unparsed, read_updates
 from spendmill.sources.reports import file_rows
@@ -23,7 +30,6 @@ from spendmill.tables import (
     KPIS,
     MEASURES,
     ORDER_KEY,
-    ORDER_LOADS,
     ORDER_UPDATES,
     ORDERS,
     ORDERS_FEED,
@@ -38,10 +44,24 @@ from spendmill.tables import (
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the upload job on all report files, and return the touched days' KPIs and scores."""
     warehouse = new_warehouse(spark, data_dir, SHOPS, ADS, ORDERS)
-    touched = ingest.ingest_uploads(warehouse, new_upload_folder(spark, data_dir))
+    touched = ingest.ingest_uploads(warehouse, new_upload_folder(spark, data_dir)).touched
     return scored_kpis(warehouse, touched.dates).select(*SHOP_DAY, *MEASURES, "points", "color")
 
 
+def daily_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 3, 1, 1, tzinfo=UTC),
+    mornings: int = 6,
+) -> DataFrame:
+    """Live through the mornings after ``start``, and return each shop's briefing on each."""
+    warehouse = new_warehouse(spark, data_dir, SHOPS, ADS, ORDERS)
+    build_kpis(warehouse, start)
+    files = read_unparsed(spark, data_dir, REPORT_FILES)
+    clocks = (start + timedelta(days=number) for number in range(1, mornings + 1))
+    return reduce(DataFrame.union, [run_day(warehouse, files, clock) for clock in clocks])
+
+
 def ingest_ads_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded ads reports, CSV or workbook, and return the whole ads table."""
     return _ingested(spark, data_dir, ADS_FEED)
@@ -56,7 +76,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's receipt: rows read and refused, and the run date as its files write it."""
     files = read_unparsed(spark, data_dir, REPORT_FILES)
     checked = {feed: check_report_rows(file_rows(files, feed), feed) for feed in FEEDS}
-    return upload_receipts(files, checked).drop("upload_date")
+    return upload_receipts(file_receipts(files, checked)).drop("upload_date")
 
 
 def infer_run_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +128,24 @@ def resume_order_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         waiting[half].write(warehouse.begin())
     restarted = Warehouse(spark, warehouse.root)
     order_loads.run_loads(restarted, order_updates)
-    return restarted.read(ORDER_LOADS)
+    return order_loads.load_summary(restarted)
+
+
+def retract_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    upload_dates: Collection[date] = (date(2024, 3, 2), date(2024, 3, 14)),
+) -> DataFrame:
+    """Merge all updates, withdraw the uploads of some UTC dates, and return the days that moved."""
+    warehouse, merged = new_warehouse(spark, data_dir, ADS, ORDERS), read_updates(spark, data_dir)
+    updates.merge_updates(warehouse, merged, refresh=False)
+    build_kpis(warehouse)
+    before = scored_kpis(warehouse)
+    sent = (r.select(*UPLOAD_KEY, utc_date("uploaded_at").alias("day")) for r in merged.values())
+    wrong = reduce(DataFrame.union, sent).filter(on_days("day", upload_dates))
+    originals = {feed: read_table(spark, data_dir, feed.facts) for feed in FEEDS}
+    updates.retract_uploads(warehouse, wrong, originals, merged)
+    return figure_changes(before, scored_kpis(warehouse))
 
 
 def rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +157,8 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, SHOPS, feed.facts)
-    ingest.ingest_feed(warehouse, new_upload_folder(spark, data_dir), feed)
+    folder = new_upload_folder(spark, data_dir, F.col("feed") == feed.name)
+    ingest.ingest_feed(warehouse, folder, feed)
     return _stored(warehouse, feed)
 
 

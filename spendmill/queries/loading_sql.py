@@ -7,11 +7,16 @@ from spendmill.queries.reading_sql import EXPAND_AD_BATCHES_SQL, EXPAND_JSON_BAT
 from spendmill.queries.shared_sql import (
     AD_KEY,
     AD_VALUES,
+    BOTH_UPDATES,
+    GOOD_AD_UPDATES,
+    GOOD_ORDER_UPDATES,
     MEASURES,
     MERGED_ADS,
     MERGED_ORDERS,
     ORDER_DERIVED,
     ORDER_VALUES,
+    UPDATED_DAYS,
+    merged,
     scored_days,
     utc_date,
 )
@@ -79,3 +84,29 @@ _REBUILT_DAYS = scored_days(
 )
 
 REBUILD_FROM_RAW_SQL = f"SELECT shop_id, date, {MEASURES} FROM {_REBUILT_DAYS}"
+
+
+def _without_wrong_uploads(updates: str) -> str:
+    wrong = f"FROM {BOTH_UPDATES} WHERE {utc_date('uploaded_at')} IN ('2024-03-02', '2024-03-14')"
+    return f"(FROM {updates} ANTI JOIN ({wrong}) USING (shop_id, upload_id))"
+
+
+_REPAIRED_DAYS = scored_days(
+    merged("ads_norm", _without_wrong_uploads(GOOD_AD_UPDATES), AD_KEY, AD_VALUES),
+    merged(
+        "orders_norm", _without_wrong_uploads(GOOD_ORDER_UPDATES), "shop_id, order_id", ORDER_VALUES
+    ),
+)
+
+RETRACT_UPLOADS_SQL = f"""
+SELECT shop_id, date,
+    CASE WHEN new.orders IS NULL THEN 'removed' WHEN old.orders IS NULL THEN 'restored'
+        ELSE 'changed' END AS action,
+    old.revenue_bdt AS revenue_before, new.revenue_bdt AS revenue_after,
+    old.orders AS orders_before, new.orders AS orders_after,
+    old.ad_spend_bdt AS spend_before, new.ad_spend_bdt AS spend_after,
+    old.points AS points_before, new.points AS points_after
+FROM {UPDATED_DAYS} AS old FULL JOIN {_REPAIRED_DAYS} AS new USING (shop_id, date)
+WHERE [revenue_before, orders_before, spend_before]
+    IS DISTINCT FROM [revenue_after, orders_after, spend_after]
+"""

@@ -32,13 +32,13 @@ _ARCHIVES = [ADS_ARCHIVE, ORDERS_ARCHIVE, STRAY_ARCHIVE]
 
 def scan_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the CSV files in an upload folder, keyed by its own file's header."""
-    files = read_uploads(spark, new_upload_folder(spark, data_dir))
-    return cells_by_header(csv_rows(files.filter(~is_workbook())), "file_id", "row_seq")
+    files = read_uploads(spark, new_upload_folder(spark, data_dir, ~is_workbook()))
+    return cells_by_header(csv_rows(files), "file_id", "row_seq")
 
 
 def scan_workbook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell on the data sheets in an upload folder; unreadable files are recorded."""
-    files = read_uploads(spark, new_upload_folder(spark, data_dir))
+    files = read_uploads(spark, new_upload_folder(spark, data_dir, is_workbook()))
     return sheet_cells(unpack_workbooks(new_warehouse(spark, data_dir), files))
 
 

@@ -72,14 +72,14 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each shop's streams delivered per hour, and how many were refused or late."""
     warehouse = new_warehouse(spark, data_dir)
     replay_updates(read_updates(spark, data_dir), partial(monitors.monitor_feeds, warehouse))
-    return warehouse.read(monitors.FEED_HEALTH).drop("upload_date")
+    return monitors.feed_health(warehouse)
 
 
 def stream_upload_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload in either stream, and whether its ads and its orders have both arrived."""
     warehouse = new_warehouse(spark, data_dir)
     replay_updates(read_updates(spark, data_dir), partial(monitors.monitor_uploads, warehouse))
-    return warehouse.read(monitors.UPLOAD_PAIRS).drop("upload_date")
+    return monitors.upload_pairs(warehouse)
 
 
 def _after_replay(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from spendmill.plans.upkeep import adopt_tables
 from spendmill.session import scratch_folder
@@ -20,8 +20,8 @@ def new_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehou
     return warehouse
 
 
-def new_upload_folder(spark: SparkSession, data_dir: str) -> str:
-    """An upload folder with every file that the data folder keeps in ``report_files``."""
+def new_upload_folder(spark: SparkSession, data_dir: str, which: Column | str = "true") -> str:
+    """An upload folder with the data folder's ``report_files``, or those that meet a condition."""
     folder = scratch_folder(spark, "uploads")
-    store_uploads(read_table(spark, data_dir, REPORT_FILES), folder)
+    store_uploads(read_table(spark, data_dir, REPORT_FILES).filter(which), folder)
     return folder

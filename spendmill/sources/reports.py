@@ -36,8 +36,7 @@ def file_rows(files: DataFrame, feed: Feed | None = None) -> DataFrame:
 
     An unreadable workbook gives a single row with an ``error`` and no cells.
     """
-    if feed:
-        files = files.filter(F.col("feed") == feed.name)
+    files = files.filter(F.col("feed") == feed.name if feed else F.isnotnull("feed"))
     wanted = feed.headers if feed else []
     rows = csv_rows(files.filter(~is_workbook()), wanted).withColumn("error", _no_error())
     if feed is not ORDERS_FEED:

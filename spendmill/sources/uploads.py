@@ -6,40 +6,85 @@ All that is known about a file is in its path::
 
 The time is in microseconds since 1970; feed, type and name are percent-encoded, and any folders may
 come before. So the bytes are never joined with anything, and a reader of one feed or format opens
-no other files. Files named differently are ignored, and Spark does not list files of zero length.
+no other files. Spark passes over files of zero length, so an empty upload is stored as a
+placeholder in a folder ``empty`` below its type.
+
+A file named differently has no feed, shop or upload. It is known by its path, which is its
+``source_file`` and whose hash is its ``file_id``, so that jobs can report it.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmill.session import materialize, scratch_folder
 from spendmill.sources.folders import Folder
-from spendmill.tables import REPORT_FILES
+from spendmill.tables import FEEDS, REPORT_FILES, Feed
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PATH = r"/feed=([^/]*)/mime_type=([^/]*)/(-?\d+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\z"
+_PATH = r"/feed=([^/]*)/mime_type=([^/]*)/(empty/)?(-?\d+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\z"
 # File systems allow 255 bytes for a name. A longer one goes on below, after a plus sign.
 _LONG_NAME = r"[^/]{200}(?=[^/])"
 _GOES_ON = "/+"
+_PLACEHOLDER = b"\n"
+_ZIP_START = b"PK\x03\x04"
+_WORKBOOK_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet"
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of an upload folder, with the columns of ``report_files`` and ``size``."""
     source = spark.read.options(recursiveFileLookup=True)
-    return _describe(source.load(folder, "binaryFile", _LISTING_SCHEMA))
+    scanned = source.load(folder, "binaryFile", _LISTING_SCHEMA)
+    listing, everything = _listing(scanned), scanned.inputFiles()
+    if listing.count() < len(everything):
+        uris = [uri.replace(":///", ":/", 1) for uri in everything]
+        listed = spark.createDataFrame(pa.table({"uri": uris}))
+        passed_over = listed.subtract(listing.select("uri"))
+        as_files = passed_over.selectExpr("uri", "current_timestamp()", "0L", "X''")
+        listing = listing.union(materialize(as_files.toDF(*listing.columns)))
+    return _describe(listing)
+
+
+def read_plain_files(
+    spark: SparkSession, shop_id: int, paths: Mapping[Feed, str], uploaded_at: datetime
+) -> DataFrame:
+    """A shop's files of any name as one upload, like ``read_uploads``. The time gives the ids.
+
+    A file is a workbook if it starts like one.
+    """
+    folder = Folder(spark, scratch_folder(spark, "upload"))
+    for feed, path in paths.items():
+        folder.copy_in(path, feed.name)
+    contents = spark.read.load(folder.uri, "binaryFile", _LISTING_SCHEMA)
+    by_feed = contents.selectExpr("substring_index(path, '/', -1) AS feed", "content")
+    sent = [(feed.name, FEEDS.index(feed), posixpath.basename(p)) for feed, p in paths.items()]
+    files = spark.createDataFrame(sent, "feed string, place int, source_file string")
+    micros = F.unix_micros(F.lit(uploaded_at))
+    described = files.join(by_feed, "feed", "left").withColumns(
+        {
+            "file_id": micros * len(FEEDS) + F.col("place"),
+            "upload_id": micros,
+            "shop_id": F.lit(shop_id),
+            "uploaded_at": F.lit(uploaded_at),
+            "mime_type": F.when(F.startswith("content", F.lit(_ZIP_START)), _WORKBOOK_TYPE),
+            "content": F.coalesce("content", F.lit(b"")),
+        }
+    )
+    return materialize(REPORT_FILES.conform(described))
 
 
 def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The files of an upload folder as a stream, each once, as they arrive."""
     source = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _describe(source.load(folder, "binaryFile", _LISTING_SCHEMA))
+    return _describe(_listing(source.load(folder, "binaryFile", _LISTING_SCHEMA)))
 
 
 def store_uploads(files: DataFrame, folder: str, subfolder: Column | None = None) -> None:
@@ -61,14 +106,15 @@ def store_uploads(files: DataFrame, folder: str, subfolder: Column | None = None
                 storage.create_dir(place)
                 draft = f"{place}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(draft, compression=None) as stream:
-                    stream.write(file["content"])
+                    stream.write(file["content"] or _PLACEHOLDER)
                 storage.move(draft, path)
         yield from ()
 
     place = F.format_string("feed=%s/mime_type=%s", _encoded("feed"), _encoded("mime_type"))
     numbers = ["file_id", "upload_id", "shop_id", F.unix_micros("uploaded_at")]
     name = F.concat_ws("_", *numbers, _encoded("source_file"))
-    whole = F.concat_ws("/", F.lit(subfolder), place, name)
+    empty = F.when(F.length("content") == 0, "empty")
+    whole = F.concat_ws("/", F.lit(subfolder), place, empty, name)
     path = F.regexp_replace(whole, _LONG_NAME, f"$0{_GOES_ON}").alias("path")
     written = files.select(path, "content").mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()
@@ -83,22 +129,28 @@ def _decoded(text: Column) -> Column:
     return F.nullif(F.try_url_decode(text), F.lit(""))
 
 
-def _describe(listing: DataFrame) -> DataFrame:
+def _listing(scanned: DataFrame) -> DataFrame:
     # Filters on the metadata's path drop files while they are listed; those on ``path`` do not.
-    uri = f"replace(_metadata.file_path, '{_GOES_ON}')"
-    path = F.expr(f"try_url_decode(replace({uri}, '+', '%2B'))")
-    feed, mime_type, file_id, upload_id, shop_id, micros, name = (
-        F.regexp_extract(path, _PATH, group) for group in range(1, 8)
+    uri = "replace(_metadata.file_path, ':///', ':/') AS uri"
+    return scanned.selectExpr(uri, "modificationTime", "_metadata.file_size AS size", "content")
+
+
+def _describe(listing: DataFrame) -> DataFrame:
+    path = F.expr(f"try_url_decode(replace(replace(uri, '{_GOES_ON}'), '+', '%2B'))")
+    feed, mime_type, empty, file_id, upload_id, shop_id, micros, name = (
+        F.regexp_extract(path, _PATH, group) for group in range(1, 9)
     )
-    described = listing.filter(path.rlike(_PATH)).withColumns(
+    is_upload = path.rlike(_PATH)
+    described = listing.withColumns(
         {
-            "feed": F.try_url_decode(feed),
+            "feed": F.when(is_upload, F.try_url_decode(feed)),
             "mime_type": _decoded(mime_type),
-            "file_id": file_id.try_cast("bigint"),
+            "file_id": F.coalesce(file_id.try_cast("bigint"), F.xxhash64(path)),
             "upload_id": upload_id.try_cast("bigint"),
             "shop_id": shop_id.try_cast("bigint"),
-            "uploaded_at": F.timestamp_micros(micros.try_cast("bigint")),
-            "source_file": _decoded(name),
+            "uploaded_at": F.nvl(F.timestamp_micros(micros.try_cast("bigint")), "modificationTime"),
+            "source_file": F.when(is_upload, _decoded(name)).otherwise(path),
+            "content": F.when(empty == "", F.col("content")).otherwise(F.lit(b"")),
         }
     )
-    return described.selectExpr(*REPORT_FILES.columns, "_metadata.file_size AS size")
+    return described.selectExpr(*REPORT_FILES.columns, "size")

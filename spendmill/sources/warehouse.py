@@ -1,9 +1,12 @@
 """A folder of Parquet tables that change one whole load at a time.
 
 Overwriting Parquet in place is not atomic, cannot empty a day and loses data if the job dies. So
-a load writes the days it changes to new folders and then publishes one small commit file, which
-lists the folders that make up each table. Readers follow the newest commit. They never see half
-a load, a load that dies changes nothing, and days that a load does not touch are not rewritten.
+a load writes what it changes to new folders and then publishes one small commit file, which lists
+the folders that make up each table. Readers follow the newest commit. They never see half a load,
+and a load that dies changes nothing.
+
+A load either replaces whole days, or writes only its changed rows as a patch, which readers join
+over the older rows by key. Patches are folded into their days once there are many.
 
 Nothing is overwritten or removed. One job should write to a warehouse at a time.
 """
@@ -13,7 +16,7 @@ from __future__ import annotations
 import json
 import math
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import reduce
@@ -22,12 +25,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmill.functions.dates import among_days
+from spendmill.functions.dates import among_days, days_as_text, days_from_text
+from spendmill.operators.groups import attach, latest_per_key
 from spendmill.session import task_count
 from spendmill.sources.folders import Folder
 from spendmill.tables import Table
 
 COMMITS = "_commits"
+MAX_PATCHES = 32
 # A load of about this many days keeps all tasks busy, and each file to a few days.
 _TASKS_PER_SHOP_GROUP = 16
 # Sorted rows compress so well that a default row group could be neither split up nor skipped.
@@ -49,6 +54,7 @@ class Part:
     part_id: int | None = None
     days: frozenset[date] | None = None
     rewritten: frozenset[date] = frozenset()
+    is_patch: bool = False
 
     def current_days(self, wanted: Collection[date] | None) -> frozenset[date] | None:
         """Those ``wanted`` days for which it may hold current rows. None means any day."""
@@ -74,15 +80,14 @@ class Part:
 
     def to_json(self) -> dict[str, Any]:
         """The entry for a commit file."""
-        days = None if self.days is None else sorted(map(str, self.days))
-        return asdict(self) | {"days": days, "rewritten": sorted(map(str, self.rewritten))}
+        days = None if self.days is None else days_as_text(self.days)
+        return asdict(self) | {"days": days, "rewritten": days_as_text(self.rewritten)}
 
     @classmethod
     def from_json(cls, entry: dict[str, Any]) -> Part:
         """Read an entry of a commit file."""
-        days = None if entry["days"] is None else frozenset(map(date.fromisoformat, entry["days"]))
-        rewritten = frozenset(map(date.fromisoformat, entry["rewritten"]))
-        return cls(entry["path"], entry["part_id"], days, rewritten)
+        days = None if entry["days"] is None else days_from_text(entry["days"])
+        return cls(**entry | {"days": days, "rewritten": days_from_text(entry["rewritten"])})
 
 
 class Warehouse:
@@ -167,41 +172,53 @@ class Load:
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """A table, whole or for some days. One that was never written is empty."""
         parts = [part for part in self.parts.get(table.name, []) if part.serves(days)]
-        if not parts:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) {n}" for n, kind in table.columns.items())
-            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        by_origin = groupby(parts, key=lambda part: part.part_id is None)
-        scans = (self._scan(table, list(alike), days) for _, alike in by_origin)
-        return reduce(DataFrame.union, scans)
+        rows = self._scan(table, [part for part in parts if not part.is_patch], days)
+        if patches := [part for part in parts if part.is_patch]:
+            patched = self._scan(table, patches, days)
+            rows = attach(rows, patched.select(*table.placed_key), table.placed_key, "left_anti")
+            if len(patches) > 1:
+                patched = _last_words(table, patched, patches)
+            rows = rows.unionByName(patched.filter("NOT is_removal"), allowMissingColumns=True)
+        return rows.selectExpr(*table.columns)
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as the table's content. It is neither copied nor changed."""
         self.parts[table.name] = [Part(Folder(self.spark, path).uri)]
 
     def append(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Add rows to a table. ``days``, if given, are all they can have, also when amended."""
-        new = self._write(table, _cluster(table, rows), days)
-        self.parts[table.name] = [*self.parts.get(table.name, []), new]
-
-    def amend(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Put ``change`` of the rows that were appended last in their place."""
-        *older, last = self.parts[table.name]
-        rows = _cluster(table, change(self._scan(table, [last], None)))
-        self.parts[table.name] = [*older, self._write(table, rows, last.days)]
+        """Add rows to a table that is never patched. ``days``, if given, are all they can have."""
+        self._add(table, self._write(table, _cluster(table, table.conform(rows)), days))
 
-    def replace(
+    def patch(
         self,
         table: Table,
         rows: DataFrame,
-        days: Collection[date] | None = None,
-        *,
-        clustered: bool = False,
+        days: Collection[date],
+        removed: DataFrame | None = None,
     ) -> None:
-        """Make ``rows`` all that the table holds for ``days``, or all that it holds.
+        """Put ``rows`` in place of those with the same key and day, and drop the other ``removed``.
 
-        Rows that are ``clustered`` already, like those straight from a table, are not shuffled.
+        ``days`` must hold the days of both. No other row is read or written.
         """
-        rows = table.conform(rows) if clustered else _cluster(table, rows)
+        if not days:
+            return
+        entries = table.conform(rows).selectExpr("*", "false AS is_removal")
+        if removed is not None:
+            removals = removed.selectExpr(*table.placed_key, "true AS is_removal")
+            entries = entries.unionByName(removals, allowMissingColumns=True)
+        self._add(table, replace(self._write(table, entries, days), is_patch=True))
+        if sum(part.is_patch for part in self.parts[table.name]) > MAX_PATCHES:
+            self.fold_patches(table)
+
+    def fold_patches(self, table: Table) -> None:
+        """Rewrite the days that have patches, so that reading them takes no join."""
+        patches = [part for part in self.parts.get(table.name, []) if part.is_patch]
+        days = frozenset().union(*(part.days for part in patches))
+        self.replace(table, self.read(table, days), days)
+
+    def replace(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Make ``rows`` all that the table holds for ``days``, or all that it holds."""
+        rows = _cluster(table, table.conform(rows))
         if days is None:
             self.parts[table.name] = [self._write(table, rows, None)]
         elif days:
@@ -209,10 +226,21 @@ class Load:
             older = (part.without(new.days) for part in self.parts.get(table.name, []))
             self.parts[table.name] = [*(part for part in older if part.serves(None)), new]
 
+    def _add(self, table: Table, part: Part) -> None:
+        self.parts[table.name] = [*self.parts.get(table.name, []), part]
+
     def _scan(self, table: Table, parts: list[Part], days: Collection[date] | None) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, part_id bigint")
-        current = " OR ".join(part.condition(table.day, days) for part in parts)
-        return reader.parquet(*(part.path for part in parts)).filter(current).drop("part_id")
+        if not parts:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) {n}" for n, kind in table.columns.items())
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+
+        def scan(alike: list[Part]) -> DataFrame:
+            reader = self.spark.read.schema(f"{table.schema}, part_id bigint, is_removal boolean")
+            current = " OR ".join(part.condition(table.day, days) for part in alike)
+            return reader.parquet(*(part.path for part in alike)).filter(current)
+
+        by_origin = groupby(parts, key=lambda part: part.part_id is None)
+        return reduce(DataFrame.union, (scan(list(alike)) for _, alike in by_origin))
 
     def _write(self, table: Table, rows: DataFrame, days: Collection[date] | None) -> Part:
         part_id = secrets.randbits(63)
@@ -223,13 +251,21 @@ class Load:
         return Part(path, part_id, None if days is None else frozenset(days))
 
 
+def _last_words(table: Table, patched: DataFrame, patches: list[Part]) -> DataFrame:
+    """Each key and day's entry in the last patch that has any. There a row beats a removal."""
+    ids = ", ".join(f"{part.part_id}L" for part in patches)
+    turn = f"2 * array_position(array({ids}), part_id) - int(is_removal) AS turn"
+    values = [name for name in table.columns if name not in table.placed_key] + ["is_removal"]
+    return latest_per_key(patched.selectExpr("*", turn), table.placed_key, "turn", values)
+
+
 def _cluster(table: Table, rows: DataFrame) -> DataFrame:
     """Bring a table's rows together by day and shop, so that scans skip days and sum shops early.
 
     Rebalancing splits large days over many files and packs small ones together.
     """
     groups = math.ceil(task_count(rows.sparkSession) / _TASKS_PER_SHOP_GROUP)
-    grouped = table.conform(rows).selectExpr("*", f"pmod(hash(shop_id), {groups}) AS shop_group")
+    grouped = rows.selectExpr("*", f"pmod(hash(shop_id), {groups}) AS shop_group")
     return grouped.hint("rebalance", *filter(None, [table.day, "shop_group"])).drop("shop_group")
 
 

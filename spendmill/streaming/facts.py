@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from spendmill.operators.groups import latest_per_key
 from spendmill.operators.validate import check_updates, usable_updates
 from spendmill.plans import steps
-from spendmill.plans.ingest import check_files
+from spendmill.plans.ingest import load_files
+from spendmill.plans.updates import store_updates
 from spendmill.session import concurrently
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.warehouse import Load, Warehouse
 from spendmill.streaming.runner import interleave, start_loads
-from spendmill.tables import FEEDS, ORDER_FIELDS, ORDER_KEY, ORDER_VALUES, ORDERS_FEED, Feed, Table
+from spendmill.tables import ORDER_FIELDS, ORDER_KEY, ORDER_VALUES, ORDERS_FEED, Feed, Table
 
 LIVE_ORDERS = Table(
     "live_orders",
@@ -32,11 +33,10 @@ def follow_uploads(
     interval: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
-    """Ingest a stream of report files, refreshing the KPIs and scores of the days they touch."""
+    """Ingest a stream of report files, with receipts and fresh KPIs and scores of touched days."""
 
     def ingest(load: Load, batch: DataFrame) -> None:
-        checked = check_files(load, batch, FEEDS, settings=settings)
-        steps.refresh_touched(load, steps.store_checked(load, checked), settings=settings)
+        load_files(load, batch, settings=settings)
 
     return start_loads(files, warehouse, "uploads", ingest, interval)
 
@@ -53,8 +53,8 @@ def follow_updates(
     """
 
     def merge(load: Load, batch: DataFrame) -> None:
-        checked = {f: check_updates(batch.filter(F.col("feed") == f.name), f) for f in updates}
-        steps.refresh_touched(load, steps.store_checked(load, checked), settings=settings)
+        by_feed = {feed: batch.filter(F.col("feed") == feed.name) for feed in updates}
+        steps.refresh_touched(load, store_updates(load, by_feed), settings=settings)
 
     return start_loads(interleave(updates), warehouse, "updates", merge, interval)
 
@@ -75,7 +75,7 @@ def follow_orders(
 
         concurrently(
             load.spark,
-            lambda: steps.rewrite_touched(load, LIVE_ORDERS, changes, keep_latest),
+            lambda: steps.merge_keys(load, LIVE_ORDERS, changes, keep_latest),
             lambda: steps.quarantine(load, [check_updates(batch, ORDERS_FEED)]),
         )
 

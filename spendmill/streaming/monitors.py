@@ -1,16 +1,17 @@
 """Counting what the update streams deliver, with every row once however often it comes.
 
-A copy may come any time later, so Spark's state store keeps every row id, and the running counts
-beside them. Each batch writes only the counts that it changed into the monitor's table.
+A copy may come any time later, so the row ids that were seen are kept as bits, 64 neighbouring ids
+to a state entry. Setting a bit twice changes nothing, and tasks merge their bits before the
+shuffle. Each batch writes only the entries that it changed, and readers count the bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,28 +25,22 @@ from spendmill.tables import UPLOAD_KEY, Feed, Table
 # A row is late if it is uploaded more than this many days after the day it reports on.
 USUAL_LAG_DAYS = 1
 
-FEED_HEALTH = Table(
-    "feed_health",
+_BLOCK = {"feed": "string", "shop_id": "bigint", "upload_date": "date", "id_block": "bigint"}
+HOURLY_ROWS = Table(
+    "hourly_rows",
     {
-        "feed": "string",
-        "shop_id": "bigint",
+        **_BLOCK,
         "window_start": "timestamp",
-        **dict.fromkeys(["row_count", "refused_rows", "late_rows"], "bigint"),
+        **dict.fromkeys(["seen", "refused", "late"], "bigint"),
         "max_lag_days": "int",
-        "upload_date": "date",
     },
-    ["feed", "shop_id", "window_start", "upload_date"],
+    [*_BLOCK, "window_start"],
     "upload_date",
 )
-UPLOAD_PAIRS = Table(
-    "upload_pairs",
-    {
-        **dict.fromkeys([*UPLOAD_KEY, "ads_rows", "orders_rows"], "bigint"),
-        "first_seen": "timestamp",
-        "pairing": "string",
-        "upload_date": "date",
-    },
-    UPLOAD_KEY,
+UPLOAD_ROWS = Table(
+    "upload_rows",
+    {**_BLOCK, "upload_id": "bigint", "seen": "bigint", "first_seen": "timestamp"},
+    [*_BLOCK, "upload_id"],
     "upload_date",
 )
 
@@ -53,70 +48,77 @@ UPLOAD_PAIRS = Table(
 def monitor_feeds(
     warehouse: Warehouse, updates: Mapping[Feed, DataFrame], interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``feed_health``: the received, refused and late rows per feed, shop and UTC hour."""
-    grouped = _deliveries(updates).groupBy("feed", "shop_id", F.window("uploaded_at", "1 hour"))
-    hours = grouped.agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull("lag_days")).alias("refused_rows"),
-        F.count_if(F.col("lag_days") > USUAL_LAG_DAYS).alias("late_rows"),
+    """Keep what ``feed_health`` reads."""
+    grouped = _deliveries(updates).groupBy(*_BLOCK, F.window("uploaded_at", "1 hour"))
+    blocks = grouped.agg(
+        _bits("true").alias("seen"),
+        _bits("lag_days IS NULL").alias("refused"),
+        _bits(f"lag_days > {USUAL_LAG_DAYS}").alias("late"),
         F.max("lag_days").alias("max_lag_days"),
     )
-    start = F.col("window.start")
-    dated = hours.withColumns({"window_start": start, "upload_date": utc_date(start)})
-    return _keep_current(FEED_HEALTH, dated, warehouse, interval)
+    hourly = blocks.withColumn("window_start", F.col("window.start"))
+    return _keep_current(HOURLY_ROWS, hourly, warehouse, interval)
+
+
+def feed_health(warehouse: Warehouse, dates: Collection[date] | None = None) -> DataFrame:
+    """The received, refused and late rows per feed, shop and hour, of some UTC dates or all."""
+    hours = warehouse.read(HOURLY_ROWS, dates).groupBy("feed", "shop_id", "window_start")
+    return hours.agg(
+        F.expr("sum(bit_count(seen)) AS row_count"),
+        F.expr("sum(bit_count(refused)) AS refused_rows"),
+        F.expr("sum(bit_count(late)) AS late_rows"),
+        F.max("max_lag_days").alias("max_lag_days"),
+    )
 
 
 def monitor_uploads(
     warehouse: Warehouse, updates: Mapping[Feed, DataFrame], interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``upload_pairs``: each upload's rows in both streams, and whether one half is missing.
+    """Keep what ``upload_pairs`` reads.
 
-    The halves may come any time apart. A join would have to hold back unmatched rows for ever, so
-    the streams are united and aggregated instead.
+    The halves of an upload may come any time apart. A join would have to hold back unmatched rows
+    for ever, so the streams are united and aggregated instead.
     """
-    grouped = _deliveries(updates).groupBy(*UPLOAD_KEY)
+    grouped = _deliveries(updates).groupBy(*UPLOAD_ROWS.key)
+    blocks = grouped.agg(_bits("true").alias("seen"), F.min("uploaded_at").alias("first_seen"))
+    return _keep_current(UPLOAD_ROWS, blocks, warehouse, interval)
+
+
+def upload_pairs(warehouse: Warehouse) -> DataFrame:
+    """Each upload's rows in both streams, and whether one half is missing."""
+    grouped = warehouse.read(UPLOAD_ROWS).groupBy(*UPLOAD_KEY)
     uploads = grouped.agg(
-        F.count_if(F.col("feed") == "ads").alias("ads_rows"),
-        F.count_if(F.col("feed") == "orders").alias("orders_rows"),
-        F.min("uploaded_at").alias("first_seen"),
+        F.expr("sum(if(feed = 'ads', bit_count(seen), 0)) AS ads_rows"),
+        F.expr("sum(if(feed = 'orders', bit_count(seen), 0)) AS orders_rows"),
+        F.min("first_seen").alias("first_seen"),
     )
     pairing = (
         F.when(F.col("orders_rows") == 0, "ads_only")
         .when(F.col("ads_rows") == 0, "orders_only")
         .otherwise("complete")
     )
-    paired = uploads.withColumns({"pairing": pairing, "upload_date": utc_date("first_seen")})
-    return _keep_current(UPLOAD_PAIRS, paired, warehouse, interval)
+    return uploads.withColumn("pairing", pairing)
 
 
 def _deliveries(updates: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The first copy of each row of all feeds, with ``lag_days`` null if it is refused."""
+    """The rows of all feeds, each with its block of ids and ``lag_days``, null if it is refused."""
     rows = (
-        check_updates(feed_rows, feed).select(
+        check_updates(feed_rows, feed).selectExpr(
             "feed",
-            "row_id",
             *UPLOAD_KEY,
             "uploaded_at",
-            F.when(F.isnull("reasons"), F.col(feed.day)).alias("date"),
+            "shiftright(row_id, 6) AS id_block",
+            "shiftleft(1L, int(row_id & 63)) AS id_bit",
+            f"if(reasons IS NULL, {feed.day}, NULL) AS date",
         )
         for feed, feed_rows in updates.items()
     )
-    distinct = _thin_copies(reduce(DataFrame.union, rows)).dropDuplicates(["feed", "row_id"])
-    return distinct.withColumn("lag_days", F.datediff(utc_date("uploaded_at"), "date"))
-
-
-def _thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each task's batches.
-
-    On a stream, Spark shuffles before it drops any, so a row resent endlessly would swamp one task.
-    """
+    dated = reduce(DataFrame.union, rows).withColumn("upload_date", utc_date("uploaded_at"))
+    return dated.withColumn("lag_days", F.datediff("upload_date", "date"))
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema.toNullable())
+def _bits(condition: str) -> Column:
+    return F.expr(f"bit_or(if({condition}, id_bit, 0L))")
 
 
 def _keep_current(

@@ -1,7 +1,8 @@
 """Playing stored uploads or updates through a stream job, to rehearse it or to catch it up.
 
-All rows arrive unchanged as files, in three waves by upload time. The job reads the first two in
-separate batches and stops. It is then started again from its saved progress for the third.
+All rows arrive unchanged as files, shuffled into three waves, so that the job meets late rows and
+copies across batches. It reads the first two waves in separate batches and stops. It is then
+started again from its saved progress for the third.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +30,7 @@ def replay_uploads(files: DataFrame, job: Callable[[DataFrame], StreamingQuery])
     """Play rows of ``report_files`` through a job that takes a stream of uploads."""
     spark = files.sparkSession
     inbox = scratch_folder(spark, "uploads")
-    store_uploads(files, f"{inbox}/{_WAITING}", F.format_string("wave=%d", _wave(files)))
+    store_uploads(files, f"{inbox}/{_WAITING}", F.expr("'wave=' || pmod(hash(file_id), 3)"))
     _deliver(spark, [inbox], lambda batch_size: job(stream_uploads(spark, inbox, batch_size)))
 
 
@@ -41,7 +42,7 @@ def replay_updates(
     inboxes = {feed: scratch_folder(spark, feed.updates.name) for feed in updates}
 
     def line_up(feed: Feed) -> None:
-        waves = updates[feed].withColumn("wave", _wave(updates[feed]))
+        waves = updates[feed].withColumn("wave", F.floor(F.rand(seed=0) * 3))
         waves.write.partitionBy("wave").parquet(f"{inboxes[feed]}/{_WAITING}")
 
     def start(batch_size: int) -> StreamingQuery:
@@ -51,13 +52,6 @@ def replay_updates(
     _deliver(spark, inboxes.values(), start)
 
 
-def _wave(rows: DataFrame) -> Column:
-    """0, 1 or 2, for the first, second or last third of the rows by upload time."""
-    uploaded = F.unix_micros("uploaded_at")
-    thirds = rows.agg(F.percentile_approx(uploaded, [1 / 3, 2 / 3], 100)).first()[0] or []
-    return sum(((uploaded > third).cast("int") for third in thirds), F.lit(0))
-
-
 def _deliver(
     spark: SparkSession, inboxes: Iterable[str], start: Callable[[int], StreamingQuery]
 ) -> None:

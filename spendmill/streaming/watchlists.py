@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendmill.analytics.history import final_spells
 from spendmill.functions.business import is_cancelled, plain_status
 from spendmill.functions.dates import utc_date
 from spendmill.functions.numbers import total, totals
 from spendmill.operators.ads import campaign_rows
-from spendmill.operators.groups import attach, latest_per_key
-from spendmill.operators.merge import replace_keys
+from spendmill.operators.groups import attach, latest_per_key, with_group_totals
 from spendmill.operators.validate import usable_updates
-from spendmill.plans.steps import insert_once, rewrite_touched
+from spendmill.plans.steps import merge_keys, touched_by
 from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.warehouse import Load, Warehouse
@@ -52,6 +50,7 @@ OVERSPEND_ALERTS = Table(
     "date",
 )
 _ORDER = {"shop_id": "bigint", "order_id": "string", "status": "string", "due_amount_bdt": MONEY}
+# Per order, the reports of its present status and the last one before them.
 STATUS_REPORTS = Table(
     "status_reports",
     {**_ORDER, "row_id": "bigint", "uploaded_at": "timestamp", "upload_date": "date"},
@@ -60,9 +59,9 @@ STATUS_REPORTS = Table(
 )
 UNPAID_ORDERS = Table(
     "unpaid_orders",
-    {**_ORDER, "status_since": "timestamp", "since_date": "date", "is_stuck": "boolean"},
+    {**_ORDER, "status_since": "timestamp", "upload_date": "date"},
     ORDER_KEY,
-    "since_date",
+    "upload_date",
 )
 # The progress entry for the latest upload time seen, in microseconds since 1970.
 _CLOCK = "unpaid_orders_clock"
@@ -80,9 +79,9 @@ def watch_spend(
         def keep_latest(stored: DataFrame) -> DataFrame:
             return latest_per_key(stored.unionByName(reports), AD_KEY, "row_id", ["spend_bdt"])
 
-        dates = rewrite_touched(load, CAMPAIGN_SPEND, reports, keep_latest).dates
-        alerts = overspent_days(load.read(CAMPAIGN_SPEND, dates), settings)
-        load.replace(OVERSPEND_ALERTS, alerts, dates)
+        touched = merge_keys(load, CAMPAIGN_SPEND, reports, keep_latest)
+        alerts = overspent_days(touched.rows(load, CAMPAIGN_SPEND), settings)
+        load.patch(OVERSPEND_ALERTS, alerts, touched.dates, removed=touched.shop_days.distinct())
 
     spend = CAMPAIGN_SPEND.conform(campaign_rows(usable_updates(updates, ADS_FEED)))
     return start_loads(spend, warehouse, OVERSPEND_ALERTS.name, judge, interval)
@@ -104,43 +103,61 @@ def watch_unpaid_orders(
     updates: DataFrame,
     interval: str | None = None,
     settings: Settings = DEFAULTS,
-    patience: timedelta = timedelta(hours=72),
 ) -> StreamingQuery:
-    """Keep ``unpaid_orders``, marking as stuck those whose status is as old as ``patience``.
+    """Keep ``unpaid_orders``, each with the time that its status began, for ``stuck_orders``.
 
-    The clock is the latest upload time seen, so orders become stuck without any further row. A late
-    row can break a run of equal statuses anywhere, which is why all reports are kept and each
-    batch reads those of its own orders again.
+    A late row can break an order's last run of equal statuses anywhere, so the reports of that run
+    are kept; earlier ones can never matter again. A batch rewrites only the orders that it names.
     """
 
     def judge(load: Load, reports: DataFrame) -> None:
-        reported = reports.select(*ORDER_KEY).distinct()
-        earlier = attach(load.read(STATUS_REPORTS), reported, ORDER_KEY, "left_semi")
+        of_shops = load.read(STATUS_REPORTS).filter(touched_by(reports, "upload_date").shops)
+        named = reports.select(*ORDER_KEY).distinct()
+        earlier = materialize(attach(of_shops, named, ORDER_KEY, "left_semi"))
+        known = earlier.unionByName(reports)
         latest = F.greatest(F.unix_micros(F.max("uploaded_at")), F.lit(load.progress.get(_CLOCK)))
-        spells, (clock,), _ = concurrently(
+        kept, touched, (load.progress[_CLOCK],) = concurrently(
             load.spark,
-            lambda: materialize(final_spells(earlier.unionByName(reports))),
+            lambda: materialize(_last_runs(known)),
+            lambda: touched_by(known, "upload_date"),
             reports.agg(latest).first,
-            lambda: insert_once(load, STATUS_REPORTS, reports),
         )
-        known = load.read(UNPAID_ORDERS).select(*spells.columns)
-        is_over = is_cancelled(settings, "status") | (F.col("status") == "returned")
-        is_due = F.col("due_amount_bdt") > 0
-        unpaid = replace_keys(known, spells, ORDER_KEY).filter(is_due & ~is_over)
-        waited = F.lit(clock) - F.unix_micros("status_since")
-        marks = {
-            "since_date": utc_date("status_since"),
-            "is_stuck": waited >= patience // timedelta(microseconds=1),
-        }
-        load.replace(UNPAID_ORDERS, unpaid.withColumns(marks))
-        load.progress[_CLOCK] = clock
+        unpaid = _unpaid(kept.filter("in_run"), settings)
+        concurrently(
+            load.spark,
+            lambda: load.patch(STATUS_REPORTS, kept, touched.dates, removed=earlier),
+            lambda: load.patch(UNPAID_ORDERS, unpaid, touched.dates, removed=earlier),
+        )
 
     derived = {"status": plain_status(), "upload_date": utc_date("uploaded_at")}
     stream = STATUS_REPORTS.conform(usable_updates(updates, ORDERS_FEED).withColumns(derived))
     return start_loads(stream, warehouse, UNPAID_ORDERS.name, judge, interval)
 
 
-def stuck_orders(warehouse: Warehouse) -> DataFrame:
-    """The orders that ``watch_unpaid_orders`` holds to be stuck now."""
-    stuck = warehouse.read(UNPAID_ORDERS).filter("is_stuck")
+def stuck_orders(warehouse: Warehouse, patience: timedelta = timedelta(hours=72)) -> DataFrame:
+    """The unpaid orders whose status is as old as ``patience``.
+
+    The clock is the latest upload time seen, so orders become stuck without any further row.
+    """
+    tables = warehouse.begin()
+    waited = F.lit(tables.progress.get(_CLOCK)) - F.unix_micros("status_since")
+    stuck = tables.read(UNPAID_ORDERS).filter(waited >= patience // timedelta(microseconds=1))
     return stuck.select(*ORDER_KEY, "status", "status_since", "due_amount_bdt")
+
+
+def _last_runs(reports: DataFrame) -> DataFrame:
+    """The reports ``in_run`` of each order's last status, and the one that the run follows."""
+    by_status = reports.groupBy(*ORDER_KEY, "status").agg(F.max("row_id").alias("end"))
+    ends = with_group_totals(by_status, ORDER_KEY, F.max("end").alias("last"))
+    breaks = ends.filter("end < last").groupBy(*ORDER_KEY).agg(F.max("end").alias("before"))
+    marked = attach(reports.distinct(), breaks, ORDER_KEY, "left")
+    kept = marked.filter("before IS NULL OR row_id >= before")
+    return kept.withColumn("in_run", F.expr("row_id IS DISTINCT FROM before"))
+
+
+def _unpaid(runs: DataFrame, settings: Settings) -> DataFrame:
+    since = F.min_by("uploaded_at", "row_id").alias("status_since")
+    orders = latest_per_key(runs, ORDER_KEY, "row_id", ["status", "due_amount_bdt"], since)
+    is_over = is_cancelled(settings, "status") | (F.col("status") == "returned")
+    unpaid = orders.filter((F.col("due_amount_bdt") > 0) & ~is_over)
+    return unpaid.withColumn("upload_date", utc_date("status_since"))

@@ -39,6 +39,11 @@ class Table:
         """The columns as DDL text."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def placed_key(self) -> list[str]:
+        """The key with the day that a row is stored under."""
+        return self.key if self.day in (None, *self.key) else [*self.key, self.day]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep this table's columns of ``rows``, in order and with their declared types."""
         return rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self.columns.items()))
@@ -89,6 +94,7 @@ MEASURES = HEADLINE_KPIS | CLASS_KPIS
 TARGET_FLAGS = ["revenue_hit", "orders_hit", "spend_hit", "roas_hit", "cpa_green"]
 ALERT_VALUES = ["severity", "finding", "evidence", "recommendation", "confidence"]
 FILE_COLUMNS = list(_FILE)
+ROW_COUNTS = ["ads_rows", "orders_rows", "campaign_rows", "refused_rows"]
 
 _ALERT = {
     **_SHOP_DAY,
@@ -140,14 +146,24 @@ KPIS = Table(
 )
 SCORES = Table(
     "north_star",
-    {**_SHOP_DAY, **dict.fromkeys(TARGET_FLAGS, "boolean"), "points": "int", "color": "string"},
+    {
+        **_SHOP_DAY,
+        **dict.fromkeys(TARGET_FLAGS, "boolean"),
+        "points": "int",
+        "color": "string",
+        "inserted_at": "timestamp",
+    },
     SHOP_DAY,
     "date",
 )
 TARGET_ALERTS = Table("target_alerts", {**_ALERT, "observed": "double"}, ALERT_KEY, "date")
 RULE_ALERTS = Table("rule_alerts", {**_ALERT, "observed": "double"}, ALERT_KEY, "date")
+# What the alert page shows: entries of the log, counted and with their last id, and raised alerts.
 ALERTS = Table(
-    "alerts", {**_ALERT, "times_raised": "bigint", "alert_id": "bigint"}, ALERT_KEY, "date"
+    "alerts",
+    {**_ALERT, "times_raised": "bigint", "alert_id": "bigint", "is_raised": "boolean"},
+    ALERT_KEY,
+    "date",
 )
 ORDER_HISTORY = Table(
     "order_history",
@@ -178,18 +194,16 @@ QUARANTINE = Table(
     ["feed", *ORIGIN],
     "upload_date",
 )
-RECEIPTS = Table(
-    "upload_receipts",
-    {
-        "shop_id": "bigint",
-        "upload_id": "bigint",
-        **dict.fromkeys(["ads_rows", "orders_rows", "campaign_rows", "refused_rows"], "bigint"),
-        "run_date": "string",
-        "upload_date": "date",
-    },
-    UPLOAD_KEY,
+INGESTED_FILES = Table(
+    "ingested_files",
+    {**_FILE, **dict.fromkeys(ROW_COUNTS, "bigint"), "first_date": "string", "upload_date": "date"},
+    ["file_id"],
     "upload_date",
 )
+RETRACTED_UPLOADS = Table("retracted_uploads", dict.fromkeys(UPLOAD_KEY, "bigint"), UPLOAD_KEY)
+MERGED_ALERT_IDS = Table(
+    "merged_alert_ids", {"alert_id": "bigint", **_SHOP_DAY}, ["alert_id"], "date"
+)
 ARCHIVED_FILES = Table(
     "archived_files",
     {**_FILE, "row_count": "bigint", "error": "string", "upload_date": "date"},
@@ -199,17 +213,17 @@ ARCHIVED_FILES = Table(
 ADS_ARCHIVE = Table("ads_archive", _ARCHIVE, ["file_id", "row_seq"], "upload_date")
 ORDERS_ARCHIVE = Table("orders_archive", _ARCHIVE, ["file_id", "row_seq"], "upload_date")
 STRAY_ARCHIVE = Table("stray_archive", _ARCHIVE, ["file_id", "row_seq"], "upload_date")
-ORDER_LOADS = Table(
-    "order_loads",
+# An entry per loaded update: its order, null if it was refused, and whether that was stored before.
+ORDER_LEDGER = Table(
+    "order_ledger",
     {
         "shop_id": "bigint",
         "load_date": "date",
-        "rows_read": "bigint",
-        "rows_refused": "bigint",
-        "orders_inserted": "bigint",
-        "orders_updated": "bigint",
+        "row_id": "bigint",
+        "order_id": "string",
+        "was_stored": "boolean",
     },
-    ["shop_id", "load_date"],
+    ["row_id"],
     "load_date",
 )
 

@@ -7,6 +7,7 @@ import io
 import json
 import re
 import zipfile
+from datetime import datetime
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -76,11 +77,11 @@ def report_rows(file: dict) -> list[dict]:
 
 
 class Ingest:
-    """A data folder's files, read, checked and upserted in order of arrival."""
+    """A data folder's files, read, checked and upserted in order of arrival, ``until`` a time."""
 
-    def __init__(self, data_dir: str) -> None:
+    def __init__(self, data_dir: str, until: datetime | str = "infinity") -> None:
         self._database = connect(data_dir)
-        self.files = self._select("FROM report_files ORDER BY file_id")
+        self.files = self._select(f"FROM report_files WHERE uploaded_at <= '{until}' ORDER BY 1")
         self.rows = [
             {**file, "row_seq": row_seq, "cells": cells, "payload": json.dumps(cells)}
             for file in self.files

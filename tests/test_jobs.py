@@ -11,14 +11,14 @@ import pytest
 from spendmill import tables
 from spendmill.operators.validate import RefusedRowsError
 from spendmill.plans import archive, order_loads, recompute, updates
-from spendmill.plans.ingest import ingest_uploads
+from spendmill.plans.ingest import ingest_uploads, stored_receipts
 from spendmill.plans.steps import known_days, stale_dates
 from spendmill.plans.upkeep import adopt_tables, build_kpis, refresh_stale
 from spendmill.queries import alerts_sql, kpis_sql, loading_sql
-from spendmill.sources.datasets import read_table
+from spendmill.sources.datasets import read_table, read_updates
 from spendmill.sources.uploads import read_uploads, store_uploads
 from spendmill.sources.warehouse import ConcurrentLoadError, Warehouse
-from spendmill.tables import ADS, KPIS, ORDERS, ORDERS_FEED, QUARANTINE, SCORES, SHOPS
+from spendmill.tables import ADS, FEEDS, KPIS, ORDERS, ORDERS_FEED, QUARANTINE, SCORES, SHOPS
 from tests.builders import ad, at, day, frame, order, report_file, sheet_xml, workbook, write_tables
 from tests.compare import assert_matches_sql, assert_same, connect, rows_of
 
@@ -84,7 +84,101 @@ def test_an_upload_refreshes_its_days_and_a_repeat_changes_nothing(shop, uploads
             (2, 3, "missing_key,missing_date"),
             (3, 0, "unreadable_file"),
         ]
-        assert rows_of(shop.read(tables.RECEIPTS)) == [(1, 1, 2, 3, 1, 2, "3/3/2024", day(10))]
+        assert rows_of(stored_receipts(shop)) == [(1, 1, 2, 3, 1, 2, "3/3/2024", day(10))]
+
+
+def test_a_rerun_opens_no_old_file_and_undoes_no_newer_row(spark, shop, uploads, tmp_path):
+    def update(row_id: int, paid: int, sent: int) -> None:
+        rows = [order("moves", 4, paid, row_id=row_id, uploaded_at=at(sent))]
+        updates.merge_updates(shop, {ORDERS_FEED: frame(spark, tables.ORDER_UPDATES, rows)})
+
+    def state() -> list[tuple]:
+        orders = shop.read(ORDERS).filter("order_id = 'moves'")
+        return rows_of(orders, "updated_at") + rows_of(shop.read(KPIS, [day(4)]), "revenue_bdt")
+
+    ingest_uploads(shop, uploads)
+    update(1, 55, sent=14)
+    for path in (tmp_path / "uploads").glob("feed=orders/*/*"):
+        path.write_text("Order ID,Order Date,Paid Amount\nreread,3/4/2024,1")
+    assert ingest_uploads(shop, uploads).files.isEmpty()
+    assert state() == [(at(14),), (55,)]
+
+    body = json.dumps([order("moves", 4, 66)], default=str)
+    for batch_id, sent, expected in [(1, 13, [(at(14),), (55,)]), (2, 15, [(at(15),), (66,)])]:
+        batch = {"batch_id": batch_id, "feed": "orders", "body": body, "sent_at": at(sent)}
+        updates.apply_batches(shop, frame(spark, tables.JSON_BATCHES, [batch]), ORDERS_FEED)
+        assert state() == expected
+    update(1, 55, sent=14)
+    assert state() == [(at(15),), (66,)]
+
+
+def test_empty_and_misnamed_files_are_recorded_and_a_late_half_joins_its_receipt(
+    spark, shop, tmp_path
+):
+    folder, excel = tmp_path / "uploads", {"mime_type": "excel"}
+    first = [report_file(5, "ads", b"", **excel), report_file(6, "stock", "a\n1", upload_id=2)]
+    store_uploads(frame(spark, tables.REPORT_FILES, first), str(folder))
+    (folder / "feed=ads/mime_type=excel/7_3_1_0_by hand.xlsx").touch()
+    (folder / "orders.csv").write_text("Order ID,Order Date\nlost,3/4/2024")
+    ingest_uploads(shop, str(folder))
+    late = [report_file(4, "orders", "Order ID,Order Date\nlate,3/4/2024")]
+    store_uploads(frame(spark, tables.REPORT_FILES, late), str(folder))
+    assert rows_of(ingest_uploads(shop, str(folder)).files, "file_id") == [(4,)]
+
+    refused = rows_of(shop.read(QUARANTINE), "upload_id", "reasons", "payload")
+    assert [row[:2] for row in refused] == [
+        (None, "unrecognised_file"),
+        (1, "unreadable_file"),
+        (2, "unrecognised_file"),
+        (3, "unreadable_file"),
+    ]
+    assert "orders.csv" in refused[0][2]
+    assert rows_of(stored_receipts(shop), "upload_id", "orders_rows") == [(1, 1), (2, 0), (3, 0)]
+
+
+def test_one_shops_update_neither_rewrites_nor_sums_facts_of_others(spark, warehouse, tmp_path):
+    def adopt(folder: str, paid: int) -> None:
+        rows = [order(name, 1, paid, shop_id=shop) for shop in (1, 2) for name in "ab"]
+        adopt_tables(warehouse, write_tables(tmp_path / folder, {ORDERS: rows}), [ORDERS])
+
+    adopt("first", 10)
+    build_kpis(warehouse)
+    adopt("changed behind the KPIs", 20)
+    before = set(warehouse.read(ORDERS).inputFiles() + warehouse.read(KPIS).inputFiles())
+    changes = frame(spark, tables.ORDER_UPDATES, [order("a", 1, 5, row_id=1)])
+    touched = updates.merge_updates(warehouse, {ORDERS_FEED: changes})
+    assert rows_of(warehouse.read(KPIS), "shop_id", "revenue_bdt") == [(1, 25), (2, 20)]
+    assert set(rows_of(touched.around(warehouse.begin(), ORDERS), "shop_id")) == {(1,)}
+    for table, only in [(ORDERS, (1, "a")), (KPIS, (1, day(1)))]:
+        written = spark.read.parquet(*set(warehouse.read(table).inputFiles()) - before)
+        assert set(rows_of(written, *table.key)) == {only}
+
+
+def test_uploads_withdrawn_one_by_one_leave_no_trace_and_stay_withdrawn(spark, shop, tmp_path):
+    sent = {
+        tables.AD_UPDATES: [ad(1, 99, row_id=1, upload_id=2)],
+        tables.ORDER_UPDATES: [
+            order("moves", 5, 1, row_id=1, upload_id=1),
+            order("new", 6, 2, row_id=2, upload_id=1),
+            order("moves", 7, 3, row_id=3, upload_id=2),
+            order("stays", 1, 4, row_id=4, upload_id=2),
+            order("stays", 1, 5, row_id=5, upload_id=3),
+        ],
+    }
+    merged = read_updates(spark, write_tables(tmp_path / "sent", sent))
+    originals = {feed: shop.read(feed.facts) for feed in FEEDS}
+    updates.merge_updates(shop, merged)
+    for upload_id in (1, 2):
+        wrong = frame(spark, tables.RETRACTED_UPLOADS, [{"upload_id": upload_id}])
+        updates.retract_uploads(shop, wrong, originals, merged)
+    updates.merge_updates(shop, merged)
+    assert rows_of(shop.read(ORDERS), "order_id", "order_date", "updated_at") == [
+        ("moves", day(2), at(0)),
+        ("stays", day(1), at(10)),
+    ]
+    figures = rows_of(shop.read(KPIS), "date", "revenue_bdt", "ad_spend_bdt")
+    assert figures == [(day(1), 5, 50), (day(2), 700, 0)]
+    assert rows_of(shop.read(SCORES), "date") == [(day(1),), (day(2),)]
 
 
 def test_strict_ingest_fails_before_any_table_is_written(shop, uploads):
@@ -173,29 +267,61 @@ def test_daily_loads_go_on_after_a_crash_as_if_unbroken(spark, warehouse, data_d
         order_loads.run_loads(DyingWarehouse(warehouse, 4), rows)
     assert order_loads.run_loads(warehouse, rows, before=day(6)) == [day(3), day(4), day(5)]
     assert order_loads.run_loads(warehouse, rows) == [day(6)]
-    database = connect(data_dirs["awkward"])
-    ledger = warehouse.read(tables.ORDER_LOADS).toArrow()
+    assert_loaded_as_if_unbroken(warehouse, data_dirs["awkward"])
+
+
+def assert_loaded_as_if_unbroken(warehouse: Warehouse, data_dir: str) -> None:
+    database = connect(data_dir)
+    ledger = order_loads.load_summary(warehouse).toArrow()
     assert_matches_sql(ledger, database, loading_sql.RESUME_ORDER_MERGE_SQL)
     merged = database.sql(loading_sql.UPSERT_ORDERS_SQL).to_arrow_table()
     columns = ["shop_id", *tables.ORDER_FIELDS, "updated_at"]
     assert rows_of(warehouse.read(ORDERS), *columns) == rows_of(merged, *columns)
 
 
+def test_rows_delivered_after_their_day_was_loaded_reopen_it_once(spark, warehouse, data_dirs):
+    adopt_tables(warehouse, data_dirs["awkward"], [ORDERS])
+    rows = read_table(spark, data_dirs["awkward"], tables.ORDER_UPDATES)
+    loaded = order_loads.run_loads(warehouse, rows.filter("pmod(hash(row_id), 3) > 0"), since=day(3))
+    assert loaded == [day(n) for n in range(3, 7)]
+    assert set(order_loads.run_loads(warehouse, rows)) > set(loaded)
+    assert order_loads.run_loads(warehouse, rows) == []
+    assert_loaded_as_if_unbroken(warehouse, data_dirs["awkward"])
+
+
 def test_a_load_that_is_written_but_not_recorded_is_never_seen(spark, shop):
     before = rows_of(shop.read(ORDERS))
     rows = frame(spark, tables.ORDER_UPDATES, [order("moves", 5, 9, row_id=1)])
     (daily,) = order_loads.waiting_loads(shop, rows)
     daily.write(shop.begin())
-    assert rows_of(shop.read(ORDERS)) == before and shop.read(tables.ORDER_LOADS).isEmpty()
+    assert rows_of(shop.read(ORDERS)) == before and shop.read(tables.ORDER_LEDGER).isEmpty()
     assert order_loads.run_loads(shop, rows) == [day(10)]
     assert rows_of(shop.read(ORDERS), "order_date") == [(day(1),), (day(5),)]
     with pytest.raises(ConcurrentLoadError):
         daily.write(shop.begin())
 
 
-def test_overlapping_loads_of_an_alert_log_count_each_entry_once(spark, warehouse, data_dirs):
+@pytest.mark.parametrize("first", ["alert_id < 99", "alert_id > 99", "shop_id = 1", "day(date) < 9"])
+def test_any_split_of_an_alert_log_counts_each_entry_once(spark, warehouse, data_dirs, first):
     log = read_table(spark, data_dirs["awkward"], tables.ALERT_LOG)
-    for part in (log.filter("alert_id < 500"), log, log):
+    for part in (log.filter(first), log):
         updates.merge_alert_log(warehouse, part)
-    alerts = warehouse.read(tables.ALERTS).drop("alert_id").toArrow()
+    alerts = warehouse.read(tables.ALERTS).drop("alert_id", "is_raised").toArrow()
     assert_matches_sql(alerts, connect(data_dirs["awkward"]), alerts_sql.UPSERT_ALERTS_SQL)
+
+
+def test_raised_alerts_join_the_logged_ones_and_a_rerun_changes_nothing(spark, warehouse, tmp_path):
+    alert = {"date": day(7), "entity_level": "account", "severity": "odd", "finding": "logged"}
+    log = [alert | {"alert_id": n, "rule_id": rule} for n, rule in enumerate(["R9", "roas_miss"])]
+    rows = {ORDERS: [order(str(n), n, 35_000) for n in range(1, 8)] + [order("a", 7, shop_id=2)]}
+    adopt_tables(warehouse, write_tables(tmp_path / "data", rows), rows)
+    for hour in (1, 2):
+        updates.merge_alert_log(warehouse, frame(spark, tables.ALERT_LOG, log))
+        recompute.run_morning(warehouse, at(8, hour))
+        page = recompute.alert_page(warehouse)
+        assert rows_of(page, "position", "rule_id", "origin", "severity", "inserted_at") == [
+            (1, "R9", "logged", "odd", at(0)),
+            (2, "orders_miss", "raised", "low", at(8, 1)),
+            (3, "roas_miss", "both", "high", at(0)),
+            (4, "spend_miss", "raised", "low", at(8, 1)),
+        ]

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pytest
+from pyspark.sql import functions as F
 
+from spendmill.sources import xlsx
 from spendmill.sources.csv_reports import csv_rows
 from spendmill.sources.reports import file_rows
 from spendmill.sources.uploads import read_uploads, store_uploads
@@ -89,11 +93,27 @@ def test_each_unreadable_workbook_gives_one_error_and_no_rows(spark):
     assert rows_of(rows) == [(n, True) for n in range(4)]
 
 
+def test_a_sheet_of_far_cells_is_read_whole_in_little_memory_or_not_at_all(spark, monkeypatch):
+    far = "".join(f'<row><c r="XFD{n}"><v>{n}</v></c></row>' for n in range(1, 50_001))
+    rows = file_rows(files_of(spark, workbook({"Sheet": far}), workbook({"Sheet": far + "<row"})))
+    summary = rows.groupBy("file_id").agg(F.expr("sum(int(cells['1']))"), F.count("error"))
+    assert rows_of(summary) == [(0, sum(range(2, 50_001)), 0), (1, None, 1)]
+
+    monkeypatch.setattr(xlsx, "_KEPT_SIZE", 1000)
+    content = workbook({"Sheet": far})
+    tracemalloc.start()
+    assert sum(position for position, _ in xlsx.read_sheet(content, "")[1]) == sum(range(50_001))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 << 20
+
+
 @pytest.fixture
 def uploads(spark, tmp_path):
     rows = [
         report_file(1, "ads", b"\x00\xff", mime_type=None, source_file="../a b+c%2F:*.csv.gz"),
         report_file(-2, "orders", "a\n1", mime_type="text/csv; charset=x", source_file="মার্চ"),
+        report_file(4, "stock", b""),
         report_file(3, "orders", "a\n2", mime_type="é" * 99, source_file="é" * 99 + "._COPYING_"),
     ]
     files, folder = frame(spark, REPORT_FILES, rows), tmp_path / "up loads+1"
@@ -101,10 +121,13 @@ def uploads(spark, tmp_path):
     return files, folder
 
 
-def test_an_upload_folder_gives_back_what_was_stored_and_ignores_strays(spark, uploads):
+def test_an_upload_folder_gives_back_what_was_stored_and_names_strays(spark, uploads):
     files, folder = uploads
     (folder / "readme.txt").write_text("not an upload")
-    assert rows_of(read_uploads(spark, str(folder)).drop("size")) == rows_of(files)
+    listed = read_uploads(spark, str(folder)).drop("size")
+    assert rows_of(listed.filter("feed IS NOT NULL")) == rows_of(files)
+    (stray,) = listed.filter("feed IS NULL").collect()
+    assert stray.source_file.endswith("up loads+1/readme.txt")
 
 
 def test_reading_one_feed_opens_no_file_of_the_other(spark, uploads):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendmill.plans.ingest import stored_receipts
 from spendmill.session import STREAM_CONFIG
 from spendmill.sources.uploads import store_uploads, stream_uploads
 from spendmill.sources.warehouse import Warehouse
@@ -53,6 +54,7 @@ def test_an_older_file_that_arrives_later_does_not_win(spark, warehouse, tmp_pat
         assert [batch.numInputRows for batch in query.recentProgress] == [1]
     assert rows_of(warehouse.read(KPIS), "date", "revenue_bdt") == [(day(2), 20), (day(3), 30)]
     assert rows_of(warehouse.read(QUARANTINE), "reasons") == [("bad_date",)]
+    assert rows_of(stored_receipts(warehouse), "orders_rows", "run_date") == [(4, "3/1/2024")]
 
 
 def test_restated_rows_are_taken_back_and_an_emptied_day_disappears(warehouse, inbox):
@@ -109,6 +111,7 @@ def test_orders_get_stuck_as_the_clock_moves_and_a_late_row_can_free_them(wareho
     for rows, stuck in deliveries:
         inbox.deliver(watchlists.watch_unpaid_orders, orders=rows, only=ORDERS_FEED)
         assert rows_of(watchlists.stuck_orders(warehouse), "order_id", "status_since") == stuck
+    assert rows_of(warehouse.read(watchlists.STATUS_REPORTS), "row_id") == [(2,), (3,), (4,), (9,)]
 
 
 def test_a_copy_counts_once_however_late_it_comes(spark, warehouse, inbox):
@@ -117,7 +120,7 @@ def test_a_copy_counts_once_however_late_it_comes(spark, warehouse, inbox):
     inbox.deliver(monitors.monitor_feeds, orders=[first, much_later])
     refused = order("", 1, row_id=64, uploaded_at=at(4, 5))
     query = inbox.deliver(monitors.monitor_feeds, orders=[first, refused])
-    assert rows_of(warehouse.read(monitors.FEED_HEALTH).drop("upload_date")) == [
+    assert rows_of(monitors.feed_health(warehouse)) == [
         ("orders", 1, at(4, 5), 2, 1, 1, 3),
         ("orders", 1, at(300, 0), 1, 0, 0, 0),
     ]
@@ -125,9 +128,18 @@ def test_a_copy_counts_once_however_late_it_comes(spark, warehouse, inbox):
     assert not any(spark.conf.get(name, None) for name in STREAM_CONFIG)
 
 
+def test_neighbouring_ids_share_their_state_and_no_row_passes_python(warehouse, inbox, capsys):
+    rows = [order("a", 1, row_id=n) for n in range(-64, 128)]
+    query = inbox.deliver(monitors.monitor_feeds, orders=rows * 2)
+    assert rows_of(monitors.feed_health(warehouse), "row_count") == [(192,)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    query.explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
 def test_a_late_half_completes_its_upload(warehouse, inbox):
     def pairs() -> list[tuple]:
-        return rows_of(warehouse.read(monitors.UPLOAD_PAIRS).drop("upload_date"))
+        return rows_of(monitors.upload_pairs(warehouse))
 
     inbox.deliver(monitors.monitor_uploads, ads=[ad(1, row_id=1, uploaded_at=at(90))])
     assert pairs() == [(1, 1, 1, 0, at(90), "ads_only")]

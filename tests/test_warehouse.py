@@ -1,10 +1,11 @@
-"""Loads are seen whole or not at all, and rewrite only the days that they change."""
+"""Loads are seen whole or not at all, and write only the days or rows that they change."""
 
 from __future__ import annotations
 
 import pytest
 
 from spendmill.plans.upkeep import adopt_tables, compact
+from spendmill.sources import warehouse as storage
 from spendmill.sources.datasets import read_table
 from spendmill.sources.warehouse import ConcurrentLoadError
 from spendmill.tables import ADS, ORDERS
@@ -33,6 +34,30 @@ def test_replaced_days_change_or_empty_and_the_others_stay(spark, stocked):
     assert all("/data/" in path for path in stocked.read(ORDERS, [day(3)]).inputFiles())
 
 
+def test_patches_replace_move_and_remove_rows_until_they_are_folded(spark, stocked, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PATCHES", 2)
+    patches = [
+        ([order("a", 2, 5), order("b", 2, 6)], [order("a", 1), order("b", 2)], "", "ab"),
+        ([order("a", 1, 7), order("b", 2, 8)], [order("a", 2), order("b", 2)], "a", "b"),
+        ([order("d", 1, 9)], [order("b", 2)], "ad", ""),
+    ]
+    for rows, removed, *expected in patches:
+        with stocked.begin() as load:
+            new, gone = frame(spark, ORDERS, rows), frame(spark, ORDERS, removed)
+            load.patch(ORDERS, new, [day(1), day(2)], gone)
+        assert [order_ids(stocked, [day(n)]) for n in (1, 2)] == expected
+    assert not any(part.is_patch for part in stocked.begin().parts[ORDERS.name])
+    assert rows_of(stocked.read(ORDERS), "paid_amount_bdt") == [(0,), (7,), (9,)]
+
+
+def test_long_runs_of_days_are_recorded_and_read_as_ranges(spark, stocked):
+    days = [day(n) for n in [*range(-40_000, 2), 3]]
+    with stocked.begin() as load:
+        load.replace(ORDERS, frame(spark, ORDERS, [order("x", -999), order("y", 3)]), days)
+    assert len(stocked.begin().parts[ORDERS.name][-1].to_json()["days"]) == 2
+    assert order_ids(stocked) == "bxy"
+
+
 def test_readers_see_nothing_of_a_load_that_fails(spark, stocked):
     with pytest.raises(ZeroDivisionError), stocked.begin() as load:
         load.replace(ORDERS, frame(spark, ORDERS, [order("x", 1)]))
