@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spendmill.functions.numbers import totals
 from spendmill.models import kernels
 from spendmill.operators.ads import campaign_days
-from spendmill.operators.groups import attach, with_group_totals
+from spendmill.operators.groups import attach, top_per_group, with_group_totals
 from spendmill.operators.kpis import blend_days
 from spendmill.session import materialize, spread
 from spendmill.settings import DEFAULTS, Settings
@@ -112,7 +112,7 @@ def _spend_blocks(daily: DataFrame, shops: DataFrame, unit: float, cells: int) -
     packed = grouped.agg(
         F.sort_array(F.collect_list(F.struct("campaigns", "spend"))).alias("rows")
     )
-    unpacked = packed.select("shop_id", "blocks", "rows.campaigns", "rows.spend")
+    unpacked = packed.select("shop_id", "blocks", "block", "rows.campaigns", "rows.spend")
     return attach(unpacked, shops.drop("dates"), ["shop_id"])
 
 

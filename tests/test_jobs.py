@@ -282,7 +282,8 @@ def assert_loaded_as_if_unbroken(warehouse: Warehouse, data_dir: str) -> None:
 def test_rows_delivered_after_their_day_was_loaded_reopen_it_once(spark, warehouse, data_dirs):
     adopt_tables(warehouse, data_dirs["awkward"], [ORDERS])
     rows = read_table(spark, data_dirs["awkward"], tables.ORDER_UPDATES)
-    loaded = order_loads.run_loads(warehouse, rows.filter("pmod(hash(row_id), 3) > 0"), since=day(3))
+    punctual = rows.filter("pmod(hash(row_id), 3) > 0")
+    loaded = order_loads.run_loads(warehouse, punctual, since=day(3))
     assert loaded == [day(n) for n in range(3, 7)]
     assert set(order_loads.run_loads(warehouse, rows)) > set(loaded)
     assert order_loads.run_loads(warehouse, rows) == []
@@ -301,7 +302,9 @@ def test_a_load_that_is_written_but_not_recorded_is_never_seen(spark, shop):
         daily.write(shop.begin())
 
 
-@pytest.mark.parametrize("first", ["alert_id < 99", "alert_id > 99", "shop_id = 1", "day(date) < 9"])
+@pytest.mark.parametrize(
+    "first", ["alert_id < 500", "alert_id > 500", "shop_id = 1", "date < '2024-02-01'"]
+)
 def test_any_split_of_an_alert_log_counts_each_entry_once(spark, warehouse, data_dirs, first):
     log = read_table(spark, data_dirs["awkward"], tables.ALERT_LOG)
     for part in (log.filter(first), log):
