@@ -82,7 +82,9 @@ def drop_near_duplicates(
     prints = _fingerprints(documents, shingle_words)
     groups = _grouped_fingerprints(prints, max_distance, shard_size)
     keepers = groups.groupBy("root").agg(F.min("first").alias("first")).select("first.key")
-    keyed = set_aside(documents, "doc_id", "text").select("row", document_key().alias("key"))
+    # With keys of the very same type, the join reuses the window's shuffle of the texts.
+    key = document_key().cast(keepers.schema["key"].dataType).alias("key")
+    keyed = set_aside(documents, "doc_id", "text").select("row", key)
     once = top_per_group(keyed, ["key"], ["key.doc_id"], 1)
     return restored(once.join(keepers, "key"))
 
