@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendmill.llm import queries
 from spendmill.llm.mixing import apply_mix
-from spendmill.llm.packing import Packer, pack
+from spendmill.llm.packing import Packer, pack_documents
 from spendmill.llm.rows import restored, set_aside
 from spendmill.llm.secret_scan import redact_secrets
 from spendmill.llm.simhash import drop_near_duplicates
@@ -21,7 +21,7 @@ from spendmill.session import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model of the folder's labels finds toxic. A null text counts as empty."""
+    """Drop rows that a model of the folder's labels finds toxic. A null text counts as empty."""
     return drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
@@ -44,7 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids of every row, repeated ones too. A null text is only its end mark."""
-    return pack(queries.sequence_pieces(docs), Packer(queries.SEQUENCE_LENGTH))
+    packed = pack_documents(docs, queries.tokenizer_file(), Packer(queries.SEQUENCE_LENGTH))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -15,12 +15,19 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendmill.llm.rows import restored, set_aside
+from spendmill.llm.tokens import piece_cutter, piece_schema
 from spendmill.session import materialize
 
+_PLACE = {"sequence_id": "long", "offset": "long", "node": "long", "is_open": "boolean"}
+# A sequence id is the number of a partition, above that of a row within it.
+_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class Packer:
@@ -35,7 +42,7 @@ class Packer:
     nearly_full: float = 0.99
     fan_in: int = 32
     max_open: int = 128
-    window_bytes: int = 32 << 20
+    window_bytes: int = 16 << 20
 
     def merge(self, rows: pa.Table) -> pa.Table:
         """Pack the bins of ``rows`` as items. A new bin takes the id of its first item."""
@@ -54,10 +61,13 @@ class Packer:
         return pa.table(columns, schema=rows.schema)
 
     def pack_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``merge`` for any number of rows."""
-        window: list[pa.RecordBatch] = []
+        """Pack any number of rows with a ``length``, each of which starts in a bin of its own."""
+        node, window = TaskContext.get().partitionId(), []
+        next_id = node << _ROW_BITS
         for batch in batches:
-            window.append(batch)
+            ids, next_id = np.arange(next_id, next_id + len(batch)), next_id + len(batch)
+            places = [ids, np.zeros_like(ids), np.full_like(ids, node), np.ones_like(ids, bool)]
+            window.append(pa.record_batch(batch.columns + places, [*batch.column_names, *_PLACE]))
             if sum(held.nbytes for held in window) >= self.window_bytes:
                 packed = self.merge(pa.Table.from_batches(window))
                 yield from packed.filter(pc.invert(packed["is_open"])).to_batches()
@@ -99,28 +109,21 @@ def pack(pieces: DataFrame, packer: Packer = Packer()) -> DataFrame:
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
     refusal = F.raise_error(f"A piece must have 0 to {packer.capacity} tokens")
-    singles = set_aside(pieces, "length").withColumns(
-        {
-            "length": F.when(length.between(0, packer.capacity), length).otherwise(refusal),
-            "node": F.spark_partition_id().cast("long"),
-            "sequence_id": F.monotonically_increasing_id(),
-            "offset": F.lit(0).cast("long"),
-            "is_open": F.lit(True),
-        }
+    checked = F.when(length.between(0, packer.capacity), length).otherwise(refusal)
+    sized = set_aside(pieces, "length").withColumn("length", checked)
+    packed = sized.mapInArrow(lambda rows: packer.pack_partition(rows), _with_place(sized.schema))
+    return restored(_merge_upwards(packed, packer), "sequence_id", "offset")
+
+
+def pack_documents(
+    documents: DataFrame, tokenizer_file: str, packer: Packer = Packer(), end_id: int = 0
+) -> DataFrame:
+    """``pack`` of ``token_pieces``, with both done in one Python process per task."""
+    cut = piece_cutter(documents.sparkSession, tokenizer_file, packer.capacity, end_id)
+    packed = documents.select("doc_id", "text").mapInArrow(
+        lambda texts: packer.pack_partition(cut(texts)), _with_place(piece_schema(documents))
     )
-    schema = singles.schema.toNullable()
-    level = materialize(singles.mapInArrow(lambda batches: packer.pack_partition(batches), schema))
-    nodes, done = (level.agg(F.max("node")).first()[0] or 0) + 1, []
-
-    def merge(rows: pa.Table) -> pa.Table:
-        return packer.merge(rows)
-
-    while nodes > 1:
-        done.append(level.filter("NOT is_open"))
-        rising = level.filter("is_open").withColumn("node", F.expr(f"node div {packer.fan_in}"))
-        level = materialize(rising.groupBy("node").applyInArrow(merge, schema))
-        nodes = math.ceil(nodes / packer.fan_in)
-    return restored(reduce(DataFrame.unionByName, done, level), "sequence_id", "offset")
+    return _merge_upwards(packed, packer)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -133,3 +136,22 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         "parts.doc_id AS doc_ids",
         "parts.offset AS offsets",
     )
+
+
+def _with_place(schema: StructType) -> StructType:
+    place = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _PLACE.items()))
+    return StructType([*schema.toNullable(), *place])
+
+
+def _merge_upwards(packed: DataFrame, packer: Packer) -> DataFrame:
+    def merge(rows: pa.Table) -> pa.Table:
+        return packer.merge(rows)
+
+    level, done = materialize(packed), []
+    nodes = (level.agg(F.max("node")).first()[0] or 0) + 1
+    while nodes > 1:
+        done.append(level.filter("NOT is_open"))
+        rising = level.filter("is_open").withColumn("node", F.expr(f"node div {packer.fan_in}"))
+        level = materialize(rising.groupBy("node").applyInArrow(merge, packed.schema))
+        nodes = math.ceil(nodes / packer.fan_in)
+    return reduce(DataFrame.unionByName, done, level).drop("node", "is_open")

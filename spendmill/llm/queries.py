@@ -54,10 +54,9 @@ def mix_plan(documents: DataFrame) -> DataFrame:
     return mixing.plan_mix(documents, weights, MIX_SHARE, MAX_REPEATS)
 
 
-def sequence_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces of ids from the tokenizer in a folder, by default that in ``TOKENIZER_DIR``."""
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    return token_pieces(documents, file, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The usual tokenizer's file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +119,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each piece of each document lies in the training sequences."""
-    pieces = sequence_pieces(read_documents(spark, data_dir))
-    return pack(pieces.drop("ids"), Packer(SEQUENCE_LENGTH))
+    pieces = token_pieces(read_documents(spark, data_dir), tokenizer_file(), SEQUENCE_LENGTH)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(digested, Packer(SEQUENCE_LENGTH))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from spendmill.llm.batches import slices
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
+_KEPT_WORD_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 # The first step of a byte-level tokenizer that never joins a word with the space after it.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -34,18 +38,31 @@ def token_pieces(
     Each row, repeated or not and whatever its id, gets pieces of its own. Other columns are
     ignored. ``tokenizer_file`` is read where the job starts and sent along, so executors need none.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
+    cut = piece_cutter(documents.sparkSession, tokenizer_file, max_length, end_id)
+    return documents.select("doc_id", "text").mapInArrow(cut, piece_schema(documents))
+
+
+def piece_schema(documents: DataFrame) -> StructType:
+    """The columns of ``token_pieces``."""
+    others = StructType.fromDDL("piece int, start long, length long, ids binary")
+    return StructType([documents.select("doc_id").schema[0], *others])
+
+
+def piece_cutter(
+    spark: SparkSession, tokenizer_file: str, max_length: int, end_id: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task of ``token_pieces`` does with its batches of ids and texts."""
+    shared = spark.sparkContext.broadcast(load_tokenizer(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(*shared.value)
         for batch in batches:
             for part in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-                ids, ends = encode(batch["text"][part], *shared.value)
+                ids, ends = encoder.encode(batch["text"][part])
                 marked, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
                 yield _pieces(batch["doc_id"][part], marked, ends, max_length)
 
-    texts = documents.select("doc_id", "text")
-    doc_id = f"doc_id {texts.schema[0].dataType.simpleString()}"
-    return texts.mapInArrow(cut, f"{doc_id}, piece int, start long, length long, ids binary")
+    return cut
 
 
 def load_tokenizer(file: str) -> tuple[Tokenizer, np.ndarray | None]:
@@ -66,41 +83,54 @@ def load_tokenizer(file: str) -> tuple[Tokenizer, np.ndarray | None]:
     return tokenizer, np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
-def encode(
-    texts: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and where each text's ids end.
-
-    With ``token_bytes``, each distinct word is encoded only once.
-    """
-    texts = texts.fill_null("").cast(pa.string())
-    if token_bytes is None:
-        each = _encode_each(texts, tokenizer)
-        return np.concatenate(each), np.cumsum([len(ids) for ids in each])
-    data, text_edges = _bytes_and_edges(texts)
-    is_edge = _word_edges(data)
-    is_edge[text_edges] = True
-    word_edges = np.flatnonzero(is_edge).astype(np.int32)
-    words = _strings(data, word_edges).dictionary_encode()
-    encoded = _encode_words(words.dictionary, tokenizer, token_bytes).take(words.indices)
-    ends = encoded.offsets.to_numpy()[np.searchsorted(word_edges, text_edges[1:])]
-    return encoded.values.to_numpy(), ends.astype(np.int64)
-
-
-def _encode_words(words: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray) -> pa.ListArray:
-    """Encode many words in one call, and tell their ids apart by the bytes they cover."""
-    data, edges = _bytes_and_edges(words)
-    is_cut = ~_word_edges(data)[edges]
-    is_cut[::_WORDS_PER_CALL] = True
-    runs = _encode_each(_strings(data, edges[is_cut]), tokenizer)
-    ids = np.concatenate([np.empty(0, ID_TYPE), *runs])
-    offsets = np.searchsorted(np.cumsum(token_bytes[ids]), edges, "right")
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-
-
-def _encode_each(texts: pa.Array, tokenizer: Tokenizer) -> list[np.ndarray]:
-    alone = (tokenizer.encode_batch_fast([t.as_py()], add_special_tokens=False) for t in texts)
-    return [np.array(encoding.ids, ID_TYPE) for (encoding,) in alone]
+class Encoder:
+    """A result of ``load_tokenizer``. With ``token_bytes`` it encodes most words only once."""
+
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray | None) -> None:
+        self._tokenizer, self._token_bytes = tokenizer, token_bytes
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
+        texts = texts.fill_null("").cast(pa.string())
+        if self._token_bytes is None:
+            each = self._encode_each(texts)
+            return np.concatenate(each), np.cumsum([len(ids) for ids in each])
+        data, text_edges = _bytes_and_edges(texts)
+        is_edge = _word_edges(data)
+        is_edge[text_edges] = True
+        word_edges = np.flatnonzero(is_edge).astype(np.int32)
+        words = _strings(data, word_edges).dictionary_encode()
+        encoded = self._look_up(words.dictionary).take(words.indices)
+        ends = encoded.offsets.to_numpy()[np.searchsorted(word_edges, text_edges[1:])]
+        return encoded.values.to_numpy(), ends.astype(np.int64)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The first ones seen, and so the common ones, are kept."""
+        places = pc.index_in(self._words, words)
+        is_new = np.ones(len(words), bool)
+        is_new[known := places.drop_null().to_numpy()] = False
+        recalled, new_words = self._ids.filter(places.is_valid()), words.filter(is_new)
+        new_ids = self._encode_words(new_words)
+        if self._words.nbytes < _KEPT_WORD_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        order = np.argsort(np.concatenate([known, np.flatnonzero(is_new)]))
+        return pa.concat_arrays([recalled, new_ids]).take(order)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words in one call, and tell their ids apart by the bytes they cover."""
+        data, edges = _bytes_and_edges(words)
+        is_cut = ~_word_edges(data)[edges]
+        is_cut[::_WORDS_PER_CALL] = True
+        runs = self._encode_each(_strings(data, edges[is_cut]))
+        ids = np.concatenate([np.empty(0, ID_TYPE), *runs])
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), edges, "right")
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+    def _encode_each(self, texts: pa.Array) -> list[np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [np.array(encode([text.as_py()])[0].ids, ID_TYPE) for text in texts]
 
 
 def _bytes_and_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,8 +16,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendmill.llm import queries
-from spendmill.llm.packing import Packer, assemble_sequences, best_fit_decreasing, pack
-from spendmill.llm.tokens import ID_TYPE, encode, load_tokenizer, token_pieces
+from spendmill.llm.packing import (
+    Packer,
+    assemble_sequences,
+    best_fit_decreasing,
+    pack,
+    pack_documents,
+)
+from spendmill.llm.tokens import ID_TYPE, Encoder, load_tokenizer, token_pieces
 from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENTS, frame, prose, sample_dir, sample_rows, with_extras
 
@@ -45,12 +51,13 @@ def loads_of(packed, capacity: int) -> list[int]:
 @pytest.mark.parametrize("name", [queries.TOKENIZER_NAME, "word_bpe_49k.json"])
 def test_encoding_words_once_gives_the_ids_of_whole_texts(name):
     tokenizer, token_bytes = load_tokenizer(tokenizer_file(name))
+    encoder = Encoder(tokenizer, token_bytes)
     parts = [*"a' 1.é\n\t\xa0\x85\u2003\u3000ж語😀\0", " ", "  ", "the", "'s", "<|endoftext|>"]
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(parts)).map("".join), min_size=1))
     def check(texts):
-        ids, ends = encode(pa.array(["skipped", *texts])[1:], tokenizer, token_bytes)
+        ids, ends = encoder.encode(pa.array(["skipped", *texts])[1:])
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
 
@@ -87,7 +94,7 @@ def test_odd_documents_come_back_out_of_the_sequences(spark, ids_of):
     rows = [(None, None), (1, ""), (2, "é😀 twice"), (2, "é😀 twice"), (3, prose(0, 50_000))]
     rows += [(4, " a" * 63), (5, " a" * 64)]
     odd = with_extras(frame(spark, DOCUMENTS, rows), "length", "ids", "piece")
-    packed = pack(token_pieces(odd, tokenizer_file(), 64), Packer(64))
+    packed = pack_documents(odd, tokenizer_file(), Packer(64))
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
     found, expected = defaultdict(list), defaultdict(list)
     for row in packed.orderBy("piece").collect():
