@@ -104,6 +104,9 @@ def load_files(
 ) -> Ingested:
     """Read, check, merge and record those of ``files`` that the warehouse has not seen."""
     files = _new_files(load, files)
+    if files.isEmpty():
+        nothing = load.read(INGESTED_FILES, days=())
+        return Ingested(steps.touched_by(nothing, INGESTED_FILES.day), nothing)
     strays = unrecognised_files(files)
 
     def check(feed: Feed) -> DataFrame:

@@ -48,9 +48,10 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def north_star_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each KPI day's five target flags, its points and its colour."""
     warehouse = new_warehouse(spark, data_dir)
+    scored = with_score(blend_days(*read_facts(spark, data_dir)))
     with warehouse.begin() as load:
-        load.replace(SCORES, with_score(blend_days(*read_facts(spark, data_dir))))
-    return warehouse.read(SCORES)
+        load.replace(SCORES, scored.withColumn("inserted_at", F.current_timestamp()))
+    return warehouse.read(SCORES).drop("inserted_at")
 
 
 def kpis_with_score(spark: SparkSession, data_dir: str) -> DataFrame:
