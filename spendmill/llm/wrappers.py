@@ -18,6 +18,8 @@ from spendmill.llm.dom import HEADINGS, TEXT, Node
 # Template text is on this share of the distinct pages, and on so many of them at least. Among an
 # article's paragraphs more pages are needed, since articles also share lines by chance.
 TEMPLATE_SHARE, MIN_PAGES, MIN_PAGES_IN_PROSE = 0.8, 2, 8
+# Where more than this share of an article is constant, but not all, its pages are near copies.
+COPY_SHARE = 0.5
 MENU_LINK_SHARE, MAIN_SHARE = 0.6, 0.6
 
 _PROSE = HEADINGS | {"p", "blockquote", "pre"}
@@ -54,14 +56,14 @@ def extract_articles(trees: Sequence[Node]) -> list[str]:
     wrapper, distinct = Slot("body", "body"), set()
     for page in pages:
         _align(wrapper, page, {})
-        texts = tuple(block.text for slot in page.walk() for block in slot.blocks)
+        texts = frozenset(block.text for slot in page.walk() for block in slot.blocks)
         if texts and texts not in distinct:
             distinct.add(texts)
             for slot in page.walk():
                 slot.partner.pages_with.update({block.text for block in slot.blocks})
                 slot.partner.chars += sum(len(block.text) for block in slot.blocks)
                 slot.partner.link_chars += sum(block.link_chars for block in slot.blocks)
-    template = {slot: _constant_texts(slot, len(distinct)) for slot in wrapper.walk()}
+    template = _template(wrapper, len(distinct))
     return [_read(page, template) for page in pages]
 
 
@@ -151,15 +153,28 @@ def _align(wrapper: Slot, page: Slot, known: dict) -> None:
     wrapper.children = merged + wrapper.children[done:]
 
 
-def _constant_texts(slot: Slot, pages: int) -> set[str]:
+def _template(slot: Slot, pages: int) -> dict[Slot, set[str]]:
+    """The constant texts of the slots below one, unless they are part of a copied article."""
     needed = max(TEMPLATE_SHARE * pages, MIN_PAGES)
-    constant = {text for text, count in slot.pages_with.items() if count >= needed}
-    varies = len(constant) < len(slot.pages_with)
-    if (varies or slot.tag == "h1") and pages < MIN_PAGES_IN_PROSE:
-        return set()
-    # Where most of a varying slot is shared, the pages are near copies of one article.
-    shared = sum(len(text) * slot.pages_with[text] for text in constant)
-    return set() if varies and 2 * shared > slot.chars else constant
+
+    def constant(below: Slot) -> set[str]:
+        return {text for text, count in below.pages_with.items() if count >= needed}
+
+    def constant_share(*slots: Slot) -> float:
+        sizes = [(len(text) * n, n >= needed) for s in slots for text, n in s.pages_with.items()]
+        return sum(size for size, shared in sizes if shared) / max(sum(s for s, _ in sizes), 1)
+
+    prose = constant_share(*(child for child in slot.children if child.tag in _PROSE))
+    if COPY_SHARE < (constant_share(*slot.walk()) if slot.tag == "article" else prose) < 1:
+        return {}
+    found = {}
+    for child in slot.children:
+        share = prose if child.tag in _PROSE else constant_share(child)
+        is_sure = pages >= MIN_PAGES_IN_PROSE or (share == 1 and child.tag != "h1")
+        if is_sure and not COPY_SHARE < share < 1:
+            found[child] = constant(child)
+        found |= _template(child, pages) if child.children else {}
+    return found
 
 
 def _read(page: Slot, template: dict[Slot, set[str]]) -> str:
@@ -168,7 +183,8 @@ def _read(page: Slot, template: dict[Slot, set[str]]) -> str:
     def keep_varying(slot: Slot) -> int:
         known = slot.partner
         is_menu = slot.tag not in _PROSE and known.link_chars > MENU_LINK_SHARE * known.chars
-        slot.blocks = [] if is_menu else [b for b in slot.blocks if b.text not in template[known]]
+        constant = template.get(known, ())
+        slot.blocks = [] if is_menu else [b for b in slot.blocks if b.text not in constant]
         own = sum(len(block.text) for block in slot.blocks)
         sizes[slot] = own + sum(map(keep_varying, slot.children))
         return sizes[slot]

@@ -48,6 +48,9 @@ def test_copies_near_copies_and_chance_lines_are_no_template():
     assert articles(*[f"<article>{body}</article>"] * 20) == ["\n".join(lines(3))] * 20
     near = articles(*(f"<article>{body}<p>{n}</p></article>" for n in range(20)))
     assert near == ["\n".join([*lines(3), str(n)]) for n in range(20)]
+    parts = f"<section>{body}</section><ul><li>item</ul><h2>Last</h2>"
+    revised = articles(*(f"<article>{parts}<p>{n}</p></article>" for n in range(2)))
+    assert revised == ["\n".join([*lines(3), "item", "Last", str(n)]) for n in range(2)]
     shared = articles(*(f"<article><h1>Hi</h1><p>Hi<p>{prose(n)}</article>" for n in range(2)))
     assert shared == [f"Hi\nHi\n{prose(n)}" for n in range(2)]
 
