@@ -24,7 +24,10 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def map_texts(function: Callable[[list[str]], list], result: pa.DataType, text: str) -> Column:
-    """Apply a function of many texts, which gives one ``result`` for each. Null reads as empty."""
+    """Apply a function of many texts, which gives one ``result`` for each.
+
+    Null reads as empty, and a byte that is not valid UTF-8 as U+FFFD.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
@@ -33,7 +36,7 @@ def map_texts(function: Callable[[list[str]], list], result: pa.DataType, text:
         return pa.concat_arrays([pa.array([], result), *results])
 
     # Spark would otherwise copy the call into each filter on its result.
-    return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()(text)
+    return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()(F.make_valid_utf8(text))
 
 
 def map_each_text(function: Callable[[str], object], result: pa.DataType, text: str) -> Column:

@@ -96,15 +96,20 @@ def parse(html: str) -> Node:
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str | None, str]]:
     """Each tag with the text before it, and then the last text with the tag None."""
-    at = 0
+    at, unclosed = 0, set()
     while markup := _MARKUP.search(html, at):
         closing, tag, attributes = markup.groups("")
         tag = tag.lower()
         yield html[at : markup.start()], bool(closing), tag, attributes
         at = markup.end()
-        if tag in UNSHOWN and not closing and not attributes.endswith("/"):
-            closer = _CLOSERS[tag].search(html, at)
-            at = closer.end() if closer else len(html)
+        if tag not in UNSHOWN or tag in unclosed or closing or attributes.endswith("/"):
+            continue
+        if closer := _CLOSERS[tag].search(html, at):
+            at = closer.end()
+        elif tag in ("script", "style"):
+            at = len(html)
+        else:
+            unclosed.add(tag)
     yield html[at:], False, None, ""
 
 

@@ -39,8 +39,7 @@ def extract_main_text(pages: DataFrame, cohort_size: int = 64) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     keyed = pages.select(
         "page_id",
-        "url",
-        "html",
+        *(F.make_valid_utf8(name).alias(name) for name in ("url", "html")),
         F.xxhash64(host).alias("site"),
         host.isNull().alias("alone"),
         F.xxhash64("page_id", "url", "html").alias("turn"),

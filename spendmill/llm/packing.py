@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendmill.llm.rows import restored, set_aside
-from spendmill.llm.tokens import piece_cutter, piece_schema
+from spendmill.llm.tokens import piece_cutter, piece_schema, valid_texts
 from spendmill.session import materialize
 
 _PLACE = {"sequence_id": "long", "offset": "long", "node": "long", "is_open": "boolean"}
@@ -120,7 +120,7 @@ def pack_documents(
 ) -> DataFrame:
     """``pack`` of ``token_pieces``, with both done in one Python process per task."""
     cut = piece_cutter(documents.sparkSession, tokenizer_file, packer.capacity, end_id)
-    packed = documents.select("doc_id", "text").mapInArrow(
+    packed = valid_texts(documents).mapInArrow(
         lambda texts: packer.pack_partition(cut(texts)), _with_place(piece_schema(documents))
     )
     return _merge_upwards(packed, packer)

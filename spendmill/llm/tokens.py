@@ -39,7 +39,12 @@ def token_pieces(
     ignored. ``tokenizer_file`` is read where the job starts and sent along, so executors need none.
     """
     cut = piece_cutter(documents.sparkSession, tokenizer_file, max_length, end_id)
-    return documents.select("doc_id", "text").mapInArrow(cut, piece_schema(documents))
+    return valid_texts(documents).mapInArrow(cut, piece_schema(documents))
+
+
+def valid_texts(documents: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``text``, with U+FFFD for any byte that is not valid UTF-8."""
+    return documents.selectExpr("doc_id", "make_valid_utf8(text) AS text")
 
 
 def piece_schema(documents: DataFrame) -> StructType:
