@@ -7,17 +7,19 @@ on untouched (the last ignores them) and turns no rows into no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmill.llm import queries
 from spendmill.llm.mixing import apply_mix
-from spendmill.llm.packing import Packer, pack_documents
+from spendmill.llm.packing import Packer, assemble_sequences, pack_documents
 from spendmill.llm.rows import restored, set_aside
 from spendmill.llm.secret_scan import redact_secrets
 from spendmill.llm.simhash import drop_near_duplicates
 from spendmill.llm.toxicity import drop_toxic
-from spendmill.session import materialize
+from spendmill.session import build_session, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline on a data folder and write one Parquet row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a folder that does not exist yet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    assemble_sequences(run(spark, args.data)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

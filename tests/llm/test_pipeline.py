@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spendmill.session import materialize
@@ -31,6 +32,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     rows = [(n, text, "en", ["a", "b", None][n % 3], len(text)) for n, text in texts.items()]
     rows += [rows[2], (None, None), (300, ""), (None, prose(777))]
     docs = with_extras(frame(spark, DOCUMENTS, rows), "score", "key", "secrets", "copies", "ids")
+    # One text is corrupted on purpose.
+    docs = docs.withColumn("text", F.expr("if(doc_id = 5, text || string(X'FF'), text)"))
     columns, results = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -50,4 +53,5 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
 
 
 def test_no_documents_give_no_sequences(spark, data_dir):
-    assert corpus_pipeline.run(spark, data_dir).isEmpty()
+    corpus_pipeline.main([data_dir, f"{data_dir}/sequences"])
+    assert spark.read.parquet(f"{data_dir}/sequences").isEmpty()
