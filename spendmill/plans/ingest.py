@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmill.functions.dates import utc_date
 from spendmill.operators.receipts import file_receipts, upload_receipts
 from spendmill.operators.validate import (
     require_all_accepted,
@@ -103,8 +104,7 @@ def load_files(
     settings: Settings = DEFAULTS,
 ) -> Ingested:
     """Read, check, merge and record those of ``files`` that the warehouse has not seen."""
-    files = _new_files(load, files)
-    if files.isEmpty():
+    if (files := _new_files(load, files)) is None:
         nothing = load.read(INGESTED_FILES, days=())
         return Ingested(steps.touched_by(nothing, INGESTED_FILES.day), nothing)
     strays = unrecognised_files(files)
@@ -147,18 +147,24 @@ def unpack_workbooks(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return rows.filter("error IS NULL")
 
 
-def _new_files(load: Load, files: DataFrame) -> DataFrame:
-    """Ids rise with arrival, so a filter that opens no file usually does without the join."""
+def _new_files(load: Load, files: DataFrame) -> DataFrame | None:
+    """The files that are not recorded under their upload dates, or None if there are none.
+
+    Ids rise with arrival, so a filter that opens no file usually does without the join.
+    """
     if INGESTED_FILES.name not in load.parts:
-        return files
-    seen = load.read(INGESTED_FILES).selectExpr("file_id", "true AS seen")
+        return None if files.isEmpty() else files
+    (dates,) = files.agg(F.collect_set(utc_date("uploaded_at"))).first()
+    seen = load.read(INGESTED_FILES, dates).selectExpr("file_id", "true AS seen")
     listed = files.select("file_id", "feed").join(seen, "file_id", "left")
     first_new, last_seen, new_strays = listed.selectExpr(
         "min(file_id) FILTER (WHERE feed IS NOT NULL AND seen IS NULL)",
         "max(file_id) FILTER (WHERE feed IS NOT NULL AND seen)",
         "count_if(feed IS NULL AND seen IS NULL)",
     ).first()
+    if first_new is None and not new_strays:
+        return None
     is_later = F.isnotnull("feed") & (F.col("file_id") >= first_new)
-    if not new_strays and (first_new is None or last_seen is None or last_seen < first_new):
+    if not new_strays and (last_seen is None or last_seen < first_new):
         return files.filter(is_later)
     return files.filter(is_later | F.isnull("feed")).join(seen, "file_id", "left_anti")

@@ -48,7 +48,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
         uris = [uri.replace(":///", ":/", 1) for uri in everything]
         listed = spark.createDataFrame(pa.table({"uri": uris}))
         passed_over = listed.subtract(listing.select("uri"))
-        as_files = passed_over.selectExpr("uri", "current_timestamp()", "0L", "X''")
+        as_files = passed_over.selectExpr("uri", "timestamp_micros(0)", "0L", "X''")
         listing = listing.union(materialize(as_files.toDF(*listing.columns)))
     return _describe(listing)
 
