@@ -22,7 +22,16 @@ from spendmill.session import concurrently, materialize
 from spendmill.settings import DEFAULTS, Settings
 from spendmill.sources.reports import archive_rows, file_rows, payload_of, raw_rows
 from spendmill.sources.warehouse import Warehouse
-from spendmill.tables import ARCHIVED_FILES, FEEDS, FILE_COLUMNS, SHOPS, STRAY_ARCHIVE, Feed
+from spendmill.tables import (
+    ARCHIVED_FILES,
+    FEEDS,
+    FILE_COLUMNS,
+    INGESTED_FILES,
+    ORDER_LEDGER,
+    SHOPS,
+    STRAY_ARCHIVE,
+    Feed,
+)
 
 
 def archive_files(warehouse: Warehouse, files: DataFrame) -> None:
@@ -59,13 +68,19 @@ def rebuild(
     """Replace facts, KPIs and scores by what archived report rows give at the present rates.
 
     The rows are those of the warehouse's own archive unless others are given. Readers see the old
-    tables until the new ones are complete.
+    tables until the new ones are complete. Files and order loads that the facts no longer hold are
+    forgotten, so that their jobs load them again.
     """
     with warehouse.begin() as load:
+        ingested = load.read(INGESTED_FILES)
+        for record in (INGESTED_FILES, ORDER_LEDGER):
+            load.parts.pop(record.name, None)
         if rows is None:
             if ARCHIVED_FILES.name not in load.parts:
                 raise FileNotFoundError(f"{warehouse.root} has no archive to rebuild from")
             rows = {feed: archive_rows(load.read(feed.archive), feed) for feed in FEEDS}
+            archived = ingested.join(load.read(ARCHIVED_FILES), "file_id", "left_semi")
+            load.replace(INGESTED_FILES, archived)
 
         def rebuild_feed(feed: Feed) -> DataFrame:
             checked = materialize(storable_rows(rows[feed], feed, load.read(SHOPS), settings))

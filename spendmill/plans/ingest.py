@@ -27,6 +27,9 @@ from spendmill.sources.warehouse import Load, Warehouse
 from spendmill.sources.workbooks import sheet_rows
 from spendmill.tables import FEEDS, INGESTED_FILES, SHOPS, Feed
 
+# Uploads without an id are numbered from here, far above the ids of an upload folder.
+_OWN_UPLOAD_IDS = 10**15
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -72,8 +75,8 @@ def upload_files(
 ) -> Ingested:
     """The same for one shop's ads report and orders export, whatever their names."""
     now = now or datetime.now(UTC)
-    files = read_plain_files(warehouse.spark, shop_id, paths, now)
     with warehouse.begin() as load:
+        files = read_plain_files(load.spark, paths, shop_id, _OWN_UPLOAD_IDS + load.version, now)
         # Their ids cannot be compared with those of an upload folder, so they are another source.
         return load_files(load, files, source="upload", now=now, strict=strict, settings=settings)
 

@@ -43,6 +43,13 @@ def refresh_stale(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
         rescore(load, dates, settings=settings)
 
 
+def fold_patches(warehouse: Warehouse, tables: Iterable[Table]) -> None:
+    """Rewrite the days that loads have patched, so that readers need no join for them."""
+    with warehouse.begin() as load:
+        for table in tables:
+            load.fold_patches(table)
+
+
 def compact(warehouse: Warehouse, table: Table) -> None:
     """Rewrite a table that many loads have added to into one folder."""
     with warehouse.begin() as load:

@@ -54,12 +54,13 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_plain_files(
-    spark: SparkSession, shop_id: int, paths: Mapping[Feed, str], uploaded_at: datetime
+    spark: SparkSession,
+    paths: Mapping[Feed, str],
+    shop_id: int,
+    upload_id: int,
+    uploaded_at: datetime,
 ) -> DataFrame:
-    """A shop's files of any name as one upload, like ``read_uploads``. The time gives the ids.
-
-    A file is a workbook if it starts like one.
-    """
+    """Files of any name as one upload in ``report_files``. A workbook is known by its start."""
     folder = Folder(spark, scratch_folder(spark, "upload"))
     for feed, path in paths.items():
         folder.copy_in(path, feed.name)
@@ -67,11 +68,10 @@ def read_plain_files(
     by_feed = contents.selectExpr("substring_index(path, '/', -1) AS feed", "content")
     sent = [(feed.name, FEEDS.index(feed), posixpath.basename(p)) for feed, p in paths.items()]
     files = spark.createDataFrame(sent, "feed string, place int, source_file string")
-    micros = F.unix_micros(F.lit(uploaded_at))
     described = files.join(by_feed, "feed", "left").withColumns(
         {
-            "file_id": micros * len(FEEDS) + F.col("place"),
-            "upload_id": micros,
+            "file_id": F.col("place").cast("long") + upload_id * len(FEEDS),
+            "upload_id": F.lit(upload_id),
             "shop_id": F.lit(shop_id),
             "uploaded_at": F.lit(uploaded_at),
             "mime_type": F.when(F.startswith("content", F.lit(_ZIP_START)), _WORKBOOK_TYPE),

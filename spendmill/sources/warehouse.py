@@ -213,8 +213,8 @@ class Load:
     def fold_patches(self, table: Table) -> None:
         """Rewrite the days that have patches, so that reading them takes no join."""
         patches = [part for part in self.parts.get(table.name, []) if part.is_patch]
-        days = frozenset().union(*(part.days for part in patches))
-        self.replace(table, self.read(table, days), days)
+        if days := frozenset().union(*(part.days for part in patches)):
+            self.replace(table, self.read(table, days), days)
 
     def replace(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Make ``rows`` all that the table holds for ``days``, or all that it holds."""

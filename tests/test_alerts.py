@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 
@@ -11,7 +12,7 @@ from spendmill.operators.kpis import kpi_dates
 from spendmill.operators.rules import trend_alerts
 from spendmill.queries.shared_sql import CAMPAIGN_ROWS, FLAGS, MEASURED_ADS, STORED_DAYS
 from spendmill.tables import ADS, ALERT_KEY, ORDERS
-from tests.builders import ad, day, frame, order
+from tests.builders import ad, at, day, frame, order
 from tests.compare import assert_matches_sql, assert_same, connect, rows_of
 
 on_both = pytest.mark.parametrize("data", ["awkward", "sample"])
@@ -107,3 +108,23 @@ def test_a_steady_shop_is_quiet_until_its_conversations_get_dear(spark):
     orders = frame(spark, ORDERS, [order(str(n), n, 900) for n in range(1, 16)])
     alerts = trend_alerts(ads, orders, kpi_dates(ads, orders))
     assert rows_of(alerts, *ALERT_KEY) == [(1, day(15), "campaign", "Lamps", "R1")]
+
+
+@on_both
+@pytest.mark.parametrize("query", ["publish_alerts"])
+def test_the_published_page_is_the_log_overlaid_with_the_mornings_alerts(results, query, data):
+    def key(alert: dict) -> tuple:
+        entity = alert["entity_level"], alert["entity_id"] is not None, alert["entity_id"]
+        return alert["shop_id"], -alert["date"].toordinal(), *entity, alert["rule_id"]
+
+    logged = results("upsert_alerts", data).to_pylist()
+    stored = {key(alert): alert | {"origin": "logged"} for alert in logged}
+    for source in ("generate_alerts", "spec_rule_alerts"):
+        for alert in (a for a in results(source, data).to_pylist() if a["date"] == day(0)):
+            origin = {"origin": "both" if key(alert) in stored else "raised"}
+            stored[key(alert)] = stored.get(key(alert), {"inserted_at": at(1, 1)}) | alert | origin
+    page, expected = results(query, data), []
+    for _, keys in groupby(sorted(stored), key=lambda alert_key: alert_key[0]):
+        numbered = (stored[k] | {"position": n} for n, k in zip(range(1, 201), keys))
+        expected += [[alert[name] for name in page.column_names] for alert in numbered]
+    assert_same(rows_of(page), expected)
