@@ -130,7 +130,7 @@ def _close(path: list[Node], tag: str) -> None:
 
 
 def _element(tag: str, attributes: str) -> Node:
-    """An element is labelled by its tag and first class or id, without digits, which number it."""
+    """An element is labelled by its tag and first class or id, without any serial number."""
     if not attributes:
         return Node(tag, tag, tag in FURNITURE_TAGS)
     given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
@@ -143,5 +143,6 @@ def _element(tag: str, attributes: str) -> Node:
         return Node(tag, "header", True)
     if given.get("role") == "main":
         return Node(tag, "main")
-    label = f"{tag}.{re.sub('[0-9]', '', names[0])}" if names else tag
+    serial = r"\d{3,}" if given.get("class") else r"\d{3,}|[-_]\d+"
+    label = f"{tag}.{re.sub(serial, '', names[0])}" if names else tag
     return Node(tag, label, tag in FURNITURE_TAGS or bool(declared))

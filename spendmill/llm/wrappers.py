@@ -23,6 +23,8 @@ COPY_SHARE = 0.5
 MENU_LINK_SHARE, MAIN_SHARE = 0.6, 0.6
 
 _PROSE = HEADINGS | {"p", "blockquote", "pre"}
+# Containers with these bare labels need not be parts of one text, as two sections are.
+_GENERIC = {"article", "div", "td", "tr"}
 # Siblings are paired only within so many places of the diagonal. Others get slots of their own.
 _BAND = 40
 
@@ -202,9 +204,13 @@ def _main_child(slot: Slot, sizes: dict[Slot, int]) -> Slot | None:
     if not largest or not largest.children or sizes[largest] < MAIN_SHARE * sizes[slot]:
         return None
 
+    def has_title(part: Slot) -> bool:
+        return any(below.tag == "h1" and sizes[below] for below in part.walk())
+
+    is_whole = largest.label in _GENERIC and has_title(largest)
+
     def continues(other: Slot) -> bool:
-        if other.tag in _PROSE or other.label == largest.label:
-            return True
-        return any(below.tag == "h1" and sizes[below] for below in other.walk())
+        is_alike = other.label == largest.label and not is_whole
+        return other.tag in _PROSE or is_alike or has_title(other)
 
     return None if any(continues(other) for other in filled if other is not largest) else largest

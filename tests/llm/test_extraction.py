@@ -63,13 +63,16 @@ def test_copies_near_copies_and_chance_lines_are_no_template():
         ("<header><h1>Site</h1></header><article><header><h1>A</h1>By B</header>C", "A\nC"),
         ("<main><p>a<div id=comments><article>b</article></div><aside>c</aside></main>d", "a"),
         ("<nav><button>menu</nav><p>a", "a"),
+        ("<div class=col-8><p>long story</div><div class=col-4><p>aside</div>", "long story"),
+        ("<div><h1>A</h1><p>long story</div><div><p>remark</div>", "A\nlong story"),
+        ("<section><h1>A</h1><p>long story</section><section><p>end", "A\nlong story\nend"),
         ("<form>x<main><p>a</p></main></form>", "a"),
         ("<div class='has-sidebar'><p>a<p hidden>b<div class='top-ad'>c</div><p>d", "a\nd"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", "a\nb\nc\nd\ne"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         ("<div>" * 5000 + "deep &#" + "0" * 5000 + "65;", "deep A"),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_a_single_page_is_read_by_its_markup(page, text):
     assert articles(page) == [text]
