@@ -33,7 +33,8 @@ def expand_batches(batches: DataFrame, feed: Feed) -> DataFrame:
     elements = judged.selectExpr(
         *batch, "unreadable", "posexplode_outer(if(unreadable, NULL, elements)) AS (index, element)"
     ).filter("unreadable OR index IS NOT NULL")
-    texts = elements.selectExpr(
+    # Typing costs more than parsing, so the elements of a huge body are spread out for it.
+    texts = elements.hint("rebalance").selectExpr(
         *batch,
         "unreadable",
         "bigint(index + 1) AS row_seq",
