@@ -151,7 +151,7 @@ def _merge_upwards(packed: DataFrame, packer: Packer) -> DataFrame:
     nodes = (level.agg(F.max("node")).first()[0] or 0) + 1
     while nodes > 1:
         done.append(level.filter("NOT is_open"))
-        rising = level.filter("is_open").withColumn("node", F.expr(f"node div {packer.fan_in}"))
-        level = materialize(rising.groupBy("node").applyInArrow(merge, packed.schema))
         nodes = math.ceil(nodes / packer.fan_in)
+        rising = level.filter("is_open").withColumn("node", F.col("node") % nodes)
+        level = materialize(rising.groupBy("node").applyInArrow(merge, packed.schema))
     return reduce(DataFrame.unionByName, done, level).drop("node", "is_open")
