@@ -18,8 +18,8 @@ from spendmill.llm.batches import slices
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
-_KEPT_WORD_BYTES = 4 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_KEPT_WORD_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
 # The first step of a byte-level tokenizer that never joins a word with the space after it.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
