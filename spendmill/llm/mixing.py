@@ -4,6 +4,10 @@ A source that needs 1.3 times its words takes each document once and a second ti
 Those chances are rounded together by the pivotal method (Deville and Tillé, 1998), weighted by
 size: two undecided documents trade words until one is decided, so the total never drifts. Each node
 of a reduction tree leaves one undecided document to its parent, however large the source is.
+
+Small partners hardly move a large document's chance, so it would stay undecided to the end and its
+rounding would miss the target by far. Large documents therefore go first, each paired with all the
+smaller ones together.
 """
 
 from __future__ import annotations
@@ -17,11 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.llm.rows import WORD, document_key, restored, set_aside, uniform_draw
-from spendmill.operators.groups import attach
+from spendmill.operators.groups import attach, top_per_group
 from spendmill.session import materialize
 
 # Partition numbers take the bits of a generated id from this one up.
 _PARTITION_SHIFT = 33
+# A document is large if it has more than this share of its source's target.
+_LARGE_SHARE = 0.01
+_IS_OPEN = "chance > 0 AND chance < 1"
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -50,7 +57,8 @@ def plan_mix(
     Sources share ``total_share`` times all words by their ``weight``. No ``target`` is above
     ``max_repeats`` times its ``source_size``; the excess goes to the others. The words ``taken``
     from a source miss its target by at most half of one document, the last undecided one, which
-    is rounded to the nearer side. The plan depends on the rows and ``seed``, not on partitioning.
+    is rounded to the nearer side. That is a small one wherever the small ones can make up for the
+    ``fan_in`` largest. The plan depends on the rows and ``seed``, not on partitioning.
 
     A null or empty text has ``size`` 0, and long ones are counted whole. Null is a source like any
     other, and a source without a positive weight is not taken. Rows with the same id (null or
@@ -67,14 +75,13 @@ def plan_mix(
     sources = materialize(attach(totals, wanted, ["source"], "left").fillna({"weight": 0}))
 
     rate = F.expr("coalesce(try_divide(target, source_size), 0D)")
+    rated = _with_targets(sources, total_share, max_repeats).withColumns(
+        {"copies": F.floor(rate), "chance": rate - F.floor(rate)}
+    )
     leaves = F.ceil(F.col("units") / fan_in)
-    undecided = attach(units, _with_targets(sources, total_share, max_repeats), ["source"]).select(
-        *units.columns,
-        "source_size",
-        "target",
-        F.floor(rate).alias("copies"),
-        (rate - F.floor(rate)).alias("chance"),
-        F.pmod(F.xxhash64("key", F.lit(seed)), leaves).alias("node"),
+    leaf = F.pmod(F.xxhash64("key", F.lit(seed)), leaves).alias("node")
+    undecided = _with_large_decided(units, rated, fan_in, seed).select(
+        *units.columns, "source_size", "target", "copies", "chance", leaf
     )
     nodes = sources.agg(F.max(leaves)).first()[0] or 1
     decided = _round_in_tree(undecided, nodes, fan_in, seed)
@@ -121,6 +128,27 @@ def pivotal_rounding(
     return chances
 
 
+def round_against_rest(
+    chance: float, sizes: Sequence[int], total: int, draws: Sequence[float]
+) -> tuple[list[float], float]:
+    """Decide some of ``total`` words that share a chance, and give the chance left to the rest.
+
+    Each size in turn is paired with all words still undecided. If these run out before it is
+    decided, it goes to the side that they can best make up for.
+    """
+    wanted, decided = chance * total, []
+    for size, draw in zip(sizes, draws):
+        total -= size
+        own, _ = pivotal_rounding([chance, chance], [size, total], [draw, draw])
+        if 0 < own < 1:
+            own = float(size - wanted <= wanted - total)
+        decided.append(own)
+        wanted -= own * size
+        if total:
+            chance = min(max(wanted / total, 0.0), 1.0)
+    return decided, chance
+
+
 def _with_targets(sources: DataFrame, total_share: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until no more sources reach their ceiling."""
     ceiling = F.col("source_size").cast("double") * max_repeats
@@ -139,9 +167,34 @@ def _with_targets(sources: DataFrame, total_share: float, max_repeats: int) -> D
         full_before = full
 
 
+def _with_large_decided(units: DataFrame, sources: DataFrame, most: int, seed: int) -> DataFrame:
+    """The units with their source's figures. Up to ``most`` large ones of each are decided."""
+    weighed = attach(units, sources, ["source"]).withColumn("words", F.expr("size * occurrences"))
+    large = weighed.filter(f"{_IS_OPEN} AND words > target * {_LARGE_SHARE}")
+    draw = uniform_draw("key", F.lit(seed), F.lit("large")).alias("draw")
+    ranked = top_per_group(large, ["source"], [F.desc("words"), "key"], most).select(
+        "source", "key", "position", "words", "source_size", "chance", draw
+    )
+    result = ranked.selectExpr("source", "key", "chance AS own", "chance AS rest").schema
+    decided = materialize(ranked.groupBy("source").applyInArrow(_round_large, result))
+    rests = attach(sources, decided.select("source", "rest").distinct(), ["source"], "left")
+    marked = attach(units, decided.drop("rest"), ["key", "source"], "left")
+    chance = F.coalesce("own", "rest", "chance")
+    return attach(marked, rests, ["source"]).withColumn("chance", chance)
+
+
+def _round_large(large: pa.Table) -> pa.Table:
+    large = large.sort_by("position")
+    given = large.to_pydict()
+    chance, total = given["chance"][0], given["source_size"][0]
+    own, rest = round_against_rest(chance, given["words"], total, given["draw"])
+    columns = [large["source"], large["key"], own, [rest] * len(own)]
+    return pa.table(columns, ["source", "key", "own", "rest"])
+
+
 def _round_in_tree(undecided: DataFrame, nodes: int, fan_in: int, seed: int) -> DataFrame:
     """Bring every ``chance`` to 0 or 1, but for one per source."""
-    is_open, levels = F.expr("chance > 0 AND chance < 1"), []
+    is_open, levels = F.expr(_IS_OPEN), []
     while True:
         drawn = undecided.withColumns(
             {

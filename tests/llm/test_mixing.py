@@ -10,7 +10,13 @@ import numpy as np
 import pytest
 
 from spendmill.llm import queries
-from spendmill.llm.mixing import apply_mix, cyclic_weights, pivotal_rounding, plan_mix
+from spendmill.llm.mixing import (
+    apply_mix,
+    cyclic_weights,
+    pivotal_rounding,
+    plan_mix,
+    round_against_rest,
+)
 from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENTS, frame, prose, sample_dir, sample_rows, with_extras
 
@@ -51,6 +57,31 @@ def test_rounding_keeps_the_total_and_every_expectation():
     assert runs.mean(axis=0) == pytest.approx(chances, abs=0.025)
 
 
+def test_large_documents_keep_their_expectation_and_the_rest_makes_up_for_them():
+    dice, sizes = np.random.default_rng(0), [200, 90, 40]
+    runs = [round_against_rest(0.4, sizes, 1000, dice.uniform(size=3)) for _ in range(8000)]
+    chances = np.array([[*decided, rest] for decided, rest in runs])
+    assert np.isin(chances[:, :3], [0, 1]).all()
+    assert chances @ [*sizes, 670] == pytest.approx(400)
+    assert chances.mean(axis=0) == pytest.approx(0.4, abs=0.025)
+
+
+@pytest.mark.parametrize("draw", [0.0, 0.5, 0.999])
+def test_a_document_too_large_for_either_side_to_be_free_takes_the_nearer(draw):
+    assert round_against_rest(0.1, [600], 1000, [draw]) == ([0], pytest.approx(0.25))
+    assert round_against_rest(0.9, [600], 1000, [draw]) == ([1], pytest.approx(0.75))
+    assert round_against_rest(0.3, [900], 1000, [draw]) == ([0], 1)
+    assert round_against_rest(0.7, [1000], 1000, [draw])[0] == [1]
+
+
+def test_a_few_long_documents_do_not_pull_a_source_off_its_target(spark):
+    sizes = [3000, 1700, 900] + [1 + n % 30 for n in range(400)]
+    rows = [(n, prose(n, size), None, None) for n, size in enumerate(sizes)]
+    corpus = frame(spark, DOCUMENTS, rows)
+    plan = plan_mix(corpus, cyclic_weights(corpus, [1]), total_share=1.4).collect()
+    assert sum(row.taken for row in plan) == pytest.approx(1.4 * sum(sizes), abs=15)
+
+
 def test_a_hot_source_is_rounded_through_several_levels_however_it_is_partitioned(spark):
     names = ["hot"] * 8 + ["Z", "é", "\U0001f600", "\uffee", None]
     rows = [(n, prose(n, 1 + n % 40), None, names[n % 13]) for n in range(800)]
