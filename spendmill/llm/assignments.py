@@ -1,8 +1,8 @@
 """Pairing names with the literals that reach them in source code and configuration.
 
 One lexer covers the assignments of most languages and of env, INI, YAML, JSON and TOML files,
-``#define`` and XML elements. Constants are propagated: after ``a = "x"`` and ``b = a + "y"`` both
-literals reach ``b``.
+``#define``, XML elements, setter calls, entries of a name and a value, and connection strings.
+Constants are propagated: after ``a = "x"`` and ``b = a + "y"`` both literals reach ``b``.
 """
 
 from __future__ import annotations
@@ -15,11 +15,17 @@ _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""  \#define [ \t]++ (?P<macro>\w++) [ \t]++
         | < (?P<element>{_NAME}) > (?=[^<>\s]++</)
-        | (?<![\w.-]) [.-]*+ (?P<name>{_NAME}) ["']?\]? [ \t]*+
-          (?: :[ \t]*+ &?[A-Za-z][\w.\[\]]*+ [ \t]++ (?==) )?
-          (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*+ """,
+        | (?<![\w.-]) [.-]*+ (?P<name>{_NAME})
+          (?: (?P<call>\() \s*+
+            | ["']?\]? [ \t]*+ (?: :[ \t]*+ &?[A-Za-z][\w.\[\]]*+ [ \t]++ (?==) )?
+              (?: (?P<append>[+.]=) | := | => | =(?!=) | :(?![:/]) ) [ \t]*+
+              (?P<bracket>\(\s*+)? ) """,
     re.ASCII | re.VERBOSE,
 )
+# Calls that give a value to their first argument, like put("a", 1), or to their name, like setA(1).
+_KEYED_CALL = re.compile(r"(?:define|get|put|set)(?:default|env|[A-Z_]\w*)?")
+_KEY_ARGUMENT = re.compile(rf"""["']({_NAME})["']\s*+,\s*+""")
+_SETTER = re.compile(r"(?:set|with)[A-Z_]\w*")
 _OPERAND = re.compile(
     r"""  [bfruL]{0,2} (?: "{3} (?P<block>(?:[^"]|"(?!""))*+) "{3}
                          | " (?P<double>(?:[^"\\\n]|\\.)*+) "
@@ -28,7 +34,9 @@ _OPERAND = re.compile(
         | (?P<bare> \$\{\w++\} | [^\s"'`,;&<>(){}\[\]]++ ) (?P<call>[(\[])? """,
     re.VERBOSE,
 )
-_JOINER = re.compile(r"[ \t]*+(?:\+|\.\.?|\|\|)[ \t]*+")
+_JOINER = re.compile(r"""[ \t]*+(?:\+\s*+|(?:\.\.?|\|\|)[ \t]*+|\\\r?\n\s*+(?=["']))""")
+_BRACKETED_JOINER = re.compile(r"\s*+(?:\+|\.\.?|\|\|)?\s*+")
+_YAML_BLOCK = re.compile(r"[|>][+-]?[ \t]*+\r?\n( ++)([^\r\n]*+(?:\r?\n\1[^\r\n]*+)*+)")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|^\$([A-Za-z_]\w*+)$")
 
 
@@ -46,6 +54,16 @@ class _Value:
             self.spans.append((start, end, quoted))
             self.length += end - start
 
+    def unreported(self, weight: float) -> Iterator[tuple[int, int, bool]]:
+        """The spans here and in the parts that have not reached a name of this weight yet."""
+        pending = [self]
+        while pending:
+            part = pending.pop()
+            if part.reported < weight:
+                part.reported = weight
+                pending += part.parts
+                yield from part.spans
+
 
 def literals_by_target(text: str, sensitivity: Callable[[str], float]) -> Iterator[tuple]:
     """The literals that reach a name of positive ``sensitivity``.
@@ -55,33 +73,70 @@ def literals_by_target(text: str, sensitivity: Callable[[str], float]) -> Iterat
     long chains of references cost no more than their length.
     """
     constants: dict[str, _Value] = {}
-    at = 0
+    at, entry = 0, None
     while target := _TARGET.search(text, at):
-        name = target[target.lastgroup]
-        value, at = _expression(text, target.end(), constants)
-        constants[name] = value
-        weight, pending = sensitivity(name), [value]
-        while pending:
-            part = pending.pop()
-            if part.reported < weight:
-                part.reported = weight
-                pending += part.parts
-                for start, end, quoted in part.spans:
-                    yield name, weight, start, end, text[start:end], quoted, value.length
+        name, at = _assigned_name(text, target, entry)
+        if not name:
+            continue
+        weight = sensitivity(name)
+        if weight and (block := _YAML_BLOCK.match(text, at)):
+            value, at = _Value([(*block.span(2), True)], length=len(block[2])), block.end()
+        else:
+            value, at = _expression(text, at, constants, target)
+        constants[name], entry = value, None
+        if name.lower() in ("key", "name") and len(value.spans) == 1:
+            entry = text[slice(*value.spans[0][:2])]
+        for start, end, quoted in value.unreported(weight):
+            yield name, weight, start, end, text[start:end], quoted, value.length
+        if not weight:
+            yield from _within_strings(text, value, sensitivity)
+
+
+def _assigned_name(text: str, target: re.Match, entry: str | None) -> tuple[str | None, int]:
+    """The name that gets a value, if any, and where that starts.
+
+    ``entry`` is what the assignment before gave as a name, for a ``value`` that follows it.
+    """
+    name = target["macro"] or target["element"] or target["name"]
+    if not target["call"]:
+        return entry if entry and name.lower() == "value" else name, target.end()
+    function = name.rpartition(".")[2]
+    if _KEYED_CALL.fullmatch(function) and (key := _KEY_ARGUMENT.match(text, target.end())):
+        return key[1], key.end()
+    return function if _SETTER.fullmatch(function) else None, target.end()
 
 
-def _expression(text: str, at: int, constants: dict[str, _Value]) -> tuple[_Value, int]:
-    """Read operands that are joined into one string; return them and where they end."""
-    value, first = _Value(), True
+def _within_strings(
+    text: str, value: _Value, sensitivity: Callable[[str], float]
+) -> Iterator[tuple]:
+    """The assignments inside a value's strings. They nest no deeper than there are quote marks."""
+    for origin, end, quoted in value.spans:
+        if quoted and "=" in (content := text[origin:end]):
+            for name, weight, first, last, *rest in literals_by_target(content, sensitivity):
+                yield name, weight, origin + first, origin + last, *rest
+
+
+def _expression(
+    text: str, at: int, constants: dict[str, _Value], target: re.Match
+) -> tuple[_Value, int]:
+    """Read operands that are joined into one string; return them and where they end.
+
+    In brackets, strings join without a sign and over lines, and no bare word is a literal.
+    """
+    bracketed = target["call"] or target["bracket"]
+    value, first, joiners = _Value(), not bracketed, _BRACKETED_JOINER if bracketed else _JOINER
 
     def refer(name: str) -> None:
         if known := constants.get(name):
             value.parts.append(known)
             value.length = min(value.length + known.length, len(text))
 
+    if target["append"]:
+        refer(target["name"])
     while operand := _OPERAND.match(text, at):
         if operand["call"]:
-            return value, operand.end()
+            # Only the function's name is read again, as the call may itself give a value.
+            return value, at + max(map(operand["bare"].rfind, "=:")) + 1
         start, end = operand.span(operand.lastgroup)
         content, quoted = text[start:end], operand.lastgroup != "bare"
         if not quoted and all(name in constants for name in content.split("+")):
@@ -96,7 +151,7 @@ def _expression(text: str, at: int, constants: dict[str, _Value]) -> tuple[_Valu
                 refer(slot[1] or slot[2])
                 start = origin + slot.end()
             value.add_literal(start, end, quoted)
-        if not (joiner := _JOINER.match(text, operand.end())):
+        if not (joiner := joiners.match(text, operand.end())):
             return value, operand.end()
         at, first = joiner.end(), False
     return value, at

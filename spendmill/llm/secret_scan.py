@@ -57,7 +57,7 @@ PLACEHOLDER = (
 MARKER = "[REDACTED]"
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_WORTH_READING = r"[:=]|</|#define|AKIA|[0-9a-f]{24}"
+_WORTH_READING = r"[:=(]|</|#define|AKIA|[0-9a-f]{24}"
 _PATTERNS = [(re.compile(pattern, re.ASCII), least) for pattern, least in SHAPES.values()]
 _MATCH = pa.struct({"start": pa.int64(), "kind": pa.int32(), "end": pa.int64()})
 _PAIR = pa.struct(

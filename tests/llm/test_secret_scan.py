@@ -72,6 +72,34 @@ def test_literals_are_found_through_the_names_they_reach(spark):
         assert [row.text[span.start : span.end] for span in row.secrets] == cases[row.text]
 
 
+def test_calls_entries_blocks_and_connection_strings_give_values_too(spark):
+    cases = {
+        'client.setPassword("n0t-real!")': ["n0t-real!"],
+        "define('DB_PASS', 'm4de#up');": ["m4de#up"],
+        'x = os.getenv("SIGNING_KEY", "f4llback!")': ["f4llback!"],
+        'a = "s0me~thing"\nprops.put("db.pwd", a)': ["s0me~thing"],
+        '<add key="DbPwd" value="xm1-value"/>': ["xm1-value"],
+        "- name: DB_PASS\n  value: f4ke#one\n- name: MODE\n  value: f4st#one": ["f4ke#one"],
+        "private_key: |\n  l1ne/one\n  l1ne/two\nport: 543210": ["l1ne/one\n  l1ne/two"],
+        "settings: |\n  pwd: inn3r#one": ["inn3r#one"],
+        'pwd = (\n  "ab1"\n  "cd2#"\n)\n"other1!"': ["ab1", "cd2#"],
+        'pwd = "ab1" +\n  "cd2#"': ["ab1", "cd2#"],
+        'a = "ab1"\na += "cd2#"\npwd = a': ["ab1", "cd2#"],
+        'dsn = "Server=é😀;Pwd=m4de#up;Port=543210"': ["m4de#up"],
+        'user.setPassword(typed_in2)\nvault.get_secret("prod/db-1")': [],
+        'select("password", "user_1!")\npwd = (see page-12)': [],
+        'prompt = "Your pwd=" + other("ab1-cd2")': [],
+    }
+    for row in find_secrets(documents(spark, cases)).collect():
+        assert [row.text[span.start : span.end] for span in row.secrets] == cases[row.text]
+
+
+@pytest.mark.parametrize("piece", ["a=", "f(", "a=(", 'put("a",', "a=f(", "a='b=\"", "pwd: |\n "])
+def test_long_runs_of_unfinished_syntax_do_not_hide_what_follows(piece):
+    text = piece * 50_000 + '(\n\npwd = "m4de-up"'
+    assert list(literals_by_target(text, name_sensitivity))[-1][4] == "m4de-up"
+
+
 def test_chains_of_references_report_a_literal_once():
     text = 'a = "m4de-up"\n' + "a = a + a\npwd = a\n" * 20_000
     assert [pair[4] for pair in literals_by_target(text, name_sensitivity)] == ["m4de-up"]
