@@ -14,12 +14,15 @@ from spendmill.tables import AD
 _FEATURES = {"mean_ctr": "ctr_all", "mean_frequency": "frequency"}
 # A spread this small beside the mean is only the rounding of the weighted means.
 _ROUNDING = 1e-12
+# The centres always come to rest, so the number of steps is the greatest that Spark accepts.
+_UNTIL_AT_REST = 2**31 - 1
 
 
 def segment_ads(ads: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """Put the ads of all shops into ``segments``, numbered by rising click-through rate.
 
-    Both features are standardised first, so that neither outweighs the other.
+    Both features are standardised first, so that neither outweighs the other. The fit goes on until
+    no centre moves by more than a thousandth of a standard deviation.
     """
     means = (weighted_mean(rate).alias(name) for name, rate in _FEATURES.items())
     points = materialize(measured_ad_rows(ads).groupBy(*AD).agg(*means))
@@ -33,7 +36,7 @@ def segment_ads(ads: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
         return points.withColumn("segment", F.lit(0))
     plane = points.withColumn("features", array_to_vector(F.array(*standardised)))
     # One seeding step per segment finds enough distinct centres even among masses of equal ads.
-    k_means = KMeans(k=segments, initSteps=segments, maxIter=100, tol=1e-3, seed=seed)
+    k_means = KMeans(k=segments, initSteps=segments, maxIter=_UNTIL_AT_REST, tol=1e-3, seed=seed)
     clustered = k_means.fit(plane).transform(plane)
     by_ctr = clustered.groupBy("prediction").avg("mean_ctr").collect()
     order = [cluster for cluster, _ in sorted(by_ctr, key=lambda row: row[1])]
