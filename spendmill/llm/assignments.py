@@ -134,6 +134,8 @@ def _expression(
     if target["append"]:
         refer(target["name"])
     while operand := _OPERAND.match(text, at):
+        if bracketed and _TARGET.match(text, at):
+            break
         if operand["call"]:
             # Only the function's name is read again, as the call may itself give a value.
             return value, at + max(map(operand["bare"].rfind, "=:")) + 1

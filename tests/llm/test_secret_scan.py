@@ -100,6 +100,11 @@ def test_long_runs_of_unfinished_syntax_do_not_hide_what_follows(piece):
     assert list(literals_by_target(text, name_sensitivity))[-1][4] == "m4de-up"
 
 
+def test_a_keyword_argument_is_an_assignment_even_if_its_name_is_known():
+    text = 'pwd = ""\nset_options(pwd = "m4de-up")'
+    assert [pair[4] for pair in literals_by_target(text, name_sensitivity)] == ["m4de-up"]
+
+
 def test_chains_of_references_report_a_literal_once():
     text = 'a = "m4de-up"\n' + "a = a + a\npwd = a\n" * 20_000
     assert [pair[4] for pair in literals_by_target(text, name_sensitivity)] == ["m4de-up"]
