@@ -19,7 +19,8 @@ def spark():
     """A session far from UTC, because no result may depend on the time zone."""
     session = build_session(
         {
-            "spark.master": "local[8]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "6g",
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "2",
