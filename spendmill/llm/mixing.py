@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from spendmill.llm.rows import WORD, document_key, restored, set_aside, uniform_draw
 from spendmill.operators.groups import attach, top_per_group
-from spendmill.session import materialize
+from spendmill.session import materialize, spread
 
 # Partition numbers take the bits of a generated id from this one up.
 _PARTITION_SHIFT = 33
 # A document is large if it has more than this share of its source's target.
 _LARGE_SHARE = 0.01
 _IS_OPEN = "chance > 0 AND chance < 1"
+_ROWS_AT_ONCE = 1 << 16
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -98,6 +99,19 @@ def plan_mix(
     )
 
 
+def itemize_mix(plan: DataFrame, rows_at_once: int = _ROWS_AT_ONCE) -> DataFrame:
+    """A ``plan_mix`` with one row for each row of its documents, and the words ``taken`` of that.
+
+    A row that occurs very often is written out by many tasks, ``rows_at_once`` at a time.
+    """
+    each = plan.withColumn("taken", F.expr("size * copies")).drop("key")
+    firsts = F.expr(f"explode(sequence(1, occurrences, {rows_at_once}L))")
+    blocks = spread(each.filter("occurrences > 1").withColumn("first", firsts))
+    numbers = F.expr(f"explode(sequence(first, least(first + {rows_at_once - 1}, occurrences)))")
+    repeated = blocks.withColumn("number", numbers).select(each.columns)
+    return each.filter("occurrences = 1").union(repeated).drop("occurrences")
+
+
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``documents``, unchanged, as often as their ``plan_mix`` takes it."""
     keyed = set_aside(documents, "doc_id", "text", "source")

@@ -75,8 +75,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many words of each document a mix of the sources takes."""
-    return mix_plan(read_documents(spark, data_dir)).drop("key", "occurrences")
+    """Say how many words of each document a mix of the sources takes; repeated rows stay apart."""
+    return mixing.itemize_mix(mix_plan(read_documents(spark, data_dir)))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

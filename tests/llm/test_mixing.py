@@ -13,6 +13,7 @@ from spendmill.llm import queries
 from spendmill.llm.mixing import (
     apply_mix,
     cyclic_weights,
+    itemize_mix,
     pivotal_rounding,
     plan_mix,
     round_against_rest,
@@ -111,9 +112,18 @@ def test_odd_rows_are_repeated_as_planned_with_their_own_columns(spark):
     assert rows_of(apply_mix(odd, plan)) == rows_of(weighted.union(weighted))
 
 
+def test_repeated_rows_are_itemized_one_by_one_and_none_exceeds_its_ceiling(spark):
+    rows = [(1, "a b", None, "s")] * 7 + [(2, "c", None, "s")] * 3 + [(3, "d e f", None, "s")]
+    corpus = frame(spark, DOCUMENTS, rows + [(None, None, None, "s")] * 2)
+    items = itemize_mix(plan_mix(corpus, cyclic_weights(corpus, [1]), 2), rows_at_once=3)
+    expected = [(None, 0, 0)] * 2 + [(1, 2, 4)] * 7 + [(2, 1, 2)] * 3 + [(3, 3, 6)]
+    assert rows_of(items, "doc_id", "size", "taken") == expected
+
+
 def test_no_documents_give_no_mix(spark):
     nothing = frame(spark, DOCUMENTS, [])
-    assert apply_mix(nothing, queries.mix_plan(nothing)).isEmpty()
+    plan = queries.mix_plan(nothing)
+    assert apply_mix(nothing, plan).isEmpty() and itemize_mix(plan).isEmpty()
 
 
 def test_the_sample_is_mixed_to_its_targets(spark):
