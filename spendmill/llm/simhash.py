@@ -2,8 +2,9 @@
 
 Equal fingerprints are searched once. Two that differ in few bits agree on whole blocks of bits
 (Manku et al., 2007), so each goes into a few buckets, and every bucket gets a BK-tree. Buckets are
-dealt into cells, and a crowded cell is cut into shards. A shard's trees are sent to every shard of
-its cell, the only ones that can hold their neighbours.
+dealt into cells, and a crowded cell is cut into shards. Every shard searches its own trees in place.
+Only the trees of crowded cells travel, to the other shards of their cell: by broadcast while their
+measured size is within a bound, and by shuffle beyond it.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ from spendmill.operators.groups import attach, top_per_group, with_group_totals
 from spendmill.session import materialize, spread, task_count
 
 SEED = 42
+BROADCAST_BYTES = 8 << 20
 
 _SHINGLES_AT_ONCE = 1 << 15
 # Blocks are chosen so that about this many unrelated fingerprints share a bucket at most.
 _BUCKET_SIZE = 64
+_NODE_BYTES = 8 * len(Forest._fields)
+_AS_PROBES = ["buckets AS in_buckets", "fingerprints AS probes"]
 _FOREST = "cell long, shard int, shards int, " + ", ".join(
     f"{name} array<long>" for name in Forest._fields
 )
@@ -98,7 +102,9 @@ def bucket_masks(fingerprints: int, max_distance: int) -> list[int]:
     return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in chosen]
 
 
-def fingerprint_links(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+def fingerprint_links(
+    distinct: DataFrame, max_distance: int, shard_size: int, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Links from ``node`` to ``other`` that connect every close pair of ``fingerprint`` values."""
     total = distinct.count()
     masks = bucket_masks(total, max_distance)
@@ -110,18 +116,27 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, shard_size: int) -
     dealt = sized.withColumn("shard", F.pmod(F.hash("fingerprint"), "shards"))
     forests = materialize(dealt.groupBy("cell", "shard").applyInArrow(_grow, _FOREST))
 
-    # Spark broadcasts the trees if their measured size allows it, and else ships them by shuffle.
-    sent = forests.withColumn("shard", F.expr("explode(sequence(shard, shards - 1))"))
-    probes = forests.selectExpr("cell", "shard", "buckets AS in_buckets", "fingerprints AS probes")
-
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in zip(*batch.columns)):
             *forest, buckets, fingerprints = (cell.values.to_numpy() for cell in row)
             links = spanning_links(Forest(*forest), buckets, fingerprints, max_distance)
             yield pa.record_batch(list(links), ["node", "other"])
 
-    meetings = probes.join(sent, ["cell", "shard"]).select(*Forest._fields, "in_buckets", "probes")
-    return spread(meetings).mapInArrow(link, "node long, other long")
+    within = forests.selectExpr(*Forest._fields, *_AS_PROBES)
+    across = _shard_meetings(forests.filter("shards > 1"), broadcast_bytes)
+    return within.unionByName(across).mapInArrow(link, "node long, other long")
+
+
+def _shard_meetings(crowded: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Each shard's fingerprints as probes, beside the trees of each earlier shard of its cell."""
+    place = ["cell", "shard"]
+    trees = crowded.filter("shard < shards - 1").select(*place, *Forest._fields)
+    earlier = "explode(sequence(0, shard - 1)) AS shard"
+    probes = crowded.filter("shard > 0").selectExpr("cell", earlier, *_AS_PROBES)
+    nodes = trees.agg(F.sum(F.size("edges"))).first()[0] or 0
+    if nodes * _NODE_BYTES <= broadcast_bytes:
+        return spread(probes).join(F.broadcast(trees), place).drop(*place)
+    return spread(probes.join(trees.hint("merge"), place).drop(*place))
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:

@@ -68,10 +68,13 @@ def test_close_fingerprints_share_a_bucket_at_every_size(count):
     assert all(count >> (mask % 2**64).bit_count() < 500 for mask in masks)
 
 
-def test_a_crowded_cell_is_cut_into_shards_without_losing_a_link(spark):
+@pytest.mark.parametrize(("bound", "is_broadcast"), [(1 << 20, True), (1 << 10, False)])
+def test_shards_of_a_crowded_cell_lose_no_link_however_sent(spark, capsys, bound, is_broadcast):
     values = wandering(1, 1200)
     distinct = spark.createDataFrame(pa.table({"fingerprint": values}))
-    links = simhash.fingerprint_links(distinct, 3, shard_size=16)
+    links = simhash.fingerprint_links(distinct, 3, shard_size=16, broadcast_bytes=bound)
+    links.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
     expected = [(values[n], values[r]) for n, r in enumerate(least_reachable(values)) if n != r]
     assert rows_of(component_roots(links, [])) == expected
 
