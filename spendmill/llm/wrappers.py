@@ -13,6 +13,9 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
+import numpy as np
+
+from spendmill.llm.alignment import Shape, best_pairs, matched_nodes, node_gains
 from spendmill.llm.dom import HEADINGS, TEXT, Node
 
 # Template text is on this share of the distinct pages, and on so many of them at least. Among an
@@ -25,8 +28,6 @@ MENU_LINK_SHARE, MAIN_SHARE = 0.6, 0.6
 _PROSE = HEADINGS | {"p", "blockquote", "pre"}
 # Containers with these bare labels need not be parts of one text, as two sections are.
 _GENERIC = {"article", "div", "td", "tr"}
-# Siblings are paired only within so many places of the diagonal. Others get slots of their own.
-_BAND = 40
 
 
 @dataclass(eq=False)
@@ -87,32 +88,54 @@ def as_slots(node: Node) -> Slot:
 
 
 def simple_tree_matching(left: Slot, right: Slot, known: dict) -> tuple[int, list[tuple[int, int]]]:
-    """The most nodes that can be paired keeping order and ancestry, and the children paired."""
+    """The most nodes that can be paired keeping order and ancestry, and the children paired.
+
+    Any two siblings can be paired, however far apart. Of equally large pairings the one wins that
+    puts most children where one of their texts was before, so constant text stays in one slot.
+    """
     if left.label != right.label:
         return 0, []
     if not left.children or not right.children:
         return 1, []
-    if (left, right) not in known:
-        # Per child on the right: the best total up to it, and its pairs as a linked list.
-        count = len(right.children)
-        best: list[tuple[int, tuple | None]] = [(0, None)] * (count + 1)
-        for i, child in enumerate(left.children):
-            middle = i * count // len(left.children)
-            first, last = max(middle - _BAND, 0), min(middle + _BAND + 1, count)
-            diagonal = best[first]
-            for j in range(first, last):
-                paired, _ = simple_tree_matching(child, right.children[j], known)
-                above = best[j + 1]
-                best[j + 1] = above if above[0] >= best[j][0] else best[j]
-                if paired and diagonal[0] + paired > best[j + 1][0]:
-                    best[j + 1] = diagonal[0] + paired, (i, j, diagonal[1])
-                diagonal = above if above[0] >= diagonal[0] else diagonal
-        (total, chain), pairs = max(best, key=lambda cell: cell[0]), []
-        while chain:
-            i, j, chain = chain
-            pairs.append((i, j))
-        known[left, right] = total + 1, pairs[::-1]
-    return known[left, right]
+    ours, theirs = _shape(left, known).children, _shape(right, known).children
+    places: dict[str, list[int]] = {}
+    for j, child in enumerate(right.children):
+        for text in {block.text for block in child.blocks}:
+            places.setdefault(text, []).append(j)
+    shared = [child.pages_with.keys() & places.keys() for child in left.children]
+    familiar = {text: np.array(places[text]) for text in set().union(*shared)}
+
+    # Leading twins need no search, unless a text of theirs is known from elsewhere.
+    start = 0
+    for a, b, texts, child in zip(ours, theirs, shared, right.children):
+        if a is not b or texts != {block.text for block in child.blocks if block.text in familiar}:
+            break
+        start += 1
+    pairs = [(n, n) for n in range(start)]
+    if start < min(len(ours), len(theirs)):
+        nodes = node_gains(ours[start:], theirs[start:])
+
+        def gains(i: int) -> np.ndarray:
+            """One more node outweighs all familiar texts together."""
+            paired, was_here = nodes(i), np.zeros(len(theirs), bool)
+            for text in shared[start + i]:
+                was_here[familiar[text]] = True
+            return paired * (len(theirs) + 1) + (was_here[start:] & (paired > 0))
+
+        rest = best_pairs(gains, len(ours) - start, len(theirs) - start)
+        pairs += [(start + i, start + j) for i, j in rest]
+    return 1 + sum(matched_nodes(ours[i], theirs[j]) for i, j in pairs), pairs
+
+
+def _shape(root: Slot, known: dict) -> Shape:
+    """A slot's shape. ``known`` holds those made so far, by their slots and by their parts."""
+    if root not in known:
+        for slot in reversed(list(root.walk())):
+            parts = slot.label, tuple(known[child] for child in slot.children)
+            if parts not in known:
+                known[parts] = Shape(*parts, 1 + sum(child.size for child in parts[1]))
+            known[slot] = known[parts]
+    return known[root]
 
 
 def _declared_content(root: Node) -> Node:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import pairwise
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendmill.llm import queries
+from spendmill.llm import alignment, queries
 from spendmill.llm.dom import parse
 from spendmill.llm.extraction import extract_main_text
 from spendmill.llm.wrappers import Slot, extract_articles, simple_tree_matching
@@ -43,6 +45,17 @@ def test_constant_nodes_are_template_and_varying_slots_are_content():
     assert "Print this page" in articles(unmarked_page(0))[0]
 
 
+@pytest.mark.parametrize("place", [0, 3, 6, 11])
+@pytest.mark.parametrize("sections", [100, 400])
+def test_a_long_page_among_short_ones_shares_their_template(place, sections):
+    pages, expected = [unmarked_page(n) for n in range(12)], [lines(n) for n in range(12)]
+    parts = [(f"Part {n}", prose(1000 + n, 20)) for n in range(sections)]
+    body = "".join(f"<h2>{heading}</h2><p>{text}</p>" for heading, text in parts)
+    pages[place] = pages[place].replace("Print this page</div>", f"Print this page</div>{body}")
+    expected[place][1:1] = [line for part in parts for line in part]
+    assert articles(*pages) == ["\n".join(article) for article in expected]
+
+
 def test_copies_near_copies_and_chance_lines_are_no_template():
     body = "".join(f"<p>{line}</p>" for line in lines(3))
     assert articles(*[f"<article>{body}</article>"] * 20) == ["\n".join(lines(3))] * 20
@@ -100,6 +113,35 @@ def test_tree_matching_equals_its_recursive_definition(left, right):
     assert simple_tree_matching(left, right, {})[0] == of_trees(left, right)
 
 
+@pytest.mark.parametrize("held_cells", [50, 1 << 22])
+@pytest.mark.parametrize("widths", [(4, 300), (300, 4), (150, 200)])
+def test_wide_trees_are_matched_as_by_the_full_table(monkeypatch, held_cells, widths):
+    def tree(labels: str, width: int) -> Slot:
+        below = [tree("ab", draw.randrange(width)) for _ in range(width)]
+        return Slot("div", draw.choice(labels), below)
+
+    def most(a: Slot, b: Slot) -> int:
+        if a.label != b.label:
+            return 0
+        row = [0] * (len(b.children) + 1)
+        for child in a.children:
+            above, row = row, [0]
+            for j, other in enumerate(b.children):
+                row.append(max(above[j] + most(child, other), above[j + 1], row[j]))
+        return 1 + row[-1]
+
+    monkeypatch.setattr(alignment, "_HELD_CELLS", held_cells)
+    draw = Random(0)
+    left, right = (
+        Slot("div", "a", [tree(halves[2 * n // width], draw.randrange(4)) for n in range(width)])
+        for width, halves in zip(widths, [("ab", "cd"), ("ef", "ab")])
+    )
+    total, pairs = simple_tree_matching(left, right, {})
+    assert total == most(left, right)
+    assert total == 1 + sum(most(left.children[i], right.children[j]) for i, j in pairs)
+    assert all(a[0] < b[0] and a[1] < b[1] for a, b in pairwise(pairs))
+
+
 def test_a_hot_host_is_split_into_cohorts_that_each_find_the_template(spark):
     hosts = ["calm", "hot", "HOT", "hot", "hot", "hot"]
     rows = [(n, f"http://{hosts[n % 6]}.example/{n}", unmarked_page(n)) for n in range(240)]
