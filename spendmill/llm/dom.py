@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -37,8 +38,6 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Deeper elements still separate blocks, but add no level to the tree.
-_MAX_DEPTH = 100
 _MARKUP = re.compile(
     r"""  <!--.*?(?:-->|\Z)
         | <(/?)([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
@@ -75,6 +74,7 @@ class Node:
 def parse(html: str) -> Node:
     """The tree of any text. References are decoded and each stretch of white space is one space."""
     path, pieces, link_chars, in_link = [Node("body", "body")], [], 0, False
+    open_tags: Counter[str] = Counter()
     for text, closing, tag, attributes in _tokens(html):
         if text:
             pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
@@ -88,9 +88,9 @@ def parse(html: str) -> Node:
                 path[-1].children.append(Node(TEXT, TEXT, text=block, link_chars=link_chars))
             pieces, link_chars, in_link = [], 0, in_link and not closing
             if closing:
-                _close(path, tag)
+                _close(path, open_tags, tag)
             elif tag:
-                _open(path, tag, attributes)
+                _open(path, open_tags, tag, attributes)
     return path[0]
 
 
@@ -113,20 +113,21 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str | None, str]]:
     yield html[at:], False, None, ""
 
 
-def _open(path: list[Node], tag: str, attributes: str) -> None:
+def _open(path: list[Node], open_tags: Counter[str], tag: str, attributes: str) -> None:
     ended = _ENDED_BY.get(tag, ())
     while path[-1].tag == "p" or path[-1].tag in ended or path[-1].tag in HEADINGS:
-        path.pop()
-    if tag != "hr" and len(path) < _MAX_DEPTH:
+        open_tags[path.pop().tag] -= 1
+    if tag != "hr":
         path[-1].children.append(element := _element(tag, attributes))
         path.append(element)
+        open_tags[tag] += 1
 
 
-def _close(path: list[Node], tag: str) -> None:
-    for depth in range(len(path) - 1, 0, -1):
-        if path[depth].tag == tag:
-            del path[depth:]
-            return
+def _close(path: list[Node], open_tags: Counter[str], tag: str) -> None:
+    """End the innermost such element. The counts spare a stray end tag the search of the path."""
+    if count := open_tags[tag]:
+        while open_tags[tag] == count:
+            open_tags[path.pop().tag] -= 1
 
 
 def _element(tag: str, attributes: str) -> Node:

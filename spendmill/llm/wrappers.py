@@ -4,12 +4,14 @@ A wrapper is a tree of slots. Pages are aligned with it one after another by sim
 (Yang, 1991), and what finds no partner becomes a new slot (Zhai and Liu, 2005). Text that most
 pages put into the same slot is template. Of the slots whose text varies, those that markup declares
 to be furniture, that are mostly links or that lie outside the main container are no content either.
+
+Pages may nest deeper than Python can recurse, so all trees are walked with loops.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -48,9 +50,10 @@ class Slot:
 
     def walk(self) -> Iterator[Slot]:
         """The slot and all below it, in page order."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (slot := pending.pop())
+            pending += reversed(slot.children)
 
 
 def extract_articles(trees: Sequence[Node]) -> list[str]:
@@ -58,7 +61,7 @@ def extract_articles(trees: Sequence[Node]) -> list[str]:
     pages = [as_slots(_declared_content(tree)) for tree in trees]
     wrapper, distinct = Slot("body", "body"), set()
     for page in pages:
-        _align(wrapper, page, {})
+        _align(wrapper, page)
         texts = frozenset(block.text for slot in page.walk() for block in slot.blocks)
         if texts and texts not in distinct:
             distinct.add(texts)
@@ -77,14 +80,19 @@ def as_slots(node: Node) -> Slot:
         is_plain = all(below.tag == TEXT for below in child.children)
         return (child.tag, child.label) if is_plain else None
 
-    slot = Slot(node.tag, node.label)
-    for shared, run in groupby(node.children, kind):
-        if shared:
-            blocks = [block for child in run for block in child.children or [child]]
-            slot.children.append(Slot(*shared, blocks=blocks))
-        else:
-            slot.children += map(as_slots, run)
-    return slot
+    root = Slot(node.tag, node.label)
+    pending = [(node, root)]
+    while pending:
+        parent, slot = pending.pop()
+        for shared, run in groupby(parent.children, kind):
+            if shared:
+                blocks = [block for child in run for block in child.children or [child]]
+                slot.children.append(Slot(*shared, blocks=blocks))
+            else:
+                for child in run:
+                    slot.children.append(Slot(child.tag, child.label))
+                    pending.append((child, slot.children[-1]))
+    return root
 
 
 def simple_tree_matching(left: Slot, right: Slot, known: dict) -> tuple[int, list[tuple[int, int]]]:
@@ -140,100 +148,128 @@ def _shape(root: Slot, known: dict) -> Shape:
 
 def _declared_content(root: Node) -> Node:
     """The page without declared furniture, and only its main parts if it marks any."""
+    nodes, in_article = list(root.walk()), set()
+    for node in nodes:
+        if node.tag == "article" or node in in_article:
+            in_article.update([node], node.children)
 
-    def prune(node: Node, in_article: bool) -> list[Node]:
+    def prune(node: Node, left: list[Node]) -> list[Node]:
         """What is left of a node. Of furniture that is a title, or a main part that it wraps."""
-        in_article |= node.tag == "article"
-        left = [kept for child in node.children for kept in prune(child, in_article)]
         if not node.is_furniture:
             return [Node(node.tag, node.label, children=left)] if left else [node] * bool(node.text)
-        if in_article and "header" in (node.tag, node.label):
-            return [below for kept in left for below in kept.walk() if below.tag in HEADINGS]
-        marked = (part for kept in left for part in _main_parts(kept))
+        if node in in_article and "header" in (node.tag, node.label):
+            return [title for kept in left for title in _outermost(kept, _is_heading)]
+        marked = (part for kept in left for part in _outermost(kept, _is_main))
         return [part for part in marked if any(n.tag in ("main", "h1") for n in part.walk())]
 
-    body = Node(root.tag, root.label, children=[n for c in root.children for n in prune(c, False)])
-    body.children = _main_parts(body) or body.children
+    pruned: dict[Node, list[Node]] = {}
+    for node in reversed(nodes[1:]):
+        pruned[node] = prune(node, [kept for child in node.children for kept in pruned.pop(child)])
+    body = Node(root.tag, root.label, children=[n for c in root.children for n in pruned[c]])
+    body.children = _outermost(body, _is_main) or body.children
     return body
 
 
-def _main_parts(node: Node) -> list[Node]:
-    if node.tag in ("article", "main") or node.label == "main":
-        return [node]
-    return [part for child in node.children for part in _main_parts(child)]
+def _is_heading(node: Node) -> bool:
+    return node.tag in HEADINGS
 
 
-def _align(wrapper: Slot, page: Slot, known: dict) -> None:
-    """Give each slot of a page its partner, adding to the wrapper those that it lacks."""
-    page.partner = wrapper
-    places = {j: i for i, j in simple_tree_matching(wrapper, page, known)[1]}
-    merged, done = [], 0
-    for j, child in enumerate(page.children):
-        if j in places:
-            merged += wrapper.children[done : places[j] + 1]
-            done = places[j] + 1
+def _is_main(node: Node) -> bool:
+    return node.tag in ("article", "main") or node.label == "main"
+
+
+def _outermost(root: Node, is_wanted: Callable[[Node], bool]) -> list[Node]:
+    found, pending = [], [root]
+    while pending:
+        if is_wanted(node := pending.pop()):
+            found.append(node)
         else:
-            merged.append(Slot(child.tag, child.label))
-        _align(merged[-1], child, known)
-    wrapper.children = merged + wrapper.children[done:]
+            pending += reversed(node.children)
+    return found
 
 
-def _template(slot: Slot, pages: int) -> dict[Slot, set[str]]:
-    """The constant texts of the slots below one, unless they are part of a copied article."""
+def _align(wrapper: Slot, page: Slot) -> None:
+    """Give each slot of a page its partner, adding to the wrapper those that it lacks."""
+    page.partner, known = wrapper, {}
+    for slot in page.walk():
+        partner = slot.partner
+        places = {j: i for i, j in simple_tree_matching(partner, slot, known)[1]}
+        merged, done = [], 0
+        for j, child in enumerate(slot.children):
+            if j in places:
+                merged += partner.children[done : places[j] + 1]
+                done = places[j] + 1
+            else:
+                merged.append(Slot(child.tag, child.label))
+            child.partner = merged[-1]
+        partner.children = merged + partner.children[done:]
+
+
+def _template(wrapper: Slot, pages: int) -> dict[Slot, set[str]]:
+    """The constant texts of a wrapper's slots, unless they are part of a copied article."""
     needed = max(TEMPLATE_SHARE * pages, MIN_PAGES)
 
     def constant(below: Slot) -> set[str]:
         return {text for text, count in below.pages_with.items() if count >= needed}
 
-    def constant_share(*slots: Slot) -> float:
-        sizes = [(len(text) * n, n >= needed) for s in slots for text, n in s.pages_with.items()]
-        return sum(size for size, shared in sizes if shared) / max(sum(s for s, _ in sizes), 1)
-
-    prose = constant_share(*(child for child in slot.children if child.tag in _PROSE))
-    if COPY_SHARE < (constant_share(*slot.walk()) if slot.tag == "article" else prose) < 1:
-        return {}
-    found = {}
-    for child in slot.children:
-        share = prose if child.tag in _PROSE else constant_share(child)
-        is_sure = pages >= MIN_PAGES_IN_PROSE or (share == 1 and child.tag != "h1")
-        if is_sure and not COPY_SHARE < share < 1:
-            found[child] = constant(child)
-        found |= _template(child, pages) if child.children else {}
+    def constant_share(sizes: Iterable[tuple[int, int]]) -> float:
+        shared, total = _sums(sizes)
+        return shared / max(total, 1)
+
+    # The constant characters and all characters of a slot, without and with those below it.
+    own, whole = {}, {}
+    for slot in reversed(list(wrapper.walk())):
+        counts = slot.pages_with.items()
+        own[slot] = _sums((len(text) * n * (n >= needed), len(text) * n) for text, n in counts)
+        whole[slot] = _sums([own[slot], *(whole[child] for child in slot.children)])
+
+    found, pending = {}, [wrapper]
+    while pending:
+        slot = pending.pop()
+        prose = constant_share(own[child] for child in slot.children if child.tag in _PROSE)
+        if COPY_SHARE < (constant_share([whole[slot]]) if slot.tag == "article" else prose) < 1:
+            continue
+        for child in slot.children:
+            share = prose if child.tag in _PROSE else constant_share([own[child]])
+            is_sure = pages >= MIN_PAGES_IN_PROSE or (share == 1 and child.tag != "h1")
+            if is_sure and not COPY_SHARE < share < 1:
+                found[child] = constant(child)
+        pending += (child for child in slot.children if child.children)
     return found
 
 
+def _sums(pairs: Iterable[tuple[int, int]]) -> tuple[int, int]:
+    return tuple(map(sum, zip((0, 0), *pairs)))
+
+
 def _read(page: Slot, template: dict[Slot, set[str]]) -> str:
     sizes: dict[Slot, int] = {}
-
-    def keep_varying(slot: Slot) -> int:
+    titled: set[Slot] = set()
+    for slot in reversed(list(page.walk())):
         known = slot.partner
         is_menu = slot.tag not in _PROSE and known.link_chars > MENU_LINK_SHARE * known.chars
         constant = template.get(known, ())
         slot.blocks = [] if is_menu else [b for b in slot.blocks if b.text not in constant]
         own = sum(len(block.text) for block in slot.blocks)
-        sizes[slot] = own + sum(map(keep_varying, slot.children))
-        return sizes[slot]
+        sizes[slot] = own + sum(sizes[child] for child in slot.children)
+        if (slot.tag == "h1" and sizes[slot]) or not titled.isdisjoint(slot.children):
+            titled.add(slot)
 
-    keep_varying(page)
-    while page.tag != "article" and (inner := _main_child(page, sizes)):
+    while page.tag != "article" and (inner := _main_child(page, sizes, titled)):
         page = inner
     return "\n".join(block.text for slot in page.walk() for block in slot.blocks)
 
 
-def _main_child(slot: Slot, sizes: dict[Slot, int]) -> Slot | None:
+def _main_child(slot: Slot, sizes: dict[Slot, int], titled: set[Slot]) -> Slot | None:
     """The container with most of a slot's text, unless the article goes on beside it."""
     filled = [child for child in slot.children if sizes[child]]
     largest = max(filled, key=sizes.get, default=None)
     if not largest or not largest.children or sizes[largest] < MAIN_SHARE * sizes[slot]:
         return None
-
-    def has_title(part: Slot) -> bool:
-        return any(below.tag == "h1" and sizes[below] for below in part.walk())
-
-    is_whole = largest.label in _GENERIC and has_title(largest)
+    is_whole = largest.label in _GENERIC and largest in titled
 
     def continues(other: Slot) -> bool:
         is_alike = other.label == largest.label and not is_whole
-        return other.tag in _PROSE or is_alike or has_title(other)
+        return other.tag in _PROSE or is_alike or other in titled
 
     return None if any(continues(other) for other in filled if other is not largest) else largest

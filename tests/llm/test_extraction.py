@@ -91,6 +91,21 @@ def test_a_single_page_is_read_by_its_markup(page, text):
     assert articles(page) == [text]
 
 
+@pytest.mark.parametrize("depth", [120, 5000])
+def test_furniture_and_end_tags_apply_at_any_depth(depth):
+    down, up = "<div>" * depth, "</div>" * depth
+    furniture = "<nav>menu</nav><aside>note</aside><div id=comments>remark</div>"
+    assert articles(f"{down}{furniture}<p>a</p><footer>end</footer>") == ["a"]
+    assert articles(f"{down}outside<article>a</article>outside") == ["a"]
+    assert articles(f"<div><article><p>a</p>{down}b{up}<p>c</p></article></div>") == ["a\nb\nc"]
+
+
+@pytest.mark.parametrize("depth", [120, 2000])
+def test_a_template_is_found_at_any_depth(depth):
+    pages = ["<div>" * depth + unmarked_page(n) for n in range(12)]
+    assert articles(*pages) == ["\n".join(lines(n)) for n in range(12)]
+
+
 def trees():
     def node(children):
         return st.builds(Slot, st.just("div"), st.sampled_from("ab"), children)
