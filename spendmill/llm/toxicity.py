@@ -31,7 +31,7 @@ PRIOR_COEFFICIENTS = (-3.0, 3.0, 3.0, 0.0)
 
 # One word in so many is taken to be abusive, and so large a share of its documents to be toxic.
 _WORDS_PER_TERM, _TERM_PRECISION = 300, 0.9
-_MIN_WEIGHT, _MIN_BLAME, _MIN_TRUST = 0.3, 0.1, 0.2
+_MIN_WEIGHT, _MIN_BLAME = 0.3, 0.1
 _CANDIDATES_PER_TERM, _HARMLESS_PER_TERM = 20, 100
 
 
@@ -152,10 +152,10 @@ def _without_false_friends(lexicon: Lexicon, words: DataFrame, base_rate: float)
     excess = dict(rare.agg((toxic_share - base_rate) / (1 - base_rate)).collect())
 
     def revised(term: Term) -> Term:
-        trust = term.trust * excess.get(term.word, 1.0)
-        return term._replace(trust=trust) if trust >= _MIN_TRUST else term._replace(edits=0)
+        return term._replace(trust=term.trust * max(excess.get(term.word, 1.0), 0.0))
 
-    terms = tuple(map(revised, lexicon.terms))
+    # A misspelling of several terms counts for the first, so a distrusted one must not hide others.
+    terms = tuple(sorted(map(revised, lexicon.terms), key=lambda term: -term.weight * term.trust))
     fuzzy = [term.word for term in terms if term.edits]
     ordinary = neighbours.filter(F.col("term").isin(fuzzy) & (F.col("clean") >= F.col("toxic")))
     commonest = ordinary.orderBy(F.desc("clean"), "word").limit(len(fuzzy) * _HARMLESS_PER_TERM)

@@ -106,6 +106,20 @@ def test_the_lexicon_is_learned_without_false_friends_or_words_of_near_copies(sp
     assert rows_of(scored, "doc_id", "predicted") == [(0, 1), (1, 0), (2, 1), (3, 0)]
 
 
+def test_misspellings_of_a_distrusted_term_are_discounted_hits(spark):
+    # The misspellings are made up for the test.
+    extras = ["dolt"] * 40 + ["dope"] * 6 + ["bolt", "colt", "jolt", "volt", "doll"] + [""] * 450
+    texts = [f"{prose(n)} {extra}" for n, extra in enumerate(extras)]
+    labels = frame(spark, LABELS, [(n, 1, int(n < 46)) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, texts), labels)
+    scored = score_toxicity(documents(spark, ["d*lt", "bolt", "dolt", "dole"]), model)
+    masked, known, exact, between = scored.orderBy("doc_id").collect()
+    assert [(hit.term, hit.edits) for hit in masked.hits] == [("dolt", 1)]
+    assert 0 < masked.hits[0].abuse < 0.2
+    assert not known.hits and known.score < masked.score < exact.score
+    assert [hit.term for hit in between.hits] == ["dope"]
+
+
 def test_held_out_sample_documents_are_told_apart(spark):
     scored = queries.toxicity_scores(spark, sample_dir("sf0.1"))
     scores = {row.doc_id: row for row in scored.collect()}
