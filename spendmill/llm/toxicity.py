@@ -32,7 +32,6 @@ PRIOR_COEFFICIENTS = (-3.0, 3.0, 3.0, 0.0)
 # One word in so many is taken to be abusive, and so large a share of its documents to be toxic.
 _WORDS_PER_TERM, _TERM_PRECISION = 300, 0.9
 _MIN_WEIGHT, _MIN_BLAME = 0.3, 0.1
-_CANDIDATES_PER_TERM, _HARMLESS_PER_TERM = 20, 100
 
 
 @dataclass(frozen=True)
@@ -53,10 +52,9 @@ def fit_toxicity(
     labels: DataFrame,
     known_terms: Sequence[str] = (),
     max_examples: int = 50_000,
-    max_terms: int = 1_000,
     context: Context = Context(),
 ) -> ToxicityModel:
-    """Learn up to ``max_terms`` terms, beside the known ones, and how much their hits mean.
+    """Learn every term that the labels support, beside the known ones, and what their hits mean.
 
     ``labels`` has ``doc_id`` and ``toxic``. At most ``max_examples`` labelled documents are used,
     and copies of a text count once. Without labels the model has only the ``known_terms``.
@@ -71,7 +69,7 @@ def fit_toxicity(
     toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     base_rate = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 10)
 
-    weights = _telling_words(examples, words, base_rate, max_terms)
+    weights = _telling_words(examples, words, base_rate)
     weights |= {word.lower(): 1.0 for word in known_terms}
     terms = tuple(Term(word, weight, allowed_edits(word)) for word, weight in weights.items())
     lexicon = _without_false_friends(Lexicon(terms, context=context), words, base_rate)
@@ -110,9 +108,7 @@ def _with_hits(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return found.selectExpr("*", "found.n_words", "found.hits", total)
 
 
-def _telling_words(
-    examples: DataFrame, words: DataFrame, base_rate: float, max_terms: int
-) -> dict[str, float]:
+def _telling_words(examples: DataFrame, words: DataFrame, base_rate: float) -> dict[str, float]:
     """The words that explain toxic labels, each with the chance that it is abusive.
 
     Words that merely keep abusive company, as in near copies of one toxic text, are left out: the
@@ -125,17 +121,16 @@ def _telling_words(
         + F.col("clean") * math.log((1 - _TERM_PRECISION) / (1 - base_rate))
         - math.log(_WORDS_PER_TERM)
     )
-    strongest = [log_odds.desc(), "word"]
     likely = words.withColumn("weight", 1 / (1 + F.exp(-log_odds)))
-    candidates = likely.filter(F.col("weight") >= _MIN_WEIGHT).orderBy(*strongest)
+    candidates = likely.filter(F.col("weight") >= _MIN_WEIGHT)
     uses = examples.filter("label = 1").select(F.xxhash64("text").alias("example"), "text")
     blamed = (
         uses.select("example", _distinct_words())
-        .join(F.broadcast(candidates.limit(max_terms * _CANDIDATES_PER_TERM)), "word")
+        .join(candidates, "word")
         .withColumn("blame", F.col("toxic") / F.sum("toxic").over(Window.partitionBy("example")))
     )
     kept = blamed.filter(F.col("blame") >= _MIN_BLAME).drop("example", "blame").distinct()
-    return {row.word: row.weight for row in kept.orderBy(*strongest).limit(max_terms).collect()}
+    return {row.word: row.weight for row in kept.orderBy(log_odds.desc(), "word").collect()}
 
 
 def _without_false_friends(lexicon: Lexicon, words: DataFrame, base_rate: float) -> Lexicon:
@@ -156,10 +151,8 @@ def _without_false_friends(lexicon: Lexicon, words: DataFrame, base_rate: float)
 
     # A misspelling of several terms counts for the first, so a distrusted one must not hide others.
     terms = tuple(sorted(map(revised, lexicon.terms), key=lambda term: -term.weight * term.trust))
-    fuzzy = [term.word for term in terms if term.edits]
-    ordinary = neighbours.filter(F.col("term").isin(fuzzy) & (F.col("clean") >= F.col("toxic")))
-    commonest = ordinary.orderBy(F.desc("clean"), "word").limit(len(fuzzy) * _HARMLESS_PER_TERM)
-    return Lexicon(terms, frozenset(row.word for row in commonest.collect()), lexicon.context)
+    ordinary = neighbours.filter("clean >= toxic").select("word")
+    return Lexicon(terms, frozenset(row.word for row in ordinary.collect()), lexicon.context)
 
 
 def _calibrate(examples: DataFrame) -> tuple[float, ...]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -120,6 +121,26 @@ def test_misspellings_of_a_distrusted_term_are_discounted_hits(spark):
     assert [hit.term for hit in between.hits] == ["dope"]
 
 
+def test_every_term_that_the_labels_support_is_learned(spark):
+    # These insults are random letters, made up for the test.
+    insults = ["".join(Random(n).choices(ascii_lowercase, k=8)) for n in range(1_200)]
+    texts = [f"{word} {n}" for n, word in enumerate(insults * 4 + ["fine"] * 20_000)]
+    labels = frame(spark, LABELS, [(n, 1, int(n < 4_800)) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert len(model.lexicon.terms) == len(insults)
+    assert drop_toxic(documents(spark, insults), model).isEmpty()
+
+
+def test_every_neighbour_from_clean_texts_is_harmless(spark):
+    # These near spellings are made up for the test.
+    neighbours = [f"numbsku{a}{b}" for a in "abcdefghij" for b in ascii_lowercase]
+    texts = [f"{word} {n}" for n, word in enumerate(neighbours * 2)]
+    labels = frame(spark, LABELS, [(n, 1, 0) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, texts), labels, ["numbskull"])
+    assert len(model.lexicon.harmless) == len(neighbours)
+    assert score_toxicity(documents(spark, neighbours), model).filter("size(hits) > 0").isEmpty()
+
+
 def test_held_out_sample_documents_are_told_apart(spark):
     scored = queries.toxicity_scores(spark, sample_dir("sf0.1"))
     scores = {row.doc_id: row for row in scored.collect()}
