@@ -11,6 +11,8 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,13 @@ _ROW_BITS = 33
 class Packer:
     """How pieces are packed.
 
-    A bin is done when it is ``nearly_full``. A node passes on its ``max_open`` emptiest bins and
-    closes the others as they are, so a parent of ``fan_in`` nodes holds a bounded number of bins.
-    A partition is packed ``window_bytes`` at a time, with the open bins carried along.
+    A partition is packed as a whole, by its lengths alone. Its rows wait meanwhile, in memory up to
+    ``window_bytes`` and in a temporary file beyond that.
+
+    A bin is done when it is ``nearly_full``. A node passes on its ``max_open`` emptiest bins, so a
+    parent of ``fan_in`` nodes holds a bounded number. Best fit leaves a node only one bin that is
+    half full or less, so a parent moves at most ``fan_in`` bins into others: while ``max_open``
+    exceeds that for all levels together, whatever fits a closed bin finds room in an open one.
     """
 
     capacity: int = 2048
@@ -48,32 +54,42 @@ class Packer:
         """Pack the bins of ``rows`` as items. A new bin takes the id of its first item."""
         ids, items = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)
         sizes = np.bincount(items, rows["length"].to_numpy()).astype(np.int64)
-        leaders, offsets = best_fit_decreasing(sizes, self.capacity)
-        loads = np.bincount(leaders, sizes, len(sizes))
-        underfull = np.flatnonzero((loads > 0) & (loads < self.nearly_full * self.capacity))
-        still_open = underfull[np.argsort(loads[underfull], kind="stable")[: self.max_open]]
+        leaders, offsets, is_open = self._place(sizes)
         placed = {
             "sequence_id": ids[leaders[items]],
             "offset": rows["offset"].to_numpy() + offsets[items],
-            "is_open": np.isin(leaders[items], still_open),
+            "is_open": is_open[items],
         }
         columns = [placed.get(name, rows[name]) for name in rows.column_names]
         return pa.table(columns, schema=rows.schema)
 
     def pack_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack any number of rows with a ``length``, each of which starts in a bin of its own."""
-        node, window = TaskContext.get().partitionId(), []
-        next_id = node << _ROW_BITS
-        for batch in batches:
-            ids, next_id = np.arange(next_id, next_id + len(batch)), next_id + len(batch)
-            places = [ids, np.zeros_like(ids), np.full_like(ids, node), np.ones_like(ids, bool)]
-            window.append(pa.record_batch(batch.columns + places, [*batch.column_names, *_PLACE]))
-            if sum(held.nbytes for held in window) >= self.window_bytes:
-                packed = self.merge(pa.Table.from_batches(window))
-                yield from packed.filter(pc.invert(packed["is_open"])).to_batches()
-                window = packed.filter(packed["is_open"]).to_batches()
-        if any(map(len, window)):
-            yield from self.merge(pa.Table.from_batches(window)).to_batches()
+        if (first := next(batches, None)) is None:
+            return
+        node, lengths = TaskContext.get().partitionId(), []
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with SpooledTemporaryFile(self.window_bytes) as waiting:
+            with pa.ipc.new_stream(waiting, first.schema, options=options) as writer:
+                for batch in chain([first], batches):
+                    writer.write_batch(batch)
+                    # A view would keep the whole batch in memory.
+                    lengths.append(batch["length"].to_numpy().copy())
+            leaders, offsets, is_open = self._place(np.concatenate(lengths))
+            places = [(node << _ROW_BITS) + leaders, offsets, np.full_like(leaders, node), is_open]
+            waiting.seek(0)
+            for batch in pa.ipc.open_stream(waiting):
+                own = [column[: len(batch)] for column in places]
+                places = [column[len(batch) :] for column in places]
+                yield pa.record_batch(batch.columns + own, [*batch.column_names, *_PLACE])
+
+    def _place(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``best_fit_decreasing``, and whether each item's bin goes up the tree."""
+        leaders, offsets = best_fit_decreasing(sizes, self.capacity)
+        loads = np.bincount(leaders, sizes, len(sizes))
+        underfull = np.flatnonzero((loads > 0) & (loads < self.nearly_full * self.capacity))
+        still_open = underfull[np.argsort(loads[underfull], kind="stable")[: self.max_open]]
+        return leaders, offsets, np.isin(leaders, still_open)
 
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -82,6 +82,22 @@ def test_small_windows_and_few_open_bins_lose_no_piece(spark):
     assert len(loads_of(packed, 100)) <= 1.03 * sum(length > 50 for length in lengths)
 
 
+@pytest.mark.parametrize("lengths", [(1100, 900), (900, 1100)])
+def test_pieces_far_apart_in_a_partition_share_sequences(spark, lengths):
+    length = F.when(F.col("id") < 20_000, lengths[0]).otherwise(lengths[1])
+    pieces = spark.range(0, 40_000, 1, 1).withColumn("length", length)
+    packed = pack(pieces, Packer(window_bytes=1)).toArrow()
+    assert rows_of(packed, "id", "length") == [(n, lengths[n // 20_000]) for n in range(40_000)]
+    assert len(loads_of(packed, 2048)) == 20_000
+
+
+def test_bins_that_stay_behind_in_the_tree_cost_no_sequence(spark):
+    length = F.expr("if(id < 900, 1030 + id % 500, 450)")
+    pieces = spark.range(0, 8_100, 1, 27).filter("id < 900 OR id % 300 = 0")
+    packed = pack(pieces.withColumn("length", length), Packer(fan_in=9))
+    assert len(loads_of(packed, 2048)) == 900
+
+
 def test_null_lengths_take_no_room_and_oversized_ones_fail(spark):
     pieces = spark.createDataFrame([(None,), (0,), (7,), (7,)], "length int")
     packed = pack(with_extras(pieces, "offset", "node", "is_open"), Packer(14))
