@@ -80,15 +80,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List where each document holds secrets, with counts and a digest of those of known shape."""
+    """List where each document holds secrets, with counts and a digest of those of known shape.
+
+    Each is listed as its whole match, so an assignment starts at its keyword.
+    """
     documents = read_documents(spark, data_dir).select("doc_id", "text")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def entry(span: Column) -> Column:
+        kind, start, end = span["kind"], span["match_start"], span["end"]
+        place = F.array_position(F.lit(secret_scan.KINDS), kind).alias("place")
+        text = F.concat_ws(":", kind, start, end).alias("text")
+        return F.struct(start.alias("start"), place, end.alias("end"), text)
+
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(entries, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
     return secret_scan.find_secrets(documents).select(
         "doc_id",

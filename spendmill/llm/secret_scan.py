@@ -15,7 +15,7 @@ from spendmill.llm.assignments import literals_by_target
 from spendmill.llm.batches import map_texts
 from spendmill.llm.rows import restored, set_aside
 
-# Shapes that are secrets whatever else is known: the pattern of the span and its least length.
+# Shapes that are secrets whatever else is known: a pattern, and the least length of its group.
 SHAPES = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -59,7 +59,9 @@ MARKER = "[REDACTED]"
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _WORTH_READING = r"[:=(]|</|#define|AKIA|[0-9a-f]{24}"
 _PATTERNS = [(re.compile(pattern, re.ASCII), least) for pattern, least in SHAPES.values()]
-_MATCH = pa.struct({"start": pa.int64(), "kind": pa.int32(), "end": pa.int64()})
+_MATCH = pa.struct(
+    {"start": pa.int64(), "kind": pa.int32(), "end": pa.int64(), "match_start": pa.int64()}
+)
 _PAIR = pa.struct(
     {
         "name": pa.string(),
@@ -80,16 +82,17 @@ def find_secrets(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points, the ``name`` that it
     reaches, if that is why it was found, and a ``score``. Spans of ``SHAPES`` score 1. A literal
     scores its name's sensitivity times how much it looks like a secret, and is added as ``NAMED``
-    from ``threshold`` up unless a shape has the very same span.
+    from ``threshold`` up unless a shape has the very same span. ``match_start`` is where the whole
+    match begins: at the keyword of an ``assign``, which is no secret itself, and else at ``start``.
 
     Texts of any length are read whole; null and empty ones have no spans. Each row, repeated or
     not, gives one row, and other columns are kept, null or not, except one named ``secrets``.
     """
     lexed = set_aside(documents, "text").withColumn("lexed", map_texts(_lex, _LEXED, "text"))
 
-    def ranked(span: Column, kind: Column, name: Column, score: Column) -> Column:
+    def ranked(span: Column, kind: Column, name: Column, score: Column, at="start") -> Column:
         fields = {"start": span["start"], "kind": kind, "end": span["end"]}
-        fields |= {"doubt": 1 - score, "name": name}
+        fields |= {"doubt": 1 - score, "name": name, "match_start": span[at]}
         return F.struct(*(column.alias(field) for field, column in fields.items()))
 
     def is_new(span: Column, place: Column) -> Column:
@@ -100,10 +103,13 @@ def find_secrets(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     def described(span: Column) -> Column:
         kind, score = F.get(F.lit(KINDS), span["kind"]), 1 - span["doubt"]
         rest = (span[field].alias(field) for field in ("start", "end", "name"))
-        return F.struct(kind.alias("kind"), *rest, score.alias("score"))
+        match_start = span["match_start"].alias("match_start")
+        return F.struct(kind.alias("kind"), *rest, score.alias("score"), match_start)
 
     no_name, by_name = F.lit(None).cast("string"), F.lit(KINDS.index(NAMED))
-    shaped = F.transform("lexed.matches", lambda m: ranked(m, m["kind"], no_name, F.lit(1.0)))
+    shaped = F.transform(
+        "lexed.matches", lambda m: ranked(m, m["kind"], no_name, F.lit(1.0), "match_start")
+    )
     named = F.transform("lexed.pairs", lambda p: ranked(p, by_name, p["name"], _score(p)))
     likely = F.filter(named, lambda span: span["doubt"] <= 1 - threshold)
     ordered = lexed.withColumn("spans", F.sort_array(F.concat(shaped, likely)))
@@ -166,7 +172,7 @@ def _lex(texts: list[str]) -> list[tuple[list, list]]:
 
 def _lex_one(text: str) -> tuple[list, list]:
     matches = [
-        (match.start(1), kind, match.end(1))
+        (match.start(1), kind, match.end(1), match.start())
         for kind, (pattern, least) in enumerate(_PATTERNS)
         for match in pattern.finditer(text)
         if len(match[1]) >= least

@@ -21,7 +21,7 @@ HEX = "0123456789abcdef01234567"
 def by_shape(text: str) -> list[str]:
     shapes = [("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = [
-        (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, least) in enumerate(shapes)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -49,6 +49,16 @@ def test_shapes_equal_a_plain_search(spark, tmp_path, data):
         assert [s for s in row[5].split(",") if s and not s.startswith("named")] == spans
 
 
+def test_an_assignment_is_listed_from_its_keyword_but_only_its_value_is_hidden(spark, tmp_path):
+    texts = [f'é token = "{HEX}"', f"{HEX}apikey=abcdef"]
+    pq.write_table(table(DOCUMENTS, enumerate(texts)), tmp_path / "documents.parquet")
+    assert rows_of(queries.secret_findings(spark, str(tmp_path)), "doc_id", "spans") == [
+        (0, "assign:2:35,hex:11:35"),
+        (1, "hex:0:25,assign:24:37"),
+    ]
+    assert redact_secrets(documents(spark, texts[:1])).first().text == 'é token = "[REDACTED]"'
+
+
 def test_literals_are_found_through_the_names_they_reach(spark):
     cases = {
         'a = "n0t-real!"\nb = a\ndbPwd = b': ["n0t-real!"],
