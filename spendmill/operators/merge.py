@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from spendmill.tables import ORIGIN, SHOP_DAY, Feed
 
 
-def upsert_facts(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
+def upsert_facts(
+    stored: DataFrame, changes: DataFrame, feed: Feed, *, only_changed: bool = False
+) -> DataFrame:
     """Merge a feed's accepted rows into its stored facts.
 
     A key's latest row replaces all its values, nulls included, and sets ``updated_at`` even if
@@ -18,8 +20,15 @@ def upsert_facts(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame
     its origin and does not give way to an older row, so neither the order of loads nor a repeated
     one matters. Within a source the ids say what is older, and between sources the upload times.
     A row of unknown origin, like an adopted one, always gives way.
+
+    With ``only_changed`` the rows that stay as they are stored are left out, and the others have
+    the ``left_date`` that they were stored under, if any.
     """
-    return _winners(stored.join(_latest(changes, feed), feed.facts.key, "full"), feed)
+    latest = _latest(changes, feed)
+    if not only_changed:
+        return _winners(stored.join(latest, feed.facts.key, "full"), feed)
+    paired = latest.join(stored.withColumn("left_date", F.col(feed.day)), feed.facts.key, "left")
+    return _winners(paired, feed, "left_date")
 
 
 def upsert_in_steps(stored: DataFrame, changes: DataFrame, feed: Feed, step: str) -> DataFrame:
@@ -57,13 +66,13 @@ def _latest(changes: DataFrame, feed: Feed, *steps: str) -> DataFrame:
     )
 
 
-def _winners(paired: DataFrame, feed: Feed, *steps: str) -> DataFrame:
+def _winners(paired: DataFrame, feed: Feed, *kept: str) -> DataFrame:
     keeps_stored = F.expr("""new IS NULL OR source IS NOT NULL AND if(source = new.source,
         (source_id, source_row) > (new.source_id, new.source_row),
         (updated_at, source) > (new.updated_at, new.source))""")
     return paired.withColumn("keeps_stored", keeps_stored).selectExpr(
         *feed.facts.key,
-        *steps,
+        *kept,
         *(f"if(keeps_stored, {name}, new.{name}) AS {name}" for name in _replaced(feed)),
         "coalesce(inserted_at, first_upload) AS inserted_at",
     )

@@ -131,8 +131,9 @@ def scored_kpis(warehouse: Warehouse, dates: Collection[date] | None = None) ->
 
 def dashboard(warehouse: Warehouse) -> DataFrame:
     """Each shop's newest stored KPI row with its stored score. No fact is read."""
-    columns = [*HEADLINE_KPIS, "points", "color", "score_inserted_at"]
-    return newest_day(scored_kpis(warehouse), columns)
+    tables, scored_at = warehouse.begin(), "inserted_at AS score_inserted_at"
+    scores = tables.read(SCORES).selectExpr(*SHOP_DAY, "points", "color", scored_at)
+    return newest_day(tables.read(KPIS), list(HEADLINE_KPIS)).join(scores, SHOP_DAY, "left")
 
 
 def alert_page(warehouse: Warehouse) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.dates import days_as_text, days_from_text, on_days
 from spendmill.operators.groups import attach
+from spendmill.operators.key_filter import KeyFilter
 from spendmill.operators.kpis import kpi_dates, kpi_days
 from spendmill.operators.merge import upsert_facts, with_write_times
 from spendmill.operators.scores import with_score
@@ -42,21 +43,28 @@ _SHOP_RANGES = 32
 class Touched:
     """What a change reached: rows of ``shop_id`` and ``date``, and bounds on them for scans.
 
-    ``shops`` is SQL that holds for all these shops, and perhaps for others.
+    ``shops`` is SQL that holds for all these shops, and perhaps for others. ``count`` is the number
+    of rows in ``shop_days``, repeats included.
     """
 
     shop_days: DataFrame
     dates: set[date]
     shops: str
+    count: int
 
     def __or__(self, other: Touched) -> Touched:
         shop_days, shops = self.shop_days.union(other.shop_days), f"{self.shops} OR {other.shops}"
-        return Touched(shop_days, self.dates | other.dates, shops)
+        return Touched(shop_days, self.dates | other.dates, shops, self.count + other.count)
 
     def around(self, load: Load, table: Table) -> DataFrame:
         """A table's rows within the bounds, which takes no join."""
         return load.read(table, self.dates).filter(self.shops)
 
+    def near(self, load: Load, table: Table) -> DataFrame:
+        """A table's rows on the touched shop days and a few others. No further row is shuffled."""
+        wanted = KeyFilter(self.shop_days.toDF("shop_id", table.day), self.count)
+        return load.look_up(table, wanted, self.dates).filter(self.shops)
+
     def rows(self, load: Load, table: Table) -> DataFrame:
         """A table's rows on just the touched shop days."""
         key = ["shop_id", table.day]
@@ -67,7 +75,8 @@ def touched_by(rows: DataFrame, day: str) -> Touched:
     """The shops and days that rows name. However many there are, the calendar bounds the result."""
     shop_days = rows.select("shop_id", F.col(day).alias("date"))
     groups = shop_days.groupBy(F.pmod(F.hash("shop_id"), F.lit(_SHOP_RANGES)))
-    bounds = groups.agg(F.min("shop_id"), F.max("shop_id"), F.collect_set("date")).collect()
+    summary = [F.min("shop_id"), F.max("shop_id"), F.collect_set("date"), F.count("*")]
+    bounds = groups.agg(*summary).collect()
     ranges: list[list[int]] = []
     for least, greatest in sorted(row[1:3] for row in bounds if row[1] is not None):
         if ranges and least <= ranges[-1][1]:
@@ -75,7 +84,8 @@ def touched_by(rows: DataFrame, day: str) -> Touched:
         else:
             ranges.append([least, greatest])
     shops = " OR ".join(f"shop_id >= {low} AND shop_id <= {high}" for low, high in ranges)
-    return Touched(shop_days, {day for row in bounds for day in row[3]}, shops or "false")
+    dates = {day for row in bounds for day in row[3]}
+    return Touched(shop_days, dates, shops or "false", sum(row[4] for row in bounds))
 
 
 def upsert_rows(load: Load, table: Table, rows: DataFrame) -> Touched:
@@ -93,20 +103,29 @@ def merge_keys(
     Where the day is no part of the key, a row that moves also touches the day that it leaves.
     """
     touched, keys = touched_by(changes, table.day), changes.select(*table.key)
+    candidates = _candidates(load, table, changes, touched)
+    stored = attach(candidates, keys.distinct(), table.key, "left_semi")
     if table.day in table.key:
-        stored = attach(touched.around(load, table), keys.distinct(), table.key, "left_semi")
         load.patch(table, merge(stored), touched.dates)
         return touched
-    of_shops = load.read(table).filter(touched.shops)
-    stored = materialize(attach(of_shops, keys.distinct(), table.key, "left_semi"), load.spark)
+    stored = materialize(stored, load.spark)
     touched |= touched_by(stored, table.day)
     load.patch(table, merge(stored), touched.dates, removed=stored)
     return touched
 
 
 def merge_feed(load: Load, feed: Feed, changes: DataFrame) -> Touched:
-    """Upsert accepted rows into the feed's facts."""
-    return merge_keys(load, feed.facts, changes, partial(upsert_facts, changes=changes, feed=feed))
+    """Upsert accepted rows into the feed's facts. They and the rows they meet are shuffled once."""
+    table, touched = feed.facts, touched_by(changes, feed.day)
+    stored = _candidates(load, table, changes, touched)
+    merged, left = upsert_facts(stored, changes, feed, only_changed=True), None
+    if touched.dates and table.day not in table.key:
+        merged = materialize(merged, load.spark)
+        moved = merged.filter(F.col("left_date") != F.col(table.day))
+        left = moved.select(*table.key, F.col("left_date").alias(table.day))
+        touched |= touched_by(left, table.day)
+    load.patch(table, merged, touched.dates, removed=left)
+    return touched
 
 
 def not_retracted(load: Load, updates: DataFrame) -> DataFrame:
@@ -185,9 +204,9 @@ def refresh_touched(
     if not touched.dates:
         return
     shop_days = materialize(touched.shop_days.distinct(), load.spark)
-    touched, now = Touched(shop_days, touched.dates, touched.shops), _clock(now)
-    days = kpi_days(touched.rows(load, ADS), touched.rows(load, ORDERS), settings)
-    fresh = materialize(with_score(days, settings))
+    touched, now = Touched(shop_days, touched.dates, touched.shops, shop_days.count()), _clock(now)
+    days = kpi_days(touched.near(load, ADS), touched.near(load, ORDERS), settings)
+    fresh = materialize(with_score(days.join(shop_days, SHOP_DAY, "left_semi"), settings))
 
     def store(table: Table) -> None:
         rows = with_write_times(fresh, touched.around(load, table), now)
@@ -196,5 +215,12 @@ def refresh_touched(
     concurrently(load.spark, partial(store, KPIS), partial(store, SCORES))
 
 
+def _candidates(load: Load, table: Table, changes: DataFrame, touched: Touched) -> DataFrame:
+    """The rows stored under the keys of ``changes``, and a few others."""
+    wanted = KeyFilter(changes.select(*table.key), touched.count)
+    days = touched.dates if table.day in table.key else None
+    return load.look_up(table, wanted, days).filter(touched.shops)
+
+
 def _clock(now: datetime | None) -> datetime:
     return now or datetime.now(UTC)

@@ -15,13 +15,14 @@ from tests.results import Results
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session far from UTC, because no result may depend on the time zone."""
     session = build_session(
         {
             # A failed task gets a second attempt, as on a cluster.
             "spark.master": "local[8,2]",
             "spark.driver.memory": "6g",
+            "spark.local.dir": str(tmp_path_factory.mktemp("spark")),
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
