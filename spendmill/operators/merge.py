@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from spendmill.tables import ORIGIN, SHOP_DAY, Feed
 
+_KEEPS_STORED = """new IS NULL OR source IS NOT NULL AND if(source = new.source,
+    (source_id, source_row) > (new.source_id, new.source_row),
+    (updated_at, source) > (new.updated_at, new.source))"""
+
 
 def upsert_facts(
     stored: DataFrame, changes: DataFrame, feed: Feed, *, only_changed: bool = False
@@ -28,7 +32,8 @@ def upsert_facts(
     if not only_changed:
         return _winners(stored.join(latest, feed.facts.key, "full"), feed)
     paired = latest.join(stored.withColumn("left_date", F.col(feed.day)), feed.facts.key, "left")
-    return _winners(paired, feed, "left_date")
+    changed = paired.filter(f"({_KEEPS_STORED}) IS NOT TRUE OR inserted_at IS NULL")
+    return _winners(changed, feed, "left_date")
 
 
 def upsert_in_steps(stored: DataFrame, changes: DataFrame, feed: Feed, step: str) -> DataFrame:
@@ -67,10 +72,7 @@ def _latest(changes: DataFrame, feed: Feed, *steps: str) -> DataFrame:
 
 
 def _winners(paired: DataFrame, feed: Feed, *kept: str) -> DataFrame:
-    keeps_stored = F.expr("""new IS NULL OR source IS NOT NULL AND if(source = new.source,
-        (source_id, source_row) > (new.source_id, new.source_row),
-        (updated_at, source) > (new.updated_at, new.source))""")
-    return paired.withColumn("keeps_stored", keeps_stored).selectExpr(
+    return paired.withColumn("keeps_stored", F.expr(_KEEPS_STORED)).selectExpr(
         *feed.facts.key,
         *kept,
         *(f"if(keeps_stored, {name}, new.{name}) AS {name}" for name in _replaced(feed)),

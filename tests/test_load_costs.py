@@ -81,3 +81,11 @@ def test_merges_leave_other_orders_out_of_their_shuffles(spark, stocked):
 
     assert bytes_shuffled(spark, merge_twice) < ALL_IDS_BYTES / 10
     assert rows_of(stocked.read(tables.KPIS), "date", "revenue_bdt") == [(day(3), 9)]
+
+
+def test_a_late_row_does_not_write_the_newer_one_again(spark, warehouse):
+    for row_id in (2, 1):
+        rows = frame(spark, tables.ORDER_UPDATES, [order("a", 1, row_id, row_id=row_id)])
+        updates.merge_updates(warehouse, {ORDERS_FEED: rows}, refresh=False)
+    written = spark.read.parquet(*warehouse.read(ORDERS).inputFiles())
+    assert rows_of(written, "order_id", "paid_amount_bdt") == [("a", 2)]
