@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendmill.operators.alerts import current_alerts
 from spendmill.operators.groups import attach
+from spendmill.operators.key_filter import KeyFilter
 from spendmill.operators.merge import upsert_facts
 from spendmill.operators.normalize import fill_key
 from spendmill.operators.validate import accepted, check_updates, refused_batches
@@ -117,17 +118,20 @@ def retract_uploads(
     has written since is left alone. Withdrawn uploads are remembered, so they stay withdrawn when
     others follow or when their rows are delivered again.
     """
-    uploads = uploads.select(*UPLOAD_KEY).distinct()
+    uploads = materialize(uploads.select(*UPLOAD_KEY).distinct())
+    of_uploads = KeyFilter.of(RETRACTED_UPLOADS.conform(uploads))
     with warehouse.begin() as load:
         load.replace(RETRACTED_UPLOADS, load.read(RETRACTED_UPLOADS).union(uploads).distinct())
 
         def restore(feed: Feed) -> steps.Touched:
             key, changes = feed.facts.key, accepted(check_updates(updates[feed], feed))
-            named = changes.join(uploads, UPLOAD_KEY, "left_semi").select(*key).distinct()
-            updated = load.read(feed.facts).filter("source = 'update'")
+            withdrawn = of_uploads(changes).join(uploads, UPLOAD_KEY, "left_semi")
+            named = materialize(withdrawn.select(*key).distinct())
+            of_named = KeyFilter.of(named)
+            updated = load.look_up(feed.facts, of_named).filter("source = 'update'")
             wrong = materialize(updated.join(named, key, "left_semi"))
-            remaining = steps.not_retracted(load, changes).join(wrong, key, "left_semi")
-            original = originals[feed].join(wrong, key, "left_semi")
+            remaining = steps.not_retracted(load, of_named(changes)).join(wrong, key, "left_semi")
+            original = of_named(originals[feed]).join(wrong, key, "left_semi")
             right = materialize(upsert_facts(original, remaining, feed))
             touched = steps.touched_by(wrong.unionByName(right), feed.day)
             load.patch(feed.facts, right, touched.dates, removed=wrong)

@@ -89,3 +89,15 @@ def test_a_late_row_does_not_write_the_newer_one_again(spark, warehouse):
         updates.merge_updates(warehouse, {ORDERS_FEED: rows}, refresh=False)
     written = spark.read.parquet(*warehouse.read(ORDERS).inputFiles())
     assert rows_of(written, "order_id", "paid_amount_bdt") == [("a", 2)]
+
+
+def test_a_withdrawal_leaves_other_orders_out_of_its_shuffles(spark, stocked):
+    originals = {ORDERS_FEED: stocked.read(ORDERS)}
+    sent = {ORDERS_FEED: frame(spark, tables.ORDER_UPDATES, [order("a", 2, 9, row_id=1)])}
+    updates.merge_updates(stocked, sent, refresh=False)
+
+    def withdraw() -> None:
+        updates.retract_uploads(stocked, sent[ORDERS_FEED], originals, sent)
+
+    assert bytes_shuffled(spark, withdraw) < ALL_IDS_BYTES / 10
+    assert stocked.read(ORDERS).count() == STORED_ORDERS
