@@ -38,7 +38,9 @@ def follow_uploads(
     def ingest(load: Load, batch: DataFrame) -> None:
         load_files(load, batch, settings=settings)
 
-    return start_loads(files, warehouse, "uploads", ingest, interval)
+    # Spark reads 32 small files to a task, the largest together. Stored like that, a batch would
+    # have a file for each such task, and leave much of its parsing to one core.
+    return start_loads(files, warehouse, "uploads", ingest, interval, spread_by=["file_id"])
 
 
 def follow_updates(

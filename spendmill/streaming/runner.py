@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from spendmill.session import (
     STREAM_CONFIG,
     default_config,
     materialize,
+    spread,
     task_count,
     temporary_scratch,
 )
@@ -38,15 +39,19 @@ def start_loads(
     name: str,
     apply: Callable[[Load, DataFrame], object],
     interval: str | None = None,
+    spread_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start a stream that gives each batch to ``apply`` and commits what that writes.
 
     It runs every ``interval``, or without one stops when it has read all that is there. Progress is
     saved in the warehouse under ``name``. After a crash Spark delivers the last batch again, so
-    applying a batch twice must change nothing.
+    applying a batch twice must change nothing. Rows that are costly to work on are dealt out
+    evenly by the columns ``spread_by``.
     """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        if spread_by:
+            batch = spread(batch.coalesce(task_count(warehouse.spark)), *spread_by)
         with temporary_scratch(warehouse.spark), warehouse.begin() as load:
             apply(load, materialize(batch, warehouse.spark))
 

@@ -13,8 +13,10 @@ from spendmill import tables
 from spendmill.operators import key_filter
 from spendmill.operators.key_filter import KeyFilter
 from spendmill.plans import updates
+from spendmill.sources.uploads import store_uploads, stream_uploads
+from spendmill.streaming import facts
 from spendmill.tables import ORDER_KEY, ORDERS, ORDERS_FEED
-from tests.builders import day, frame, order
+from tests.builders import day, frame, order, report_file
 from tests.compare import rows_of
 from tests.test_scale import configured
 
@@ -101,3 +103,18 @@ def test_a_withdrawal_leaves_other_orders_out_of_its_shuffles(spark, stocked):
 
     assert bytes_shuffled(spark, withdraw) < ALL_IDS_BYTES / 10
     assert stocked.read(ORDERS).count() == STORED_ORDERS
+
+
+def test_a_batch_of_many_reports_is_stored_in_few_files_and_parsed_evenly(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def look(load, batch, settings) -> None:
+        large = batch.filter("size > 100").select(F.input_file_name()).distinct()
+        seen.append((len(batch.inputFiles()), large.count()))
+
+    seen, folder, cores = [], str(tmp_path / "uploads"), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(facts, "load_files", look)
+    files = [report_file(n, "orders", "Order ID\n" * (99 if n < 30 else 1)) for n in range(300)]
+    store_uploads(frame(spark, tables.REPORT_FILES, files), folder)
+    facts.follow_uploads(warehouse, stream_uploads(spark, folder, len(files))).awaitTermination()
+    assert seen == [(cores, cores)]
