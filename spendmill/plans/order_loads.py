@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.dates import date_literal, on_days, utc_date
+from spendmill.operators.key_filter import KeyFilter
 from spendmill.operators.merge import upsert_in_steps
 from spendmill.operators.validate import accepted, check_updates
 from spendmill.plans.steps import leave_stale, not_retracted, quarantine
@@ -83,8 +84,9 @@ def waiting_loads(
         waiting = not_retracted(load, updates).join(recorded, "row_id", "left_anti")
         dated = waiting.withColumn("load_date", utc_date("uploaded_at"))
         checked = materialize(check_updates(dated, ORDERS_FEED))
-        keys = accepted(checked).select(*ORDER_KEY).distinct()
-        stored = materialize(load.read(ORDERS).join(keys, ORDER_KEY, "left_semi"))
+        keys = materialize(accepted(checked).select(*ORDER_KEY).distinct())
+        candidates = load.look_up(ORDERS, KeyFilter.of(keys))
+        stored = materialize(candidates.join(keys, ORDER_KEY, "left_semi"))
         orders, entries, _ = concurrently(
             load.spark,
             lambda: materialize(_orders(accepted(checked), stored), split_by="load_date"),

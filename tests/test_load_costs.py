@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendmill import tables
 from spendmill.operators import key_filter
 from spendmill.operators.key_filter import KeyFilter
-from spendmill.plans import updates
+from spendmill.plans import order_loads, updates
 from spendmill.sources.uploads import store_uploads, stream_uploads
 from spendmill.streaming import facts
 from spendmill.tables import ORDER_KEY, ORDERS, ORDERS_FEED
@@ -118,3 +118,10 @@ def test_a_batch_of_many_reports_is_stored_in_few_files_and_parsed_evenly(
     store_uploads(frame(spark, tables.REPORT_FILES, files), folder)
     facts.follow_uploads(warehouse, stream_uploads(spark, folder, len(files))).awaitTermination()
     assert seen == [(cores, cores)]
+
+
+def test_daily_loads_leave_other_orders_out_of_their_shuffles(spark, stocked):
+    rows = frame(spark, tables.ORDER_UPDATES, [order("a", 2, 9, row_id=1)])
+    shuffled = bytes_shuffled(spark, lambda: order_loads.run_loads(stocked, rows))
+    assert shuffled < ALL_IDS_BYTES / 10
+    assert rows_of(order_loads.load_summary(stocked)) == [(1, day(10), 1, 0, 1, 0)]
